@@ -5,8 +5,6 @@ bounded size, with exact moments and extremes per cell. Clipping then goes on wi
 every cut falls between cells. Only a cut through a cell calls for another pass, so dozens of rounds take a few passes.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,9 +27,12 @@ def clipped_means(readings: DataFrame, deviations: float = 4, cells: int = 32_76
         F.min("velocity").alias("low"),
         F.max("velocity").alias("high"),
     )
+
+    def clip(histogram: pd.DataFrame) -> pd.DataFrame:
+        return _clip_histogram(histogram, deviations)
+
     settled = []
     while True:
-        clip = partial(_clip_histogram, deviations)
         bands = materialize(_histograms(rates, unsettled, cells).groupBy("band").applyInPandas(clip, _STATE))
         settled.append(bands.where(F.isnotnull("n_kept")).drop("low", "high"))
         unsettled = bands.where(F.isnull("n_kept"))
@@ -56,7 +57,7 @@ def _histograms(rates: DataFrame, bands: DataFrame, cells: int) -> DataFrame:
     )
 
 
-def _clip_histogram(deviations: float, histogram: pd.DataFrame) -> pd.DataFrame:
+def _clip_histogram(histogram: pd.DataFrame, deviations: float) -> pd.DataFrame:
     """One band's final result, or else the interval from which the next pass goes on."""
     state = histogram.iloc[:1][["band", "n_rates"]].assign(n_kept=None, clipped_mean=None, low=None, high=None)
     n_rounds = histogram["n_rounds"].iloc[0]

@@ -119,9 +119,11 @@ def heavy_units(readings: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
         .agg(F.expr(f"approx_top_k_accumulate({UNIT}, {tracked})").alias("sketch"), F.count("*").alias("n_rows"))
     )
+    # The constant key keeps empty partitions out of the merge, which fails on them.
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n_rows) AS total_rows")
-        .selectExpr("total_rows", f"inline(if(total_rows > 0, approx_top_k_estimate(sketch, {reported}), NULL))")
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n_rows").alias("total_rows"))
+        .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {reported}))")
         .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
         .select(F.col("item").alias(UNIT), F.col("count").alias("approx_rows"), "total_rows")
     )
