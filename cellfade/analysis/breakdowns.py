@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cellfade.functions.battery import epoch_week, fleet_name, temperature_band
 from cellfade.functions.numbers import band, decimal_value, difference, floor_div
-from cellfade.operators.cleaning import clean
 from cellfade.operators.means import by_dimension
 from cellfade.operators.ranking import with_rank
 from cellfade.operators.rates import PREV_CAPACITY, PREV_TIME, banded_rates, greatest_among_copies, intervals, rated
@@ -29,11 +28,8 @@ def _subtotals(rates: DataFrame, *keys) -> DataFrame:
 
 def time_weighted(readings: DataFrame) -> DataFrame:
     """Both results as total capacity lost over total time, so that short, noisy intervals don't outweigh long ones."""
-    spans = (
-        intervals(clean(readings))
-        .where(F.isnotnull(PREV_TIME))
-        .withColumn("loss", F.col(PREV_CAPACITY) - F.col("capacity"))
-    )
+    loss = F.col(PREV_CAPACITY) - F.col("capacity")
+    spans = intervals(readings).where(F.isnotnull(PREV_TIME)).withColumn("loss", loss)
     return (
         by_dimension(spans, TIME, PREV_TIME, "loss")
         .groupBy("dimension", "key")

@@ -11,6 +11,7 @@ from cellfade.functions.battery import HOUR_SECONDS, capacity, epoch_day, fleet_
 from cellfade.functions.numbers import difference, floor_div, floor_double
 from cellfade.operators.cleaning import clean
 from cellfade.operators.ranking import medians
+from cellfade.operators.rates import with_capacity
 from cellfade.operators.series import one_per_time
 from cellfade.schema import CHARGE, DAY, ENERGY, TIME, UNIT
 from cellfade.workspace import materialize
@@ -22,8 +23,8 @@ _HALF_LIVES_TO_ZERO = 1_075
 
 def daily_capacity(readings: DataFrame, *others: Column) -> DataFrame:
     """Each unit's median ``capacity`` per day with clean readings, and any ``others`` aggregates of those readings."""
-    rows = clean(readings).withColumns({DAY: epoch_day(), "capacity": capacity()})
-    return medians(rows, [UNIT, DAY], {"capacity": "capacity"}, *others)
+    dated = readings.withColumn(DAY, epoch_day())
+    return medians(with_capacity(clean(dated)), [UNIT, DAY], {"capacity": "capacity"}, *others, superset=dated)
 
 
 def _by_day() -> Window:

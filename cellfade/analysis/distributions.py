@@ -1,24 +1,27 @@
 """The distribution of loss rates beyond their mean: quantiles, correlations, outliers, samples and intervals."""
 
-import math
-from collections.abc import Sequence
-from itertools import accumulate
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellfade.functions.numbers import floor_div
+from cellfade.operators.cleaning import clean, drop_unrated
 from cellfade.operators.means import DIMENSIONS, by_dimension
 from cellfade.operators.ranking import medians, quantile, ranked_values, with_rank
-from cellfade.operators.rates import banded_rates, rated
+from cellfade.operators.rates import banded_rates, intervals_of, rated
+from cellfade.operators.series import Size, per_unit
 from cellfade.operators.skew import attach
 from cellfade.schema import TIME, UNIT
 from cellfade.workspace import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
-# The distribution function of Poisson(1), as far as a double tells it from 1.
-_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(17)))
+_RESAMPLED = "band double, n_units long, resample long, n double, total double"
 
 
 def _uniform(*seeds: Column | str) -> Column:
@@ -89,25 +92,30 @@ def correlations(readings: DataFrame) -> DataFrame:
 
 def outliers(readings: DataFrame, max_score: float = 10, min_rates: int = 10) -> DataFrame:
     """The rates more than ``max_score`` median absolute deviations from their own unit's median."""
-    rates = materialize(rated(readings).select(UNIT, TIME, "velocity"))
-    centres = medians(rates, [UNIT], {"unit_median": "velocity"}, F.count("*").alias("n_rates"))
     deviation = F.col("velocity") - F.col("unit_median")
-    distances = attach(rates, centres, [UNIT], "n_rates").withColumn("distance", F.abs(deviation))
-    usual = medians(
-        distances,
-        [UNIT],
-        {"unit_mad": "distance"},
-        F.max("unit_median").alias("unit_median"),
-        F.count("*").alias("n_rates"),
-    )
+
+    def of_units(rows: DataFrame, size: Size) -> DataFrame:
+        rates = drop_unrated(intervals_of(clean(rows), size)).select(UNIT, TIME, "velocity")
+        distances = _with_unit_median(rates, size, "unit_median", "velocity").withColumn("distance", F.abs(deviation))
+        return _with_unit_median(distances.drop("n_rates"), size, "unit_mad", "distance")
+
     return (
-        attach(rates, usual, [UNIT], "n_rates")
+        per_unit(readings, of_units)
         .withColumn("score", F.try_divide(deviation, "unit_mad"))
         .where((F.col("n_rates") >= min_rates) & (F.abs("score") > max_score))
         .select(UNIT, TIME, "velocity", "unit_median", "unit_mad", "score")
     )
 
 
+def _with_unit_median(rates: DataFrame, size: Size, name: str, value: str) -> DataFrame:
+    """Add the median of ``value`` over the rate's unit as ``name``, and the unit's ``n_rates``."""
+    if size is Size.SHORT:
+        unit = Window.partitionBy(UNIT)
+        return rates.withColumns({name: F.median(value).over(unit), "n_rates": F.count("*").over(unit)})
+    rates = materialize(rates)
+    return attach(rates, medians(rates, [UNIT], {name: value}, F.count("*").alias("n_rates")), [UNIT], "n_rates")
+
+
 def stratified_sample(readings: DataFrame, per_band: int = 200, seed: int = 0) -> DataFrame:
     """``per_band`` rates from each temperature band, drawn uniformly and repeatably, with the ``weight`` of each.
 
@@ -130,24 +138,17 @@ def bootstrap_intervals(readings: DataFrame, resamples: int = 2_000, seed: int =
     """A 95 percent interval for each band's mean rate, from resamples that give whole units Poisson(1) weights.
 
     Only each unit's subtotal per band is resampled, and the replicas are summed within their task. What is shuffled,
-    and what the percentiles are taken of, is one row per band and resample.
+    and what the percentiles are taken of, is one row per band and resample. Resample 0 is the data itself.
     """
-    units = (
+    means = (
         banded_rates(readings)
         .groupBy("band", UNIT)
         .agg(F.count("*").alias("n"), F.sum("velocity").alias("total"))
-        .repartition(readings.sparkSession.sparkContext.defaultParallelism, "band", UNIT)
-    )
-    is_original = F.col("resample") == 0
-    weight = F.when(is_original, 1)
-    for count, probability in enumerate(_POISSON_CDF):
-        weight = weight.when(F.col("draw") < probability, count)
-    means = (
-        units.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", _uniform(UNIT, "resample", F.lit(seed)))
-        .withColumn("weight", weight.otherwise(len(_POISSON_CDF)))
+        .sortWithinPartitions(UNIT)
+        .select("band", "n", "total", F.xxhash64(UNIT, F.lit(seed)).alias("seed"))
+        .mapInArrow(partial(_resampled_sums, resamples=resamples), _RESAMPLED)
         .groupBy("band", "resample")
-        .agg(F.count("*").alias("n_units"), F.expr("try_divide(sum(weight * total), sum(weight * n))").alias("mean"))
+        .agg(F.sum("n_units").alias("n_units"), F.expr("try_divide(sum(total), sum(n))").alias("mean"))
     )
 
     def point(fraction: float) -> Column:
@@ -155,7 +156,23 @@ def bootstrap_intervals(readings: DataFrame, resamples: int = 2_000, seed: int =
 
     return means.groupBy("band").agg(
         F.max("n_units").alias("n_units"),
-        F.max(F.when(is_original, F.col("mean"))).alias("avg_velocity"),
+        F.max(F.when(F.col("resample") == 0, F.col("mean"))).alias("avg_velocity"),
         point(0.025).alias("low"),
         point(0.975).alias("high"),
     )
+
+
+def _resampled_sums(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:
+    """Weighted sums per band and resample. A unit's weights follow from its seed, whichever task meets it."""
+
+    @lru_cache(maxsize=1)
+    def weights(seed: int) -> np.ndarray:
+        return np.r_[1.0, np.random.default_rng(seed % 2**64).poisson(1, resamples)]
+
+    for batch in batches:
+        sums, n_units = defaultdict(lambda: np.zeros((2, resamples + 1))), Counter(batch["band"].to_pylist())
+        for band, n, total, seed in zip(*batch.to_pydict().values()):
+            sums[band] += np.outer((n, total), weights(seed))
+        for band, (n, total) in sums.items():
+            constants = {"band": np.full(len(n), band), "n_units": np.full(len(n), n_units[band])}
+            yield pa.record_batch({**constants, "resample": np.arange(len(n)), "n": n, "total": total})

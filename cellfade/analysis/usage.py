@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellfade.functions.battery import capacity, epoch_week, odometer, temperature_band
-from cellfade.functions.numbers import difference
+from cellfade.functions.numbers import array_median, difference
 from cellfade.operators.cleaning import clean
-from cellfade.operators.series import one_per_time, runs, with_previous
+from cellfade.operators.series import Size, Values, one_per_time, per_unit, runs, with_previous
 from cellfade.schema import CHARGE, ENERGY, TEMPERATURE, TIE_ORDER, TIME, UNIT
-from cellfade.workspace import materialize
 
 # What a vehicle did between two readings further apart than this is unknown.
 OBSERVED_SECONDS = 1_800
@@ -28,52 +27,63 @@ def _rise(value: str) -> Column:
 
 def exposure(readings: DataFrame) -> DataFrame:
     """The seconds for which each unit was observed in each temperature band, and its mean charge meanwhile."""
-    steps = with_previous(one_per_time(clean(readings), [ENERGY, CHARGE, TEMPERATURE]), {"since": TIME})
     seconds = F.col(TIME) - F.col("since")
-    return (
-        steps.where(_is_observed("since", TIME))
-        .groupBy(UNIT, temperature_band().alias("band"))
-        .agg(F.sum(seconds).alias("seconds"), (F.sum(seconds * F.col(CHARGE)) / F.sum(seconds)).alias("avg_charge"))
-        .withColumn("share", F.col("seconds") / F.sum("seconds").over(Window.partitionBy(UNIT)))
-        .select(UNIT, "band", "seconds", "share", "avg_charge")
-    )
 
+    def of_units(rows: DataFrame, size: Size) -> DataFrame:
+        return (
+            with_previous(one_per_time(clean(rows), [ENERGY, CHARGE, TEMPERATURE]), size, {"since": TIME})
+            .where(_is_observed("since", TIME))
+            .groupBy(UNIT, temperature_band().alias("band"))
+            .agg(F.sum(seconds).alias("seconds"), (F.sum(seconds * F.col(CHARGE)) / F.sum(seconds)).alias("avg_charge"))
+            .withColumn("share", F.col("seconds") / F.sum("seconds").over(Window.partitionBy(UNIT)))
+        )
 
-def cycle_losses(readings: DataFrame, n_readings: int = 25) -> DataFrame:
-    """Each unit's capacity loss, from its first to its last ``n_readings``, per observed full discharge.
+    return per_unit(readings, of_units).select(UNIT, "band", "seconds", "share", "avg_charge")
 
-    Spark applies the two row limits within each task before it shuffles, so no task sorts a whole unit.
-    """
-    series = materialize(one_per_time(clean(readings), [ENERGY, CHARGE]))
+
+def cycle_losses(readings: DataFrame, n_readings: int = 25) -> DataFrame:
+    """Each unit's capacity loss, from its first to its last ``n_readings``, per observed full discharge."""
     fall = F.when(_is_observed("since", TIME) & (F.col("from") > F.col(CHARGE)), F.col("from") - F.col(CHARGE))
-    cycles = (
-        with_previous(series, {"since": TIME, "from": CHARGE})
-        .groupBy(UNIT)
-        .agg((F.sum(fall.otherwise(0.0)) / 100).alias("cycles"))
-    )
+    cycles = (F.sum(fall.otherwise(0.0)) / 100).alias("cycles")
+
+    def of_units(rows: DataFrame, size: Size) -> DataFrame:
+        series = one_per_time(clean(rows), [ENERGY, CHARGE])
+        steps = with_previous(series, size, {"since": TIME, "from": CHARGE})
+        if size is Size.SHORT:
+            capacities = F.sort_array(F.collect_list(F.struct(TIME, capacity().alias("capacity"))))["capacity"]
+            n_kept = F.least(F.size(capacities), F.lit(n_readings))
+            lost = array_median(F.slice(capacities, 1, n_kept)) - array_median(F.slice(capacities, -n_kept, n_kept))
+            return steps.groupBy(UNIT).agg(cycles, lost.alias("capacity_lost"))
+        return (
+            steps.groupBy(UNIT)
+            .agg(cycles)
+            .join(_median_of_first(series, F.asc(TIME), n_readings, "initial"), UNIT)
+            .join(_median_of_first(series, F.desc(TIME), n_readings, "final"), UNIT)
+            .selectExpr(UNIT, "cycles", "initial - final AS capacity_lost")
+        )
 
-    def median_at_end(order: Column, name: str) -> DataFrame:
-        placed = series.withColumn("place", F.row_number().over(Window.partitionBy(UNIT).orderBy(order)))
-        return placed.where(F.col("place") <= n_readings).groupBy(UNIT).agg(F.median(capacity()).alias(name))
+    return per_unit(readings, of_units).withColumn("loss_per_cycle", F.try_divide("capacity_lost", "cycles"))
 
-    return (
-        cycles.join(median_at_end(F.asc(TIME), "initial"), UNIT)
-        .join(median_at_end(F.desc(TIME), "final"), UNIT)
-        .select(UNIT, "cycles", (F.col("initial") - F.col("final")).alias("capacity_lost"))
-        .withColumn("loss_per_cycle", F.try_divide("capacity_lost", "cycles"))
-    )
+
+def _median_of_first(series: DataFrame, order: Column, n_readings: int, name: str) -> DataFrame:
+    """Spark applies the row limit within each task before it shuffles, so no task sorts a whole unit."""
+    placed = series.withColumn("place", F.row_number().over(Window.partitionBy(UNIT).orderBy(order)))
+    return placed.where(F.col("place") <= n_readings).groupBy(UNIT).agg(F.median(capacity()).alias(name))
 
 
 def charging_sessions(readings: DataFrame, min_steps: int = 3) -> DataFrame:
     """Runs in which energy rises and charge doesn't fall, with the capacity implied by what they gained."""
 
-    def is_charging(earlier: Column, later: Column) -> Column:
+    def is_charging(earlier: Values, later: Values) -> Column:
         gains = (later[ENERGY] > earlier[ENERGY]) & (later[CHARGE] >= earlier[CHARGE])
         return _is_observed(earlier[TIME], later[TIME]) & gains
 
-    gauges = [ENERGY, CHARGE]
+    def of_units(rows: DataFrame, size: Size) -> DataFrame:
+        gauges = [ENERGY, CHARGE]
+        return runs(one_per_time(clean(rows), gauges), size, gauges, is_charging, {"n_readings": F.lit(1)})
+
     return (
-        runs(one_per_time(clean(readings), gauges), gauges, is_charging, {"n_readings": F.lit(1)})
+        per_unit(readings, of_units)
         .where(F.col("n_readings") > min_steps)
         .select(
             UNIT,
@@ -89,13 +99,16 @@ def charging_sessions(readings: DataFrame, min_steps: int = 3) -> DataFrame:
 def trips(readings: DataFrame) -> DataFrame:
     """Runs in which the odometer rises, with the energy used per kilometre and the mean temperature."""
 
-    def is_moving(earlier: Column, later: Column) -> Column:
+    def is_moving(earlier: Values, later: Values) -> Column:
         return _is_observed(earlier[TIME], later[TIME]) & (later["metres"] > earlier["metres"])
 
-    measured = clean(readings).withColumn("metres", odometer()).where(F.isnotnull("metres"))
-    totals = {"n_readings": F.lit(1), "degrees": F.col(TEMPERATURE)}
+    def of_units(rows: DataFrame, size: Size) -> DataFrame:
+        series = one_per_time(clean(rows).where(F.isnotnull("metres")), [*TIE_ORDER, "metres"])
+        totals = {"n_readings": F.lit(1), "degrees": F.col(TEMPERATURE)}
+        return runs(series, size, [ENERGY, "metres"], is_moving, totals)
+
     return (
-        runs(one_per_time(measured, [*TIE_ORDER, "metres"]), [ENERGY, "metres"], is_moving, totals)
+        per_unit(readings.withColumn("metres", odometer()), of_units)
         .where(F.col("n_readings") > 1)
         .select(
             UNIT,

@@ -1,73 +1,83 @@
-"""Lines, cells and header names of CSV text whose layout is only known row by row."""
+"""Lines, cells and header names of CSV text whose layout is only known row by row. Arguments are column names."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellfade.functions.numbers import as_column
-from cellfade.schema import DECLARED, REQUIRED
+from cellfade.schema import DECLARED, REQUIRED, Declared
 
-# A comma, then a cell: unquoted text and quoted stretches. A quote that is never closed runs to the line's end.
-_CELL = r',((?:[^,"]++|"[^"]*+"?)*+)'
-_HEADER_WRAPPING = r"\A\uFEFF|\r\z"
+# A byte order mark, and the carriage return of a CRLF.
+_HEADER_WRAPPING = r"\A\x{FEFF}|\r\z"
+# Every other stretch between quotes is unquoted. Its commas become line feeds, which no line can hold otherwise.
+_CELLS = r"""
+    CASE WHEN contains({line}, '"') THEN transform(
+        split(array_join(transform(
+            split({line}, '"'), (stretch, place) -> if(place % 2 = 0, replace(stretch, ',', '\n'), stretch)
+        ), '"'), '\n'),
+        cell -> if(cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)
+    ) ELSE split({line}, ',') END
+"""
 
 
-def base_name(path: Column | str) -> Column:
+def base_name(path: str) -> Column:
     """A path after its last slash."""
     return F.substring_index(path, "/", -1)
 
 
-def is_csv(path: Column | str) -> Column:
+def is_csv(path: str) -> Column:
     """Whether a path ends in ``.csv``; case matters."""
-    return as_column(path).endswith(".csv")
+    return F.col(path).endswith(".csv")
 
 
-def is_data_file(path: Column | str) -> Column:
+def is_data_file(path: str) -> Column:
     """Whether a path, relative to a data folder, is one that the analysis reads: a CSV file directly inside it."""
-    return is_csv(path) & ~as_column(path).contains("/")
+    return is_csv(path) & ~F.col(path).contains("/")
 
 
-def without_line_end(line: Column) -> Column:
+def without_line_end(text: str) -> Column:
     """Text that was split at line feeds, without the carriage return of a CRLF."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return F.expr(rf"if(endswith({text}, '\r'), string(substr(binary({text}), 1, octet_length({text}) - 1)), {text})")
 
 
-def split_cells(line: Column | str) -> Column:
-    """The cells of a line, still quoted. Only lines with a quote pay for the regular expression."""
-    line = as_column(line)
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+def split_cells(line: str) -> Column:
+    """The cells of a line, without their enclosing quotes. A quote that is never closed runs to the line's end."""
+    return F.expr(_CELLS.format(line=line))
 
 
-def cell_text(cell: Column) -> Column:
-    """A cell without its enclosing quotes; null if that leaves nothing."""
-    is_quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1)
-    unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(is_quoted, unquoted).otherwise(cell)
+def header_names(header: str) -> Column:
+    """The column names in a file's first line. An empty name reads ``_c`` plus its position."""
+    cells = _CELLS.format(line=f"regexp_replace({header}, r'{_HEADER_WRAPPING}', '')")
+    return F.expr(f"transform({cells}, (name, place) -> if(name = '', '_c' || place, name))")
 
 
-def cell_at(cells: Column | str, position: Column) -> Column:
-    """The text of the cell at a position from 0; null if it is empty or the line has no such cell."""
-    return cell_text(F.get(cells, position))
+def places_of(names: str, columns: Sequence[Declared]) -> Column:
+    """Where each of the columns first stands in a header, from 0; -1 if it is absent."""
+    return F.expr(f"transform({_headers(columns)}, name -> int(array_position({names}, name)) - 1)")
 
 
-def header_names(header: Column | str) -> Column:
-    """The column names in a file's first line. An empty name reads ``_c`` plus its position."""
-    cells = split_cells(F.regexp_replace(header, _HEADER_WRAPPING, ""))
-    return F.transform(cells, lambda cell, at: F.coalesce(cell_text(cell), F.concat(F.lit("_c"), at.cast("string"))))
+def missing_names(names: str) -> Column:
+    """The required names that a header doesn't hold exactly once, in canonical order."""
+    return F.expr(f"filter({_headers(REQUIRED)}, name -> size(array_remove({names}, name)) != size({names}) - 1)")
 
 
-def position_of(names: Column | str, header: Column | str) -> Column:
-    """Where a name first stands in a header, from 0; -1 if it is absent."""
-    return (F.array_position(names, header) - 1).cast("int")
+def undeclared_columns(names: str) -> Column:
+    """The ``name`` and ``place`` of each column that is not declared, from left to right."""
+    column = f"if(array_contains({_headers(DECLARED)}, name), NULL, struct(name AS name, place AS place))"
+    return F.expr(f"array_compact(transform({names}, (name, place) -> {column}))")
 
 
-def missing_names(names: Column | str) -> Column:
-    """The required names that a header doesn't hold exactly once, in canonical order."""
-    required = F.lit([column.header for column in REQUIRED])
-    return F.filter(required, lambda wanted: F.size(F.filter(names, lambda name: name == wanted)) != 1)
+def extra_columns(names: str) -> Column:
+    """The ``place`` and a unique ``key`` of each column that is undeclared or repeats a declared one.
+
+    The key is the name, or ``name#place`` where the name is doubled or holds a ``#`` itself.
+    """
+    is_first = f"array_position({names}, name) = place + 1"
+    key = f"if({is_first} AND NOT contains(name, '#'), name, name || '#' || place)"
+    has_own_column = f"{is_first} AND array_contains({_headers(DECLARED)}, name)"
+    column = f"if({has_own_column}, NULL, struct({key} AS key, place AS place))"
+    return F.expr(f"array_compact(transform({names}, (name, place) -> {column}))")
 
 
-def undeclared_positions(names: Column | str) -> Column:
-    """The positions of the names that are not declared, in ascending order."""
-    declared = [column.header for column in DECLARED]
-    return F.array_compact(F.transform(names, lambda name, at: F.when(~name.isin(declared), at)))
+def _headers(columns: Sequence[Declared]) -> str:
+    return f"array({', '.join(repr(column.header) for column in columns)})"

@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number between optional spaces. Its groups are sign, whole digits, fraction digits and exponent.
-_DECIMAL = r"\A *+([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *\z"
+# A decimal number between optional spaces, and the common kind that has whole digits and no exponent.
+_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_FIXED_POINT = r"\A *+[+-]?+[0-9]++\.?+[0-9]*+ *+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _LONG_DIGITS = 19
 _ALWAYS_WHOLE = 2.0**52
@@ -20,35 +21,35 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
-def is_decimal(text: Column | str) -> Column:
-    """Whether text is a decimal number. ``NaN``, ``inf``, ``12,5`` and ``1d`` are not, though casts take some."""
-    return as_column(text).rlike(_DECIMAL)
+def is_decimal(text: str) -> Column:
+    """Whether a text column holds a decimal number. ``NaN``, ``inf`` and ``1d`` are none, though a cast takes them."""
+    return F.col(text).rlike(_DECIMAL)
 
 
-def plain_integer(text: Column | str) -> Column:
-    """The value of text that is nothing but a sign and digits and fits 64 bits, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+def plain_integer(text: str) -> Column:
+    """The value of a text column that is nothing but a sign and digits and fits 64 bits, else null."""
+    return F.expr(f"if(`{text}` RLIKE r'{_INTEGER}', try_cast(`{text}` AS BIGINT), NULL)")
 
 
-def decimal_value(text: Column | str) -> Column:
-    """The double that a decimal number stands for; null for other text and for numbers beyond a double."""
-    value = as_column(text).try_cast("double")
-    return F.when(is_decimal(text) & is_finite(value), value)
+def decimal_value(text: str) -> Column:
+    """The decimal number in a text column as a double; null for other text and for numbers beyond a double."""
+    value = f"try_cast(`{text}` AS DOUBLE)"
+    return F.expr(f"if(`{text}` RLIKE r'{_DECIMAL}', if(abs({value}) < double('inf'), {value}, NULL), NULL)")
 
 
-def truncated_value(text: Column | str) -> Column:
-    """A decimal number cut toward zero to a bigint; null for other text and beyond 64 bits.
+def truncated_value(text: str) -> Column:
+    """The decimal number in a text column, cut toward zero to a bigint; null for other text and beyond 64 bits.
 
-    The point is moved within the digits, because a double would garble long ids and a decimal type would round up.
+    An exponent moves the point within the digits, because a double would garble long ids and a decimal type rounds up.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in range(1, 5))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    n_whole = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
-    shifted = F.when((digits == "") | (n_whole <= 0), F.lit(0)).when(
-        n_whole <= _LONG_DIGITS, F.concat(sign, F.rpad(digits, n_whole.cast("int"), "0")).try_cast("long")
-    )
-    return F.coalesce(plain_integer(text), F.when(is_decimal(text), shifted))
+    signed_digits = f"regexp_replace(`{text}`, '[eE].*|[ .]', '')"
+    exponent = f"coalesce(try_cast(regexp_extract(`{text}`, '[eE](.*)') AS DOUBLE), 0)"
+    point = f"length(regexp_extract(`{text}`, ' *([+-]?[0-9]*)')) + {exponent}"
+    whole = f"rpad({signed_digits}, int(greatest(0, least({point}, length(`{text}`) + {_LONG_DIGITS}))), '0')"
+    return F.expr(
+        f"""CASE WHEN `{text}` RLIKE r'{_FIXED_POINT}' THEN substring_index(`{text}`, '.', 1)
+                 WHEN `{text}` RLIKE r'{_DECIMAL}' THEN regexp_replace({whole}, '^[+-]?$', '0') END"""
+    ).try_cast("long")
 
 
 def floor_div(value: Column | str, divisor: Column | int) -> Column:
@@ -71,3 +72,9 @@ def difference(minuend: Column | str, subtrahend: Column | str) -> Column:
     """The difference of two bigints as a double, also where it overflows 64 bits."""
     minuend, subtrahend = as_column(minuend), as_column(subtrahend)
     return F.coalesce(F.try_subtract(minuend, subtrahend).cast("double"), minuend.cast("double") - subtrahend)
+
+
+def array_median(values: Column | str) -> Column:
+    """The median of an array, the mean of the middle two for an even count; null if it is empty."""
+    ordered, size = F.sort_array(values), F.size(values)
+    return F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2

@@ -36,7 +36,7 @@ def anomaly_scores(readings: DataFrame, threshold: float = 8) -> DataFrame:
     that a reading lacks are left out of its score. The suspect is the signal that the others predict worst.
     """
     cleaned = clean(readings).withColumn("capacity", capacity())
-    typical = medians(cleaned, [UNIT], {"typical": "capacity"}, F.count("*").alias("n_readings"))
+    typical = medians(cleaned, [UNIT], {"typical": "capacity"}, F.count("*").alias("n_readings"), superset=readings)
     rows = materialize(
         attach(cleaned, typical, [UNIT], "n_readings").select(
             SOURCE_FILE,

@@ -29,6 +29,7 @@ def usage_clusters(readings: DataFrame, n_clusters: int = 4, min_readings: int =
         {"median_temperature": TEMPERATURE, "median_charge": CHARGE},
         F.avg(M_VS).alias("avg_m_vs"),
         F.count("*").alias("n_readings"),
+        superset=readings,
     )
     units = materialize(summaries.where(F.col("n_readings") >= min_readings).select(UNIT, *FEATURES))
     n_units, *moments = units.agg(F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()

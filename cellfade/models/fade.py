@@ -6,11 +6,12 @@ array. Spark builds and distributes those arrays; a task fits a whole batch of u
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from cellfade.analysis.capacity import daily_capacity
+from cellfade.functions.numbers import array_median
 from cellfade.operators.cleaning import clean
 from cellfade.operators.ranking import medians
 from cellfade.schema import DAY, TEMPERATURE, UNIT
@@ -31,11 +32,6 @@ def _daily_series(readings: DataFrame) -> DataFrame:
     return daily_capacity(readings).groupBy(UNIT).agg(days.alias("days"), F.count("*").alias("n_days"))
 
 
-def _array_median(values: Column) -> Column:
-    ordered, middle = F.sort_array(values), (F.size(values) - 1) / 2
-    return (F.get(ordered, F.floor(middle).cast("int")) + F.get(ordered, F.ceil(middle).cast("int"))) / 2
-
-
 @F.arrow_udf(_LINE)
 def _robust_line(series: pa.Array, tolerances: pa.Array) -> pa.Array:
     """Iteratively reweighted least squares with Huber weights, for every series of the batch together."""
@@ -62,7 +58,7 @@ def robust_trends(readings: DataFrame) -> DataFrame:
     """Each unit's line of daily capacity on day, fitted so that days with a faulty gauge weigh little."""
     return (
         _daily_series(readings)
-        .withColumn("typical", _array_median(F.col("days.capacity")))
+        .withColumn("typical", array_median("days.capacity"))
         .where((F.col("n_days") >= MIN_DAYS) & (F.col("typical") > 0))
         .withColumn("line", _robust_line("days", TOLERANCE * F.col("typical")))
         .select(UNIT, "n_days", "line.*")
@@ -86,7 +82,7 @@ def backtest_forecast(
         .where(n_known >= 4)
         .withColumn("known", F.slice("days", 1, n_known))
         .withColumn("recent", F.slice("known", -F.least(n_known, F.lit(recent_days)), recent_days))
-        .withColumn("typical", _array_median(F.col("recent.capacity")))
+        .withColumn("typical", array_median("recent.capacity"))
         .withColumn("line", _robust_line("recent", TOLERANCE * F.abs("typical")))
         .withColumn("baseline", F.aggregate("known.capacity", F.lit(0.0), lambda total, one: total + one) / n_known)
         .select(UNIT, "recent", "typical", "line", "baseline", F.inline(F.slice("days", -held_out_days, held_out_days)))
@@ -167,7 +163,7 @@ def days_left(readings: DataFrame, end_of_life: float = 0.8) -> DataFrame:
 
 def arrhenius_law(readings: DataFrame) -> DataFrame:
     """``ln(fade) = intercept + slope / T`` across the fading units, and how much faster 30 °C fades than 20 °C."""
-    climates = medians(clean(readings), [UNIT], {"celsius": TEMPERATURE})
+    climates = medians(clean(readings), [UNIT], {"celsius": TEMPERATURE}, superset=readings)
     units = (
         fade_lines(readings)
         .join(climates, UNIT)

@@ -1,8 +1,6 @@
 """The rules that decide which readings and rates are usable."""
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +11,19 @@ from cellfade.schema import CHARGE, ENERGY, REQUIRED_NAMES, TIME, UNIT
 NEVER_ZERO = (CHARGE, UNIT, TIME, ENERGY)
 
 
-def _all(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+def _all(conditions: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(conditions) or "true")
 
 
 def is_complete(frame: DataFrame, names: Sequence[str] = REQUIRED_NAMES) -> Column:
     """Whether none of the columns is null or NaN."""
-    floating = {name for name, data_type in frame.dtypes if data_type in ("float", "double")}
-    return _all(F.isnotnull(name) & ~F.isnan(name) if name in floating else F.isnotnull(name) for name in names)
+    floating = [name for name, data_type in frame.dtypes if name in names and data_type in ("float", "double")]
+    return _all([f"`{name}` IS NOT NULL" for name in names] + [f"NOT isnan(`{name}`)" for name in floating])
 
 
 def is_nonzero(names: Sequence[str] = REQUIRED_NAMES) -> Column:
     """Whether none of the columns is zero, which loggers write for a value they don't have."""
-    return _all(F.col(name) != 0 for name in names)
+    return _all(f"`{name}` != 0" for name in names)
 
 
 def is_clean(frame: DataFrame) -> Column:

@@ -23,10 +23,10 @@ def align(frame: DataFrame, names: Sequence[str] = REQUIRED_NAMES) -> DataFrame:
     return frame.select(*names)
 
 
-def parse(text: Column, data_type: DataType) -> Column:
-    """Text as a value of a declared type; null if it is malformed."""
+def parse(name: str, data_type: DataType) -> Column:
+    """A text column's value in a declared type; null if it is malformed."""
     parser = _TEXT_PARSERS.get(data_type)
-    return parser(text) if parser else text.try_cast(data_type)
+    return parser(name) if parser else F.col(name).try_cast(data_type)
 
 
 def cast_to(frame: DataFrame, schema: StructType = READING_SCHEMA) -> DataFrame:
@@ -35,7 +35,7 @@ def cast_to(frame: DataFrame, schema: StructType = READING_SCHEMA) -> DataFrame:
 
     def convert(name: str, data_type: DataType) -> Column:
         is_text = types.get(name.lower()) == StringType()
-        return parse(F.col(name), data_type) if is_text else F.col(name).try_cast(data_type)
+        return parse(name, data_type) if is_text else F.col(name).try_cast(data_type)
 
     return frame.withColumns({field.name: convert(field.name, field.dataType) for field in schema})
 
@@ -60,4 +60,5 @@ def compute_once(frame: DataFrame, keep: Sequence[str], **columns: Column) -> Da
     The optimizer copies an ordinary projection's expressions into every filter that it pushes past it. It pushes
     nothing into the output of a generator.
     """
-    return frame.select(*keep, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return frame.withColumn("_values", values).selectExpr(*keep, "inline(array(_values))")

@@ -1,24 +1,53 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.operators.skew import attach
+from cellfade.settings import GROUP_ROWS
 from cellfade.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to ``least``, the least node connected to it. The least nodes themselves get no row.
 
-    ``edges`` has two columns. The number of steps grows with the logarithm of the longest chain.
+    ``edges`` has two string or bigint columns. The number of steps grows with the logarithm of the longest chain.
     """
-    links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("other"))
-    links = materialize(links.where("node != other").distinct())
+    links = materialize(_shortened(edges.toDF("node", "other")))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_shortened(_small_star(_large_star(links))))
     return links.withColumnRenamed("other", "least")
 
 
+def _shortened(links: DataFrame) -> DataFrame:
+    """Let each task turn the chains that lie within its own links into stars, which spares most of the steps."""
+    shorten = partial(_local_stars, links_at_once=GROUP_ROWS.of(links.sparkSession))
+    return links.mapInArrow(shorten, links.schema).distinct()
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
+    def least(lesser: dict, node):
+        while node in lesser:
+            lesser[node] = lesser.get(lesser[node], lesser[node])
+            node = lesser[node]
+        return node
+
+    links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
+    for portion in batched(links, links_at_once):
+        lesser = {}
+        for link in portion:
+            low, high = sorted(least(lesser, node) for node in link)
+            if low != high:
+                lesser[high] = low
+        if lesser:
+            yield pa.record_batch({"node": list(lesser), "other": [least(lesser, node) for node in lesser]})
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
 
@@ -43,4 +72,4 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     relinked = F.stack(F.lit(2), "node", "least", "other", "least").alias("node", "other")
-    return _with_least_neighbour(links).select(relinked).where("node != other").distinct()
+    return _with_least_neighbour(links).select(relinked)

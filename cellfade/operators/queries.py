@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellfade.operators import cleaning, columns, means, rates
 from cellfade.schema import M_VS, REQUIRED_NAMES, SOURCE_FILE, TEMPERATURE, TIME, UNIT
 from cellfade.sources import csv_files
-from cellfade.sources.tables import empty_table, load_readings, load_table
+from cellfade.sources.tables import empty_table, load_readings, load_table, table_location
 
 
 def drop_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enforce_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next delivery under the declared six-column schema. Fails if the delivery doesn't fit it."""
-    return columns.conform(load_table(spark, tables_dir, "new_readings"))
+    return columns.conform(spark.read.parquet(table_location(tables_dir, "new_readings")))
 
 
 def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,13 +57,13 @@ def battery_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lag_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean reading's time next to that of its unit's previous one."""
-    paired = rates.with_predecessor(cleaning.clean(load_readings(spark, tables_dir)))
+    paired = rates.with_predecessor(load_readings(spark, tables_dir))
     return paired.select(UNIT, TIME, rates.PREV_TIME)
 
 
 def lag_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean reading's capacity next to that of its unit's previous one."""
-    paired = rates.with_predecessor(cleaning.clean(load_readings(spark, tables_dir)))
+    paired = rates.with_predecessor(load_readings(spark, tables_dir))
     return paired.select(UNIT, TIME, "capacity", rates.PREV_CAPACITY)
 
 

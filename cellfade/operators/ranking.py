@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellfade.operators.skew import attach, oversized_groups
+from cellfade.functions.numbers import array_median
+from cellfade.operators.skew import oversized
+from cellfade.settings import GROUP_ROWS
 from cellfade.workspace import materialize
 
 RANGE = "_range"
@@ -22,12 +24,20 @@ def split_into_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str | None = None) -> DataFrame:
     """Add ``n_below``, the rows of the group that come before this one, and ``n_total``, all its rows.
 
-    ``order`` must be unique within a group; a row counts ``weight`` times. Each range is counted by a task of its own
-    and then offset by the totals of the ranges before it, so a group is never sorted in one place.
+    ``order`` must be unique within a group; a row counts ``weight`` times. Unless the rows are few, each range of them
+    is counted by a task of its own and then offset by the totals of the ranges before it.
     """
     amount = F.col(weight) if weight else F.lit(1)
-    ranged = split_into_ranges(frame, [*keys, *order])
     group = Window.partitionBy(*keys)
+
+    def before(partition: Window) -> Column:
+        return F.sum(amount).over(partition.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - amount
+
+    stored = materialize(frame)
+    if stored.count() <= GROUP_ROWS.of(frame.sparkSession):
+        return stored.withColumns({"n_below": before(group), "n_total": F.sum(amount).over(group)})
+
+    ranged = split_into_ranges(stored, [*keys, *order])
     offsets = (
         ranged.groupBy(*keys, RANGE)
         .agg(F.sum(amount).alias("_size"))
@@ -38,9 +48,8 @@ def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[str], weigh
             F.sum("_size").over(group).alias("n_total"),
         )
     )
-    so_far = Window.partitionBy(*keys, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumn("n_below", F.sum(amount).over(so_far) - amount)
+        ranged.withColumn("n_below", before(Window.partitionBy(*keys, RANGE)))
         .join(offsets, [*keys, RANGE])
         .withColumn("n_below", F.col("_offset") + F.col("n_below"))
         .drop(RANGE, "_offset")
@@ -48,7 +57,7 @@ def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[str], weigh
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct values with their count ``n_equal``, and ``n_below`` and ``n_total`` as in ``with_rank``."""
+    """Each group's distinct values with their count ``n_equal``, ranked as in ``with_rank``."""
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
     return with_rank(counts, keys, [value], "n_equal")
 
@@ -65,24 +74,25 @@ def quantile(value: str, fraction: float) -> Column:
     return F.when(lower == upper, lower).otherwise(lower * (1 - share) + upper * share)
 
 
-def medians(rows: DataFrame, keys: Sequence[str], of: Mapping[str, str], *others: Column) -> DataFrame:
+def medians(
+    rows: DataFrame, keys: Sequence[str], of: Mapping[str, str], *others: Column, superset: DataFrame | None = None
+) -> DataFrame:
     """One row per group with exact medians, ``of`` mapping their names to columns, and any ``others`` aggregates.
 
-    Spark's ``median`` holds a group's values in memory, so it only gets groups that were counted to be small. The
-    others are ranked across tasks. Keys must not be null.
+    Only groups that were counted to be small have their values gathered; the others are ranked across tasks. The count
+    is taken on ``superset``, if there is one that is cheaper to read than the rows. Keys must not be null.
     """
     keys = list(keys)
-    oversized = oversized_groups(rows, keys)
-    if oversized is None:
-        return rows.groupBy(*keys).agg(*(F.median(value).alias(name) for name, value in of.items()), *others)
-
-    flagged = attach(rows, oversized, keys, "group_rows")
-    is_small = F.isnull("group_rows")
-    summary = flagged.groupBy(*keys).agg(
-        *(F.median(F.when(is_small, F.col(value))).alias(name) for name, value in of.items()), *others
-    )
+    is_large = oversized(rows if superset is None else superset, keys)
+
+    def gathered(value: str) -> Column:
+        return array_median(F.collect_list(value if is_large is None else F.when(~is_large, F.col(value))))
+
+    summary = rows.groupBy(*keys).agg(*(gathered(value).alias(name) for name, value in of.items()), *others)
+    if is_large is None:
+        return summary
     for name, value in of.items():
-        ranked = ranked_values(flagged.where(~is_small), keys, value)
-        of_oversized = ranked.groupBy(*keys).agg(quantile(value, 0.5).alias("_median"))
-        summary = summary.join(of_oversized, keys, "left").withColumn(name, F.coalesce(name, "_median")).drop("_median")
+        ranked = ranked_values(rows.where(is_large), keys, value)
+        of_large = ranked.groupBy(*keys).agg(quantile(value, 0.5).alias("_median"))
+        summary = summary.join(of_large, keys, "left").withColumn(name, F.coalesce(name, "_median")).drop("_median")
     return summary

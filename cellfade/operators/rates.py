@@ -9,13 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellfade.functions.battery import capacity, epoch_day, loss_rate, temperature_band
+from cellfade.functions.battery import capacity, loss_rate, temperature_band
 from cellfade.operators.cleaning import clean, drop_unrated
 from cellfade.operators.columns import align
 from cellfade.operators.ranking import RANGE, split_into_ranges
-from cellfade.operators.series import with_previous
-from cellfade.operators.skew import attach, oversized_groups
-from cellfade.schema import CHARGE, DAY, ENERGY, M_VS, REQUIRED_NAMES, TEMPERATURE, TIE_ORDER, TIME, UNIT
+from cellfade.operators.series import Size, per_unit, with_previous
+from cellfade.schema import CHARGE, ENERGY, M_VS, REQUIRED_NAMES, TEMPERATURE, TIE_ORDER, TIME, UNIT
 from cellfade.settings import GROUP_ROWS
 
 PREV_TIME = "prev_rpttimestamp"
@@ -47,12 +46,22 @@ def greatest_among_copies(value: Column) -> Column:
     return F.max(F.struct(*reversed_order, value.alias("value")))["value"]
 
 
-def intervals(cleaned: DataFrame, carry: Mapping[str, Column] | None = None) -> DataFrame:
-    """One row per unit and time: the first reading there, its predecessor's time and capacity, and its velocity.
+def intervals(
+    readings: DataFrame, carry: Mapping[str, Column] | None = None, nonzero: Sequence[str] = REQUIRED_NAMES
+) -> DataFrame:
+    """Per unit and time, the first clean reading with its predecessor's time and capacity, and its velocity.
 
-    Of the readings that share a time, only the first can have a rate and only the last precedes one. Reducing them to
-    those two before the shuffle makes repeats and stuck clocks harmless. ``carry`` adds aggregates of those readings.
+    Of the readings that share a time, only the first can have a rate. ``carry`` adds aggregates of all of them.
     """
+    return per_unit(readings, lambda rows, size: intervals_of(clean(rows, nonzero), size, carry))
+
+
+def intervals_of(cleaned: DataFrame, size: Size, carry: Mapping[str, Column] | None = None) -> DataFrame:
+    """``intervals`` for clean readings whose size is known."""
+    if not carry and size is not Size.CROWDED:
+        return with_velocity(_paired(cleaned, size).where(f"NOT {PREV_TIME} <=> {TIME}"))
+
+    # Only the last reading of a time precedes a rate, so copies and stuck clocks collapse before the shuffle.
     carry = carry or {}
     moments = (
         cleaned.groupBy(UNIT, TIME)
@@ -63,14 +72,14 @@ def intervals(cleaned: DataFrame, carry: Mapping[str, Column] | None = None) ->
         )
         .select(UNIT, TIME, "first.*", capacity("first").alias("capacity"), capacity("last").alias("_closing"), *carry)
     )
-    return with_velocity(with_previous(moments, {PREV_TIME: TIME, PREV_CAPACITY: "_closing"})).drop("_closing")
+    return with_velocity(with_previous(moments, size, {PREV_TIME: TIME, PREV_CAPACITY: "_closing"})).drop("_closing")
 
 
 def rated(
     readings: DataFrame, carry: Mapping[str, Column] | None = None, nonzero: Sequence[str] = REQUIRED_NAMES
 ) -> DataFrame:
     """The readings that have a rate. First readings, ties and unchanged capacities have none, but precede others."""
-    return drop_unrated(intervals(clean(readings, nonzero), carry))
+    return drop_unrated(intervals(readings, carry, nonzero))
 
 
 def banded_rates(readings: DataFrame) -> DataFrame:
@@ -78,28 +87,28 @@ def banded_rates(readings: DataFrame) -> DataFrame:
     return rated(readings).select(UNIT, TIME, temperature_band().alias("band"), "velocity")
 
 
-def with_predecessor(cleaned: DataFrame) -> DataFrame:
-    """Every reading, repeats included, with its capacity and its predecessor's time and capacity.
+def with_predecessor(readings: DataFrame) -> DataFrame:
+    """Every clean reading, repeats included, with its capacity and its predecessor's time and capacity."""
+    return per_unit(readings, lambda rows, size: _paired(clean(rows), size))
 
-    Nothing may be collapsed here, so a day can be of any size. Units with an oversized day are cut by row count instead.
-    """
-    readings = with_capacity(align(cleaned))
-    crowded_days = oversized_groups(readings.withColumn(DAY, epoch_day()), [UNIT, DAY])
-    if crowded_days is None:
-        return with_previous(readings, _PREDECESSOR, _READING_ORDER)
 
-    crowded_units = crowded_days.groupBy(UNIT).agg(F.sum("group_rows").alias("_crowd"))
-    flagged = attach(readings, crowded_units, [UNIT], "_crowd")
-    ordinary = flagged.where(F.isnull("_crowd")).select(readings.columns)
-    crowded = flagged.where(F.isnotnull("_crowd")).select(readings.columns)
-    return with_previous(ordinary, _PREDECESSOR, _READING_ORDER).unionByName(_with_predecessor_by_range(crowded))
+def rate_table(readings: DataFrame) -> DataFrame:
+    """Every clean reading with its capacity, its predecessor's time and capacity, and its velocity."""
+    return with_velocity(with_predecessor(readings))
+
+
+def _paired(cleaned: DataFrame, size: Size) -> DataFrame:
+    readings = with_capacity(align(cleaned))
+    if size is Size.CROWDED:
+        return _paired_by_range(readings)
+    return with_previous(readings, size, _PREDECESSOR, _READING_ORDER)
 
 
-def _with_predecessor_by_range(readings: DataFrame) -> DataFrame:
-    """Rank only distinct readings, then restore the copies in portions. Each copy follows an equal reading."""
+def _paired_by_range(readings: DataFrame) -> DataFrame:
+    """Slice the distinct readings by row count, then restore the copies in portions. A copy follows its equal."""
     portion = GROUP_ROWS.of(readings.sparkSession)
     distinct = split_into_ranges(readings.groupBy(readings.columns).count(), [UNIT, *_READING_ORDER])
-    originals = with_previous(distinct.drop("count"), _PREDECESSOR, _READING_ORDER, F.col(RANGE)).drop(RANGE)
+    originals = with_previous(distinct.drop("count"), Size.CROWDED, _PREDECESSOR, _READING_ORDER, F.col(RANGE))
     copies = (
         distinct.where(F.col("count") > 1)
         .withColumn("_start", F.explode(F.sequence(F.lit(2).cast("long"), "count", F.lit(portion))))
@@ -107,9 +116,4 @@ def _with_predecessor_by_range(readings: DataFrame) -> DataFrame:
         .withColumn("_copy", F.explode(F.sequence("_start", F.least("count", F.col("_start") + portion - 1))))
         .select(*readings.columns, *(F.col(source).alias(name) for name, source in _PREDECESSOR.items()))
     )
-    return originals.unionByName(copies)
-
-
-def rate_table(readings: DataFrame) -> DataFrame:
-    """Every clean reading with its capacity, its predecessor's time and capacity, and its velocity."""
-    return with_velocity(with_predecessor(clean(readings)))
+    return originals.drop(RANGE).unionByName(copies)

@@ -1,51 +1,62 @@
-"""Scopes: sets of unit-days, to which incremental jobs limit what they read, shuffle and write."""
+"""Scopes: stored sets of unit-days, to which incremental jobs limit what they read, shuffle and write."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellfade.operators.series import Size
 from cellfade.schema import DAY, UNIT
+from cellfade.settings import GROUP_ROWS
 
 # With more distinct days than this, a scope is applied by its join alone.
 _MOST_PUSHED_DAYS = 200
 
 
-def within(scope: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A transform that keeps the rows of the scope's unit-days. ``scope`` should be a stored table.
+def on_days(scope: DataFrame) -> Column:
+    """A condition that covers the scope's days, with which the scan of a table sorted by day skips all the others."""
+    days = [str(day) for (day,) in scope.select(DAY).distinct().take(_MOST_PUSHED_DAYS + 1)]
+    return F.expr(f"{DAY} IN ({', '.join(days)})") if 0 < len(days) <= _MOST_PUSHED_DAYS else F.lit(bool(days))
 
-    A short list of days also becomes a filter, with which the scan of a table sorted by day skips all the others.
-    """
-    days = [day for (day,) in scope.select(DAY).distinct().limit(_MOST_PUSHED_DAYS + 1).collect()]
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        if len(days) <= _MOST_PUSHED_DAYS:
-            rows = rows.where(F.col(DAY).isin(days))
-        return rows.join(scope, [UNIT, DAY], "left_semi")
 
-    return narrow
+def within(scope: DataFrame, days: Column) -> Callable[[DataFrame], DataFrame]:
+    """A transform that keeps the rows of the scope's unit-days. ``days`` is a condition from ``on_days``."""
+    return lambda rows: rows.where(days).join(scope, [UNIT, DAY], "left_semi")
 
 
 def of_units(scope: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A transform that keeps the rows of the scope's units, on any day."""
-    return lambda rows: rows.join(scope.select(UNIT).distinct(), UNIT, "left_semi")
+    return lambda rows: rows.join(scope.select(UNIT), UNIT, "left_semi")
 
 
-def with_neighbouring_days(touched: DataFrame, occupied: DataFrame) -> DataFrame:
-    """The ``touched`` unit-days and the ``occupied`` day on either side of each, however far away.
+def with_neighbouring_days(touched: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``touched`` unit-days and the day with readings on either side of each, however far away.
 
-    ``affected`` is false for a day that only precedes a touched one: its rates stand, but it supplies a predecessor.
+    Both tables hold changes ``n_added`` to a day's number of readings. ``affected`` is false for a day that only
+    precedes a touched one: its rates stand, but it supplies a predecessor.
     """
-    flagged = touched.select(UNIT, DAY, F.lit(True).alias("touched"))
-    days = (
-        flagged.unionByName(occupied.select(UNIT, DAY, F.lit(False).alias("touched")))
-        .groupBy(UNIT, DAY)
-        .agg(F.max("touched").alias("touched"))
-    )
     in_order = Window.partitionBy(UNIT).orderBy(DAY)
     return (
-        days.withColumn("affected", F.col("touched") | F.lag("touched", default=False).over(in_order))
-        .withColumn("precedes", F.lead("touched", default=False).over(in_order))
+        touched.selectExpr(UNIT, DAY, "n_added", "true AS touched")
+        .unionByName(earlier.selectExpr(UNIT, DAY, "n_added", "false AS touched"))
+        .repartition(UNIT)
+        .groupBy(UNIT, DAY)
+        .agg(F.max("touched").alias("touched"), F.sum("n_added").alias("day_rows"))
+        .where("touched OR day_rows > 0")
+        .withColumns(
+            {
+                "affected": F.col("touched") | F.lag("touched", default=False).over(in_order),
+                "precedes": F.lead("touched", default=False).over(in_order),
+            }
+        )
         .where("affected OR precedes")
-        .select(UNIT, DAY, "affected")
+        .select(UNIT, DAY, "affected", "day_rows", F.sum("day_rows").over(Window.partitionBy(UNIT)).alias("unit_rows"))
     )
+
+
+def series_size(scope: DataFrame) -> Size:
+    """The size of the largest series within a scope from ``with_neighbouring_days``."""
+    limit = GROUP_ROWS.of(scope.sparkSession)
+    if scope.where(f"unit_rows > {limit}").isEmpty():
+        return Size.SHORT
+    return Size.LONG if scope.where(f"day_rows > {limit}").isEmpty() else Size.CROWDED

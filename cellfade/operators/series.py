@@ -1,39 +1,71 @@
-"""Order-dependent operations on each unit's time series, without ever sorting a whole unit in one task.
+"""Order-dependent operations on each unit's time series, without ever sorting a large unit in one task.
 
-One vehicle can hold a third of all readings, and Spark doesn't split a window partition. So each series is cut into
-slices, by default days. A window within the slice settles everything but its edges, and a second window over the edge
-rows alone, at most two per slice, connects the slices. Both read the same shuffle output.
+One vehicle can hold a third of all readings, and Spark doesn't split a window partition. So units are counted first.
+The many short series take one shuffle and a plain window. A long series is cut into slices, by default days: a window
+within the slice settles everything but its edges, and a second window over the edge rows alone connects the slices.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellfade.functions.battery import epoch_day
-from cellfade.schema import TIE_ORDER, TIME, UNIT
+from cellfade.operators.skew import oversized
+from cellfade.schema import DAY, TIE_ORDER, TIME, UNIT
 
-Link = Callable[[Column, Column], Column]
+Values = Mapping[str, Column]
+Link = Callable[[Values, Values], Column]
+
+
+class Size(Enum):
+    """How much of a series one task may take. A plan for a greater size is also right for a lesser one."""
+
+    SHORT = "a whole series"
+    LONG = "a day of it"
+    CROWDED = "a day, once the readings of each second are reduced to a few"
+
+
+def per_unit(readings: DataFrame, transform: Callable[[DataFrame, Size], DataFrame]) -> DataFrame:
+    """Apply a transform to the short series and to the others, telling it the size of those that it gets.
+
+    The short ones come partitioned by unit, so nothing that groups them by unit and more shuffles them again.
+    ``readings`` should be a stored table. Counting them before cleaning reads only the unit column.
+    """
+    is_long = oversized(readings, [UNIT])
+    if is_long is None:
+        return transform(readings.repartition(UNIT), Size.SHORT)
+    short, long = readings.where(~is_long).repartition(UNIT), readings.where(is_long)
+    size = Size.LONG if oversized(long.withColumn(DAY, epoch_day()), [UNIT, DAY]) is None else Size.CROWDED
+    return transform(short, Size.SHORT).unionByName(transform(long, size))
 
 
 def one_per_time(readings: DataFrame, order: Sequence[str] = TIE_ORDER) -> DataFrame:
-    """The least reading of each unit and time. Repeats collapse before the shuffle; a day keeps 86,400 rows at most."""
+    """The least reading of each unit and time. Repeats collapse before a shuffle; a day keeps 86,400 rows at most."""
     return readings.groupBy(UNIT, TIME).agg(F.min(F.struct(*order)).alias("least")).select(UNIT, TIME, "least.*")
 
 
 def with_previous(
-    series: DataFrame, previous: Mapping[str, str], order: Sequence[str] = (TIME,), slice_by: Column | None = None
+    series: DataFrame,
+    size: Size,
+    previous: Mapping[str, str],
+    order: Sequence[str] = (TIME,),
+    slice_by: Column | None = None,
 ) -> DataFrame:
     """Add values of the unit's preceding row, null on its first. ``previous`` maps new names to existing columns.
 
-    ``slice_by`` must never decrease along ``order``, and bounds the rows that one task sorts.
+    ``slice_by`` must never decrease along ``order``, and bounds the rows of a long series that one task sorts.
     """
-    in_slice = Window.partitionBy(UNIT, "_slice").orderBy(*order)
-    across_slices = Window.partitionBy(UNIT).orderBy("_slice", "_closes")
 
     def lagged(window: Window) -> dict[str, Column]:
         return {name: F.lag(source).over(window) for name, source in previous.items()}
 
+    if size is Size.SHORT:
+        return series.withColumns(lagged(Window.partitionBy(UNIT).orderBy(*order)))
+
+    in_slice = Window.partitionBy("_slice", UNIT).orderBy(*order)
+    across_slices = Window.partitionBy(UNIT).orderBy("_slice", "_closes")
     marked = series.withColumn("_slice", epoch_day() if slice_by is None else slice_by).withColumns(
         {
             **lagged(in_slice),
@@ -45,39 +77,45 @@ def with_previous(
     return marked.where("NOT _opens").unionByName(openers).drop("_slice", "_opens", "_closes")
 
 
-def runs(series: DataFrame, values: Sequence[str], linked: Link, totals: Mapping[str, Column]) -> DataFrame:
+def runs(series: DataFrame, size: Size, values: Sequence[str], linked: Link, totals: Values) -> DataFrame:
     """Cut each unit's series into its longest runs of linked rows.
 
-    Rows are ordered by time and ``values``, which together must be unique. ``linked`` gets two consecutive rows as
-    structs of those columns. The result has the unit, the structs ``first`` and ``last``, and the summed ``totals``.
+    Rows are ordered by time and ``values``, which together must be unique, and ``linked`` gets those columns of two
+    consecutive rows. A run has the unit, the structs ``first`` and ``last`` of them, and the summed ``totals``.
     """
-    row = F.struct(TIME, *values)
-    single_rows = series.select(
-        UNIT,
-        epoch_day().alias("_slice"),
-        row.alias("first"),
-        row.alias("last"),
-        *(amount.alias(name) for name, amount in totals.items()),
-    )
-    in_slice = Window.partitionBy(UNIT, "_slice").orderBy("_run")
-    pieces = _merge_linked(single_rows, [UNIT, "_slice"], linked, totals).withColumn(
-        "_at_edge", (F.col("_run") == 1) | F.lead("_run").over(in_slice).isNull()
-    )
-
-    def linked_over_midnight(earlier: Column, later: Column) -> Column:
+    fields = [TIME, *values]
+    lasts = {field: f"last_{field}" for field in fields}
+
+    def merge(pieces: DataFrame, partition: list[str], is_linked: Link) -> DataFrame:
+        ordered = Window.partitionBy(*partition).orderBy(*fields)
+        earlier = {field: F.lag(last).over(ordered) for field, last in lasts.items()}
+        return (
+            pieces.withColumn("_opens", ~is_linked(earlier, {field: F.col(field) for field in fields}).eqNullSafe(True))
+            .withColumns(
+                {
+                    "_run": F.count_if("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
+                    "_closes": F.lead("_opens").over(ordered),
+                }
+            )
+            .groupBy(*partition, "_run")
+            .agg(
+                F.expr("_run = 1 OR any(_closes IS NULL) AS _at_edge"),
+                *(F.expr(f"max({field}) FILTER (WHERE _opens) AS {field}") for field in fields),
+                *(F.expr(f"max({last}) FILTER (WHERE _closes IS NOT FALSE) AS {last}") for last in lasts.values()),
+                *(F.sum(name).alias(name) for name in totals),
+            )
+        )
+
+    def finished(pieces: DataFrame) -> DataFrame:
+        last = F.struct(*(F.col(name).alias(field) for field, name in lasts.items()))
+        return pieces.select(UNIT, F.struct(*fields).alias("first"), last.alias("last"), *totals)
+
+    def linked_over_midnight(earlier: Values, later: Values) -> Column:
         return (epoch_day(earlier[TIME]) != epoch_day(later[TIME])) & linked(earlier, later)
 
-    stitched = _merge_linked(pieces.where("_at_edge"), [UNIT], linked_over_midnight, totals)
-    columns = [UNIT, "first", "last", *totals]
-    return pieces.where("NOT _at_edge").select(columns).unionByName(stitched.select(columns))
-
-
-def _merge_linked(pieces: DataFrame, partition: list[str], linked: Link, totals: Mapping[str, Column]) -> DataFrame:
-    ordered = Window.partitionBy(*partition).orderBy("first")
-    continues = F.coalesce(linked(F.col("_before"), F.col("first")), F.lit(False))
-    return (
-        pieces.withColumn("_before", F.lag("last").over(ordered))
-        .withColumn("_run", F.count_if(~continues).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*partition, "_run")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), *(F.sum(name).alias(name) for name in totals))
-    )
+    single_rows = series.withColumns({**{last: F.col(field) for field, last in lasts.items()}, **totals})
+    if size is Size.SHORT:
+        return finished(merge(single_rows, [UNIT], linked))
+    within_days = merge(single_rows.withColumn(DAY, epoch_day()), [DAY, UNIT], linked)
+    stitched = merge(within_days.where("_at_edge"), [UNIT], linked_over_midnight)
+    return finished(within_days.where("NOT _at_edge")).unionByName(finished(stitched))

@@ -2,18 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.settings import BROADCAST_ROWS, GROUP_ROWS
 from cellfade.workspace import materialize
 
+_MOST_LISTED_GROUPS = 10_000
 
-def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The groups that are too large for one task, with their size as ``group_rows``; None if there are none."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    oversized = sizes.where(F.col("group_rows") > GROUP_ROWS.of(rows.sparkSession))
-    return None if oversized.isEmpty() else oversized
+
+def oversized(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Count the groups, and return a condition that covers those too large for one task; None if there are none.
+
+    Several keys are identified by their hash, and if there are too many groups to list, the condition covers all rows.
+    Either way a small group is at worst treated with the care of a large one.
+    """
+    is_plain = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "bigint"
+    key = keys[0] if is_plain else f"xxhash64({', '.join(keys)})"
+    sizes = rows.groupBy(F.expr(f"{key} AS key")).count()
+    large = sizes.where(f"key IS NOT NULL AND count > {GROUP_ROWS.of(rows.sparkSession)}")
+    listed = [str(row.key) for row in large.take(_MOST_LISTED_GROUPS + 1)]
+    if not listed:
+        return None
+    return F.expr(f"{key} IN ({', '.join(listed)})") if len(listed) <= _MOST_LISTED_GROUPS else F.lit(True)
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str) -> DataFrame:

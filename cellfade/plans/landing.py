@@ -4,7 +4,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cellfade.operators.columns import conform
 from cellfade.schema import DECLARED, HISTORY_SCHEMA, SOURCE_FILE
@@ -34,7 +33,7 @@ class FileCatalog:
     """Every version of every file name that was offered, so that the greatest wins in whatever order they come."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, StructType.fromDDL(_VERSIONS))
+        self.table = StoredTable(spark, location, _VERSIONS)
 
     def consider(self, files: DataFrame) -> Offer:
         """Pick the files that become current. Only those are opened. An unusable winner still displaces the others.
@@ -69,9 +68,8 @@ class Landing:
 
     def __init__(self, spark: SparkSession, location: str):
         self.catalog = FileCatalog(spark, f"{location}/files")
-        self.table = StoredTable(
-            spark, f"{location}/rows", StructType.fromDDL(_TEXT_ROWS), key=(SOURCE_FILE,), sort_by=(SOURCE_FILE,)
-        )
+        self.table = StoredTable(spark, f"{location}/rows", _TEXT_ROWS, key=(SOURCE_FILE,))
+        self.tables = (self.catalog.table, self.table)
 
     def ingest(self, files: DataFrame) -> DataFrame:
         """Land uploaded files, listed or archived, and return the ones that were rejected. It can be repeated."""
@@ -91,7 +89,7 @@ class Landing:
 
     def readings(self) -> DataFrame:
         """The typed rows that the analysis can use."""
-        return csv_files.usable(csv_files.with_types(self.rows()))
+        return csv_files.parsed_once(csv_files.with_types(self.rows()))
 
     def summary(self) -> DataFrame:
         """Each name's current version, with the number of rows that the table holds for it."""
@@ -103,7 +101,8 @@ class History:
     """The typed readings landed so far, for deliveries that arrive as tables instead of CSV files."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, HISTORY_SCHEMA, key=(SOURCE_FILE,), sort_by=(SOURCE_FILE,))
+        self.table = StoredTable(spark, location, HISTORY_SCHEMA, key=(SOURCE_FILE,))
+        self.tables = (self.table,)
 
     def land(self, delivery: DataFrame) -> None:
         """Let each ``source_file`` of the delivery replace all rows of that name. It can be repeated."""

@@ -73,13 +73,12 @@ def ingest_replace_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     The second run is broken off after its first half and repeated, which must make no difference.
     """
     landing = _landed_data_folder(spark, tables_dir)
-    upload_files = load_table(spark, tables_dir, "upload_files")
-    midpoint = upload_files.agg(F.percentile_approx(F.to_date("uploaded_at"), 0.5)).first()[0]
+    files = materialize(_inbox_files(load_table(spark, tables_dir, "upload_files")))
+    midpoint = files.agg(F.percentile_approx(F.to_date("uploaded_at"), 0.5)).first()[0]
     is_early = F.to_date("uploaded_at") < F.lit(midpoint)
-    landing.ingest(_inbox_files(upload_files.where(is_early)))
-    later_files = _inbox_files(upload_files.where(~is_early))
-    landing.land_rows(later_files)
-    landing.ingest(later_files)
+    landing.ingest(files.where(is_early))
+    landing.land_rows(files.where(~is_early))
+    landing.ingest(files.where(~is_early))
     return landing.rows().select(SOURCE_FILE, *REQUIRED_NAMES)
 
 

@@ -5,7 +5,6 @@ from itertools import batched
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cellfade.operators import exact_sums
 from cellfade.operators.adjacency import FOREVER, neighbours_over_time
@@ -21,8 +20,7 @@ class RunHistory:
     """The stored temperature result of every replayed run."""
 
     def __init__(self, spark: SparkSession, location: str):
-        schema = StructType.fromDDL(_RUN_RESULTS)
-        self.table = StoredTable(spark, location, schema, key=("run_id",), sort_by=("run_id", "temperature"))
+        self.table = StoredTable(spark, location, _RUN_RESULTS, key=("run_id",), sort_by=("run_id", "temperature"))
 
     def replay(self, readings: DataFrame, runs: DataFrame, instants_per_pass: int = 5_000) -> None:
         """Compute the runs' results and replace their stored rows. One pass serves ``instants_per_pass`` triggers."""

@@ -26,4 +26,4 @@ def refresh(readings: DataFrame, result_root: str, form: results.Form = "csv") -
 def analyze_folder(spark: SparkSession, data_folder: str, result_root: str, form: results.Form = "csv") -> None:
     """Publish the mean loss rate by m_vs and by temperature for a folder of CSV files with differing headers."""
     verdicts = screen_folder(spark, data_folder, result_root)
-    refresh(csv_files.usable(csv_files.typed_rows(verdicts)), result_root, form)
+    refresh(csv_files.parsed_once(csv_files.typed_rows(verdicts)), result_root, form)

@@ -25,7 +25,7 @@ def layouts(verdicts: DataFrame) -> DataFrame:
     files = verdicts.where(F.col("status").isin(csv_files.ACCEPTED, "bad_header") & (F.col("n_bytes") > 0))
     line_counts = csv_files.data_lines(files, ["path"]).groupBy("path").count()
     return (
-        files.withColumn("header", F.array_join(csv_text.header_names("header"), "|"))
+        files.withColumn("header", F.array_join("names", "|"))
         .join(line_counts.hint("shuffle_hash"), "path", "left")
         .groupBy("header")
         .agg(
@@ -58,7 +58,7 @@ def inferred_types(verdicts: DataFrame) -> DataFrame:
     )
     inferred = F.coalesce(F.get(F.lit(list(_TYPES)), F.col("width")), F.lit("string"))
     return (
-        files.select("path", F.posexplode(csv_text.header_names("header")).alias("position", "column_name"))
+        files.select("path", F.posexplode("names").alias("position", "column_name"))
         .join(seen.hint("shuffle_hash"), ["path", "position"], "left")
         .select(
             "path",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellfade.operators.cleaning import clean
 from cellfade.operators.components import connected_components
+from cellfade.operators.series import Size, per_unit
 from cellfade.operators.skew import attach
 from cellfade.schema import SOURCE_FILE, TIME, UNIT
 from cellfade.workspace import materialize
@@ -44,18 +45,23 @@ def _set_digest(member: str) -> Column:
 
 
 def _distinct_circles(readings: DataFrame) -> DataFrame:
-    """The files of each distinct ``circle``, with its ``size`` and least file, the ``hub``. One moment stands for each."""
-    holdings = clean(readings).select(UNIT, TIME, SOURCE_FILE)
+    """The files of each distinct ``circle``, with its ``size`` and least file, the ``hub``, taken from one moment."""
+
+    def holdings(rows: DataFrame) -> DataFrame:
+        return clean(rows).select(UNIT, TIME, SOURCE_FILE)
+
+    def circles(rows: DataFrame, _: Size) -> DataFrame:
+        facts = _set_digest(SOURCE_FILE).alias("circle"), F.count("*").alias("size"), F.min(SOURCE_FILE).alias("hub")
+        return holdings(rows).distinct().groupBy(UNIT, TIME).agg(*facts)
+
     moments = (
-        holdings.distinct()
-        .groupBy(UNIT, TIME)
-        .agg(_set_digest(SOURCE_FILE).alias("circle"), F.count("*").alias("size"), F.min(SOURCE_FILE).alias("hub"))
+        per_unit(readings, circles)
         .where("size > 1")
         .groupBy("circle", "size", "hub")
         .agg(F.min(F.struct(UNIT, TIME)).alias("moment"))
         .select("circle", "size", "hub", "moment.*")
     )
-    return holdings.join(materialize(moments), [UNIT, TIME]).drop(UNIT, TIME).distinct()
+    return holdings(readings).join(materialize(moments), [UNIT, TIME]).drop(UNIT, TIME).distinct()
 
 
 def _files_reached(members: DataFrame, crowd_size: int) -> DataFrame:

@@ -6,25 +6,30 @@ from pyspark.sql import functions as F
 from cellfade.functions.battery import DAY_SECONDS, HOUR_SECONDS, capacity, epoch_day
 from cellfade.functions.numbers import difference, floor_div, is_decimal
 from cellfade.operators.cleaning import clean, drop_zeros, is_clean
-from cellfade.operators.series import runs
+from cellfade.operators.series import Size, Values, per_unit, runs
 from cellfade.operators.skew import attach
 from cellfade.schema import CHARGE, DAY, ENERGY, LOADED_AT, SOURCE_FILE, TEMPERATURE, TIE_ORDER, TIME, UNIT
 
 
 def conflicts(readings: DataFrame) -> DataFrame:
     """The moments at which a unit has several clean readings. ``n_variants`` is 1 where they are mere repeats."""
-    return (
-        clean(readings)
-        .groupBy(UNIT, TIME)
-        .agg(
+
+    def of_units(rows: DataFrame, size: Size) -> DataFrame:
+        def n_distinct(value: Column | str) -> Column:
+            return F.count_distinct(value) if size is Size.CROWDED else F.size(F.collect_set(value)).cast("long")
+
+        rows = clean(rows)
+        if size is not Size.CROWDED:
+            rows = rows.withColumn("n_tied", F.count("*").over(Window.partitionBy(TIME, UNIT))).where("n_tied > 1")
+        return rows.groupBy(UNIT, TIME).agg(
             F.count("*").alias("n_readings"),
-            F.count_distinct(*TIE_ORDER).alias("n_variants"),
-            F.count_distinct(SOURCE_FILE).alias("n_files"),
+            n_distinct(F.struct(*TIE_ORDER)).alias("n_variants"),
+            n_distinct(SOURCE_FILE).alias("n_files"),
             F.min(capacity()).alias("min_capacity"),
             F.max(capacity()).alias("max_capacity"),
         )
-        .where("n_readings > 1")
-    )
+
+    return per_unit(readings, of_units).where("n_readings > 1")
 
 
 def lateness(readings: DataFrame) -> DataFrame:
@@ -111,22 +116,25 @@ def frozen_gauges(readings: DataFrame, min_times: int = 5) -> DataFrame:
     Where one time has several gauge values, only the least can continue a run and only the greatest can start one.
     """
     is_moving = is_decimal("vehicle_speed_kph") & (F.col("vehicle_speed_kph").try_cast("double") > 0)
-    gauge = F.struct(ENERGY, CHARGE, "n_readings", "n_moving")
-    series = (
-        clean(readings)
-        .groupBy(UNIT, TIME, ENERGY, CHARGE)
-        .agg(F.count("*").alias("n_readings"), F.count_if(is_moving).alias("n_moving"))
-        .groupBy(UNIT, TIME)
-        .agg(F.array_distinct(F.array(F.min(gauge), F.max(gauge))).alias("gauges"))
-        .select(UNIT, TIME, F.inline("gauges"))
-    )
 
-    def unchanged(earlier: Column, later: Column) -> Column:
+    def unchanged(earlier: Values, later: Values) -> Column:
         return (earlier[ENERGY] == later[ENERGY]) & (earlier[CHARGE] == later[CHARGE])
 
-    totals = {"n_times": F.lit(1), "n_readings": F.col("n_readings"), "n_moving": F.col("n_moving")}
+    def of_units(rows: DataFrame, size: Size) -> DataFrame:
+        series = (
+            clean(rows)
+            .groupBy(UNIT, TIME, ENERGY, CHARGE)
+            .agg(F.count("*").alias("n_readings"), F.count_if("is_moving").alias("n_moving"))
+        )
+        if size is Size.CROWDED:
+            gauge = F.struct(ENERGY, CHARGE, "n_readings", "n_moving")
+            extremes = F.array_distinct(F.array(F.min(gauge), F.max(gauge)))
+            series = series.groupBy(UNIT, TIME).agg(extremes.alias("gauges")).select(UNIT, TIME, F.inline("gauges"))
+        totals = {"n_times": F.lit(1), "n_readings": F.col("n_readings"), "n_moving": F.col("n_moving")}
+        return runs(series, size, [ENERGY, CHARGE], unchanged, totals)
+
     return (
-        runs(series, [ENERGY, CHARGE], unchanged, totals)
+        per_unit(readings.withColumn("is_moving", is_moving), of_units)
         .where(F.col("n_times") >= min_times)
         .select(
             UNIT,

@@ -21,17 +21,14 @@ def read_blocks(archive: DataFrame, keep: list[str]) -> DataFrame:
     """The files as blocks of lines: ``keep``, ``lines`` and ``first_line_no``. Only large files are shuffled."""
     spark = archive.sparkSession
     block_bytes = BLOCK_BYTES.of(spark)
-    files = archive.select(*keep, F.octet_length("content").alias("_bytes"), F.split("content", "\n").alias("lines"))
-    small = files.where(F.col("_bytes") <= block_bytes).select(*keep, "lines", F.lit(1).alias("first_line_no"))
-
-    per_block = F.ceil(F.size("lines") * (block_bytes / F.col("_bytes"))).cast("int")
-    blocks = F.transform(
-        F.sequence(F.lit(1), F.size("lines"), per_block),
-        lambda line_no: F.struct(F.slice("lines", line_no, per_block).alias("lines"), line_no.alias("first_line_no")),
-    )
-    large = files.where(F.col("_bytes") > block_bytes).select(*keep, F.inline(blocks))
-    spread = large.repartition(spark.sparkContext.defaultParallelism, *keep, "first_line_no")
-    return small.unionByName(spread).withColumn("first_line_no", F.col("first_line_no").cast("long"))
+    files = archive.selectExpr(*keep, "octet_length(content) AS _bytes", r"split(content, '\n') AS lines")
+    small = files.where(f"_bytes <= {block_bytes}").selectExpr(*keep, "lines", "1L AS first_line_no")
+
+    per_block = f"int(ceil(size(lines) * ({block_bytes} / _bytes)))"
+    block = f"struct(slice(lines, start, {per_block}) AS lines, bigint(start) AS first_line_no)"
+    blocks = f"inline(transform(sequence(1, size(lines), {per_block}), start -> {block}))"
+    large = files.where(f"_bytes > {block_bytes}").selectExpr(*keep, blocks)
+    return small.unionByName(large.repartition(spark.sparkContext.defaultParallelism, *keep, "first_line_no"))
 
 
 def unpack(archive: DataFrame, folder: str) -> None:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from cellfade.functions import csv_text
 from cellfade.operators.cleaning import clean
-from cellfade.operators.columns import compute_once, parse
+from cellfade.operators.columns import align, compute_once, parse
 from cellfade.schema import DECLARED, REQUIRED, SOURCE_FILE, Declared
 from cellfade.sources import archives, folders
+from cellfade.workspace import materialize
 
 ACCEPTED = "accepted"
 REJECTED = ("unreadable", "bad_header")
@@ -25,7 +26,7 @@ def _is_archive(files: DataFrame) -> bool:
 
 
 def with_verdict(files: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """Add each file's ``header``, its ``status``, and the required names that are ``missing`` from a bad header.
+    """Add each file's column ``names``, its ``status``, and the required names ``missing`` from a bad header.
 
     Files that are not ``wanted``, by default all but the CSV files directly in the folder, are ignored unopened.
     """
@@ -34,18 +35,14 @@ def with_verdict(files: DataFrame, wanted: Column | None = None) -> DataFrame:
         opened = archives.with_first_line(files)
     else:
         opened = folders.with_first_line(files.withColumn("uri", F.when(wanted, F.col("uri"))))
-    status = (
-        F.when(~wanted, "ignored")
-        .when(F.isnull("header"), "unreadable")
-        .when(F.col("missing") != "", "bad_header")
-        .otherwise(ACCEPTED)
-    )
+    is_bad = "_wanted AND missing != ''"
+    status = f"""CASE WHEN NOT _wanted THEN 'ignored' WHEN names IS NULL THEN 'unreadable'
+                      WHEN {is_bad} THEN 'bad_header' ELSE '{ACCEPTED}' END"""
     return (
-        compute_once(opened, opened.columns, _names=csv_text.header_names("header"))
-        .withColumn("missing", F.array_join(csv_text.missing_names("_names"), ","))
-        .withColumn("status", status)
-        .withColumn("missing", F.when(F.col("status") == "bad_header", F.col("missing")))
-        .drop("_names")
+        compute_once(opened, opened.columns, names=csv_text.header_names("header"))
+        .withColumns({"_wanted": wanted, "missing": F.array_join(csv_text.missing_names("names"), ",")})
+        .withColumns({"status": F.expr(status), "missing": F.expr(f"if({is_bad}, missing, NULL)")})
+        .drop("header", "_wanted")
     )
 
 
@@ -64,15 +61,11 @@ def data_lines(files: DataFrame, keep: Sequence[str], numbered: bool = False) ->
     keep = list(keep)
     blocks = archives.read_blocks(files, keep) if _is_archive(files) else folders.read_blocks(files, keep, numbered)
     lines = (
-        blocks.select(*keep, "first_line_no", F.posexplode("lines").alias("offset", "text"))
-        .select(
-            *keep,
-            (F.col("first_line_no") + F.col("offset")).alias("line_no"),
-            csv_text.without_line_end(F.col("text")).alias("line"),
-        )
-        .where(~F.col("line_no").eqNullSafe(1) & (F.trim("line") != ""))
+        blocks.selectExpr(*keep, "first_line_no", "posexplode_outer(lines) AS (line_no, line)")
+        .withColumns({"line_no": F.expr("first_line_no + line_no"), "line": csv_text.without_line_end("line")})
+        .where("NOT line_no <=> 1 AND trim(line) != ''")
     )
-    return lines if numbered else lines.drop("line_no")
+    return lines.drop("first_line_no") if numbered else lines.drop("first_line_no", "line_no")
 
 
 def bound_lines(
@@ -80,55 +73,41 @@ def bound_lines(
 ) -> DataFrame:
     """The data lines of the accepted files, with the text of each of ``columns`` taken by its header name.
 
-    A line also has its raw ``cells``, and ``empty_undeclared``: the leftmost undeclared column that is empty in it.
+    A line also has all its ``cells``, and ``empty_undeclared``: the leftmost undeclared column that is empty in it.
     """
-    undeclared = F.transform(
-        csv_text.undeclared_positions("_names"), lambda at: F.struct(at.alias("at"), F.get("_names", at).alias("name"))
-    )
-    layouts = (
-        accepted(verdicts)
-        .withColumn("_names", csv_text.header_names("header"))
-        .withColumn("_slots", F.array(*(csv_text.position_of("_names", column.header) for column in columns)))
-        .withColumn("_undeclared", undeclared)
+    layouts = accepted(verdicts).withColumns(
+        {"_places": csv_text.places_of("names", columns), "_undeclared": csv_text.undeclared_columns("names")}
     )
-    lines = data_lines(layouts, [*keep, "_slots", "_undeclared"], numbered)
-    empties = F.filter("_undeclared", lambda column: csv_text.cell_at("cells", column["at"]).isNull())
-    texts = {column.name: csv_text.cell_at("cells", F.col("_slots")[slot]) for slot, column in enumerate(columns)}
+    texts = (f"{_text_at(f'_places[{slot}]')} AS {column.name}" for slot, column in enumerate(columns))
+    empties = f"filter(_undeclared, other -> {_text_at('other.place')} IS NULL)"
     return (
-        lines.withColumn("cells", csv_text.split_cells("line"))
-        .withColumns({**texts, "empty_undeclared": F.get(empties, 0)["name"]})
-        .drop("_slots", "_undeclared")
+        data_lines(layouts, [*keep, "_places", "_undeclared"], numbered)
+        .withColumn("cells", csv_text.split_cells("line"))
+        .selectExpr("* EXCEPT (_places, _undeclared)", *texts, f"get({empties}, 0).name AS empty_undeclared")
     )
 
 
+def _text_at(place: str) -> str:
+    """SQL for the cell at a position; null if it is empty or the line is too short."""
+    return f"if(get(cells, {place}) = '', NULL, get(cells, {place}))"
+
+
 def required_values() -> dict[str, Column]:
     """The six required columns' text as values of their declared types."""
-    return {column.name: parse(F.col(column.name), column.data_type) for column in REQUIRED}
+    return {column.name: parse(column.name, column.data_type) for column in REQUIRED}
 
 
 def text_rows(verdicts: DataFrame) -> DataFrame:
     """Every data line of the accepted files, which must have a ``source_file``, with all its columns as text.
 
-    ``extra`` maps the columns that have no declared place to their text. Where a name is doubled, or holds a ``#``
-    itself, its key is ``name#position``.
+    ``extra`` maps the columns that have no declared place to their text.
     """
-    names = F.col("_names")
-
-    def extra_column(name: Column, at: Column) -> Column:
-        is_first = csv_text.position_of(names, name) == at
-        key = F.when(is_first & ~name.contains("#"), name).otherwise(F.concat_ws("#", name, at))
-        is_declared = is_first & name.isin([column.header for column in DECLARED])
-        return F.when(~is_declared, F.struct(key.alias("key"), at.alias("at")))
-
-    layouts = verdicts.withColumn("_names", csv_text.header_names("header")).withColumn(
-        "_extra", F.array_compact(F.transform(names, extra_column))
-    )
-    extra = F.map_from_arrays("_extra.key", F.transform("_extra.at", lambda at: csv_text.cell_at("cells", at)))
-    return bound_lines(layouts, [SOURCE_FILE, "_extra"], DECLARED).select(
+    layouts = verdicts.withColumn("_extra", csv_text.extra_columns("names"))
+    return bound_lines(layouts, [SOURCE_FILE, "_extra"], DECLARED).selectExpr(
         SOURCE_FILE,
         *(column.name for column in DECLARED),
-        extra.alias("extra"),
-        F.isnotnull("empty_undeclared").alias("undeclared_empty"),
+        f"map_from_arrays(_extra.key, transform(_extra.place, place -> {_text_at('place')})) AS extra",
+        "empty_undeclared IS NOT NULL AS undeclared_empty",
     )
 
 
@@ -146,3 +125,8 @@ def typed_rows(verdicts: DataFrame) -> DataFrame:
 def usable(typed: DataFrame) -> DataFrame:
     """The typed rows that the analysis uses. An empty undeclared column counts as a missing value."""
     return clean(typed.where("NOT undeclared_empty").drop("undeclared_empty"))
+
+
+def parsed_once(typed: DataFrame) -> DataFrame:
+    """The required values of the usable rows, stored, so that the analysis can read them repeatedly."""
+    return materialize(align(usable(typed)))

@@ -1,18 +1,21 @@
 """Paths on whichever file system the cluster uses."""
 
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 _URI = re.compile(r"(?P<scheme>[a-zA-Z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
 
 
 def _hadoop(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, _HADOOP_PATH)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -30,10 +33,10 @@ def require(spark: SparkSession, location: str, role: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The URIs that match ``pattern`` below ``folder``."""
-    filesystem, path = _hadoop(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The URIs of a small folder's entries; none if it doesn't exist."""
+    filesystem, path = _hadoop(spark, folder)
+    return [status.getPath().toString() for status in filesystem.listStatus(path)] if filesystem.exists(path) else []
 
 
 def escape_glob(location: str) -> str:
@@ -48,13 +51,23 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
-def make_transient_folder(spark: SparkSession, location: str) -> None:
-    """Create a new folder that lasts until the application ends."""
-    filesystem, path = _hadoop(spark, location)
-    if filesystem.exists(path):
-        raise FileExistsError(location)
-    filesystem.mkdirs(path)
+def make_transient_folder(spark: SparkSession, parent: str) -> str:
+    """Create a subfolder with a new name that lasts until the application ends, and return its full URI."""
+    folder = make_folder(spark, f"{parent}/cellfade-{uuid.uuid4().hex}")
+    filesystem, path = _hadoop(spark, folder)
     filesystem.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a subfolder with a new name that lasts until the block ends."""
+    folder = make_folder(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        filesystem, path = _hadoop(spark, folder)
+        filesystem.delete(path, True)
 
 
 def task_resolver() -> Callable[[str], tuple[FileSystem, str]]:

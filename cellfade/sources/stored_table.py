@@ -3,7 +3,6 @@
 import re
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from cellfade.sources.tables import empty_table
 
 REMOVED = "removed"
 _BATCH = "_batch"
-_FINISHED = re.compile(r"(?P<folder>.*/(?P<kind>batch|snapshot)-(?P<batch>\d+)-\w+)/_SUCCESS", re.DOTALL)
+_WRITE_FOLDER = re.compile(r"/(?P<kind>batch|snapshot)-(?P<batch>\d+)-\w+\Z")
 
 
 class _Write(NamedTuple):
@@ -25,7 +24,6 @@ class _Write(NamedTuple):
     removed: str | None
 
 
-@dataclass(frozen=True)
 class StoredTable:
     """Numbered batches in one folder. Each holds the rows that it adds and the keys whose earlier rows it removes.
 
@@ -34,11 +32,20 @@ class StoredTable:
     after ``compact`` the older subfolders are no longer read and can be expired. A table has one writer at a time.
     """
 
-    spark: SparkSession
-    location: str
-    schema: StructType
-    key: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        key: tuple[str, ...] = (),
+        sort_by: tuple[str, ...] = (),
+    ):
+        self.spark = spark
+        self.location = location
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.key = key
+        self.sort_by = sort_by
+        self._finished: dict[str, _Write] = {}
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -60,11 +67,23 @@ class StoredTable:
             removals = self._scan([write.removed for write in writes[1:]]).select(*self.key, _BATCH)
             superseded = [rows[name] == removals[name] for name in self.key] + [rows[_BATCH] < removals[_BATCH]]
             rows = rows.join(removals, superseded, "left_anti")
-        return rows.select(self.schema.names)
+        return rows.selectExpr(*self.schema.names)
+
+    def added(self, batch: int) -> DataFrame:
+        """The rows that one batch added."""
+        return self._scan([write.added for write in self._writes_of(batch)]).drop(_BATCH)
+
+    def replaced(self, batch: int) -> DataFrame | None:
+        """The earlier rows of the keys that one batch removed; None if it can't have replaced anything."""
+        removals = [write.removed for write in self._writes_of(batch) if write.removed]
+        if not removals or batch == self.batches()[0]:
+            return None
+        keys = self._scan(removals).select(*self.key)
+        return self.read(batch - 1, lambda rows: rows.join(keys, list(self.key), "left_semi"))
 
     def changes(self, batch: int) -> DataFrame:
         """What one batch wrote, with the flag ``removed``."""
-        writes = [write for write in self._writes() if write.batch == batch and not write.is_snapshot]
+        writes = self._writes_of(batch)
         added = self._scan([write.added for write in writes]).withColumn(REMOVED, F.lit(False))
         removed = self._scan([write.removed for write in writes]).withColumn(REMOVED, F.lit(True))
         return added.unionByName(removed).drop(_BATCH)
@@ -106,9 +125,9 @@ class StoredTable:
         if batch is None:
             batch = writes[-1].batch + 1 if writes else 0
         if not any((write.batch, write.is_snapshot) == (batch, is_snapshot) for write in writes):
-            columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+            columns = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema)
             (
-                changes.select(*columns, F.lit(batch).cast("long").alias(_BATCH), REMOVED)
+                changes.selectExpr(*columns, f"bigint({batch}) AS {_BATCH}", REMOVED)
                 .sortWithinPartitions(REMOVED, *self.sort_by)
                 .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
                 .partitionBy(REMOVED)
@@ -117,14 +136,20 @@ class StoredTable:
         return batch
 
     def _writes(self) -> list[_Write]:
-        entries = set(filesystem.glob(self.spark, self.location, "*/*"))
-        writes = []
-        for finished in filter(None, map(_FINISHED.fullmatch, entries)):
-            parts = (f"{finished['folder']}/{REMOVED}={flag}" for flag in ("false", "true"))
-            added, removed = (part if part in entries else None for part in parts)
-            writes.append(_Write(int(finished["batch"]), finished["kind"] == "snapshot", added, removed))
+        """The finished writes in order. They never change, so each subfolder is looked into until it is one."""
+        folders = filesystem.children(self.spark, self.location)
+        for folder in set(folders) - set(self._finished):
+            name = _WRITE_FOLDER.search(folder)
+            if name and f"{folder}/_SUCCESS" in (entries := filesystem.children(self.spark, folder)):
+                parts = (f"{folder}/{REMOVED}={flag}" for flag in ("false", "true"))
+                added, removed = (part if part in entries else None for part in parts)
+                self._finished[folder] = _Write(int(name["batch"]), name["kind"] == "snapshot", added, removed)
+        writes = (self._finished[folder] for folder in folders if folder in self._finished)
         return sorted(writes, key=lambda write: (write.batch, write.is_snapshot))
 
+    def _writes_of(self, batch: int) -> list[_Write]:
+        return [write for write in self._writes() if write.batch == batch and not write.is_snapshot]
+
     def _scan(self, folders: list[str | None]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
         paths = [filesystem.escape_glob(folder) for folder in folders if folder]

@@ -1,15 +1,27 @@
 """The Parquet tables of a telemetry warehouse folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellfade.schema import READING_SCHEMA
+from cellfade.schema import HISTORY_SCHEMA, READING_SCHEMA
+
+TABLE_SCHEMAS = {
+    "readings": HISTORY_SCHEMA,
+    "new_readings": HISTORY_SCHEMA,
+    "data_files": "path string, modified_at timestamp_ntz, content string",
+    "upload_files": "upload_id long, uploaded_at timestamp_ntz, path string, content string",
+    "refresh_runs": "run_id long, triggered_at timestamp_ntz, run_type string",
+}
+
+
+def table_location(tables_dir: str, name: str) -> str:
+    """Where a table is kept, as one file or a folder of them."""
+    return f"{tables_dir}/{name}.parquet"
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``<tables_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    """One of the warehouse's tables, under its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(tables_dir, name))
 
 
 def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,4 +31,5 @@ def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: StructType = READING_SCHEMA) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan it is part of."""
-    return spark.range(1).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(1).limit(0).selectExpr(*nulls)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from cellfade.functions.battery import epoch_day
 from cellfade.functions.csv_text import is_data_file
 from cellfade.operators.cleaning import clean
-from cellfade.operators.scopes import within
+from cellfade.operators.scopes import on_days, within
 from cellfade.schema import DAY, READING_SCHEMA, REQUIRED_NAMES, SOURCE_FILE, TIME, UNIT
 from cellfade.sources import csv_files, filesystem, folders
 from cellfade.sources.stored_table import StoredTable
@@ -29,7 +29,8 @@ class FolderStream(StreamJob):
         self.data_folder = filesystem.require(spark, data_folder, "data folder")
         landed = StructType([*StructType.fromDDL(f"{SOURCE_FILE} string"), *READING_SCHEMA])
         self.rows = StoredTable(spark, f"{location}/rows", landed, key=(SOURCE_FILE,))
-        self.rejects = StoredTable(spark, f"{location}/rejects", StructType.fromDDL(_REJECTS), key=("path",))
+        self.rejects = StoredTable(spark, f"{location}/rejects", _REJECTS, key=("path",))
+        self.tables = (self.rows, self.rejects)
 
     def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
         """The stream of new files, without their content.
@@ -78,6 +79,7 @@ class DistinctReadingStream(StreamJob):
         super().__init__(spark, location)
         schema = StructType([*READING_SCHEMA, *StructType.fromDDL(f"{SOURCE_FILE} string, {DAY} long")])
         self.table = StoredTable(spark, f"{location}/table", schema, sort_by=(DAY, UNIT, TIME))
+        self.tables = (self.table,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean(stream).select(SOURCE_FILE, *REQUIRED_NAMES)
@@ -85,7 +87,7 @@ class DistinctReadingStream(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         once = rows.groupBy(*REQUIRED_NAMES).agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))
         distinct = materialize(once.withColumn(DAY, epoch_day()))
-        seen = self.table.read(batch - 1, within(distinct.select(UNIT, DAY).distinct()))
+        seen = self.table.read(batch - 1, within(distinct.select(UNIT, DAY).distinct(), on_days(distinct)))
         self.table.append(distinct.join(seen, list(REQUIRED_NAMES), "left_anti"), batch)
 
     def result(self) -> DataFrame:

@@ -10,6 +10,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cellfade.sources.stored_table import StoredTable
+from cellfade.workspace import short_lived_work
+
 # By default Spark's file source passes over a file that is a week older than the newest, as a copied one may be.
 ANY_FILE_AGE = "36500d"
 
@@ -18,6 +21,7 @@ class StreamJob(ABC):
     """A stream whose tables and saved progress live together under ``location``."""
 
     output_mode = "append"
+    tables: tuple[StoredTable, ...]
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -35,13 +39,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it is stored now."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress. Polls at the interval ``every``, or else stops once it has caught up."""
+    def start(self, stream: DataFrame, every: str | None = None, compact_every: int = 500) -> StreamingQuery:
+        """Resume from the saved progress. Polls at the interval ``every``, or else stops once it has caught up.
+
+        The job's tables are compacted after each ``compact_every`` batches, which bounds what a read has to visit.
+        """
+
+        def process(rows: DataFrame, batch: int) -> None:
+            with short_lived_work(self.spark):
+                self.apply(rows, batch)
+            if (batch + 1) % compact_every == 0:
+                for table in self.tables:
+                    table.compact()
+
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/progress")
-            .foreachBatch(self.apply)
+            .foreachBatch(process)
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

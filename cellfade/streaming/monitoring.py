@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cellfade.analysis.capacity import low_spells
 from cellfade.functions.battery import HOUR_SECONDS, capacity, epoch_day
 from cellfade.operators.cleaning import clean
 from cellfade.operators.ranking import medians
-from cellfade.operators.scopes import of_units, within
+from cellfade.operators.scopes import of_units, on_days, within
 from cellfade.schema import CHARGE, DAY, TEMPERATURE, TIE_ORDER, TIME, UNIT
 from cellfade.sources.stored_table import StoredTable
 from cellfade.sources.tables import empty_table
@@ -26,6 +25,7 @@ class _AggregateStream(StreamJob):
         super().__init__(spark, location)
         schema = self.prepare(empty_table(spark)).schema
         self.table = StoredTable(spark, f"{location}/table", schema, key=self.key, sort_by=self.key)
+        self.tables = (self.table,)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if batch in self.table.batches():
@@ -90,18 +90,19 @@ class CapacityAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         per_day, key = f"{UNIT} long, {DAY} long, capacity double", (UNIT, DAY)
-        self.capacities = StoredTable(spark, f"{location}/capacities", StructType.fromDDL(per_day), sort_by=(DAY, UNIT))
-        self.daily = StoredTable(spark, f"{location}/daily", StructType.fromDDL(per_day), key, key)
-        self.alerts = StoredTable(spark, f"{location}/alerts", StructType.fromDDL(f"{per_day}, peak double"), key, key)
+        self.capacities = StoredTable(spark, f"{location}/capacities", per_day, sort_by=(DAY, UNIT))
+        self.daily = StoredTable(spark, f"{location}/daily", per_day, key, key)
+        self.alerts = StoredTable(spark, f"{location}/alerts", f"{per_day}, peak double", key, key)
+        self.tables = (self.capacities, self.daily, self.alerts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean(stream).select(UNIT, epoch_day().alias(DAY), capacity().alias("capacity"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.capacities.append(rows, batch)
-        touched = materialize(self.capacities.changes(batch).select(UNIT, DAY).distinct())
-        days = medians(self.capacities.read(batch, within(touched)), [UNIT, DAY], {"capacity": "capacity"})
-        self.daily.upsert(days, batch)
+        touched = materialize(self.capacities.added(batch).select(UNIT, DAY).distinct())
+        capacities = self.capacities.read(batch, within(touched, on_days(touched)))
+        self.daily.upsert(medians(capacities, [UNIT, DAY], {"capacity": "capacity"}), batch)
         units = of_units(touched)
         self.alerts.merge(self.alerts.read(batch - 1, units), low_spells(self.daily.read(batch, units)), batch)
 

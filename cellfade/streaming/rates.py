@@ -18,6 +18,7 @@ class RateStream(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.store = RateStore(spark, location)
+        self.tables = self.store.tables
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean(stream).select(SOURCE_FILE, *REQUIRED_NAMES)
@@ -51,6 +52,7 @@ class UploadReportStream(ReportStream):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.catalog = FileCatalog(spark, f"{location}/files")
+        self.tables = (*self.store.tables, self.catalog.table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from cellfade.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 @cache
@@ -23,19 +27,32 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _local_folder()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh location below the shared folder. What is written there lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _application_folders:
-        own = filesystem.qualify(spark, f"{shared}/cellfade-{uuid.uuid4().hex}")
-        filesystem.make_transient_folder(spark, own)
-        _application_folders[shared] = own
-    return f"{_application_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+        _application_folders[shared] = filesystem.make_transient_folder(spark, shared)
+    return _application_folders[shared]
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh location below the shared folder. It lasts until the application or a ``short_lived_work`` block ends."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_work(spark: SparkSession) -> Iterator[None]:
+    """Drop the intermediate tables of a block when it ends, so that a long-running stream doesn't hoard them."""
+    with filesystem.temporary_folder(spark, _application_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
