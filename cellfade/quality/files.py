@@ -44,7 +44,7 @@ def inferred_types(verdicts: DataFrame) -> DataFrame:
     cells = (
         csv_files.data_lines(files, ["path"])
         .select("path", F.posexplode(csv_text.split_cells("line")).alias("position", "cell"))
-        .withColumn("text", csv_text.cell_text(F.col("cell")))
+        .withColumn("text", F.nullif("cell", F.lit("")))
     )
     width = (
         F.when(plain_integer("text").isNotNull(), _TYPES.index("bigint"))
