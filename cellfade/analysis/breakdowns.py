@@ -9,7 +9,7 @@ from cellfade.functions.battery import epoch_week, fleet_name, temperature_band
 from cellfade.functions.numbers import band, decimal_value, difference, floor_div
 from cellfade.operators.means import by_dimension
 from cellfade.operators.ranking import with_rank
-from cellfade.operators.rates import PREV_CAPACITY, PREV_TIME, banded_rates, greatest_among_copies, intervals, rated
+from cellfade.operators.rates import PREV_CAPACITY, PREV_TIME, banded_rates, intervals, rated
 from cellfade.schema import M_VS, TIME, UNIT
 
 # The optional signals that are worth relating to the loss rate, and the width of their bands.
@@ -90,7 +90,7 @@ def grid(readings: DataFrame, m_vs_width: float = 10) -> DataFrame:
 
 def by_fleet_week(readings: DataFrame) -> DataFrame:
     """Each fleet's mean loss rate per week, and its mean up to and including that week."""
-    rates = rated(readings.withColumn("fleet", fleet_name()), {"fleet": greatest_among_copies(F.col("fleet"))})
+    rates = rated(readings.withColumn("fleet", fleet_name()), {"fleet": "max"})
     to_date = Window.partitionBy("fleet").orderBy("week")
     return _subtotals(rates, "fleet", epoch_week().alias("week")).select(
         "fleet",
@@ -104,7 +104,7 @@ def by_fleet_week(readings: DataFrame) -> DataFrame:
 def rates_with_signals(readings: DataFrame, signals: list[str]) -> DataFrame:
     """The rated readings with optional signals as numbers: the greatest among a reading's copies, or null."""
     parsed = readings.withColumns({signal: decimal_value(signal) for signal in signals})
-    return rated(parsed, {signal: greatest_among_copies(F.col(signal)) for signal in signals})
+    return rated(parsed, dict.fromkeys(signals, "max"))
 
 
 def by_signals(readings: DataFrame, band_widths: Mapping[str, float] = SIGNAL_BANDS) -> DataFrame:

@@ -13,6 +13,7 @@ from cellfade.operators.cleaning import clean
 from cellfade.operators.ranking import medians
 from cellfade.operators.rates import with_capacity
 from cellfade.operators.series import one_per_time
+from cellfade.operators.skew import gathered
 from cellfade.schema import CHARGE, DAY, ENERGY, TIME, UNIT
 from cellfade.workspace import materialize
 
@@ -124,21 +125,22 @@ def smoothed(readings: DataFrame, half_life_seconds: int = HOUR_SECONDS) -> Data
     def decay(since: Column | str, until: Column | str) -> Column:
         return F.pow(0.5, difference(until, since) / half_life_seconds)
 
-    in_slice = Window.partitionBy(UNIT, "slice").orderBy(TIME)
+    piece = [UNIT, "slice"]
+    sliced = gathered(readings.withColumn("slice", floor_div(TIME, _HALF_LIVES_PER_SLICE * half_life_seconds)), piece)
+    in_slice = Window.partitionBy(piece).orderBy(TIME)
     gain = (1 - decay(F.lag(TIME).over(in_slice), TIME)) * F.col("capacity")
     terms = (
-        one_per_time(clean(readings), [ENERGY, CHARGE])
-        .select(UNIT, TIME, capacity().alias("capacity"))
-        .withColumn("slice", floor_div(TIME, _HALF_LIVES_PER_SLICE * half_life_seconds))
+        one_per_time(clean(sliced), piece, [ENERGY, CHARGE])
+        .select(*piece, TIME, capacity().alias("capacity"))
         .withColumn("term", F.coalesce(gain, F.lit(0.0)) / decay(F.first(TIME).over(in_slice), TIME))
     )
 
     by_slice = Window.partitionBy(UNIT).orderBy("slice")
     remembered = by_slice.rangeBetween(-(_HALF_LIVES_TO_ZERO // _HALF_LIVES_PER_SLICE + 2), -1)
     first_weight = F.coalesce(decay(F.lag("end").over(by_slice), "start"), F.lit(0.0))
-    opening = F.aggregate("earlier", F.col("first_term"), lambda so_far, past: so_far + past.total * decay(past.start, "start"))
+    opening = F.aggregate("earlier", "first_term", lambda level, past: level + past.total * decay(past.start, "start"))
     openings = (
-        terms.groupBy(UNIT, "slice")
+        terms.groupBy(piece)
         .agg(
             F.min(TIME).alias("start"),
             F.max(TIME).alias("end"),
@@ -148,10 +150,10 @@ def smoothed(readings: DataFrame, half_life_seconds: int = HOUR_SECONDS) -> Data
         .withColumn("first_term", (1 - first_weight) * F.col("first_capacity"))
         .withColumn("total", F.col("first_term") + F.col("later_terms"))
         .withColumn("earlier", F.collect_list(F.struct("start", "total")).over(remembered))
-        .select(UNIT, "slice", "start", opening.alias("opening"))
+        .select(*piece, "start", opening.alias("opening"))
     )
     return (
         terms.withColumn("so_far", F.sum("term").over(in_slice))
-        .join(openings.hint("merge"), [UNIT, "slice"])
+        .join(openings.hint("merge"), piece, "left")
         .select(UNIT, TIME, "capacity", ((F.col("opening") + F.col("so_far")) * decay("start", TIME)).alias("smoothed"))
     )

@@ -2,7 +2,8 @@
 
 A band's remaining rates always form one interval. Each pass over the rates summarises that interval as a histogram of
 bounded size, with exact moments and extremes per cell. Clipping then goes on within the histogram for as long as
-every cut falls between cells. Only a cut through a cell calls for another pass, so dozens of rounds take a few passes.
+every cut falls between cells, and only a cut through a cell calls for another pass. A small band has a cell for each
+value, and so is settled by the first.
 """
 
 import numpy as np
@@ -12,20 +13,26 @@ from pyspark.sql import functions as F
 
 from cellfade.operators.columns import concatenate
 from cellfade.operators.rates import banded_rates
-from cellfade.operators.skew import attach
+from cellfade.settings import GROUP_ROWS
 from cellfade.workspace import materialize
 
 _STATE = "band double, n_rates long, n_kept long, n_rounds int, clipped_mean double, low double, high double"
 
 
-def clipped_means(readings: DataFrame, deviations: float = 4, cells: int = 32_768) -> DataFrame:
-    """Per band, remove the rates beyond ``deviations`` standard deviations from the mean until none is left."""
+def clipped_means(readings: DataFrame, deviations: float = 4, cells: int | None = None) -> DataFrame:
+    """Per band, remove the rates beyond ``deviations`` standard deviations from the mean until none is left.
+
+    By default a histogram has as many ``cells`` as one task may hold rows. Fewer cost passes, but no precision.
+    """
+    cells = cells or GROUP_ROWS.of(readings.sparkSession)
     rates = materialize(banded_rates(readings).select("band", "velocity"))
-    unsettled = rates.groupBy("band").agg(
-        F.count("*").alias("n_rates"),
-        F.lit(0).alias("n_rounds"),
-        F.min("velocity").alias("low"),
-        F.max("velocity").alias("high"),
+    unsettled = materialize(
+        rates.groupBy("band").agg(
+            F.count("*").alias("n_rates"),
+            F.lit(0).alias("n_rounds"),
+            F.min("velocity").alias("low"),
+            F.max("velocity").alias("high"),
+        )
     )
 
     def clip(histogram: pd.DataFrame) -> pd.DataFrame:
@@ -41,10 +48,12 @@ def clipped_means(readings: DataFrame, deviations: float = 4, cells: int = 32_76
 
 
 def _histograms(rates: DataFrame, bands: DataFrame, cells: int) -> DataFrame:
+    """``bands`` is a stored table, so Spark goes by its measured size when it decides whether to broadcast it."""
     velocity = F.col("velocity")
-    cell = F.floor(F.try_divide(velocity - F.col("low"), F.col("high") - F.col("low")) * cells)
+    place = F.try_divide(velocity - F.col("low"), F.col("high") - F.col("low"))
+    cell = F.when(F.col("n_rates") <= cells, velocity).otherwise(F.floor(place * cells))
     return (
-        attach(rates, bands, ["band"], "n_rates")
+        rates.join(bands, "band")
         .where(velocity.between(F.col("low"), F.col("high")))
         .groupBy("band", "n_rates", "n_rounds", cell.alias("cell"))
         .agg(

@@ -30,8 +30,9 @@ def exposure(readings: DataFrame) -> DataFrame:
     seconds = F.col(TIME) - F.col("since")
 
     def of_units(rows: DataFrame, size: Size) -> DataFrame:
+        series = one_per_time(clean(rows), size.piece, [ENERGY, CHARGE, TEMPERATURE])
         return (
-            with_previous(one_per_time(clean(rows), [ENERGY, CHARGE, TEMPERATURE]), size, {"since": TIME})
+            with_previous(series, size, {"since": TIME})
             .where(_is_observed("since", TIME))
             .groupBy(UNIT, temperature_band().alias("band"))
             .agg(F.sum(seconds).alias("seconds"), (F.sum(seconds * F.col(CHARGE)) / F.sum(seconds)).alias("avg_charge"))
@@ -47,7 +48,7 @@ def cycle_losses(readings: DataFrame, n_readings: int = 25) -> DataFrame:
     cycles = (F.sum(fall.otherwise(0.0)) / 100).alias("cycles")
 
     def of_units(rows: DataFrame, size: Size) -> DataFrame:
-        series = one_per_time(clean(rows), [ENERGY, CHARGE])
+        series = one_per_time(clean(rows), size.piece, [ENERGY, CHARGE])
         steps = with_previous(series, size, {"since": TIME, "from": CHARGE})
         if size is Size.SHORT:
             capacities = F.sort_array(F.collect_list(F.struct(TIME, capacity().alias("capacity"))))["capacity"]
@@ -80,7 +81,7 @@ def charging_sessions(readings: DataFrame, min_steps: int = 3) -> DataFrame:
 
     def of_units(rows: DataFrame, size: Size) -> DataFrame:
         gauges = [ENERGY, CHARGE]
-        return runs(one_per_time(clean(rows), gauges), size, gauges, is_charging, {"n_readings": F.lit(1)})
+        return runs(one_per_time(clean(rows), size.piece, gauges), size, gauges, is_charging, {"n_readings": F.lit(1)})
 
     return (
         per_unit(readings, of_units)
@@ -103,7 +104,7 @@ def trips(readings: DataFrame) -> DataFrame:
         return _is_observed(earlier[TIME], later[TIME]) & (later["metres"] > earlier["metres"])
 
     def of_units(rows: DataFrame, size: Size) -> DataFrame:
-        series = one_per_time(clean(rows).where(F.isnotnull("metres")), [*TIE_ORDER, "metres"])
+        series = one_per_time(clean(rows).where(F.isnotnull("metres")), size.piece, [*TIE_ORDER, "metres"])
         totals = {"n_readings": F.lit(1), "degrees": F.col(TEMPERATURE)}
         return runs(series, size, [ENERGY, "metres"], is_moving, totals)
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number between optional spaces, and the common kind that has whole digits and no exponent.
+# A decimal number between optional spaces, and the common kind without an exponent, which always fits a double.
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_FIXED_POINT = r"\A *+[+-]?+[0-9]++\.?+[0-9]*+ *+\z"
+_FIXED_POINT = r"\A *+[+-]?+[0-9]{1,300}+(?:\.[0-9]*+)?+ *+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _LONG_DIGITS = 19
 _ALWAYS_WHOLE = 2.0**52
@@ -34,7 +34,10 @@ def plain_integer(text: str) -> Column:
 def decimal_value(text: str) -> Column:
     """The decimal number in a text column as a double; null for other text and for numbers beyond a double."""
     value = f"try_cast(`{text}` AS DOUBLE)"
-    return F.expr(f"if(`{text}` RLIKE r'{_DECIMAL}', if(abs({value}) < double('inf'), {value}, NULL), NULL)")
+    return F.expr(
+        f"""CASE WHEN `{text}` RLIKE r'{_FIXED_POINT}' THEN {value}
+                 WHEN `{text}` RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf') THEN {value} END"""
+    )
 
 
 def truncated_value(text: str) -> Column:

@@ -32,7 +32,8 @@ def usage_clusters(readings: DataFrame, n_clusters: int = 4, min_readings: int =
         superset=readings,
     )
     units = materialize(summaries.where(F.col("n_readings") >= min_readings).select(UNIT, *FEATURES))
-    n_units, *moments = units.agg(F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    spreads = (F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
+    n_units, *moments = units.agg(F.count("*"), *spreads).first()
     standardised = [
         F.round((F.col(name) - mean) / deviation, _DIGITS)
         for name, (mean, deviation) in zip(FEATURES, moments)

@@ -76,7 +76,7 @@ def backtest_forecast(
     n_known = (F.col("n_days") - held_out_days).cast("int")
     first_day, last_day = F.array_min(f"recent.{DAY}"), F.array_max(f"recent.{DAY}")
     age = F.least(F.col(DAY), last_day + horizon_days) - first_day
-    on_line = F.col("line.start_capacity") + F.col("line.slope_per_day") * age
+    predicted = F.nanvl(F.col("line.start_capacity") + F.col("line.slope_per_day") * age, "typical")
     return (
         _daily_series(readings)
         .where(n_known >= 4)
@@ -86,7 +86,7 @@ def backtest_forecast(
         .withColumn("line", _robust_line("recent", TOLERANCE * F.abs("typical")))
         .withColumn("baseline", F.aggregate("known.capacity", F.lit(0.0), lambda total, one: total + one) / n_known)
         .select(UNIT, "recent", "typical", "line", "baseline", F.inline(F.slice("days", -held_out_days, held_out_days)))
-        .select(UNIT, DAY, F.col("capacity").alias("actual"), "baseline", F.nanvl(on_line, "typical").alias("predicted"))
+        .select(UNIT, DAY, F.col("capacity").alias("actual"), "baseline", predicted.alias("predicted"))
     )
 
 

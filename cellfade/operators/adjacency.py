@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from cellfade.functions.battery import capacity, epoch_day
 from cellfade.operators.rates import PREV_CAPACITY, PREV_TIME
-from cellfade.schema import TEMPERATURE, TIE_ORDER, TIME, UNIT
+from cellfade.operators.skew import oversized
+from cellfade.schema import DAY, TEMPERATURE, TIE_ORDER, TIME, UNIT
 
 FOREVER = 2**31 - 1
 
 _PAIRS = (
-    f"{PREV_TIME} long, {PREV_CAPACITY} double, {TIME} long, capacity double, {TEMPERATURE} double, since int, until int"
+    f"{PREV_TIME} long, {PREV_CAPACITY} double, "
+    f"{TIME} long, capacity double, {TEMPERATURE} double, since int, until int"
 )
 
 
@@ -27,27 +29,30 @@ def neighbours_over_time(cleaned: DataFrame) -> DataFrame:
     """Each reading with each predecessor it ever had, from stage ``since`` up to but not including ``until``.
 
     ``cleaned`` needs an integer ``stage``. Pairs within a day are found day by day. Pairs across days depend only on
-    each day's first and last reading of each stage, so only those are brought together per unit.
+    each day's first and last reading of each stage, so only those are brought together per unit. In the same way,
+    a day that is too crowded for one task shrinks to the first and last reading of each second.
     """
-    within_days = _pairs(_ends(cleaned, F.col(TIME)), epoch_day(f"reading.{TIME}"))
-    across_days = _pairs(_ends(cleaned, epoch_day()), F.lit(0)).where(epoch_day(PREV_TIME) != epoch_day())
+    dated = cleaned.withColumn(DAY, epoch_day())
+    is_crowded = oversized(dated, [UNIT, DAY]) is not None
+    within_days = _pairs(_ends(dated, DAY, TIME) if is_crowded else dated, F.col(DAY))
+    across_days = _pairs(_ends(dated, DAY), F.lit(0)).where(epoch_day(PREV_TIME) != epoch_day())
     return within_days.unionByName(across_days)
 
 
-def _ends(cleaned: DataFrame, period: Column) -> DataFrame:
+def _ends(dated: DataFrame, *period: str) -> DataFrame:
     reading = F.struct(TIME, *TIE_ORDER)
     return (
-        cleaned.groupBy(UNIT, period.alias("period"), "stage")
+        dated.groupBy(*period, UNIT, "stage")
         .agg(F.array_distinct(F.array(F.min(reading), F.max(reading))).alias("ends"))
-        .select(UNIT, "stage", F.explode("ends").alias("reading"))
+        .select(UNIT, DAY, "stage", F.inline("ends"))
     )
 
 
-def _pairs(ends: DataFrame, slice_by: Column) -> DataFrame:
+def _pairs(readings: DataFrame, slice_by: Column) -> DataFrame:
     return (
-        ends.select(UNIT, slice_by.alias("slice"), "reading.*", "stage")
+        readings.withColumn("slice", slice_by)
         .repartition(UNIT, "slice")
-        .sortWithinPartitions(UNIT, TIME, *TIE_ORDER, "stage")
+        .sortWithinPartitions("slice", UNIT, TIME, *TIE_ORDER, "stage")
         .select(UNIT, "slice", "stage", TIME, TEMPERATURE, capacity().alias("capacity"))
         .mapInPandas(_pair_sorted_batches, _PAIRS)
     )

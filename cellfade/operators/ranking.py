@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellfade.functions.numbers import array_median
-from cellfade.operators.skew import oversized
+from cellfade.operators.skew import has_more_rows, oversized
 from cellfade.settings import GROUP_ROWS
 from cellfade.workspace import materialize
 
@@ -14,11 +14,12 @@ RANGE = "_range"
 
 
 def split_into_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``RANGE``, the number of the evenly filled range of ``order`` that a row falls in.
+    """Add ``RANGE``, a number that rises along ``order`` and is shared by no more rows than one task may hold.
 
-    Spark picks the bounds from a sample, so the result is stored: a retried task could not pick them again.
+    A distributed sort picks its bounds from a sample, so the result is stored: a retried job could not pick them again.
     """
-    return materialize(frame.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+    number = F.expr(f"monotonically_increasing_id() div {GROUP_ROWS.of(frame.sparkSession)}")
+    return materialize(frame.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(RANGE, number))
 
 
 def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -34,8 +35,8 @@ def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[str], weigh
         return F.sum(amount).over(partition.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - amount
 
     stored = materialize(frame)
-    if stored.count() <= GROUP_ROWS.of(frame.sparkSession):
-        return stored.withColumns({"n_below": before(group), "n_total": F.sum(amount).over(group)})
+    if not has_more_rows(stored, GROUP_ROWS.of(frame.sparkSession)):
+        return stored.coalesce(1).withColumns({"n_below": before(group), "n_total": F.sum(amount).over(group)})
 
     ranged = split_into_ranges(stored, [*keys, *order])
     offsets = (
@@ -85,10 +86,10 @@ def medians(
     keys = list(keys)
     is_large = oversized(rows if superset is None else superset, keys)
 
-    def gathered(value: str) -> Column:
+    def median_if_small(value: str) -> Column:
         return array_median(F.collect_list(value if is_large is None else F.when(~is_large, F.col(value))))
 
-    summary = rows.groupBy(*keys).agg(*(gathered(value).alias(name) for name, value in of.items()), *others)
+    summary = rows.groupBy(*keys).agg(*(median_if_small(value).alias(name) for name, value in of.items()), *others)
     if is_large is None:
         return summary
     for name, value in of.items():

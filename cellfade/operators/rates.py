@@ -5,18 +5,20 @@ its predecessor's capacity minus its own, per second elapsed. Positive means tha
 """
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.functions.battery import capacity, loss_rate, temperature_band
 from cellfade.operators.cleaning import clean, drop_unrated
-from cellfade.operators.columns import align
 from cellfade.operators.ranking import RANGE, split_into_ranges
 from cellfade.operators.series import Size, per_unit, with_previous
-from cellfade.schema import CHARGE, ENERGY, M_VS, REQUIRED_NAMES, TEMPERATURE, TIE_ORDER, TIME, UNIT
+from cellfade.schema import CHARGE, DAY, ENERGY, M_VS, REQUIRED_NAMES, TEMPERATURE, TIE_ORDER, TIME, UNIT
 from cellfade.settings import GROUP_ROWS
 
+Pick = Literal["min", "max"]
+
 PREV_TIME = "prev_rpttimestamp"
 PREV_CAPACITY = "prev_capacity"
 
@@ -35,48 +37,30 @@ def with_velocity(paired: DataFrame) -> DataFrame:
     return paired.withColumn("velocity", F.when(F.isnull(PREV_TIME), 0.0).otherwise(rate))
 
 
-def least_among_copies(value: Column) -> Column:
-    """An aggregate for ``intervals``: the least value among the copies of the reading that ends the interval."""
-    return F.min(F.struct(*TIE_ORDER, value.alias("value")))["value"]
-
-
-def greatest_among_copies(value: Column) -> Column:
-    """An aggregate for ``intervals``: the greatest value among the copies of the reading that ends the interval."""
-    reversed_order = (F.bitwise_not(ENERGY), -F.col(CHARGE), -F.col(TEMPERATURE), -F.col(M_VS))
-    return F.max(F.struct(*reversed_order, value.alias("value")))["value"]
-
-
 def intervals(
-    readings: DataFrame, carry: Mapping[str, Column] | None = None, nonzero: Sequence[str] = REQUIRED_NAMES
+    readings: DataFrame, carry: Mapping[str, Pick] | None = None, nonzero: Sequence[str] = REQUIRED_NAMES
 ) -> DataFrame:
     """Per unit and time, the first clean reading with its predecessor's time and capacity, and its velocity.
 
-    Of the readings that share a time, only the first can have a rate. ``carry`` adds aggregates of all of them.
+    Of the readings that share a time, only the first can have a rate. ``carry`` names further columns to keep, and
+    which value to pick where the copies of that reading disagree.
     """
     return per_unit(readings, lambda rows, size: intervals_of(clean(rows, nonzero), size, carry))
 
 
-def intervals_of(cleaned: DataFrame, size: Size, carry: Mapping[str, Column] | None = None) -> DataFrame:
-    """``intervals`` for clean readings whose size is known."""
-    if not carry and size is not Size.CROWDED:
-        return with_velocity(_paired(cleaned, size).where(f"NOT {PREV_TIME} <=> {TIME}"))
-
-    # Only the last reading of a time precedes a rate, so copies and stuck clocks collapse before the shuffle.
+def intervals_of(cleaned: DataFrame, size: Size, carry: Mapping[str, Pick] | None = None) -> DataFrame:
+    """``intervals`` for clean readings that have their day, and whose size is known."""
     carry = carry or {}
-    moments = (
-        cleaned.groupBy(UNIT, TIME)
-        .agg(
-            F.min(F.struct(*TIE_ORDER)).alias("first"),
-            F.max(F.struct(ENERGY, CHARGE)).alias("last"),
-            *(aggregate.alias(name) for name, aggregate in carry.items()),
-        )
-        .select(UNIT, TIME, "first.*", capacity("first").alias("capacity"), capacity("last").alias("_closing"), *carry)
-    )
-    return with_velocity(with_previous(moments, size, {PREV_TIME: TIME, PREV_CAPACITY: "_closing"})).drop("_closing")
+    if size is Size.CROWDED:
+        return with_velocity(_paired_moments(cleaned, carry))
+    readings = with_capacity(cleaned.select(DAY, *REQUIRED_NAMES, *carry))
+    copies = f"PARTITION BY {', '.join(size.piece)} ORDER BY {', '.join(_READING_ORDER)} RANGE CURRENT ROW"
+    agreed = readings.withColumns({name: F.expr(f"{pick}({name}) OVER ({copies})") for name, pick in carry.items()})
+    return with_velocity(with_previous(agreed, size, _PREDECESSOR, _READING_ORDER).where(f"NOT {PREV_TIME} <=> {TIME}"))
 
 
 def rated(
-    readings: DataFrame, carry: Mapping[str, Column] | None = None, nonzero: Sequence[str] = REQUIRED_NAMES
+    readings: DataFrame, carry: Mapping[str, Pick] | None = None, nonzero: Sequence[str] = REQUIRED_NAMES
 ) -> DataFrame:
     """The readings that have a rate. First readings, ties and unchanged capacities have none, but precede others."""
     return drop_unrated(intervals(readings, carry, nonzero))
@@ -97,10 +81,30 @@ def rate_table(readings: DataFrame) -> DataFrame:
     return with_velocity(with_predecessor(readings))
 
 
+def _paired_moments(cleaned: DataFrame, carry: Mapping[str, Pick]) -> DataFrame:
+    """Only a time's first and last reading matter, so copies and stuck clocks collapse before the shuffle."""
+    reversed_order = (F.bitwise_not(ENERGY), -F.col(CHARGE), -F.col(TEMPERATURE), -F.col(M_VS))
+
+    def of_first(name: str, pick: Pick) -> Column:
+        first = F.min(F.struct(*TIE_ORDER, name)) if pick == "min" else F.max(F.struct(*reversed_order, name))
+        return first[name].alias(name)
+
+    moments = (
+        cleaned.groupBy(DAY, UNIT, TIME)
+        .agg(
+            F.min(F.struct(*TIE_ORDER)).alias("first"),
+            capacity(F.max(F.struct(ENERGY, CHARGE))).alias("_closing"),
+            *(of_first(name, pick) for name, pick in carry.items()),
+        )
+        .select(DAY, UNIT, TIME, "first.*", capacity("first").alias("capacity"), "_closing", *carry)
+    )
+    return with_previous(moments, Size.CROWDED, {PREV_TIME: TIME, PREV_CAPACITY: "_closing"}).drop("_closing")
+
+
 def _paired(cleaned: DataFrame, size: Size) -> DataFrame:
-    readings = with_capacity(align(cleaned))
+    readings = with_capacity(cleaned.select(DAY, *REQUIRED_NAMES))
     if size is Size.CROWDED:
-        return _paired_by_range(readings)
+        return _paired_by_range(readings.drop(DAY))
     return with_previous(readings, size, _PREDECESSOR, _READING_ORDER)
 
 
@@ -108,7 +112,7 @@ def _paired_by_range(readings: DataFrame) -> DataFrame:
     """Slice the distinct readings by row count, then restore the copies in portions. A copy follows its equal."""
     portion = GROUP_ROWS.of(readings.sparkSession)
     distinct = split_into_ranges(readings.groupBy(readings.columns).count(), [UNIT, *_READING_ORDER])
-    originals = with_previous(distinct.drop("count"), Size.CROWDED, _PREDECESSOR, _READING_ORDER, F.col(RANGE))
+    originals = with_previous(distinct.drop("count"), Size.CROWDED, _PREDECESSOR, _READING_ORDER, RANGE)
     copies = (
         distinct.where(F.col("count") > 1)
         .withColumn("_start", F.explode(F.sequence(F.lit(2).cast("long"), "count", F.lit(portion))))

@@ -26,36 +26,42 @@ class Size(Enum):
     LONG = "a day of it"
     CROWDED = "a day, once the readings of each second are reduced to a few"
 
+    @property
+    def piece(self) -> list[str]:
+        """The columns that identify what one task takes."""
+        return [UNIT] if self is Size.SHORT else [DAY, UNIT]
+
 
 def per_unit(readings: DataFrame, transform: Callable[[DataFrame, Size], DataFrame]) -> DataFrame:
     """Apply a transform to the short series and to the others, telling it the size of those that it gets.
 
-    The short ones come partitioned by unit, so nothing that groups them by unit and more shuffles them again.
-    ``readings`` should be a stored table. Counting them before cleaning reads only the unit column.
+    Unless they are crowded, its rows come partitioned by ``size.piece``, so grouping by that and more is free of
+    further shuffles. ``readings`` should be a stored table: counting them before cleaning reads only the unit column.
     """
+    dated = readings.withColumn(DAY, epoch_day())
+
+    def apply(rows: DataFrame, size: Size) -> DataFrame:
+        return transform(rows if size is Size.CROWDED else rows.repartition(*size.piece), size).drop(DAY)
+
     is_long = oversized(readings, [UNIT])
     if is_long is None:
-        return transform(readings.repartition(UNIT), Size.SHORT)
-    short, long = readings.where(~is_long).repartition(UNIT), readings.where(is_long)
-    size = Size.LONG if oversized(long.withColumn(DAY, epoch_day()), [UNIT, DAY]) is None else Size.CROWDED
-    return transform(short, Size.SHORT).unionByName(transform(long, size))
+        return apply(dated, Size.SHORT)
+    long = dated.where(is_long)
+    size = Size.LONG if oversized(long, [UNIT, DAY]) is None else Size.CROWDED
+    return apply(dated.where(~is_long), Size.SHORT).unionByName(apply(long, size))
 
 
-def one_per_time(readings: DataFrame, order: Sequence[str] = TIE_ORDER) -> DataFrame:
-    """The least reading of each unit and time. Repeats collapse before a shuffle; a day keeps 86,400 rows at most."""
-    return readings.groupBy(UNIT, TIME).agg(F.min(F.struct(*order)).alias("least")).select(UNIT, TIME, "least.*")
+def one_per_time(readings: DataFrame, piece: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The least reading by ``order`` at each time of each piece of a series. A day keeps 86,400 rows at most."""
+    return readings.groupBy(*piece, TIME).agg(F.min(F.struct(*order)).alias("least")).select(*piece, TIME, "least.*")
 
 
 def with_previous(
-    series: DataFrame,
-    size: Size,
-    previous: Mapping[str, str],
-    order: Sequence[str] = (TIME,),
-    slice_by: Column | None = None,
+    series: DataFrame, size: Size, previous: Mapping[str, str], order: Sequence[str] = (TIME,), slice_by: str = DAY
 ) -> DataFrame:
     """Add values of the unit's preceding row, null on its first. ``previous`` maps new names to existing columns.
 
-    ``slice_by`` must never decrease along ``order``, and bounds the rows of a long series that one task sorts.
+    The column ``slice_by`` must never decrease along ``order``. It bounds what one task sorts of a long series.
     """
 
     def lagged(window: Window) -> dict[str, Column]:
@@ -64,17 +70,12 @@ def with_previous(
     if size is Size.SHORT:
         return series.withColumns(lagged(Window.partitionBy(UNIT).orderBy(*order)))
 
-    in_slice = Window.partitionBy("_slice", UNIT).orderBy(*order)
-    across_slices = Window.partitionBy(UNIT).orderBy("_slice", "_closes")
-    marked = series.withColumn("_slice", epoch_day() if slice_by is None else slice_by).withColumns(
-        {
-            **lagged(in_slice),
-            "_opens": F.lag("_slice").over(in_slice).isNull(),
-            "_closes": F.lead("_slice").over(in_slice).isNull(),
-        }
-    )
+    in_slice = Window.partitionBy(slice_by, UNIT).orderBy(*order)
+    across_slices = Window.partitionBy(UNIT).orderBy(slice_by, "_closes")
+    edges = {"_opens": F.lag(slice_by).over(in_slice).isNull(), "_closes": F.lead(slice_by).over(in_slice).isNull()}
+    marked = series.withColumns(lagged(in_slice) | edges)
     openers = marked.where("_opens OR _closes").withColumns(lagged(across_slices)).where("_opens")
-    return marked.where("NOT _opens").unionByName(openers).drop("_slice", "_opens", "_closes")
+    return marked.where("NOT _opens").unionByName(openers).drop(*edges)
 
 
 def runs(series: DataFrame, size: Size, values: Sequence[str], linked: Link, totals: Values) -> DataFrame:
@@ -114,8 +115,8 @@ def runs(series: DataFrame, size: Size, values: Sequence[str], linked: Link, tot
         return (epoch_day(earlier[TIME]) != epoch_day(later[TIME])) & linked(earlier, later)
 
     single_rows = series.withColumns({**{last: F.col(field) for field, last in lasts.items()}, **totals})
+    merged = merge(single_rows, size.piece, linked)
     if size is Size.SHORT:
-        return finished(merge(single_rows, [UNIT], linked))
-    within_days = merge(single_rows.withColumn(DAY, epoch_day()), [DAY, UNIT], linked)
-    stitched = merge(within_days.where("_at_edge"), [UNIT], linked_over_midnight)
-    return finished(within_days.where("NOT _at_edge")).unionByName(finished(stitched))
+        return finished(merged)
+    stitched = merge(merged.where("_at_edge"), [UNIT], linked_over_midnight)
+    return finished(merged.where("NOT _at_edge")).unionByName(finished(stitched))

@@ -1,4 +1,4 @@
-"""Finding oversized groups, and joining per-group facts to rows without piling a hot group into one task."""
+"""Size checks, and the shuffles and joins that depend on them so as not to pile a hot group into one task."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,11 @@ from cellfade.workspace import materialize
 _MOST_LISTED_GROUPS = 10_000
 
 
+def has_more_rows(frame: DataFrame, limit: int) -> bool:
+    """Whether a table exceeds ``limit`` rows. Unlike a count, this stops reading as soon as it does."""
+    return bool(frame.select().offset(limit).take(1))
+
+
 def oversized(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Count the groups, and return a condition that covers those too large for one task; None if there are none.
 
@@ -27,6 +32,14 @@ def oversized(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{key} IN ({', '.join(listed)})") if len(listed) <= _MOST_LISTED_GROUPS else F.lit(True)
 
 
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows by ``keys``, so that the finer groupings and the windows that follow share one shuffle.
+
+    If a group is too large for that, the rows stay where they are, and the next grouping reduces them first.
+    """
+    return rows.repartition(*keys) if oversized(rows, keys) is None else rows
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Left-join narrow ``facts``, one row per key, to ``rows``. The facts' column ``size`` counts each key's rows.
 
@@ -36,8 +49,8 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str) ->
     keys = list(keys)
     limit = BROADCAST_ROWS.of(rows.sparkSession)
     facts = materialize(facts)
-    n_facts, n_rows = facts.agg(F.count("*"), F.sum(size)).first()
-    if n_facts <= limit:
+    if not has_more_rows(facts, limit):
         return rows.join(F.broadcast(facts), keys, "left")
+    n_rows = facts.agg(F.sum(size)).first()[0]
     hot = F.broadcast(facts.where(F.col(size) > n_rows / limit))
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(facts, keys, "left"))

@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from cellfade.functions.numbers import decimal_value, is_finite
 from cellfade.operators.cleaning import is_clean, is_complete
-from cellfade.operators.rates import PREV_CAPACITY, PREV_TIME, intervals, least_among_copies
+from cellfade.operators.rates import PREV_CAPACITY, PREV_TIME, intervals
 from cellfade.schema import DECLARED, LOADED_AT, REQUIRED_NAMES, SOURCE_FILE, UNIT, Declared
 
 _VALUE_SLOTS = {"text": StringType(), "real": DoubleType(), "whole": LongType()}
@@ -21,7 +21,7 @@ def funnel(readings: DataFrame) -> DataFrame:
         F.count_if(is_clean(readings)).alias("n_clean"),
     )
     untied = (
-        intervals(readings, {SOURCE_FILE: least_among_copies(F.col(SOURCE_FILE))})
+        intervals(readings, {SOURCE_FILE: "min"})
         .groupBy(SOURCE_FILE)
         .agg(
             F.count_if(F.isnull(PREV_TIME)).alias("n_first"),

@@ -47,12 +47,9 @@ def _set_digest(member: str) -> Column:
 def _distinct_circles(readings: DataFrame) -> DataFrame:
     """The files of each distinct ``circle``, with its ``size`` and least file, the ``hub``, taken from one moment."""
 
-    def holdings(rows: DataFrame) -> DataFrame:
-        return clean(rows).select(UNIT, TIME, SOURCE_FILE)
-
-    def circles(rows: DataFrame, _: Size) -> DataFrame:
+    def circles(rows: DataFrame, size: Size) -> DataFrame:
         facts = _set_digest(SOURCE_FILE).alias("circle"), F.count("*").alias("size"), F.min(SOURCE_FILE).alias("hub")
-        return holdings(rows).distinct().groupBy(UNIT, TIME).agg(*facts)
+        return clean(rows).select(*size.piece, TIME, SOURCE_FILE).distinct().groupBy(*size.piece, TIME).agg(*facts)
 
     moments = (
         per_unit(readings, circles)
@@ -61,7 +58,8 @@ def _distinct_circles(readings: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(UNIT, TIME)).alias("moment"))
         .select("circle", "size", "hub", "moment.*")
     )
-    return holdings(readings).join(materialize(moments), [UNIT, TIME]).drop(UNIT, TIME).distinct()
+    holdings = clean(readings).select(UNIT, TIME, SOURCE_FILE)
+    return holdings.join(materialize(moments), [UNIT, TIME]).drop(UNIT, TIME).distinct()
 
 
 def _files_reached(members: DataFrame, crowd_size: int) -> DataFrame:

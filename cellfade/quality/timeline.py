@@ -7,9 +7,11 @@ from cellfade.functions.battery import DAY_SECONDS, HOUR_SECONDS, capacity, epoc
 from cellfade.functions.numbers import difference, floor_div, is_decimal
 from cellfade.operators.cleaning import clean, drop_zeros, is_clean
 from cellfade.operators.series import Size, Values, per_unit, runs
-from cellfade.operators.skew import attach
+from cellfade.operators.skew import attach, gathered
 from cellfade.schema import CHARGE, DAY, ENERGY, LOADED_AT, SOURCE_FILE, TEMPERATURE, TIE_ORDER, TIME, UNIT
 
+_REACHES_PER_SLICE = 24
+
 
 def conflicts(readings: DataFrame) -> DataFrame:
     """The moments at which a unit has several clean readings. ``n_variants`` is 1 where they are mere repeats."""
@@ -18,10 +20,10 @@ def conflicts(readings: DataFrame) -> DataFrame:
         def n_distinct(value: Column | str) -> Column:
             return F.count_distinct(value) if size is Size.CROWDED else F.size(F.collect_set(value)).cast("long")
 
-        rows = clean(rows)
+        rows, moment = clean(rows), [TIME, *size.piece]
         if size is not Size.CROWDED:
-            rows = rows.withColumn("n_tied", F.count("*").over(Window.partitionBy(TIME, UNIT))).where("n_tied > 1")
-        return rows.groupBy(UNIT, TIME).agg(
+            rows = rows.withColumn("n_tied", F.count("*").over(Window.partitionBy(moment))).where("n_tied > 1")
+        return rows.groupBy(*size.piece, TIME).agg(
             F.count("*").alias("n_readings"),
             n_distinct(F.struct(*TIE_ORDER)).alias("n_variants"),
             n_distinct(SOURCE_FILE).alias("n_files"),
@@ -35,9 +37,8 @@ def conflicts(readings: DataFrame) -> DataFrame:
 def lateness(readings: DataFrame) -> DataFrame:
     """Per day of loading, the clean readings that are older than one of their unit that was loaded before them."""
     cleaned = clean(readings).select(UNIT, TIME, LOADED_AT)
-    loads = (
-        cleaned.groupBy(UNIT, F.to_date(LOADED_AT).alias("load_date"), LOADED_AT)
-        .agg(F.max(TIME).alias("newest"), F.count("*").alias("n_rows"))
+    loads = cleaned.groupBy(UNIT, F.to_date(LOADED_AT).alias("load_date"), LOADED_AT).agg(
+        F.max(TIME).alias("newest"), F.count("*").alias("n_rows")
     )
 
     def newest_before(partition: list[str], order: str) -> Column:
@@ -121,15 +122,16 @@ def frozen_gauges(readings: DataFrame, min_times: int = 5) -> DataFrame:
         return (earlier[ENERGY] == later[ENERGY]) & (earlier[CHARGE] == later[CHARGE])
 
     def of_units(rows: DataFrame, size: Size) -> DataFrame:
+        moment = [*size.piece, TIME]
         series = (
             clean(rows)
-            .groupBy(UNIT, TIME, ENERGY, CHARGE)
+            .groupBy(*moment, ENERGY, CHARGE)
             .agg(F.count("*").alias("n_readings"), F.count_if("is_moving").alias("n_moving"))
         )
         if size is Size.CROWDED:
             gauge = F.struct(ENERGY, CHARGE, "n_readings", "n_moving")
             extremes = F.array_distinct(F.array(F.min(gauge), F.max(gauge)))
-            series = series.groupBy(UNIT, TIME).agg(extremes.alias("gauges")).select(UNIT, TIME, F.inline("gauges"))
+            series = series.groupBy(moment).agg(extremes.alias("gauges")).select(*moment, F.inline("gauges"))
         totals = {"n_times": F.lit(1), "n_readings": F.col("n_readings"), "n_moving": F.col("n_moving")}
         return runs(series, size, [ENERGY, CHARGE], unchanged, totals)
 
@@ -153,20 +155,19 @@ def filled_temperatures(readings: DataFrame, reach_seconds: int = HOUR_SECONDS)
 
     Series are cut into slices. A known value near a slice's edge is also copied to the slice beyond that edge.
     """
-    moments = (
-        drop_zeros(readings, [UNIT, TIME])
-        .groupBy(UNIT, TIME)
-        .agg(F.min(F.when(~F.isnan(TEMPERATURE), F.col(TEMPERATURE))).alias("known"))
-    )
+    rows = drop_zeros(readings, [UNIT, TIME]).withColumn("known", F.when(~F.isnan(TEMPERATURE), F.col(TEMPERATURE)))
     reach = F.when(F.isnotnull("known"), reach_seconds).otherwise(0)
-    ends = (floor_div(F.coalesce(end, TIME), 24 * reach_seconds) for end in (F.try_subtract(TIME, reach), F.try_add(TIME, reach)))
+    ends = F.try_subtract(TIME, reach), F.try_add(TIME, reach)
+    slices = F.sequence(*(floor_div(F.coalesce(end, TIME), _REACHES_PER_SLICE * reach_seconds) for end in ends))
+    sliced = gathered(rows.select(UNIT, TIME, "known", F.explode(slices).alias("slice")), [UNIT, "slice"])
     in_slice = f"IGNORE NULLS OVER (PARTITION BY {UNIT}, slice ORDER BY {TIME})"
 
     def if_near(neighbour: str) -> Column:
         return F.when(F.abs(F.col(neighbour)[TIME] - F.col(TIME)) <= reach_seconds, F.col(neighbour))
 
     unknown = (
-        moments.withColumn("slice", F.explode(F.array_distinct(F.array(*ends))))
+        sliced.groupBy(UNIT, "slice", TIME)
+        .agg(F.min("known").alias("known"))
         .withColumn("point", F.when(F.isnotnull("known"), F.struct(TIME, "known")))
         .withColumns({"before": F.expr(f"lag(point) {in_slice}"), "after": F.expr(f"lead(point) {in_slice}")})
         .where(F.isnull("known"))
