@@ -13,13 +13,30 @@ from cellfade.catalog import all_queries
 from cellfade.plans import compaction, report
 from cellfade.plans.incremental import RateStore
 from cellfade.plans.landing import History, Landing
+from cellfade.plans.replay import RunHistory
 from cellfade.quality.files import check_lines
 from cellfade.session import build_session
 from cellfade.sources import filesystem, folders, results, uploads
-from cellfade.streaming.intake import FolderStream
+from cellfade.sources.tables import TABLE_SCHEMAS
+from cellfade.streaming.backfill import watch_table
+from cellfade.streaming.intake import DistinctReadingStream, FolderStream
+from cellfade.streaming.monitoring import CapacityAlertStream, HourlyCapacityStream, LatestStateStream
+from cellfade.streaming.rates import RateStream, ReportStream, UploadReportStream
 
 _PREVIEW_ROWS = 50
 
+# Each streaming job, and the table whose columns the files in its inbox have.
+_STREAMS = {
+    "rates": (RateStream, "readings"),
+    "report": (ReportStream, "readings"),
+    "uploads": (UploadReportStream, "upload_files"),
+    "distinct": (DistinctReadingStream, "readings"),
+    "hourly": (HourlyCapacityStream, "readings"),
+    "latest": (LatestStateStream, "readings"),
+    "alerts": (CapacityAlertStream, "readings"),
+}
+_STORES = {"landing": Landing, "history": History, "store": RateStore}
+
 
 def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the mean loss rate by m_vs and by temperature for a folder of CSV files."""
@@ -55,6 +72,17 @@ def update(spark: SparkSession, args: argparse.Namespace) -> None:
     store.publish(args.result_root)
 
 
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the temperature result that each past run gives from the readings that were loaded by then."""
+    RunHistory(spark, args.location).replay(spark.read.parquet(args.readings), spark.read.parquet(args.runs))
+
+
+def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a landing table, history or rate store in one piece, so that reads no longer visit every earlier batch."""
+    for table in _STORES[args.kind](spark, filesystem.require(spark, args.location, args.kind)).tables:
+        table.compact()
+
+
 def read(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch every result under a result root as one table."""
     _hand_over(results.fetch(spark, args.result_root).orderBy("format", "dimension", "key"), args.output)
@@ -77,6 +105,13 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(job.arrivals(), args.every).awaitTermination()
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a streaming job's tables current with the Parquet files that appear in an inbox."""
+    job, table = _STREAMS[args.job]
+    arrivals = watch_table(spark, filesystem.require(spark, args.inbox, "inbox"), TABLE_SCHEMAS[table])
+    job(spark, args.location).start(arrivals, args.every).awaitTermination()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a folder of tables."""
     _hand_over(all_queries()[args.name](spark, args.tables_dir), args.output)
@@ -125,11 +160,17 @@ def build_parser() -> argparse.ArgumentParser:
     landed.add_argument("--history", help="a table filled by the land command")
 
     command(update, "delivery", "store", "result_root")
+    command(replay, "readings", "runs", "location")
+    command(consolidate, "location").add_argument("--kind", choices=_STORES, required=True)
     command(read, "result_root").add_argument("--output", **output)
     command(quarantine, "data_folder", "output_root")
     command(compact, "readings", "output_root")
     command(watch, "data_folder", "location").add_argument("--every", **every)
 
+    streaming = command(stream, "inbox", "location")
+    streaming.add_argument("--job", choices=_STREAMS, required=True)
+    streaming.add_argument("--every", **every)
+
     querying = command(query)
     querying.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     querying.add_argument("tables_dir")

@@ -16,7 +16,7 @@ from cellfade.plans.landing import History, Landing
 from cellfade.plans.replay import RunHistory
 from cellfade.schema import REQUIRED_NAMES, SOURCE_FILE
 from cellfade.sources import archives, csv_files, folders, results, uploads
-from cellfade.sources.tables import load_readings, load_table
+from cellfade.sources.tables import load_readings, load_table, periods
 from cellfade.workspace import materialize, work_folder
 
 _MEANS = ("dimension", "key", "avg_velocity")
@@ -74,11 +74,11 @@ def ingest_replace_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     landing = _landed_data_folder(spark, tables_dir)
     files = materialize(_inbox_files(load_table(spark, tables_dir, "upload_files")))
-    midpoint = files.agg(F.percentile_approx(F.to_date("uploaded_at"), 0.5)).first()[0]
-    is_early = F.to_date("uploaded_at") < F.lit(midpoint)
-    landing.ingest(files.where(is_early))
-    landing.land_rows(files.where(~is_early))
-    landing.ingest(files.where(~is_early))
+    *earlier_runs, last_run = periods(files, "uploaded_at", 2)
+    for run in earlier_runs:
+        landing.ingest(run)
+    landing.land_rows(last_run)
+    landing.ingest(last_run)
     return landing.rows().select(SOURCE_FILE, *REQUIRED_NAMES)
 
 

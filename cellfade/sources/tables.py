@@ -1,6 +1,7 @@
 """The Parquet tables of a telemetry warehouse folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellfade.schema import HISTORY_SCHEMA, READING_SCHEMA
@@ -29,6 +30,15 @@ def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "readings")
 
 
+def periods(table: DataFrame, timestamp: str, n_periods: int) -> list[DataFrame]:
+    """Every row of a table in exactly one of up to ``n_periods`` runs of days of about equal size, oldest first."""
+    day = F.to_date(timestamp)
+    fractions = [number / n_periods for number in range(1, n_periods)]
+    last_days = set(table.agg(F.percentile_approx(day, fractions)).first()[0] or []) if fractions else set()
+    period = sum((F.when(day > F.lit(last), 1).otherwise(0) for last in last_days), F.lit(0))
+    return [table.where(period == number) for number in range(len(last_days) + 1)]
+
+
 def empty_table(spark: SparkSession, schema: StructType = READING_SCHEMA) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan it is part of."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)

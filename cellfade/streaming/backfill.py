@@ -1,27 +1,18 @@
 """Feeding stored history through a streaming job, so that its tables and state are complete before it goes live."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellfade.sources import filesystem
 from cellfade.streaming.job import ANY_FILE_AGE, StreamJob
 
-N_PORTIONS = 3
 
-
-def watch_table(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
+def watch_table(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int = 10_000) -> DataFrame:
     """The stream of rows in the Parquet files that appear in a folder."""
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return reader.parquet(filesystem.escape_glob(inbox))
 
 
-def portions(table: DataFrame, *by: str, n_portions: int = N_PORTIONS) -> list[DataFrame]:
-    """Every row of a table in exactly one of several portions. Rows alike in ``by`` stay together."""
-    portion = F.pmod(F.xxhash64(*by), n_portions)
-    return [table.where(portion == number) for number in range(n_portions)]
-
-
 def backfill(job: StreamJob, deliveries: list[DataFrame], inbox: str) -> DataFrame:
     """Put each delivery in the job's inbox and let the job catch up, restarting from its saved progress each time."""
     for delivery in deliveries:

@@ -1,24 +1,27 @@
 """The streaming jobs, backfilled from a folder of tables.
 
-A table arrives in several portions of whole files, in no order of time, and the job is stopped and restarted between
-them. Each function returns the job's stored output after the last portion.
+A table's rows arrive again as they first did, period by period and late files included. The job is stopped and
+restarted between periods. Each function returns the job's stored output after the last one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellfade.schema import REQUIRED_NAMES, SOURCE_FILE
+from cellfade.schema import LOADED_AT, REQUIRED_NAMES, SOURCE_FILE
 from cellfade.sources import archives, filesystem
-from cellfade.sources.tables import load_readings, load_table
-from cellfade.streaming.backfill import backfill, portions
+from cellfade.sources.tables import load_readings, load_table, periods
+from cellfade.streaming.backfill import backfill
 from cellfade.streaming.intake import DistinctReadingStream, FolderStream
 from cellfade.streaming.job import StreamJob
 from cellfade.streaming.monitoring import CapacityAlertStream, HourlyCapacityStream, LatestStateStream
 from cellfade.streaming.rates import RateStream, ReportStream, UploadReportStream
 from cellfade.workspace import work_folder
 
+_N_PERIODS = 3
+
 
 def _backfill_readings(job: type[StreamJob], spark: SparkSession, tables_dir: str) -> DataFrame:
-    deliveries = portions(load_readings(spark, tables_dir).select(SOURCE_FILE, *REQUIRED_NAMES), SOURCE_FILE)
+    loads = periods(load_readings(spark, tables_dir), LOADED_AT, _N_PERIODS)
+    deliveries = [load.select(SOURCE_FILE, *REQUIRED_NAMES) for load in loads]
     return backfill(job(spark, work_folder(spark, "stream")), deliveries, work_folder(spark, "inbox"))
 
 
@@ -26,7 +29,7 @@ def stream_csv_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean rows of the data files, landed exactly once as the files appear in a watched folder."""
     folder = filesystem.make_folder(spark, work_folder(spark, "data"))
     job = FolderStream(spark, work_folder(spark, "stream"), folder)
-    for files in portions(load_table(spark, tables_dir, "data_files"), "path"):
+    for files in periods(load_table(spark, tables_dir, "data_files"), "modified_at", _N_PERIODS):
         archives.unpack(files, folder)
         job.catch_up(job.arrivals())
     job.sweep()
@@ -35,7 +38,7 @@ def stream_csv_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_uploads_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both results, kept current as uploads arrive and replace each other."""
-    deliveries = portions(load_table(spark, tables_dir, "upload_files"), "upload_id", "path")
+    deliveries = periods(load_table(spark, tables_dir, "upload_files"), "uploaded_at", _N_PERIODS)
     job = UploadReportStream(spark, work_folder(spark, "stream"))
     return backfill(job, deliveries, work_folder(spark, "inbox")).drop("n_rates")
 
