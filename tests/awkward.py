@@ -58,7 +58,10 @@ def _series(rng: random.Random, unit: int, time: int, n_bursts: int, ticks: int
                 "altitude": rng.choice([-3, 0, 250]),
                 "hvac_cycle_wh": rng.randrange(3_000),
             }
-            texts = {name: rng.choice([f"{value}"] * 15 + [f" {value} ", None, rng.choice(JUNK)]) for name, value in signals.items()}
+            texts = {
+                name: rng.choice([f"{value}"] * 15 + [f" {value} ", None, rng.choice(JUNK)])
+                for name, value in signals.items()
+            }
             energy = round(size * charge + trend * rng.randrange(40))
             temperature, m_vs = climate + rng.randrange(-12, 12) / 2, rng.choice([-0.5, 0.5, 0.5, 0.5, 2.0, 10.0, 31.5])
             rows.append(reading(unit, time, energy, charge, temperature, m_vs, fleet=fleet, c0=len(rows), **texts))
@@ -109,8 +112,11 @@ def _csv_content(rng: random.Random, rows: list[dict]) -> str:
         names[names.index(spoiled)] = rng.choice([f" {spoiled}", spoiled.upper(), rng.choice(required)])
     table_names = {column.header: column.name for column in DECLARED}
 
+    def quoted(cell: str) -> str:
+        return '"' + cell.replace('"', '""') + '"'
+
     def line(cells: list[str]) -> str:
-        return ",".join('"' + cell.replace('"', '""') + '"' if "," in cell or rng.random() < 0.1 else cell for cell in cells)
+        return ",".join(quoted(cell) if "," in cell or rng.random() < 0.1 else cell for cell in cells)
 
     def cell(row: dict, name: str) -> str:
         value = row.get(table_names[name]) if name in table_names else 'said "ok", left'
@@ -143,15 +149,16 @@ def tables(seed: int) -> dict[str, list[dict]]:
         return _csv_content(rng, rows[start : start + rng.choice([0, 3, 25, 60])]) if rng.random() < 0.92 else ""
 
     paths = names[:30] + ["UPPER.CSV", "notes.txt", "f1.csv.bak", "old/f2.csv", "p=1/f3.csv"]
-    files = [{"path": path, "modified_at": START + timedelta(days=rng.randrange(9)), "content": content()} for path in paths]
+    files = [
+        {"path": path, "modified_at": START + timedelta(days=rng.randrange(9)), "content": content()} for path in paths
+    ]
     files += [{"path": path, "modified_at": START, "content": None} for path in ("locked.csv", "locked.txt")]
+    subfolders, uploaded_names = ["", "a/", "b/deep er/", "done.csv/", "_x/"], names[:14] + ["new.csv", "n.CSV"]
     uploads = [
         {"upload_id": upload_id, "uploaded_at": uploaded_at, "path": path, "content": content()}
         for upload_id in (-1, 2, 3, 10, 11, 12)
         for uploaded_at in [START + timedelta(days=rng.randrange(3), microseconds=rng.choice([0, 120]))]
-        for path in sorted(
-            {rng.choice(["", "a/", "b/deep er/", "done.csv/", "_x/"]) + rng.choice(names[:14] + ["new.csv", "n.CSV"]) for _ in range(8)}
-        )
+        for path in sorted({rng.choice(subfolders) + rng.choice(uploaded_names) for _ in range(8)})
     ]
     runs = [
         {"run_id": run_id, "triggered_at": START + timedelta(hours=12 * rng.randrange(-2, 18)), "run_type": "manual"}

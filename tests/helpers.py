@@ -4,16 +4,19 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellfade.definitions import statement
 from cellfade.schema import CHARGE, ENERGY, HISTORY_SCHEMA, M_VS, REQUIRED, TEMPERATURE, TIME, UNIT
+from cellfade.sources.stored_table import StoredTable
 
 TABLES = ("readings", "new_readings", "data_files", "upload_files", "refresh_runs")
 HEADER = ",".join(column.header for column in REQUIRED)
@@ -56,6 +59,20 @@ def configured(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_before(stored: StoredTable):
+    """Break off the job in the block at its next write to one table."""
+    write = DataFrameWriter.parquet
+
+    def write_unless_stopped(writer: DataFrameWriter, location: str) -> None:
+        if location.startswith(f"{stored.location}/"):
+            raise RuntimeError("stopped by the test")
+        write(writer, location)
+
+    with patch.object(DataFrameWriter, "parquet", write_unless_stopped), pytest.raises(Exception, match="by the test"):
+        yield
+
+
 def reading(unit, time, energy=30_000, charge=50.0, temperature=10.0, m_vs=1.5, **others) -> dict:
     values = {UNIT: unit, TIME: time, ENERGY: energy, CHARGE: charge, TEMPERATURE: temperature, M_VS: m_vs}
     return {"source_file": "a.csv", "loaded_at": datetime(2023, 1, 1), **values, **others}

@@ -35,7 +35,8 @@ def test_unit_estimates_are_close_per_week_and_overall(warehouse):
 
 
 def test_unit_sketches_of_overlapping_deliveries_merge(spark):
-    first, second = (history(spark, (reading(unit, 1) for unit in range(start, start + 40_000))) for start in (1, 20_001))
+    fleets = range(1, 40_001), range(20_001, 60_001)
+    first, second = (history(spark, (reading(unit, 1) for unit in fleet)) for fleet in fleets)
     merged = usage.units_per_band(usage.unit_sketches(first).union(usage.unit_sketches(second)))
     assert [row.approx_units for row in merged.collect()] == pytest.approx([60_000] * 2, rel=0.05)
 

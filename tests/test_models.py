@@ -82,8 +82,11 @@ def test_band_effects_by_conjugate_gradients(awkward_tables):
 
 @pytest.mark.parametrize("most_dense_bands", [0, 128])
 def test_bands_that_share_no_unit_have_no_effect(spark, most_dense_bands):
-    readings = (reading(unit, 7 * step, 30_000 - unit * step**2, 49.0, 7.0 * unit) for unit in (1, 2) for step in range(50))
-    assert [row.effect for row in band_effects.band_effects(history(spark, readings), most_dense_bands).collect()] == [0, 0]
+    readings = (
+        reading(unit, 7 * step, 30_000 - unit * step**2, 49.0, 7.0 * unit) for unit in (1, 2) for step in range(50)
+    )
+    effects = band_effects.band_effects(history(spark, readings), most_dense_bands)
+    assert [row.effect for row in effects.collect()] == [0, 0]
 
 
 def test_robust_trends(warehouse):
@@ -109,7 +112,7 @@ def test_level_segments(warehouse):
             return segments(days[:cut], values[:cut]) + segments(days[cut:], values[cut:])
         return [(days[0], days[-1], len(days), values.mean())]
 
-    expected = [(unit, *segment) for unit, days, values in daily_series(warehouse) for segment in segments(days, values)]
+    expected = [(unit, *found) for unit, days, values in daily_series(warehouse) for found in segments(days, values)]
     assert_same_rows(warehouse.run(queries.capacity_change_points), expected)
 
 
@@ -206,7 +209,11 @@ def test_planted_faults_get_the_highest_scores(spark):
         return reading(unit, time, energy, charge, ambient, **({} if time % 10 == 0 else texts))
 
     normal = [measured(time, rng.uniform(-15, 35), rng.uniform(20, 90)) for time in range(100, 3_100)]
-    faults = [measured(1, -273.0, 50.0, cells=20), measured(2, 10.0, 50.0, size=0.6), measured(3, -12.0, 50.0, cells=35)]
+    faults = [
+        measured(1, -273.0, 50.0, cells=20),
+        measured(2, 10.0, 50.0, size=0.6),
+        measured(3, -12.0, 50.0, cells=35),
+    ]
     flagged = anomalies.anomaly_scores(history(spark, normal + faults)).where("is_anomaly")
     assert rows_of(flagged.select(TIME, "suspect")) == [(1, TEMPERATURE), (2, ENERGY), (3, TEMPERATURE)]
 
