@@ -9,15 +9,10 @@ from cellfade.schema import DECLARED, REQUIRED, Declared
 
 # A byte order mark, and the carriage return of a CRLF.
 _HEADER_WRAPPING = r"\A\x{FEFF}|\r\z"
-# Every other stretch between quotes is unquoted. Its commas become line feeds, which no line can hold otherwise.
-_CELLS = r"""
-    CASE WHEN contains({line}, '"') THEN transform(
-        split(array_join(transform(
-            split({line}, '"'), (stretch, place) -> if(place % 2 = 0, replace(stretch, ',', '\n'), stretch)
-        ), '"'), '\n'),
-        cell -> if(cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)
-    ) ELSE split({line}, ',') END
-"""
+# A cell and the comma after it. A quote that is never closed runs to the line's end.
+_CELL_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+"?+)*+),'
+# A cell in quotes, once each cell stands on a line of its own.
+_QUOTED_CELL = r'(?dm)^"(.*)"$'
 
 
 def base_name(path: str) -> Column:
@@ -40,14 +35,14 @@ def without_line_end(text: str) -> Column:
     return F.expr(rf"if(endswith({text}, '\r'), string(substr(binary({text}), 1, octet_length({text}) - 1)), {text})")
 
 
-def split_cells(line: str) -> Column:
-    """The cells of a line, without their enclosing quotes. A quote that is never closed runs to the line's end."""
-    return F.expr(_CELLS.format(line=line))
+def split_cells(line: str, n_cells: str | None = None) -> Column:
+    """The cells of a line, without their enclosing quotes. What follows the first ``n_cells`` is left in one piece."""
+    return F.expr(_cells(line, f"{n_cells} + 1" if n_cells else "-1"))
 
 
 def header_names(header: str) -> Column:
     """The column names in a file's first line. An empty name reads ``_c`` plus its position."""
-    cells = _CELLS.format(line=f"regexp_replace({header}, r'{_HEADER_WRAPPING}', '')")
+    cells = _cells(f"regexp_replace({header}, r'{_HEADER_WRAPPING}', '')", limit="-1")
     return F.expr(f"transform({cells}, (name, place) -> if(name = '', '_c' || place, name))")
 
 
@@ -61,10 +56,10 @@ def missing_names(names: str) -> Column:
     return F.expr(f"filter({_headers(REQUIRED)}, name -> size(array_remove({names}, name)) != size({names}) - 1)")
 
 
-def undeclared_columns(names: str) -> Column:
-    """The ``name`` and ``place`` of each column that is not declared, from left to right."""
-    column = f"if(array_contains({_headers(DECLARED)}, name), NULL, struct(name AS name, place AS place))"
-    return F.expr(f"array_compact(transform({names}, (name, place) -> {column}))")
+def undeclared_flags(names: str) -> Column:
+    """For each name of a header, whether it is undeclared; null if none is."""
+    flags = f"transform({names}, name -> NOT array_contains({_headers(DECLARED)}, name))"
+    return F.expr(f"if(array_contains({flags}, true), {flags}, NULL)")
 
 
 def extra_columns(names: str) -> Column:
@@ -79,5 +74,12 @@ def extra_columns(names: str) -> Column:
     return F.expr(f"array_compact(transform({names}, (name, place) -> {column}))")
 
 
+def _cells(line: str, limit: str) -> str:
+    """This runs for every line, so it does without lambdas, which would take it out of whole-stage code generation."""
+    separated = rf"regexp_replace({line}, r'{_CELL_AND_COMMA}', '$1\n')"
+    unquoted = f"""replace(regexp_replace({separated}, r'{_QUOTED_CELL}', '$1'), '""', '"')"""
+    return rf"""if(contains({line}, '"'), split({unquoted}, '\n', {limit}), split({line}, ',', {limit}))"""
+
+
 def _headers(columns: Sequence[Declared]) -> str:
     return f"array({', '.join(repr(column.header) for column in columns)})"

@@ -30,14 +30,15 @@ def parse(name: str, data_type: DataType) -> Column:
 
 
 def cast_to(frame: DataFrame, schema: StructType = READING_SCHEMA) -> DataFrame:
-    """Convert the schema's columns to their types. Malformed values become null and integers lose fractions."""
+    """The other columns, then the schema's in their types. Malformed values become null; integers lose fractions."""
     types = {field.name.lower(): field.dataType for field in frame.schema}
 
     def convert(name: str, data_type: DataType) -> Column:
         is_text = types.get(name.lower()) == StringType()
         return parse(name, data_type) if is_text else F.col(name).try_cast(data_type)
 
-    return frame.withColumns({field.name: convert(field.name, field.dataType) for field in schema})
+    others = [f"`{name}`" for name in frame.drop(*schema.names).columns]
+    return compute_once(frame, others, **{field.name: convert(field.name, field.dataType) for field in schema})
 
 
 def conform(frame: DataFrame, schema: StructType = READING_SCHEMA) -> DataFrame:
@@ -58,7 +59,8 @@ def compute_once(frame: DataFrame, keep: Sequence[str], **columns: Column) -> Da
     """Select costly expressions so that later filters and projections use their values instead of repeating them.
 
     The optimizer copies an ordinary projection's expressions into every filter that it pushes past it. It pushes
-    nothing into the output of a generator.
+    nothing into the output of a generator. A generator of all columns is also compiled as a method of its own, which
+    keeps the code around it below the size at which the JVM stops optimizing.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return frame.withColumn("_values", values).selectExpr(*keep, "inline(array(_values))")
+    row = F.struct(*keep, *(value.alias(name) for name, value in columns.items()))
+    return frame.select(F.inline(F.array(row)))

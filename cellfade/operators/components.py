@@ -25,9 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _shortened(links: DataFrame) -> DataFrame:
-    """Let each task turn the chains that lie within its own links into stars, which spares most of the steps."""
+    """Let each task turn the chains that lie within its own links into stars, which spares most of the steps.
+
+    The links are sorted first, so that a retried task cuts them into the same portions and finds the same stars.
+    """
     shorten = partial(_local_stars, links_at_once=GROUP_ROWS.of(links.sparkSession))
-    return links.mapInArrow(shorten, links.schema).distinct()
+    return links.sortWithinPartitions("other", "node").mapInArrow(shorten, links.schema).distinct()
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:

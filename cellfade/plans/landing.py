@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellfade.operators.columns import conform
+from cellfade.operators.columns import align, conform
 from cellfade.schema import DECLARED, HISTORY_SCHEMA, SOURCE_FILE
 from cellfade.sources import csv_files, uploads
 from cellfade.sources.stored_table import StoredTable
@@ -40,7 +40,7 @@ class FileCatalog:
 
         A file that equals the current version wins again, so repeating an ingest repairs one that was interrupted.
         """
-        offered = materialize(uploads.named_csv_files(files))
+        offered = csv_files.frozen(uploads.named_csv_files(files))
         names = [SOURCE_FILE, *uploads.VERSION]
         known = offered.select(names).unionByName(self.table.read().select(names))
         current = known.groupBy(SOURCE_FILE).agg(F.max(uploads.version()).alias("version"))
@@ -109,5 +109,6 @@ class History:
         self.table.replace(delivery.select(SOURCE_FILE).distinct(), conform(delivery, HISTORY_SCHEMA))
 
     def readings(self) -> DataFrame:
-        """The rows of every name's latest delivery."""
-        return self.table.read()
+        """The required values of every name's latest delivery, in a form that the analysis can read repeatedly."""
+        rows = align(self.table.read())
+        return materialize(rows) if self.table.is_costly_to_read() else rows

@@ -84,11 +84,13 @@ def check_lines(verdicts: DataFrame, output_root: str) -> CheckedLines:
     Both tables are partitions of ``<output_root>/checked_lines``, which one pass over the files replaces.
     """
     files = verdicts.withColumn(SOURCE_FILE, F.col("path"))
-    lines = csv_files.bound_lines(files, [SOURCE_FILE], numbered=True)
+    lines = csv_files.bound_lines(files, [SOURCE_FILE, "names"], numbered=True).withColumn(
+        "empty_undeclared", F.expr("get(names, int(empty_undeclared) - 1)")
+    )
     values = F.struct(*(value.alias(name) for name, value in csv_files.required_values().items()))
     parsed = compute_once(lines, [SOURCE_FILE, "line_no", "line", "empty_undeclared", *REQUIRED_NAMES], values=values)
     passes = F.isnull("fault")
-    checked = parsed.withColumn("fault", _first_fault()).select(
+    checked = compute_once(parsed, [SOURCE_FILE, "line_no", "line", "values"], fault=_first_fault()).select(
         SOURCE_FILE,
         "line_no",
         "fault.*",

@@ -25,6 +25,11 @@ def _is_archive(files: DataFrame) -> bool:
     return "content" in files.columns
 
 
+def frozen(files: DataFrame) -> DataFrame:
+    """Files that can be read repeatedly: a listing is stored as it is now, whereas an archive is stored already."""
+    return files if _is_archive(files) else materialize(files)
+
+
 def with_verdict(files: DataFrame, wanted: Column | None = None) -> DataFrame:
     """Add each file's column ``names``, its ``status``, and the required names ``missing`` from a bad header.
 
@@ -73,17 +78,24 @@ def bound_lines(
 ) -> DataFrame:
     """The data lines of the accepted files, with the text of each of ``columns`` taken by its header name.
 
-    A line also has all its ``cells``, and ``empty_undeclared``: the leftmost undeclared column that is empty in it.
+    ``empty_undeclared`` is the place, from 1, of the leftmost undeclared column that is empty in a line, or else 0.
+    Where only the required columns matter, a line is split into ``cells`` no further than the last of them.
     """
-    layouts = accepted(verdicts).withColumns(
-        {"_places": csv_text.places_of("names", columns), "_undeclared": csv_text.undeclared_columns("names")}
+    n_needed = "array_max(_places) + 1" if columns == REQUIRED else "size(names)"
+    layouts = (
+        accepted(verdicts)
+        .withColumn("_places", csv_text.places_of("names", columns))
+        .withColumn("_undeclared", csv_text.undeclared_flags("names"))
+        .withColumn("_n_cells", F.expr(f"if(_undeclared IS NULL, {n_needed}, size(names))"))
     )
     texts = (f"{_text_at(f'_places[{slot}]')} AS {column.name}" for slot, column in enumerate(columns))
-    empties = f"filter(_undeclared, other -> {_text_at('other.place')} IS NULL)"
+    padded = F.concat("cells", F.array_repeat(F.lit(""), F.col("_n_cells") - F.size("cells"))).alias("cell")
+    empty = F.array_position(F.arrays_zip(padded, "_undeclared"), F.expr("('' AS cell, true AS _undeclared)"))
     return (
-        data_lines(layouts, [*keep, "_places", "_undeclared"], numbered)
-        .withColumn("cells", csv_text.split_cells("line"))
-        .selectExpr("* EXCEPT (_places, _undeclared)", *texts, f"get({empties}, 0).name AS empty_undeclared")
+        data_lines(layouts, [*keep, "_places", "_undeclared", "_n_cells"], numbered)
+        .withColumn("cells", csv_text.split_cells("line", "_n_cells"))
+        .withColumn("empty_undeclared", F.when(F.isnull("_undeclared"), 0).otherwise(empty))
+        .selectExpr("* EXCEPT (_places, _undeclared, _n_cells)", *texts)
     )
 
 
@@ -107,7 +119,7 @@ def text_rows(verdicts: DataFrame) -> DataFrame:
         SOURCE_FILE,
         *(column.name for column in DECLARED),
         f"map_from_arrays(_extra.key, transform(_extra.place, place -> {_text_at('place')})) AS extra",
-        "empty_undeclared IS NOT NULL AS undeclared_empty",
+        "empty_undeclared > 0 AS undeclared_empty",
     )
 
 
@@ -119,7 +131,7 @@ def with_types(rows: DataFrame) -> DataFrame:
 def typed_rows(verdicts: DataFrame) -> DataFrame:
     """Every data line of the accepted files as typed required values, null where a cell holds no decimal number."""
     lines = bound_lines(verdicts.withColumn(SOURCE_FILE, csv_text.base_name("path")), [SOURCE_FILE])
-    return with_types(lines.withColumn("undeclared_empty", F.isnotnull("empty_undeclared")))
+    return with_types(lines.withColumn("undeclared_empty", F.col("empty_undeclared") > 0))
 
 
 def usable(typed: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def read_blocks(files: DataFrame, keep: list[str], numbered: bool) -> DataFrame:
 
     def read(wanted: DataFrame) -> DataFrame:
         reader = partial(_read_block, block_bytes=block_bytes)
-        return _with_text(wanted.repartition(n_tasks, "uri", "start"), "text", reader, ["uri", "start"])
+        return _with_text(wanted.repartition(n_tasks), "text", reader, ["uri", "start"])
 
     if numbered:
         earlier = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cellfade.operators.skew import has_more_rows
+from cellfade.settings import BROADCAST_ROWS
 from cellfade.sources import filesystem
 from cellfade.sources.tables import empty_table
 
@@ -58,17 +60,20 @@ class StoredTable:
 
     def read(self, through: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows, or those as of batch ``through``. ``narrow`` filters them ahead of any shuffle."""
-        writes = [write for write in self._writes() if through is None or write.batch <= through]
-        writes = writes[max((at for at, write in enumerate(writes) if write.is_snapshot), default=0) :]
+        writes = self._since_snapshot(through)
         rows = self._scan([write.added for write in writes])
         if narrow:
             rows = narrow(rows)
-        if any(write.removed for write in writes[1:]):
-            removals = self._scan([write.removed for write in writes[1:]]).select(*self.key, _BATCH)
+        if (removals := self._removals(writes)) is not None:
             superseded = [rows[name] == removals[name] for name in self.key] + [rows[_BATCH] < removals[_BATCH]]
             rows = rows.join(removals, superseded, "left_anti")
         return rows.selectExpr(*self.schema.names)
 
+    def is_costly_to_read(self) -> bool:
+        """Whether so many keys were removed since the last compaction that a read has to shuffle the rows."""
+        removals = self._removals(self._since_snapshot())
+        return removals is not None and has_more_rows(removals, BROADCAST_ROWS.of(self.spark))
+
     def added(self, batch: int) -> DataFrame:
         """The rows that one batch added."""
         return self._scan([write.added for write in self._writes_of(batch)]).drop(_BATCH)
@@ -147,6 +152,15 @@ class StoredTable:
         writes = (self._finished[folder] for folder in folders if folder in self._finished)
         return sorted(writes, key=lambda write: (write.batch, write.is_snapshot))
 
+    def _since_snapshot(self, through: int | None = None) -> list[_Write]:
+        writes = [write for write in self._writes() if through is None or write.batch <= through]
+        return writes[max((at for at, write in enumerate(writes) if write.is_snapshot), default=0) :]
+
+    def _removals(self, writes: list[_Write]) -> DataFrame | None:
+        """The first write has nothing before it to remove."""
+        folders = [write.removed for write in writes[1:] if write.removed]
+        return self._scan(folders).select(*self.key, _BATCH) if folders else None
+
     def _writes_of(self, batch: int) -> list[_Write]:
         return [write for write in self._writes() if write.batch == batch and not write.is_snapshot]
 

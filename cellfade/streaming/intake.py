@@ -28,9 +28,10 @@ class FolderStream(StreamJob):
         super().__init__(spark, location)
         self.data_folder = filesystem.require(spark, data_folder, "data folder")
         landed = StructType([*StructType.fromDDL(f"{SOURCE_FILE} string"), *READING_SCHEMA])
-        self.rows = StoredTable(spark, f"{location}/rows", landed, key=(SOURCE_FILE,))
+        self.rows = StoredTable(spark, f"{location}/rows", landed)
+        self.swept_rows = StoredTable(spark, f"{location}/swept_rows", landed, key=(SOURCE_FILE,))
         self.rejects = StoredTable(spark, f"{location}/rejects", _REJECTS, key=("path",))
-        self.tables = (self.rows, self.rejects)
+        self.tables = (self.rows, self.swept_rows, self.rejects)
 
     def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
         """The stream of new files, without their content.
@@ -48,24 +49,25 @@ class FolderStream(StreamJob):
         return folders.with_relative_path(entries, self.data_folder)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._land(materialize(csv_files.with_verdict(rows)))
+        verdicts = materialize(csv_files.with_verdict(rows))
+        self.rows.append(csv_files.usable(csv_files.typed_rows(verdicts)), batch)
+        self.rejects.upsert(csv_files.rejected(verdicts))
 
     def sweep(self) -> None:
-        """Deal with what Spark's file source never reports: empty files, hidden names and entries that are folders."""
+        """Deal with what Spark's file source never reports: empty files, hidden names and entries that are folders.
+
+        Every sweep meets these again, so their rows are kept apart and replaced by file name.
+        """
         entries = folders.list_folder(self.spark, self.data_folder)
         overlooked = (F.coalesce("n_bytes", F.lit(0)) == 0) | F.col("path").rlike(r"\A[._]")
         verdicts = materialize(csv_files.with_verdict(entries.where(is_data_file("path") & overlooked)))
-        if not verdicts.isEmpty():
-            self._land(verdicts)
+        names = csv_files.accepted(verdicts).select(F.col("path").alias(SOURCE_FILE))
+        if not names.isEmpty():
+            self.swept_rows.replace(names, csv_files.usable(csv_files.typed_rows(verdicts)))
+        self.rejects.upsert(csv_files.rejected(verdicts))
 
     def result(self) -> DataFrame:
-        return self.rows.read()
-
-    def _land(self, verdicts: DataFrame) -> None:
-        """Writing by file name makes it harmless to meet a file twice."""
-        names = verdicts.select("path", F.col("path").alias(SOURCE_FILE))
-        self.rows.replace(names, csv_files.usable(csv_files.typed_rows(verdicts)))
-        self.rejects.replace(names, csv_files.rejected(verdicts))
+        return self.rows.read().unionByName(self.swept_rows.read())
 
 
 class DistinctReadingStream(StreamJob):
