@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellfade.operators.columns import concatenate
 from cellfade.operators.rates import banded_rates
+from cellfade.operators.skew import spread_join
 from cellfade.settings import GROUP_ROWS
 from cellfade.workspace import materialize
 
@@ -48,12 +49,11 @@ def clipped_means(readings: DataFrame, deviations: float = 4, cells: int | None
 
 
 def _histograms(rates: DataFrame, bands: DataFrame, cells: int) -> DataFrame:
-    """``bands`` is a stored table, so Spark goes by its measured size when it decides whether to broadcast it."""
     velocity = F.col("velocity")
     place = F.try_divide(velocity - F.col("low"), F.col("high") - F.col("low"))
     cell = F.when(F.col("n_rates") <= cells, velocity).otherwise(F.floor(place * cells))
     return (
-        rates.join(bands, "band")
+        spread_join(rates, bands, ["band"], "inner")
         .where(velocity.between(F.col("low"), F.col("high")))
         .groupBy("band", "n_rates", "n_rounds", cell.alias("cell"))
         .agg(

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellfade.operators.series import Size
+from cellfade.operators.skew import spread_join
 from cellfade.schema import DAY, UNIT
 from cellfade.settings import GROUP_ROWS
+from cellfade.workspace import materialize
 
 # With more distinct days than this, a scope is applied by its join alone.
 _MOST_PUSHED_DAYS = 200
@@ -19,11 +21,19 @@ def on_days(scope: DataFrame) -> Column:
     return F.expr(f"{DAY} IN ({', '.join(days)})") if 0 < len(days) <= _MOST_PUSHED_DAYS else F.lit(bool(days))
 
 
-def within(scope: DataFrame, days: Column) -> Callable[[DataFrame], DataFrame]:
+def within(scope: DataFrame, days: Column, may_be_crowded: bool = False) -> Callable[[DataFrame], DataFrame]:
     """A transform that keeps the rows of the scope's unit-days. ``days`` is a condition from ``on_days``."""
+    if may_be_crowded:
+        return lambda rows: spread_join(rows.where(days), scope, [UNIT, DAY], "left_semi")
     return lambda rows: rows.where(days).join(scope, [UNIT, DAY], "left_semi")
 
 
+def same_days_as(rows: DataFrame, may_be_crowded: bool = False) -> Callable[[DataFrame], DataFrame]:
+    """``within`` the unit-days on which there are ``rows``."""
+    scope = materialize(rows.select(UNIT, DAY).distinct())
+    return within(scope, on_days(scope), may_be_crowded)
+
+
 def of_units(scope: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A transform that keeps the rows of the scope's units, on any day."""
     return lambda rows: rows.join(scope.select(UNIT), UNIT, "left_semi")

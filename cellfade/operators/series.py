@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellfade.functions.battery import epoch_day
+from cellfade.operators.cleaning import drop_zeros
 from cellfade.operators.skew import oversized
-from cellfade.schema import DAY, TIE_ORDER, TIME, UNIT
+from cellfade.schema import DAY, TIME, UNIT
 
 Values = Mapping[str, Column]
 Link = Callable[[Values, Values], Column]
@@ -37,13 +38,14 @@ def per_unit(readings: DataFrame, transform: Callable[[DataFrame, Size], DataFra
 
     Unless they are crowded, its rows come partitioned by ``size.piece``, so grouping by that and more is free of
     further shuffles. ``readings`` should be a stored table: counting them before cleaning reads only the unit column.
+    Rows without a unit or a time belong to no series.
     """
-    dated = readings.withColumn(DAY, epoch_day())
+    dated = drop_zeros(readings, [UNIT, TIME]).withColumn(DAY, epoch_day())
 
     def apply(rows: DataFrame, size: Size) -> DataFrame:
         return transform(rows if size is Size.CROWDED else rows.repartition(*size.piece), size).drop(DAY)
 
-    is_long = oversized(readings, [UNIT])
+    is_long = oversized(drop_zeros(readings, [UNIT]), [UNIT])
     if is_long is None:
         return apply(dated, Size.SHORT)
     long = dated.where(is_long)

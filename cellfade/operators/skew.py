@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cellfade.settings import BROADCAST_ROWS, GROUP_ROWS
@@ -23,13 +23,9 @@ def oversized(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Either way a small group is at worst treated with the care of a large one.
     """
     is_plain = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "bigint"
-    key = keys[0] if is_plain else f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(f"{key} AS key")).count()
-    large = sizes.where(f"key IS NOT NULL AND count > {GROUP_ROWS.of(rows.sparkSession)}")
-    listed = [str(row.key) for row in large.take(_MOST_LISTED_GROUPS + 1)]
-    if not listed:
-        return None
-    return F.expr(f"{key} IN ({', '.join(listed)})") if len(listed) <= _MOST_LISTED_GROUPS else F.lit(True)
+    key = keys[0] if is_plain else _hashed(keys)
+    listed = _large_groups(rows, key).take(_MOST_LISTED_GROUPS + 1)
+    return _among(key, listed) if len(listed) <= _MOST_LISTED_GROUPS else F.lit(True)
 
 
 def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,3 +50,36 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str) ->
     n_rows = facts.agg(F.sum(size)).first()[0]
     hot = F.broadcast(facts.where(F.col(size) > n_rows / limit))
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(facts, keys, "left"))
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
+) -> DataFrame:
+    """Join rows to a stored ``lookup`` table with a few rows per key at most, on ``keys`` or a stricter ``condition``.
+
+    A lookup within the broadcast limit is broadcast. Beyond it the rows are counted, and only the lookup's entries for
+    their largest groups are. Adaptive execution alone would leave a hot key whole wherever a grouping follows.
+    """
+    on = list(keys) if condition is None else condition
+    limit = BROADCAST_ROWS.of(rows.sparkSession)
+    if not has_more_rows(lookup, limit):
+        return rows.join(F.broadcast(lookup), on, how)
+    largest = _large_groups(rows, _hashed(keys)).orderBy(F.desc("count")).take(min(limit, _MOST_LISTED_GROUPS))
+    is_hot = _among(_hashed(keys), largest)
+    if is_hot is None:
+        return rows.join(lookup, on, how)
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
+    return hot.unionByName(rows.where(~is_hot).join(lookup, on, how))
+
+
+def _hashed(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _large_groups(rows: DataFrame, key: str) -> DataFrame:
+    sizes = rows.groupBy(F.expr(f"{key} AS key")).count()
+    return sizes.where(f"key IS NOT NULL AND count > {GROUP_ROWS.of(rows.sparkSession)}")
+
+
+def _among(key: str, groups: list[Row]) -> Column | None:
+    return F.expr(f"{key} IN ({', '.join(str(group.key) for group in groups)})") if groups else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellfade.operators.columns import align, conform
 from cellfade.schema import DECLARED, HISTORY_SCHEMA, SOURCE_FILE
 from cellfade.sources import csv_files, uploads
-from cellfade.sources.stored_table import StoredTable
+from cellfade.sources.stored_table import RowsByFile, StoredTable
 from cellfade.workspace import materialize
 
 _VERDICT = ("status", "missing", "n_bytes")
@@ -68,7 +68,7 @@ class Landing:
 
     def __init__(self, spark: SparkSession, location: str):
         self.catalog = FileCatalog(spark, f"{location}/files")
-        self.table = StoredTable(spark, f"{location}/rows", _TEXT_ROWS, key=(SOURCE_FILE,))
+        self.table = RowsByFile(spark, f"{location}/rows", _TEXT_ROWS)
         self.tables = (self.catalog.table, self.table)
 
     def ingest(self, files: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ class History:
     """The typed readings landed so far, for deliveries that arrive as tables instead of CSV files."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, HISTORY_SCHEMA, key=(SOURCE_FILE,))
+        self.table = RowsByFile(spark, location, HISTORY_SCHEMA)
         self.tables = (self.table,)
 
     def land(self, delivery: DataFrame) -> None:

@@ -7,7 +7,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from cellfade.functions.numbers import decimal_value, is_finite
 from cellfade.operators.cleaning import is_clean, is_complete
 from cellfade.operators.rates import PREV_CAPACITY, PREV_TIME, intervals
+from cellfade.operators.skew import spread_join
 from cellfade.schema import DECLARED, LOADED_AT, REQUIRED_NAMES, SOURCE_FILE, UNIT, Declared
+from cellfade.workspace import materialize
 
 _VALUE_SLOTS = {"text": StringType(), "real": DoubleType(), "whole": LongType()}
 _SKETCH_GROUPS = 256
@@ -84,7 +86,7 @@ def monthly_profile(readings: DataFrame) -> DataFrame:
 
 def delivery_preview(readings: DataFrame, delivery: DataFrame) -> DataFrame:
     """Per delivered file, the rows that it would add and remove, compared on the required columns with repeats."""
-    replaced = readings.join(delivery.select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_semi")
+    replaced = spread_join(readings, materialize(delivery.select(SOURCE_FILE).distinct()), [SOURCE_FILE], "left_semi")
 
     def side(rows: DataFrame, is_new: bool) -> DataFrame:
         return rows.select(SOURCE_FILE, *REQUIRED_NAMES, F.lit(is_new).alias("is_new"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellfade.operators.cleaning import clean
 from cellfade.operators.components import connected_components
 from cellfade.operators.series import Size, per_unit
-from cellfade.operators.skew import attach
+from cellfade.operators.skew import attach, spread_join
 from cellfade.schema import SOURCE_FILE, TIME, UNIT
 from cellfade.workspace import materialize
 
@@ -59,7 +59,7 @@ def _distinct_circles(readings: DataFrame) -> DataFrame:
         .select("circle", "size", "hub", "moment.*")
     )
     holdings = clean(readings).select(UNIT, TIME, SOURCE_FILE)
-    return holdings.join(materialize(moments), [UNIT, TIME]).drop(UNIT, TIME).distinct()
+    return spread_join(holdings, materialize(moments), [UNIT, TIME], "inner").drop(UNIT, TIME).distinct()
 
 
 def _files_reached(members: DataFrame, crowd_size: int) -> DataFrame:
@@ -85,7 +85,7 @@ def _files_reached(members: DataFrame, crowd_size: int) -> DataFrame:
     crowds = materialize(in_large.groupBy("file_no").agg(_set_digest("circle").alias("crowd")))
     shared = materialize(combined(in_large.join(crowds, "file_no").select("crowd", "circle").distinct(), "crowd"))
     crowd_totals = materialize(shared.groupBy("crowd").agg(F.sum(F.bit_count("bits")).alias("n_reached")))
-    through_crowd = crowds.join(crowd_totals, "crowd").select("file_no", "n_reached")
+    through_crowd = spread_join(crowds, crowd_totals, ["crowd"], "inner").select("file_no", "n_reached")
     unshared = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("shared_bits", F.lit(0))))
     beyond_crowd = (
         own.join(crowds, "file_no", "left")

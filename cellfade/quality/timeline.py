@@ -78,7 +78,7 @@ def long_gaps(readings: DataFrame) -> DataFrame:
         .agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
     )
     dropped = (
-        readings.where(~is_clean(readings) & F.isnotnull(UNIT) & F.isnotnull(TIME))
+        readings.where(~is_clean(readings) & (F.col(UNIT) != 0) & F.isnotnull(TIME))
         .groupBy(UNIT, epoch_day().alias(DAY), TIME)
         .count()
     )

@@ -5,11 +5,12 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cellfade.operators.skew import has_more_rows
+from cellfade.operators.skew import has_more_rows, spread_join
+from cellfade.schema import SOURCE_FILE
 from cellfade.settings import BROADCAST_ROWS
 from cellfade.sources import filesystem
 from cellfade.sources.tables import empty_table
@@ -65,15 +66,11 @@ class StoredTable:
         if narrow:
             rows = narrow(rows)
         if (removals := self._removals(writes)) is not None:
-            superseded = [rows[name] == removals[name] for name in self.key] + [rows[_BATCH] < removals[_BATCH]]
-            rows = rows.join(removals, superseded, "left_anti")
+            same_key = " AND ".join(f"stored.{name} = removal.{name}" for name in self.key)
+            superseded = F.expr(f"{same_key} AND stored.{_BATCH} < removal.{_BATCH}")
+            rows = self._join(rows.alias("stored"), removals.alias("removal"), "left_anti", superseded)
         return rows.selectExpr(*self.schema.names)
 
-    def is_costly_to_read(self) -> bool:
-        """Whether so many keys were removed since the last compaction that a read has to shuffle the rows."""
-        removals = self._removals(self._since_snapshot())
-        return removals is not None and has_more_rows(removals, BROADCAST_ROWS.of(self.spark))
-
     def added(self, batch: int) -> DataFrame:
         """The rows that one batch added."""
         return self._scan([write.added for write in self._writes_of(batch)]).drop(_BATCH)
@@ -84,7 +81,7 @@ class StoredTable:
         if not removals or batch == self.batches()[0]:
             return None
         keys = self._scan(removals).select(*self.key)
-        return self.read(batch - 1, lambda rows: rows.join(keys, list(self.key), "left_semi"))
+        return self.read(batch - 1, lambda rows: self._join(rows, keys, "left_semi"))
 
     def changes(self, batch: int) -> DataFrame:
         """What one batch wrote, with the flag ``removed``."""
@@ -125,6 +122,9 @@ class StoredTable:
         if batches := self.batches():
             self.replace_all(self.read(), batches[-1])
 
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str, condition: Column | None = None) -> DataFrame:
+        return rows.join(keys, list(self.key) if condition is None else condition, how)
+
     def _write(self, changes: DataFrame, batch: int | None, is_snapshot: bool = False) -> int:
         writes = self._writes()
         if batch is None:
@@ -168,3 +168,18 @@ class StoredTable:
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
         paths = [filesystem.escape_glob(folder) for folder in folders if folder]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+
+class RowsByFile(StoredTable):
+    """A stored table whose rows are replaced by ``source_file``. One file may hold a large share of them."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | str, sort_by: tuple[str, ...] = ()):
+        super().__init__(spark, location, schema, (SOURCE_FILE,), sort_by)
+
+    def is_costly_to_read(self) -> bool:
+        """Whether so many files were delivered since the last compaction that a read has to shuffle the rows."""
+        removals = self._removals(self._since_snapshot())
+        return removals is not None and has_more_rows(removals, BROADCAST_ROWS.of(self.spark))
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str, condition: Column | None = None) -> DataFrame:
+        return spread_join(rows, keys, self.key, how, condition)

@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 from cellfade.functions.battery import epoch_day
 from cellfade.functions.csv_text import is_data_file
 from cellfade.operators.cleaning import clean
-from cellfade.operators.scopes import on_days, within
+from cellfade.operators.scopes import same_days_as
 from cellfade.schema import DAY, READING_SCHEMA, REQUIRED_NAMES, SOURCE_FILE, TIME, UNIT
 from cellfade.sources import csv_files, filesystem, folders
-from cellfade.sources.stored_table import StoredTable
+from cellfade.sources.stored_table import RowsByFile, StoredTable
 from cellfade.streaming.job import ANY_FILE_AGE, StreamJob
 from cellfade.workspace import materialize
 
@@ -29,7 +29,7 @@ class FolderStream(StreamJob):
         self.data_folder = filesystem.require(spark, data_folder, "data folder")
         landed = StructType([*StructType.fromDDL(f"{SOURCE_FILE} string"), *READING_SCHEMA])
         self.rows = StoredTable(spark, f"{location}/rows", landed)
-        self.swept_rows = StoredTable(spark, f"{location}/swept_rows", landed, key=(SOURCE_FILE,))
+        self.swept_rows = RowsByFile(spark, f"{location}/swept_rows", landed)
         self.rejects = StoredTable(spark, f"{location}/rejects", _REJECTS, key=("path",))
         self.tables = (self.rows, self.swept_rows, self.rejects)
 
@@ -84,12 +84,11 @@ class DistinctReadingStream(StreamJob):
         self.tables = (self.table,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean(stream).select(SOURCE_FILE, *REQUIRED_NAMES)
+        return clean(stream).select(SOURCE_FILE, *REQUIRED_NAMES, epoch_day().alias(DAY))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        once = rows.groupBy(*REQUIRED_NAMES).agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))
-        distinct = materialize(once.withColumn(DAY, epoch_day()))
-        seen = self.table.read(batch - 1, within(distinct.select(UNIT, DAY).distinct(), on_days(distinct)))
+        distinct = rows.groupBy(*REQUIRED_NAMES).agg(F.min(SOURCE_FILE).alias(SOURCE_FILE), F.min(DAY).alias(DAY))
+        seen = self.table.read(batch - 1, same_days_as(rows, may_be_crowded=True))
         self.table.append(distinct.join(seen, list(REQUIRED_NAMES), "left_anti"), batch)
 
     def result(self) -> DataFrame:

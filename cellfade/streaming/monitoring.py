@@ -7,61 +7,70 @@ from cellfade.analysis.capacity import low_spells
 from cellfade.functions.battery import HOUR_SECONDS, capacity, epoch_day
 from cellfade.operators.cleaning import clean
 from cellfade.operators.ranking import medians
-from cellfade.operators.scopes import of_units, on_days, within
+from cellfade.operators.scopes import of_units, same_days_as
 from cellfade.schema import CHARGE, DAY, TEMPERATURE, TIE_ORDER, TIME, UNIT
 from cellfade.sources.stored_table import StoredTable
 from cellfade.sources.tables import empty_table
 from cellfade.streaming.job import StreamJob
-from cellfade.workspace import materialize
 
+_HOUR = (DAY, UNIT, "hour_start")
+# An hour's figures, and how those of its parts combine.
+_FIGURES = {
+    "n_readings": F.sum,
+    "total_capacity": F.sum,
+    "min_capacity": F.min,
+    "max_capacity": F.max,
+    "min_temperature": F.min,
+    "max_temperature": F.max,
+}
 
-class _AggregateStream(StreamJob):
-    """A streaming aggregation whose changed rows are upserted into a stored table."""
 
-    output_mode = "update"
-    key: tuple[str, ...]
+class HourlyCapacityStream(StreamJob):
+    """Capacity and temperature figures per unit and hour.
+
+    Hours never close, so as stream state they would pile up for good. Instead a batch's figures are combined with the
+    stored ones of the days that it touches.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        schema = self.prepare(empty_table(spark)).schema
-        self.table = StoredTable(spark, f"{location}/table", schema, key=self.key, sort_by=self.key)
+        schema = self._by_hour(self.prepare(empty_table(spark))).schema
+        self.table = StoredTable(spark, f"{location}/table", schema, key=(UNIT, "hour_start"), sort_by=_HOUR)
         self.tables = (self.table,)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return clean(stream).select(
+            epoch_day().alias(DAY),
+            UNIT,
+            (F.col(TIME) - F.pmod(TIME, HOUR_SECONDS)).alias("hour_start"),
+            F.lit(1).alias("n_readings"),
+            *(capacity().alias(name) for name in ("total_capacity", "min_capacity", "max_capacity")),
+            *(F.col(TEMPERATURE).alias(name) for name in ("min_temperature", "max_temperature")),
+        )
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        if batch in self.table.batches():
-            # Spark saves the aggregation's state only for a batch that is evaluated.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(rows, batch)
+        stored = self.table.read(batch - 1, same_days_as(rows))
+        self.table.merge(stored, self._by_hour(rows.unionByName(stored)), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        hours = self.table.read().drop(DAY).withColumnRenamed("total_capacity", "avg_capacity")
+        return hours.withColumn("avg_capacity", F.col("avg_capacity") / F.col("n_readings"))
 
+    @staticmethod
+    def _by_hour(figures: DataFrame) -> DataFrame:
+        return figures.groupBy(*_HOUR).agg(*(combine(name).alias(name) for name, combine in _FIGURES.items()))
 
-class HourlyCapacityStream(_AggregateStream):
-    """Capacity and temperature figures per unit and hour."""
 
-    key = (UNIT, "hour_start")
+class LatestStateStream(StreamJob):
+    """One current row per unit, which late or repeated readings never set back. The stream's state is those rows."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            clean(stream)
-            .groupBy(UNIT, (F.col(TIME) - F.pmod(TIME, HOUR_SECONDS)).alias("hour_start"))
-            .agg(
-                F.count("*").alias("n_readings"),
-                F.avg(capacity()).alias("avg_capacity"),
-                F.min(capacity()).alias("min_capacity"),
-                F.max(capacity()).alias("max_capacity"),
-                F.min(TEMPERATURE).alias("min_temperature"),
-                F.max(TEMPERATURE).alias("max_temperature"),
-            )
-        )
-
-
-class LatestStateStream(_AggregateStream):
-    """One current row per unit, which late or repeated readings never set back."""
+    output_mode = "update"
 
-    key = (UNIT,)
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        schema = self.prepare(empty_table(spark)).schema
+        self.table = StoredTable(spark, f"{location}/table", schema, key=(UNIT,), sort_by=(UNIT,))
+        self.tables = (self.table,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         latest = F.max(F.struct(TIME, *TIE_ORDER))
@@ -78,6 +87,16 @@ class LatestStateStream(_AggregateStream):
             )
         )
 
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        if batch in self.table.batches():
+            # Spark saves the aggregation's state only for a batch that is evaluated.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(rows, batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
 
 class CapacityAlertStream(StreamJob):
     """An alert when a unit's daily capacity first falls a tenth below its best, withdrawn if late data disproves it.
@@ -100,10 +119,9 @@ class CapacityAlertStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.capacities.append(rows, batch)
-        touched = materialize(self.capacities.added(batch).select(UNIT, DAY).distinct())
-        capacities = self.capacities.read(batch, within(touched, on_days(touched)))
+        capacities = self.capacities.read(batch, same_days_as(self.capacities.added(batch), may_be_crowded=True))
         self.daily.upsert(medians(capacities, [UNIT, DAY], {"capacity": "capacity"}), batch)
-        units = of_units(touched)
+        units = of_units(self.daily.added(batch))
         self.alerts.merge(self.alerts.read(batch - 1, units), low_spells(self.daily.read(batch, units)), batch)
 
     def result(self) -> DataFrame:

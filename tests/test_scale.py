@@ -12,7 +12,7 @@ from cellfade.catalog import all_queries
 from cellfade.operators.components import connected_components
 from cellfade.operators.ranking import medians, with_rank
 from cellfade.operators.rates import rate_table
-from cellfade.operators.skew import attach, has_more_rows
+from cellfade.operators.skew import attach, has_more_rows, spread_join
 from cellfade.quality.overlaps import file_groups
 from cellfade.schema import CHARGE, ENERGY, M_VS, REQUIRED_NAMES, TEMPERATURE, TIME, UNIT
 from cellfade.settings import GROUP_ROWS
@@ -114,6 +114,16 @@ def test_facts_beyond_the_broadcast_limit_reach_hot_and_rare_keys(spark, tight_l
     assert_same_rows(attach(rows, facts, ["key"], "count"), rows.join(facts, "key", "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_spread_join_is_exact_and_leaves_a_hot_key_spread(spark, tight_limits, how):
+    rows = spark.range(0, 600, numPartitions=4).selectExpr("if(id % 2 = 0, 7, nullif(id % 90, 1)) AS key", "id")
+    lookup = spark.range(40).selectExpr("id AS key", "-id AS fact")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spread_join(rows, lookup, ["key"], how)
+        assert_same_rows(joined, rows.join(lookup, "key", how))
+        assert joined.groupBy("key", F.spark_partition_id()).count().where("count > 100").isEmpty()
+
+
 def test_long_chains_are_connected_across_tasks(spark, tight_limits):
     nodes = random.Random(0).sample(range(600), 600)
     chains = nodes[:400], nodes[400:]
