@@ -54,7 +54,6 @@ OPTIONAL = (
 
 DECLARED = REQUIRED + OPTIONAL
 REQUIRED_NAMES = tuple(column.name for column in REQUIRED)
-OPTIONAL_NAMES = tuple(column.name for column in OPTIONAL)
 
 # Readings of one unit that share a time are ordered by these values, so results never depend on row order.
 TIE_ORDER = (ENERGY, CHARGE, TEMPERATURE, M_VS)

@@ -6,12 +6,8 @@ from pathlib import Path
 import pytest
 
 from cellfade.session import build_session
-from cellfade.settings import BLOCK_BYTES, BROADCAST_ROWS, GROUP_ROWS
 from tests import awkward
-from tests.helpers import Warehouse, configured
-
-# Limits so low that a few thousand rows take every path meant for hot groups, large lookups and large files.
-TIGHT_LIMITS = {GROUP_ROWS.key: "40", BROADCAST_ROWS.key: "6", BLOCK_BYTES.key: "700"}
+from tests.helpers import TIGHT_LIMITS, Warehouse, configured
 
 
 @pytest.fixture(scope="session")

@@ -16,17 +16,20 @@ from pyspark.sql.types import StructType
 
 from cellfade.definitions import statement
 from cellfade.schema import CHARGE, ENERGY, HISTORY_SCHEMA, M_VS, REQUIRED, TEMPERATURE, TIME, UNIT
+from cellfade.settings import BLOCK_BYTES, BROADCAST_ROWS, GROUP_ROWS
 from cellfade.sources.stored_table import StoredTable
 
 TABLES = ("readings", "new_readings", "data_files", "upload_files", "refresh_runs")
 HEADER = ",".join(column.header for column in REQUIRED)
 DAY = 86_400
+# Limits so low that a few thousand rows take every path meant for hot groups, large lookups and large files.
+TIGHT_LIMITS = {GROUP_ROWS.key: "40", BROADCAST_ROWS.key: "6", BLOCK_BYTES.key: "700"}
 
 
 class Warehouse:
     """A folder of tables, open in both Spark and DuckDB."""
 
-    def __init__(self, spark: SparkSession, folder: Path):
+    def __init__(self, spark: SparkSession, folder: Path | str):
         self.spark = spark
         self.folder = str(folder)
         self.database = duckdb.connect()

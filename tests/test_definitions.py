@@ -1,18 +1,44 @@
-"""Every query that has a SQL statement returns what that statement does."""
+"""Every query that has a SQL statement returns what that statement does, and every query copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cellfade import definitions
 from cellfade.catalog import all_queries
-from tests.helpers import assert_same_rows
+from tests.helpers import TIGHT_LIMITS, Warehouse, assert_same_rows
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definitions.names()]
 
 
+@pytest.fixture(scope="module")
+def warehouses(spark, sample_tables, awkward_tables, empty_tables):
+    """The awkward tables get a session of their own, with the tight limits."""
+    tight = spark.newSession()
+    for key, value in TIGHT_LIMITS.items():
+        tight.conf.set(key, value)
+    return {"sample": sample_tables, "awkward": Warehouse(tight, awkward_tables.folder), "empty": empty_tables}
+
+
+@pytest.fixture(scope="module")
+def result_of(request, warehouses):
+    """Runs the queries of all selected tests side by side. On tables this small, one leaves most cores idle."""
+
+    def run(tables: str, name: str):
+        return warehouses[tables].run(QUERIES[name]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        started = {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+        yield lambda tables, name: started.pop((tables, name)).result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_statement(warehouse, name):
-    actual, expected = warehouse.run(QUERIES[name]).toArrow(), warehouse.defined(name)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_matches_its_statement(warehouses, result_of, tables, name):
+    actual, expected = result_of(tables, name), warehouses[tables].defined(name)
     assert expected.num_rows > 0
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
@@ -20,6 +46,7 @@ def test_query_matches_its_statement(warehouse, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(empty_tables, name):
-    expected = empty_tables.defined(name) if name in DEFINED else []
-    assert_same_rows(empty_tables.run(QUERIES[name]), expected)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_query_copes_with_empty_tables(warehouses, result_of, tables, name):
+    expected = warehouses[tables].defined(name) if name in DEFINED else []
+    assert_same_rows(result_of(tables, name), expected)
