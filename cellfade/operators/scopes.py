@@ -1,6 +1,8 @@
 """Scopes: stored sets of unit-days, to which incremental jobs limit what they read, shuffle and write."""
 
 from collections.abc import Callable
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +14,23 @@ from cellfade.settings import GROUP_ROWS
 from cellfade.workspace import materialize
 
 # With more distinct days than this, a scope is applied by its join alone.
-_MOST_PUSHED_DAYS = 200
+_MOST_LISTED_DAYS = 100_000
+_MOST_SKIPPED_GAPS = 20
 
 
 def on_days(scope: DataFrame) -> Column:
-    """A condition that covers the scope's days, with which the scan of a table sorted by day skips all the others."""
-    days = [str(day) for (day,) in scope.select(DAY).distinct().take(_MOST_PUSHED_DAYS + 1)]
-    return F.expr(f"{DAY} IN ({', '.join(days)})") if 0 < len(days) <= _MOST_PUSHED_DAYS else F.lit(bool(days))
+    """A few ranges that cover the scope's days, by which the scan of a table sorted by day skips most of the others.
+
+    The widest gaps are left out. Width is relative to the distance from 1970, or else the gaps between the days of a
+    clock that counts milliseconds, which hold next to no rows, would be the only ones.
+    """
+    days = sorted(day for (day,) in scope.select(DAY).distinct().take(_MOST_LISTED_DAYS + 1))
+    if not 0 < len(days) <= _MOST_LISTED_DAYS:
+        return F.lit(bool(days))
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+    widest = nlargest(_MOST_SKIPPED_GAPS, gaps, key=lambda gap: (gap[1] - gap[0]) / max(map(abs, gap)))
+    ranges = batched(sorted([days[0], *chain(*widest), days[-1]]), 2)
+    return F.expr(" OR ".join(f"({DAY} >= {first} AND {DAY} <= {last})" for first, last in ranges))
 
 
 def within(scope: DataFrame, days: Column, may_be_crowded: bool = False) -> Callable[[DataFrame], DataFrame]:

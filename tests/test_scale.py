@@ -12,9 +12,10 @@ from cellfade.catalog import all_queries
 from cellfade.operators.components import connected_components
 from cellfade.operators.ranking import medians, with_rank
 from cellfade.operators.rates import rate_table
+from cellfade.operators.scopes import on_days
 from cellfade.operators.skew import attach, has_more_rows, spread_join
 from cellfade.quality.overlaps import file_groups
-from cellfade.schema import CHARGE, ENERGY, M_VS, REQUIRED_NAMES, TEMPERATURE, TIME, UNIT
+from cellfade.schema import CHARGE, DAY, ENERGY, M_VS, REQUIRED_NAMES, TEMPERATURE, TIME, UNIT
 from cellfade.settings import GROUP_ROWS
 from cellfade.sources.tables import load_readings
 from tests.helpers import assert_same_rows, configured, history, reading, rows_of, table
@@ -124,6 +125,13 @@ def test_a_spread_join_is_exact_and_leaves_a_hot_key_spread(spark, tight_limits,
         assert joined.groupBy("key", F.spark_partition_id()).count().where("count > 100").isEmpty()
 
 
+def test_faulty_clocks_dont_keep_a_scan_from_skipping_untouched_days(spark):
+    touched = {-3, 0, 19_400, 19_699, 19_700, *range(19_699_000, 19_701_000, 7)}
+    stored = table(spark, f"{DAY} long", zip(touched | set(range(19_358, 19_723))))
+    scanned = {day for (day,) in stored.where(on_days(table(spark, f"{DAY} long", zip(touched)))).collect()}
+    assert scanned == touched
+
+
 def test_long_chains_are_connected_across_tasks(spark, tight_limits):
     nodes = random.Random(0).sample(range(600), 600)
     chains = nodes[:400], nodes[400:]
