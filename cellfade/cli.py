@@ -4,6 +4,7 @@ Each command exits with a non-zero status if it fails, so a scheduler can chain
 """
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -46,9 +47,7 @@ def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
 def upload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a CSV file, or all those in a folder tree, replacing earlier files of the same base name."""
     files = uploads.as_upload(folders.list_tree(spark, args.source), args.upload_id, args.uploaded_at)
-    rejected = Landing(spark, args.landing).ingest(files)
-    print("Rejected files:")
-    rejected.show(_PREVIEW_ROWS, truncate=False)
+    Landing(spark, args.landing).ingest(files)
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -182,6 +181,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, on the given session or a new one."""
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("cellfade").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(), args)
     except FileNotFoundError as error:

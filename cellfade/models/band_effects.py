@@ -19,6 +19,8 @@ from cellfade.workspace import materialize
 
 _RESULT = "band double, n_rates long, avg_velocity double, effect double"
 _RELATIVE_RESIDUAL = 1e-13
+# The solver holds a few numbers per band in memory, and sends one to every task.
+_MOST_BANDS = 1_000_000
 
 
 def band_effects(readings: DataFrame, most_dense_bands: int = 128) -> DataFrame:
@@ -40,9 +42,12 @@ def band_effects(readings: DataFrame, most_dense_bands: int = 128) -> DataFrame:
             F.sum("excess").alias("excess"),
             F.sum(F.abs("total")).alias("magnitude"),
         )
+        .limit(_MOST_BANDS + 1)
         .toPandas()
         .sort_values("band")
     )
+    if len(bands) > _MOST_BANDS:
+        raise ValueError(f"The temperatures fall in more than {_MOST_BANDS:,} bands, so they can't be in degrees")
     counts, excess, magnitude = (bands[name].to_numpy(float) for name in ("n_rates", "excess", "magnitude"))
     multiply = partial(_laplacian_product, cells, bands["band"].to_numpy())
     if not excess.any():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellfade.operators.columns import align, conform
 from cellfade.schema import DECLARED, HISTORY_SCHEMA, SOURCE_FILE
-from cellfade.sources import csv_files, uploads
+from cellfade.sources import csv_files, results, uploads
 from cellfade.sources.stored_table import RowsByFile, StoredTable
 from cellfade.workspace import materialize
 
@@ -67,15 +67,21 @@ class Landing:
     """The flat table of all uploaded CSV lines, every column kept as text."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.location = location
         self.catalog = FileCatalog(spark, f"{location}/files")
         self.table = RowsByFile(spark, f"{location}/rows", _TEXT_ROWS)
         self.tables = (self.catalog.table, self.table)
 
     def ingest(self, files: DataFrame) -> DataFrame:
-        """Land uploaded files, listed or archived, and return the ones that were rejected. It can be repeated."""
+        """Land uploaded files, listed or archived. It can be repeated.
+
+        The rejected ones are returned, and reported beside the table until the next ingest; the catalog keeps them all.
+        """
         offer = self.land_rows(files)
         self.catalog.record(offer)
-        return csv_files.rejected(offer.winners)
+        rejects = csv_files.rejected(offer.winners)
+        results.publish_rejects(rejects, self.location)
+        return rejects
 
     def land_rows(self, files: DataFrame) -> Offer:
         """The first half of ``ingest``. A winner without rows still removes those of its name; other names stay."""

@@ -1,5 +1,6 @@
 """A Parquet table that is updated by appending, so that an update costs its own size and is all or nothing."""
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -15,6 +16,8 @@ from cellfade.settings import BROADCAST_ROWS
 from cellfade.sources import filesystem
 from cellfade.sources.tables import empty_table
 
+_log = logging.getLogger(__name__)
+
 REMOVED = "removed"
 _BATCH = "_batch"
 _WRITE_FOLDER = re.compile(r"/(?P<kind>batch|snapshot)-(?P<batch>\d+)-\w+\Z")
@@ -129,15 +132,19 @@ class StoredTable:
         writes = self._writes()
         if batch is None:
             batch = writes[-1].batch + 1 if writes else 0
-        if not any((write.batch, write.is_snapshot) == (batch, is_snapshot) for write in writes):
-            columns = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema)
-            (
-                changes.selectExpr(*columns, f"bigint({batch}) AS {_BATCH}", REMOVED)
-                .sortWithinPartitions(REMOVED, *self.sort_by)
-                .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .partitionBy(REMOVED)
-                .parquet(f"{self.location}/{'snapshot' if is_snapshot else 'batch'}-{batch:08}-{uuid.uuid4().hex[:12]}")
-            )
+        if any((write.batch, write.is_snapshot) == (batch, is_snapshot) for write in writes):
+            _log.info("Batch %d of %s is stored already", batch, self.location)
+            return batch
+        folder = f"{self.location}/{'snapshot' if is_snapshot else 'batch'}-{batch:08}-{uuid.uuid4().hex[:12]}"
+        columns = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema)
+        (
+            changes.selectExpr(*columns, f"bigint({batch}) AS {_BATCH}", REMOVED)
+            .sortWithinPartitions(REMOVED, *self.sort_by)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .partitionBy(REMOVED)
+            .parquet(folder)
+        )
+        _log.info("Stored %s", folder)
         return batch
 
     def _writes(self) -> list[_Write]:

@@ -4,9 +4,12 @@ import pytest
 
 from cellfade import cli
 from cellfade.plans.replay import RunHistory
+from cellfade.quality.files import CHECKED_FOLDER
+from cellfade.schema import TIME
 from cellfade.sources import results
 from cellfade.sources.tables import table_location
-from tests.helpers import assert_same_rows, csv_file, csv_line, history, reading, rows_of, write_files
+from cellfade.streaming.intake import FolderStream
+from tests.helpers import DAY, assert_same_rows, csv_file, csv_line, history, reading, rows_of, write_files
 
 FADING = csv_file(csv_line(1, 100, 30_000), csv_line(1, 110, 29_500))
 
@@ -69,6 +72,21 @@ def test_a_refresh_needs_a_finished_ingest(run, tmp_path, capsys):
     assert not (tmp_path / "results").exists()
 
 
+def test_watch_lands_the_lines_that_quarantine_lets_pass(spark, run, tmp_path):
+    folder = write_files(tmp_path / "data", {"a.csv": csv_file(csv_line(1, 100), csv_line(1, 110, energy=0.5))})
+    run("quarantine", folder, tmp_path / "lines")
+    checked = spark.read.parquet(str(tmp_path / "lines" / CHECKED_FOLDER))
+    assert rows_of(checked.select("table", "line_no", "reason")) == [("clean", 2, None), ("quarantine", 3, "zero")]
+    run("watch", folder, tmp_path / "job")
+    assert rows_of(FolderStream(spark, str(tmp_path / "job"), folder).result().select(TIME)) == [(100,)]
+
+
+def test_compact(spark, run, tmp_path):
+    history(spark, [reading(1, None), reading(1, 8 * DAY)]).write.parquet(str(tmp_path / "readings"))
+    run("compact", tmp_path / "readings", tmp_path / "out")
+    assert {path.name for path in (tmp_path / "out").glob("*/week=*")} == {"week=-1", "week=1"}
+
+
 def test_replay(awkward_tables, run, tmp_path):
     run("replay", *(table_location(awkward_tables.folder, name) for name in ("readings", "refresh_runs")), tmp_path)
     stored = RunHistory(awkward_tables.spark, str(tmp_path))

@@ -33,6 +33,7 @@ def test_a_version_without_rows_still_removes_the_old_ones(spark, tmp_path):
     rejected = landing.ingest(upload(spark, 2, {"x/a.csv": "", "b.csv": csv_file(), "c.csv": "other;header\n1;2"}))
     assert rows_of(rejected.select("path", "status")) == [("c.csv", "bad_header"), ("x/a.csv", "bad_header")]
     assert landed_times(landing) == [("d.csv", "10")]
+    assert any("x/a.csv,bad_header" in part.read_text() for part in (tmp_path / results.REJECTS_FOLDER).glob("part-*"))
 
 
 def test_the_greatest_version_wins_in_any_order_and_across_a_stop(spark, tmp_path):
