@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,21 +35,31 @@ def _shortened(links: DataFrame) -> DataFrame:
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
-    def least(lesser: dict, node):
-        while node in lesser:
-            lesser[node] = lesser.get(lesser[node], lesser[node])
-            node = lesser[node]
-        return node
-
-    links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
-    for portion in batched(links, links_at_once):
-        lesser = {}
-        for link in portion:
-            low, high = sorted(least(lesser, node) for node in link)
-            if low != high:
-                lesser[high] = low
-        if lesser:
-            yield pa.record_batch({"node": list(lesser), "other": [least(lesser, node) for node in lesser]})
+    portion, n_links = [], 0
+    for batch in batches:
+        portion.append(batch)
+        n_links += batch.num_rows
+        if n_links >= links_at_once:
+            yield stars(*pa.concat_batches(portion).columns)
+            portion, n_links = [], 0
+    if portion:
+        yield stars(*pa.concat_batches(portion).columns)
+
+
+def stars(one: pa.Array, other: pa.Array) -> pa.RecordBatch:
+    """For use inside a task: replace links by one from each ``node`` to ``other``, the least node that they reach."""
+    ends = pa.concat_arrays([one, other])
+    nodes = ends.unique().sort()
+    roots = pc.index_in(ends, nodes).to_numpy().astype(np.int64).reshape(2, -1)
+    least = np.arange(len(nodes))
+    while roots.size:
+        np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+        while not np.array_equal(further := least[least], least):
+            least = further
+        roots = least[roots]
+        roots = roots[:, roots[0] != roots[1]]
+    linked = np.flatnonzero(least != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes.take(linked), "other": nodes.take(least[linked])})
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
