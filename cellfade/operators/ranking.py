@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellfade.functions.numbers import array_median
@@ -25,38 +25,44 @@ def split_into_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str | None = None) -> DataFrame:
     """Add ``n_below``, the rows of the group that come before this one, and ``n_total``, all its rows.
 
-    ``order`` must be unique within a group; a row counts ``weight`` times. Unless the rows are few, each range of them
-    is counted by a task of its own and then offset by the totals of the ranges before it.
+    ``order`` must be unique within a group; a row counts ``weight`` times. Few rows are ranked by a single task.
     """
+    stored = materialize(frame)
+    if has_more_rows(stored, GROUP_ROWS.of(frame.sparkSession)):
+        return rank_in_ranges(stored, keys, order, weight)
     amount = F.col(weight) if weight else F.lit(1)
     group = Window.partitionBy(*keys)
+    ranks = {"n_below": _sum_before(amount, group.orderBy(*order)), "n_total": F.sum(amount).over(group)}
+    return stored.coalesce(1).withColumns(ranks)
 
-    def before(partition: Window) -> Column:
-        return F.sum(amount).over(partition.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - amount
-
-    stored = materialize(frame)
-    if not has_more_rows(stored, GROUP_ROWS.of(frame.sparkSession)):
-        return stored.coalesce(1).withColumns({"n_below": before(group), "n_total": F.sum(amount).over(group)})
 
-    ranged = split_into_ranges(stored, [*keys, *order])
+def rank_in_ranges(frame: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str | None = None) -> DataFrame:
+    """``with_rank`` across tasks: each counts a range of rows, offset by the totals of the ranges before it."""
+    amount = F.col(weight) if weight else F.lit(1)
+    group = Window.partitionBy(*keys)
+    ranged = split_into_ranges(frame, [*keys, *order])
     offsets = (
         ranged.groupBy(*keys, RANGE)
         .agg(F.sum(amount).alias("_size"))
         .select(
             *keys,
             RANGE,
-            (F.sum("_size").over(group.orderBy(RANGE)) - F.col("_size")).alias("_offset"),
+            _sum_before(F.col("_size"), group.orderBy(RANGE)).alias("_offset"),
             F.sum("_size").over(group).alias("n_total"),
         )
     )
     return (
-        ranged.withColumn("n_below", before(Window.partitionBy(*keys, RANGE)))
+        ranged.withColumn("n_below", _sum_before(amount, Window.partitionBy(*keys, RANGE).orderBy(*order)))
         .join(offsets, [*keys, RANGE])
         .withColumn("n_below", F.col("_offset") + F.col("n_below"))
         .drop(RANGE, "_offset")
     )
 
 
+def _sum_before(amount: Column, ordered: WindowSpec) -> Column:
+    return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - amount
+
+
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct values with their count ``n_equal``, ranked as in ``with_rank``."""
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
