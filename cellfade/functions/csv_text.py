@@ -35,6 +35,11 @@ def without_line_end(text: str) -> Column:
     return F.expr(rf"if(endswith({text}, '\r'), string(substr(binary({text}), 1, octet_length({text}) - 1)), {text})")
 
 
+def is_blank(line: str) -> Column:
+    """Whether a line has nothing but spaces and control characters, which is also when Spark's CSV source skips it."""
+    return (F.ascii(line) <= ord(" ")) & ~F.col(line).rlike(r"[^\x00-\x20]")
+
+
 def split_cells(line: str, n_cells: str | None = None) -> Column:
     """The cells of a line, without their enclosing quotes. What follows the first ``n_cells`` is left in one piece."""
     return F.expr(_cells(line, f"{n_cells} + 1" if n_cells else "-1"))

@@ -23,15 +23,18 @@ _MEANS = ("dimension", "key", "avg_velocity")
 
 
 def _data_folder(spark: SparkSession, tables_dir: str) -> str:
+    """A path that can't be unpacked is never that of a data file, so leaving it out changes no result."""
     folder = work_folder(spark, "data")
-    archives.unpack(load_table(spark, tables_dir, "data_files"), folder)
+    archives.unpack(load_table(spark, tables_dir, "data_files").where(archives.has_plain_path()), folder)
     return folder
 
 
 def _inbox_files(upload_files: DataFrame) -> DataFrame:
+    """Uploads count at any path. A mark after each folder's name lets ``./a.csv`` and ``a//b.csv`` be unpacked too."""
     inbox = work_folder(upload_files.sparkSession, "inbox")
-    uploads.unpack_inbox(upload_files, inbox)
-    return uploads.list_inbox(upload_files.sparkSession, inbox)
+    marked = upload_files.withColumn("path", F.expr("replace(path, '/', '~/')"))
+    uploads.unpack_inbox(marked.where(archives.has_plain_path()), inbox)
+    return uploads.list_inbox(upload_files.sparkSession, inbox).withColumn("path", F.expr("replace(path, '~/', '/')"))
 
 
 def _landed_data_folder(spark: SparkSession, tables_dir: str) -> Landing:

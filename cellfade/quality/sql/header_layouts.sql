@@ -4,7 +4,7 @@ SELECT array_to_string(names, '|') AS header, count(*) AS n_files, sum(n_lines):
 FROM files
 JOIN csv_headers USING (source_file)
 JOIN (
-    SELECT source_file, count(*) FILTER (line_no > 1 AND trim(line, ' ') <> '') AS n_lines FROM csv_lines GROUP BY ALL
+    SELECT source_file, count(*) FILTER (line_no > 1 AND regexp_matches(line, '[^\x00-\x20]')) AS n_lines FROM csv_lines GROUP BY ALL
 ) USING (source_file)
 WHERE content <> ''
 GROUP BY ALL

@@ -20,5 +20,5 @@ class Limit(NamedTuple):
 GROUP_ROWS = Limit("spark.cellfade.maxGroupRows", 250_000)
 # A lookup table with more rows than this is never broadcast.
 BROADCAST_ROWS = Limit("spark.cellfade.maxBroadcastRows", 250_000)
-# A CSV file larger than this is parsed by several tasks.
+# An archived CSV file larger than this is parsed by several tasks.
 BLOCK_BYTES = Limit("spark.cellfade.csvBlockBytes", 4 * 1024 * 1024)

@@ -1,15 +1,19 @@
 """Archives: tables that hold one whole file per row, as ``path`` and ``content``."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.settings import BLOCK_BYTES
 from cellfade.sources import filesystem
 
+# A step of a path that is empty, a dot or two dots. No file can be stored under it, and it may lead out of a folder.
+_UNSAFE_STEP = r"(?<![^/])\.{0,2}(?![^/])"
+
 
 def with_first_line(archive: DataFrame) -> DataFrame:
     """Add ``header``, each file's first line, and its size as ``n_bytes``; both are null without content."""
@@ -17,7 +21,19 @@ def with_first_line(archive: DataFrame) -> DataFrame:
     return archive.withColumns({"header": F.substring_index("content", "\n", 1), "n_bytes": n_bytes})
 
 
-def read_blocks(archive: DataFrame, keep: list[str]) -> DataFrame:
+def lines_after_first(archive: DataFrame, keep: Sequence[str], numbered: bool) -> DataFrame:
+    """Each ``line`` but the first of the files, with their columns ``keep``, and its ``line_no`` if asked."""
+    lines = _blocks(archive, keep).selectExpr(*keep, "first_line_no", "posexplode_outer(lines) AS (place, line)")
+    lines = lines.withColumn("line_no", F.expr("first_line_no + place")).where("line_no > 1")
+    return lines.select(*keep, *["line_no"] * numbered, "line")
+
+
+def has_plain_path() -> Column:
+    """Whether a file can be unpacked under its ``path``."""
+    return ~F.col("path").rlike(_UNSAFE_STEP)
+
+
+def _blocks(archive: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The files as blocks of lines: ``keep``, ``lines`` and ``first_line_no``. Only large files are shuffled."""
     spark = archive.sparkSession
     block_bytes = BLOCK_BYTES.of(spark)
@@ -43,7 +59,7 @@ def unpack(archive: DataFrame, folder: str) -> None:
         store, base = filesystem.task_resolver()(root)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                if {"", ".", ".."} & set(path.split("/")):
+                if re.search(_UNSAFE_STEP, path):
                     raise ValueError(f"Not a plain relative path: {path!r}")
                 target = f"{base}/{path}"
                 if not content.is_valid:

@@ -1,8 +1,8 @@
 """Many CSV files whose columns differ in set and order, read as one table.
 
 The input is a table of files: a folder listing, which has a ``uri`` for each, or an archive, which has the ``content``.
-Each block of lines travels with the positions of its own file's columns. So the plan is the same for three layouts or
-three thousand, and no line is joined or shuffled to find its header.
+Each line is read whole and gets the positions of its own file's columns. So there is one scan, whether the files have
+three layouts or three thousand.
 """
 
 from collections.abc import Sequence
@@ -39,7 +39,7 @@ def with_verdict(files: DataFrame, wanted: Column | None = None) -> DataFrame:
     if _is_archive(files):
         opened = archives.with_first_line(files)
     else:
-        opened = folders.with_first_line(files.withColumn("uri", F.when(wanted, F.col("uri"))))
+        opened = files.withColumn("header", folders.first_line(F.when(wanted, F.col("uri"))))
     is_bad = "_wanted AND missing != ''"
     status = f"""CASE WHEN NOT _wanted THEN 'ignored' WHEN names IS NULL THEN 'unreadable'
                       WHEN {is_bad} THEN 'bad_header' ELSE '{ACCEPTED}' END"""
@@ -63,14 +63,8 @@ def rejected(verdicts: DataFrame) -> DataFrame:
 
 def data_lines(files: DataFrame, keep: Sequence[str], numbered: bool = False) -> DataFrame:
     """One row per non-blank ``line`` after a header, with the files' columns ``keep``, and ``line_no`` if asked."""
-    keep = list(keep)
-    blocks = archives.read_blocks(files, keep) if _is_archive(files) else folders.read_blocks(files, keep, numbered)
-    lines = (
-        blocks.selectExpr(*keep, "first_line_no", "posexplode_outer(lines) AS (line_no, line)")
-        .withColumns({"line_no": F.expr("first_line_no + line_no"), "line": csv_text.without_line_end("line")})
-        .where("NOT line_no <=> 1 AND trim(line) != ''")
-    )
-    return lines.drop("first_line_no") if numbered else lines.drop("first_line_no", "line_no")
+    lines = (archives if _is_archive(files) else folders).lines_after_first(files, keep, numbered)
+    return lines.where(~csv_text.is_blank("line")).withColumn("line", csv_text.without_line_end("line"))
 
 
 def bound_lines(

@@ -2,14 +2,17 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_COLLECTIONS = "org.apache.commons.collections4"
 _URI = re.compile(r"(?P<scheme>[a-zA-Z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
 
@@ -39,6 +42,52 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.listStatus(path)] if filesystem.exists(path) else []
 
 
+def to_uri(spark: SparkSession, location: str) -> str:
+    """The full, percent-encoded URI of a location, as the metadata of Spark's file sources spells it."""
+    filesystem, path = _hadoop(spark, location)
+    return _without_empty_authority(filesystem.makeQualified(path).toUri().toString())
+
+
+def _without_empty_authority(uri: str) -> str:
+    return uri.replace(":///", ":/", 1)
+
+
+class Entry(NamedTuple):
+    """An entry of a folder. A subfolder has no ``n_bytes``."""
+
+    uri: str
+    n_bytes: int | None
+    modified_ms: int
+
+
+def entry_lister(spark: SparkSession, location: str) -> Callable[[Sequence[str]], Iterator[Entry]]:
+    """A function from the URIs of folders on the file system of ``location`` to all their entries."""
+    filesystem, _ = _hadoop(spark, location)
+    path_class, join = getattr(spark._jvm, _HADOOP_PATH), getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join
+    iterators = getattr(spark._jvm, f"{_COLLECTIONS}.IteratorUtils")
+    as_iterator, as_list = iterators.getIterator, iterators.toList
+    collect = getattr(spark._jvm, f"{_COLLECTIONS}.CollectionUtils").collect
+    call = getattr(spark._jvm, f"{_COLLECTIONS}.TransformerUtils").invokerTransformer
+
+    def entries(folders: Sequence[str]) -> Iterator[Entry]:
+        paths = spark.sparkContext._gateway.new_array(path_class, len(folders))
+        for place, folder in enumerate(folders):
+            paths[place] = path_class(unquote(folder))
+        statuses = as_list(as_iterator(filesystem.listStatus(paths)))
+
+        def column(*getters: str) -> list[str]:
+            """One call into the JVM for a property of all entries, where a call for each would take far longer."""
+            return join("\n", reduce(collect, map(call, getters), statuses)).split("\n")
+
+        columns = column("getPath", "toUri"), column("isDirectory"), column("getLen"), column("getModificationTime")
+        for uri, is_folder, n_bytes, modified_ms in zip(*columns):
+            if uri:
+                size = None if is_folder == "true" else int(n_bytes)
+                yield Entry(_without_empty_authority(uri), size, int(modified_ms))
+
+    return entries
+
+
 def escape_glob(location: str) -> str:
     """Protect a literal location from Spark's readers, which take every path for a pattern."""
     return _GLOB_CHARACTERS.sub(r"\\\1", location)

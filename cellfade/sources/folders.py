@@ -1,157 +1,195 @@
-"""Listing and reading real folders of text files, on the executors.
+"""Listing and reading real folders of text files, with Spark's own file sources.
 
-Spark's CSV source binds the columns of all files by position, and its text source can't tell a later split of a file
-what the file's header was. Both pass over empty files and names that start with an underscore or a dot, yet such a
-file must get a verdict and can replace an earlier one. So here the listing is itself a table, and tasks fetch the
-bytes that its rows name. All parsing is left to Spark's own expressions.
+A listing is a table with a ``uri`` per file. Tasks fetch each file's first line, so that it can get a verdict, and
+Spark's sources then read the chosen files. Those sources pass over some entries without a word: empty files, names that
+start with an underscore or a dot, and folders. Such a file must still get a verdict and can replace an earlier one, so
+a side path finds these entries, and has hidden files read through copies under plain names.
 """
 
+import hashlib
 import io
-from collections.abc import Iterator
-from functools import partial
-from itertools import batched
-from typing import BinaryIO
+import re
+import shutil
+import threading
+import uuid
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from itertools import batched, chain
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from cellfade.settings import BLOCK_BYTES
+from cellfade.settings import BROADCAST_ROWS
 from cellfade.sources import filesystem
+from cellfade.sources.filesystem import Entry
+from cellfade.workspace import work_folder
 
-_LISTING = "uri string, n_bytes long, modified_at timestamp_ntz"
-_ARROW_LISTING = pa.schema([("uri", pa.string()), ("n_bytes", pa.int64()), ("modified_at", pa.timestamp("us"))])
-_ENTRIES_PER_BATCH = 10_000
-_CHARACTERS_PER_BATCH = 4 * 1024 * 1024
-_BYTES_PER_TASK = 128 * 1024 * 1024
-# Opening a file is taken to cost as much as reading this many bytes.
-_OPEN_COST_BYTES = 64 * 1024
-# A file without a line feed this far in is not a text table.
-_LONGEST_HEADER_BYTES = 16 * 1024 * 1024
-
-Batches = Iterator[pa.RecordBatch]
+# In a URI below the listed folder: a name that Spark's sources skip, or a colon, which Hadoop's readers fail on.
+_HIDDEN = r"/[._]|\._COPYING_(/|$)|:"
+_ENTRIES = pa.schema({"uri": "string", "n_bytes": "int64", "modified_ms": "int64"})
+_LISTING_THREADS = 8
+_FOLDERS_PER_CALL = 64
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_settings_lock = threading.Lock()
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The entries directly in a folder: ``path``, ``uri``, ``modified_at`` and ``n_bytes``, null for a subfolder."""
-    root = filesystem.require(spark, folder, "input")
-    seed = spark.range(1, numPartitions=1).select(F.lit(root).alias("uri"), F.lit(None).cast("long").alias("n_bytes"))
-    return with_relative_path(seed.mapInArrow(partial(_expand_folders, recursive=False), _LISTING), root)
+    return _list(spark, folder, recursive=False)
 
 
 def list_tree(spark: SparkSession, location: str) -> DataFrame:
-    """Every file at any depth below a folder, or the one file that ``location`` is. Subfolders list in parallel."""
-    top = _spread(list_folder(spark, location).drop("path"))
-    entries = top.mapInArrow(partial(_expand_folders, recursive=True), _LISTING)
-    return with_relative_path(entries.where(F.isnotnull("n_bytes")), filesystem.qualify(spark, location))
+    """Every file at any depth below a folder, or the one file that ``location`` is."""
+    return _list(spark, location, recursive=True)
 
 
-def with_relative_path(entries: DataFrame, root: str) -> DataFrame:
-    """Add ``path``: the ``uri`` below the URI ``root``, or the base name if it is the root itself."""
-    below_root = F.substr("uri", F.lit(len(root.rstrip("/")) + 2))
-    return entries.withColumn("path", F.when(F.col("uri") == root, root.rpartition("/")[2]).otherwise(below_root))
+def ordinary_entries(files: DataFrame, location: str) -> DataFrame:
+    """The listing of the rows of a ``binaryFile`` source on ``location``, less what ``overlooked_entries`` covers."""
+    fields = "file_path AS uri", "file_size AS n_bytes", "file_modification_time AS modified"
+    entries = files.selectExpr(*(f"_metadata.{field}" for field in fields))
+    entries = entries.withColumn("modified_ms", F.unix_millis("modified"))
+    return _as_listing(entries, filesystem.to_uri(files.sparkSession, location)).where("n_bytes > 0 AND NOT is_hidden")
 
 
-def with_first_line(files: DataFrame) -> DataFrame:
-    """Add ``header``, each file's first line; null if it has no ``uri`` or can't be opened."""
-    return _with_text(_spread(files), "header", _read_first_line, ["uri"])
+def overlooked_entries(spark: SparkSession, location: str, recursive: bool = False) -> DataFrame | None:
+    """The listing of the empty and hidden files, and unless ``recursive`` of the subfolders; None if there are none."""
+    root, entries_of = filesystem.to_uri(spark, location), filesystem.entry_lister(spark, location)
+    is_hidden = re.compile(_HIDDEN).search
 
+    def overlooked(folders: Sequence[str]) -> list[Entry]:
+        return [
+            entry
+            for entry in entries_of(folders)
+            if not entry.n_bytes or is_hidden(entry.uri, min(len(root.rstrip("/")), entry.uri.rindex("/")))
+        ]
 
-def read_blocks(files: DataFrame, keep: list[str], numbered: bool) -> DataFrame:
-    """The files as blocks of whole lines: ``keep``, ``lines`` and ``first_line_no``.
+    found, level = [], [root]
+    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+        while level:
+            entries = list(chain.from_iterable(pool.map(overlooked, batched(level, _FOLDERS_PER_CALL))))
+            level = [entry.uri for entry in entries if recursive and entry.n_bytes is None]
+            found += (entry._asdict() for entry in entries if not recursive or entry.n_bytes is not None)
+    return _as_listing(spark.createDataFrame(pa.Table.from_pylist(found, _ENTRIES)), root) if found else None
 
-    A large file's blocks go to different tasks. Beyond a file's first block, line numbers cost a second read, and are
-    null unless ``numbered``.
-    """
-    spark = files.sparkSession
-    block_bytes = BLOCK_BYTES.of(spark)
-    work = files.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-    n_tasks = max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
-    starts = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(block_bytes))
-    ranges = files.select(*keep, "uri", "n_bytes", F.explode(starts).alias("start"))
-
-    def read(wanted: DataFrame) -> DataFrame:
-        reader = partial(_read_block, block_bytes=block_bytes)
-        return _with_text(wanted.repartition(n_tasks), "text", reader, ["uri", "start"])
-
-    if numbered:
-        earlier = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = (
-            read(ranges.where(F.col("n_bytes") > block_bytes))
-            .select("uri", "start", F.regexp_count("text", F.lit("\n")).alias("n_lines"))
-            .select("uri", "start", F.sum("n_lines").over(earlier).alias("lines_before"))
-        )
-        ranges = ranges.join(offsets.hint("shuffle_hash"), ["uri", "start"], "left")
-    else:
-        ranges = ranges.withColumn("lines_before", F.lit(None).cast("long"))
-    first_line_no = F.when(F.col("start") == 0, 1).otherwise(F.col("lines_before") + 1)
-    return read(ranges).select(*keep, F.split("text", "\n").alias("lines"), first_line_no.alias("first_line_no"))
-
-
-def _spread(entries: DataFrame) -> DataFrame:
-    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "uri")
-
-
-def _expand_folders(batches: Batches, recursive: bool) -> Batches:
-    """Replace each folder among the entries by what it holds."""
-    resolve = filesystem.task_resolver()
 
-    def contents(entry: dict) -> Iterator[dict]:
-        if entry["n_bytes"] is not None:
-            yield entry
-            return
-        store, path = resolve(entry["uri"])
-        itself = store.get_file_info(path)
-        for info in [itself] if itself.is_file else store.get_file_info(FileSelector(path, recursive=recursive)):
-            yield {"uri": entry["uri"] + info.path[len(path) :], "n_bytes": info.size, "modified_at": info.mtime}
+def first_line(uri: Column) -> Column:
+    """A file's first line, however long; null if there is no ``uri`` or the file can't be opened."""
 
-    found = (child for batch in batches for entry in batch.to_pylist() for child in contents(entry))
-    for entries in batched(found, _ENTRIES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(entries), _ARROW_LISTING)
+    @F.arrow_udf("string")
+    def read_first_line(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        resolve = filesystem.task_resolver()
 
+        def read(uri: str) -> str | None:
+            store, path = resolve(unquote(uri))
+            try:
+                with io.BufferedReader(store.open_input_file(path)) as stream:
+                    return stream.readline().removesuffix(b"\n").decode(errors="replace")
+            except OSError:
+                return None
 
-def _with_text(frame: DataFrame, name: str, read, arguments: list[str]) -> DataFrame:
-    """Add the text that ``read`` fetches for each row, handing it on a few megabytes at a time."""
+        for uris in batches:
+            yield pa.array([uri and read(uri) for uri in uris.to_pylist()], pa.string())
 
-    def fetch(batches: Batches) -> Batches:
-        resolve = filesystem.task_resolver()
+    return read_first_line(uri)
 
-        def open_file(uri: str) -> BinaryIO:
-            store, path = resolve(uri)
-            return io.BufferedReader(store.open_input_file(path))
-
-        for batch in batches:
-            texts, size = [], 0
-            for end, row in enumerate(batch.select(arguments).to_pylist(), start=1):
-                texts.append(read(open_file, **row))
-                size += len(texts[-1] or "")
-                if size >= _CHARACTERS_PER_BATCH or end == batch.num_rows:
-                    yield batch[end - len(texts) : end].append_column(name, pa.array(texts, pa.string()))
-                    texts, size = [], 0
-
-    return frame.mapInArrow(fetch, StructType([*frame.schema, StructField(name, StringType())]))
-
-
-def _read_first_line(open_file, uri: str | None) -> str | None:
-    if uri is None:
-        return None
-    try:
-        with open_file(uri) as stream:
-            line = stream.readline(_LONGEST_HEADER_BYTES)
-    except OSError:
-        return None
-    return line.removesuffix(b"\n").decode(errors="replace") if len(line) < _LONGEST_HEADER_BYTES else None
-
-
-def _read_block(open_file, uri: str, start: int, block_bytes: int) -> str:
-    """The lines that begin within a byte range. An error fails the task, so that no file is ever half read."""
-    with open_file(uri) as stream:
-        if start:
-            stream.seek(start - 1)
-            stream.readline()
-        data = stream.read(max(0, start + block_bytes - stream.tell()))
-        if data and not data.endswith(b"\n"):
-            data += stream.readline()
-    return data.decode(errors="replace")
+
+def lines_after_first(files: DataFrame, keep: Sequence[str], numbered: bool) -> DataFrame:
+    """Each ``line`` but the first of the listed files, with their columns ``keep``, and its ``line_no`` if asked.
+
+    The files' columns are broadcast to their lines. If there are more files than the broadcast limit L, that holds only
+    for those with over 1/L of the bytes, and the lines of the evenly small rest are shuffled.
+    """
+    spark = files.sparkSession
+    copies = work_folder(spark, "unhidden")
+    copy = F.concat(F.lit(f"{filesystem.to_uri(spark, copies)}/"), F.sha2("uri", 256))
+    files = files.withColumn("_read_as", F.when(F.col("is_hidden"), copy).otherwise(F.col("uri")))
+    listed = files.select("_read_as", "n_bytes", "is_hidden").collect()
+    if any(file.is_hidden for file in listed):
+        _copy(files.where("is_hidden"), filesystem.make_folder(spark, copies))
+
+    limit = BROADCAST_ROWS.of(spark)
+    bar = sum(file.n_bytes for file in listed) // limit if len(listed) > limit else -1
+    facts = files.select("_read_as", *keep)
+    large = [uri for uri, n_bytes, _ in listed if n_bytes > bar], F.broadcast(facts.where(files["n_bytes"] > bar))
+    small = [uri for uri, n_bytes, _ in listed if n_bytes <= bar], facts
+    read = _numbered_lines if numbered else _lines
+    parts = [read(spark, uris).join(side, "_read_as") for uris, side in (large, small) if uris]
+    none = facts.limit(0).withColumns({"line": F.lit(""), "line_no": F.lit(0).cast("long")})
+    return reduce(DataFrame.union, parts or [none]).select(*keep, *["line_no"] * numbered, "line")
+
+
+def _list(spark: SparkSession, location: str, recursive: bool) -> DataFrame:
+    location = filesystem.require(spark, location, "input")
+    # Looking into subfolders keeps Spark from taking their names for partitions.
+    files = spark.read.load(filesystem.escape_glob(location), "binaryFile", recursiveFileLookup=True)
+    entries = ordinary_entries(files, location)
+    if not recursive:
+        entries = entries.where(~F.col("path").contains("/"))
+    if (overlooked := overlooked_entries(spark, location, recursive)) is not None:
+        entries = entries.union(overlooked)
+    # The source plans its tasks for reading the files, which a listing doesn't do.
+    return entries.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def _as_listing(entries: DataFrame, root: str) -> DataFrame:
+    """``path`` is the decoded ``uri`` below the URI ``root``, or the base name if it is the root itself."""
+    below_root = F.substr("uri", F.lit(len(root.rstrip("/")) + 1))
+    relative = F.when(F.col("uri") == root, root[root.rindex("/") :]).otherwise(below_root).alias("relative")
+    return entries.select("*", relative).selectExpr(
+        "url_decode(replace(substr(relative, 2), '+', '%2B')) AS path",
+        "uri",
+        "timestampadd(MILLISECOND, modified_ms, timestamp_ntz'1970-01-01') AS modified_at",
+        "n_bytes",
+        f"relative RLIKE r'{_HIDDEN}' AS is_hidden",
+    )
+
+
+def _lines(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """The CSV source drops each file's first line. With a delimiter that no line can hold, it leaves the rest whole."""
+    reader = spark.read.format("csv").schema("line string").options(header=True, lineSep="\n", sep="\n\n", quote="")
+    return _load(spark, reader, uris).selectExpr("_metadata.file_path AS _read_as", "line")
+
+
+def _numbered_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """Lines are numbered within each split of a file, and offset by the counts of the splits before it."""
+    lines = _load(spark, spark.read.format("text").option("lineSep", "\n"), uris).selectExpr(
+        "_metadata.file_path AS _read_as", "_metadata.file_block_start AS _split", "value AS line"
+    )
+    split = ["_read_as", "_split"]
+    n_before = F.sum("count").over(Window.partitionBy("_read_as").orderBy("_split")) - F.col("count")
+    offsets = lines.groupBy(*split).count().select(*split, n_before.alias("_n_before"))
+    number = F.row_number().over(Window.partitionBy(*split).orderBy("_place"))
+    placed = lines.withColumn("_place", F.monotonically_increasing_id()).join(offsets, split)
+    return placed.withColumn("line_no", F.col("_n_before") + number).where("line_no > 1")
+
+
+def _load(spark: SparkSession, reader: DataFrameReader, uris: list[str]) -> DataFrame:
+    """By default Spark looks each path up in a task of its own. For this call, a task per core is enough."""
+    with _settings_lock:
+        configured = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            return reader.load([filesystem.escape_glob(unquote(uri)) for uri in uris])
+        finally:
+            spark.conf.set(_LISTING_TASKS, configured)
+
+
+def _copy(files: DataFrame, folder: str) -> None:
+    """Copy files into a folder, each under the SHA-256 of its URI, and only once it is complete."""
+    copied = files.select("uri").mapInArrow(partial(_copy_batches, folder=folder), "uri string")
+    copied.write.format("noop").mode("append").save()
+
+
+def _copy_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    resolve = filesystem.task_resolver()
+    target, base = resolve(folder)
+    for batch in batches:
+        for uri in batch["uri"].to_pylist():
+            (store, path), draft = resolve(unquote(uri)), f"{base}/.{uuid.uuid4().hex}"
+            with store.open_input_file(path) as source, target.open_output_stream(draft) as sink:
+                shutil.copyfileobj(source, sink)
+            target.move(draft, f"{base}/{hashlib.sha256(uri.encode()).hexdigest()}")
+        yield batch

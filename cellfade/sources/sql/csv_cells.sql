@@ -17,5 +17,5 @@ SELECT source_file, line_no, line, place, name,
 FROM (
     SELECT source_file, line_no, line, cells, required, unnest(names) AS name, generate_subscripts(names, 1) AS place
     FROM csv_lines JOIN csv_headers USING (source_file)
-    WHERE len(missing) = 0 AND line_no > 1 AND trim(line, ' ') <> ''
+    WHERE len(missing) = 0 AND line_no > 1 AND regexp_matches(line, '[^\x00-\x20]')
 )

@@ -10,31 +10,34 @@ from cellfade.operators.cleaning import clean
 from cellfade.operators.scopes import same_days_as
 from cellfade.schema import DAY, READING_SCHEMA, REQUIRED_NAMES, SOURCE_FILE, TIME, UNIT
 from cellfade.sources import csv_files, filesystem, folders
-from cellfade.sources.stored_table import RowsByFile, StoredTable
+from cellfade.sources.stored_table import StoredTable
+from cellfade.sources.tables import empty_table
 from cellfade.streaming.job import ANY_FILE_AGE, StreamJob
 from cellfade.workspace import materialize
 
 _FILE_SOURCE = "path string, modificationTime timestamp, length long, content binary"
+_FILES = "path string, uri string, n_bytes long, is_hidden boolean"
 _REJECTS = "path string, status string, missing string, n_bytes long"
 
 
 class FolderStream(StreamJob):
     """The clean rows of each CSV file that appears in a folder, landed exactly once whatever its header.
 
-    Spark's file source only tracks which files are new. They are then read like any folder, large ones in blocks.
+    Spark's file source only tracks which files are new, and never reports empty files, hidden names or folders. So a
+    clock starts a batch at every poll, and each batch takes in those entries that the table ``overlooked`` lacks.
     """
 
     def __init__(self, spark: SparkSession, location: str, data_folder: str):
         super().__init__(spark, location)
         self.data_folder = filesystem.require(spark, data_folder, "data folder")
         landed = StructType([*StructType.fromDDL(f"{SOURCE_FILE} string"), *READING_SCHEMA])
+        self.overlooked = StoredTable(spark, f"{location}/overlooked", _FILES)
         self.rows = StoredTable(spark, f"{location}/rows", landed)
-        self.swept_rows = RowsByFile(spark, f"{location}/swept_rows", landed)
-        self.rejects = StoredTable(spark, f"{location}/rejects", _REJECTS, key=("path",))
-        self.tables = (self.rows, self.swept_rows, self.rejects)
+        self.rejects = StoredTable(spark, f"{location}/rejects", _REJECTS)
+        self.tables = (self.overlooked, self.rows, self.rejects)
 
     def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
-        """The stream of new files, without their content.
+        """The stream of new files, without their content, and of the clock's ticks, as rows of nulls.
 
         Looking into subfolders keeps Spark from taking their names for partitions. What it finds there is ignored.
         """
@@ -45,29 +48,30 @@ class FolderStream(StreamJob):
             .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
             .load(filesystem.escape_glob(self.data_folder))
         )
-        entries = files.select(F.col("path").alias("uri"), F.col("length").alias("n_bytes"))
-        return folders.with_relative_path(entries, self.data_folder)
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return folders.ordinary_entries(files, self.data_folder).unionByName(ticks.select(), allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        verdicts = materialize(csv_files.with_verdict(rows))
+        arrived, newly_overlooked = self._data_files(rows), self._newly_overlooked()
+        if batch not in self.overlooked.batches() and arrived.isEmpty() and newly_overlooked.isEmpty():
+            return
+        # Stored first, so that a repeated batch takes in the same entries, whatever has appeared since.
+        self.overlooked.append(newly_overlooked, batch)
+        verdicts = materialize(csv_files.with_verdict(arrived.union(self.overlooked.added(batch))))
         self.rows.append(csv_files.usable(csv_files.typed_rows(verdicts)), batch)
-        self.rejects.upsert(csv_files.rejected(verdicts))
+        self.rejects.append(csv_files.rejected(verdicts), batch)
 
-    def sweep(self) -> None:
-        """Deal with what Spark's file source never reports: empty files, hidden names and entries that are folders.
+    def result(self) -> DataFrame:
+        return self.rows.read()
 
-        Every sweep meets these again, so their rows are kept apart and replaced by file name.
-        """
-        entries = folders.list_folder(self.spark, self.data_folder)
-        overlooked = (F.coalesce("n_bytes", F.lit(0)) == 0) | F.col("path").rlike(r"\A[._]")
-        verdicts = materialize(csv_files.with_verdict(entries.where(is_data_file("path") & overlooked)))
-        names = csv_files.accepted(verdicts).select(F.col("path").alias(SOURCE_FILE))
-        if not names.isEmpty():
-            self.swept_rows.replace(names, csv_files.usable(csv_files.typed_rows(verdicts)))
-        self.rejects.upsert(csv_files.rejected(verdicts))
+    def _newly_overlooked(self) -> DataFrame:
+        entries = folders.overlooked_entries(self.spark, self.data_folder)
+        if entries is None:
+            return empty_table(self.spark, self.overlooked.schema)
+        return self._data_files(entries).join(self.overlooked.read(), "path", "left_anti")
 
-    def result(self) -> DataFrame:
-        return self.rows.read().unionByName(self.swept_rows.read())
+    def _data_files(self, entries: DataFrame) -> DataFrame:
+        return entries.where(is_data_file("path")).select(self.overlooked.schema.names)
 
 
 class DistinctReadingStream(StreamJob):

@@ -30,9 +30,8 @@ def stream_csv_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = filesystem.make_folder(spark, work_folder(spark, "data"))
     job = FolderStream(spark, work_folder(spark, "stream"), folder)
     for files in periods(load_table(spark, tables_dir, "data_files"), "modified_at", _N_PERIODS):
-        archives.unpack(files, folder)
+        archives.unpack(files.where(archives.has_plain_path()), folder)
         job.catch_up(job.arrivals())
-    job.sweep()
     return job.result()
 
 

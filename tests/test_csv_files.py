@@ -2,17 +2,20 @@
 
 import csv
 import io
+import re
+from datetime import datetime
 from itertools import product
 
 import pytest
 from pyspark.errors import PythonException
 
 from cellfade.functions.csv_text import split_cells
+from cellfade.plans import queries
 from cellfade.quality import files
 from cellfade.schema import READING_SCHEMA, REQUIRED_NAMES, SOURCE_FILE, TIME, UNIT
-from cellfade.settings import BLOCK_BYTES
 from cellfade.sources import archives, csv_files, folders
-from cellfade.sources.tables import load_table
+from cellfade.sources.tables import TABLE_SCHEMAS, load_table
+from cellfade.streaming.queries import stream_csv_folder
 from cellfade.workspace import materialize
 from tests.helpers import HEADER, assert_same_rows, configured, csv_file, csv_line, rows_of, table, write_files
 
@@ -87,13 +90,56 @@ def test_a_missing_folder_is_reported(spark, tmp_path):
         folders.list_folder(spark, str(tmp_path / "absent"))
 
 
-@pytest.mark.parametrize("block_bytes", [1, 23, 1_000])
-def test_blocks_hold_every_line_once_with_its_number(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize("split_bytes", [23, 1_000])
+def test_splits_hold_every_line_once_with_its_number(spark, tmp_path, split_bytes):
     lines = [HEADER, *(f"{csv_line(1, time)},{'é' * (time % 5)}" if time % 7 else "" for time in range(40))]
-    with configured(spark, {BLOCK_BYTES.key: str(block_bytes)}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         listing = folders.list_folder(spark, write_files(tmp_path, {"large.csv": "\r\n".join(lines)}))
-        found = rows_of(csv_files.data_lines(listing, [], numbered=True))
+        found, unnumbered = (rows_of(csv_files.data_lines(listing, [], numbered)) for numbered in (True, False))
     assert found == [(line_no, line) for line_no, line in enumerate(lines, start=1) if line_no > 1 and line]
+    assert unnumbered == sorted((line,) for _, line in found)
+
+
+def test_a_folder_and_an_archive_give_the_same_lines_whatever_they_hold(spark, tmp_path):
+    lines = ["\t", "\x00", " ", "\r\r", "a\rb", '"open', "#x", "\\", '""', " padded ", "a\x00b", HEADER, "x" * 100_000]
+    contents = {name: csv_file(*lines) for name in ("a.csv", "10:30.csv", "_b=1.csv", "._c.csv")}
+    archive = table(spark, "path string, content string", contents.items())
+    listing = folders.list_folder(spark, write_files(tmp_path / "_a folder 100%", contents))
+    assert_same_rows(csv_files.data_lines(listing, ["path"]), csv_files.data_lines(archive, ["path"]))
+
+
+def test_a_header_of_any_length_is_read(spark, tmp_path):
+    content = f"{'n' * 17 * 2**20},{HEADER}\nnote,{csv_line(1, 100)}\n"
+    archive = csv_files.with_verdict(table(spark, "path string, content string", [("a.csv", content)]))
+    for verdicts in (archive, verdicts_of(spark, write_files(tmp_path, {"a.csv": content}))):
+        assert rows_of(verdicts.select("status")) == [("accepted",)]
+        assert rows_of(csv_files.typed_rows(verdicts)) == [("a.csv", 50.0, 10.0, 1, 100, 1.5, 30_000, False)]
+
+
+def test_listings_and_data_lines_need_no_python_and_no_shuffle(spark, tmp_path, capsys):
+    layouts = {f"{number}.csv": f"c{number}," + csv_file(f"x,{csv_line(1, number)}") for number in range(40)}
+    folder = write_files(tmp_path, {**layouts, "deep/er/_x.csv": "x", "deep/empty.csv": ""})
+    rows = csv_files.typed_rows(verdicts_of(spark, folder))
+    for frame, n_rows in ((rows, 40), (folders.list_folder(spark, folder), 41), (folders.list_tree(spark, folder), 42)):
+        assert frame.count() == n_rows
+        frame.explain()
+    plans = capsys.readouterr().out
+    assert not re.search("Python|Arrow|Pandas|Exchange (hash|Round)", plans)
+    assert len(re.findall("FileScan (?:csv|text)", plans)) == 1
+
+
+def test_paths_that_cannot_be_unpacked_change_no_result_and_escape_nowhere(spark, tmp_path):
+    content, outside = csv_file(csv_line(1, 100)), "../" * 12 + f"{tmp_path}/outside.csv"
+    paths = ["a.csv", "./old/notes.txt", "x//b.csv", "..", outside]
+    archive = table(spark, TABLE_SCHEMAS["upload_files"], ((1, datetime(2023, 1, 1), path, content) for path in paths))
+    archive.write.parquet(str(tmp_path / "upload_files.parquet"))
+    archive.withColumnRenamed("uploaded_at", "modified_at").write.parquet(str(tmp_path / "data_files.parquet"))
+
+    for query in (queries.scan_csv_mixed_headers, stream_csv_folder):
+        assert rows_of(query(spark, str(tmp_path)).select(SOURCE_FILE)) == [("a.csv",)]
+    landed = queries.ingest_tree(spark, str(tmp_path)).select("path", "n_rows")
+    assert rows_of(landed) == [(outside, 1), ("a.csv", 1), ("x//b.csv", 1)]
+    assert not (tmp_path / "outside.csv").exists()
 
 
 def test_every_line_of_a_real_folder_is_either_clean_or_quarantined(awkward_tables, tight_limits, tmp_path):

@@ -1,5 +1,7 @@
 """The streaming jobs lose and double nothing, in whatever order rows arrive and wherever a batch is cut off."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def test_each_reading_passes_once_with_a_file_that_holds_it(warehouse):
 def test_copies_are_recognised_after_compaction_and_a_replay(spark, tmp_path):
     job, inbox = DistinctReadingStream(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
     for name, times in (("a.csv", [1, 1]), ("b.csv", [1, 900 * DAY]), ("c.csv", [1, 2, 900 * DAY])):
-        history(spark, (reading(1, time, source_file=name) for time in times)).write.mode("append").parquet(inbox)
+        history(spark, (reading(1, when, source_file=name) for when in times)).write.mode("append").parquet(inbox)
         job.start(watch_table(spark, inbox, HISTORY_SCHEMA), compact_every=2).awaitTermination()
         forget_last_commit(tmp_path / "job")
     assert rows_of(job.result().select(TIME, SOURCE_FILE)) == [(1, "a.csv"), (2, "c.csv"), (900 * DAY, "b.csv")]
@@ -95,7 +97,28 @@ def test_a_watched_folder_lands_each_file_once_and_records_rejects(spark, tmp_pa
     write_files(tmp_path / "data", {**later, "_hidden.csv": csv_file(csv_line(1, 40)), "empty.csv": ""})
     job = FolderStream(spark, str(tmp_path / "job"), folder)
     for _ in range(2):
-        job.sweep()
         job.catch_up(job.arrivals())
     assert rows_of(job.result().select(SOURCE_FILE, TIME)) == [("_hidden.csv", 40), ("a.csv", 10), ("b 1%.csv", 20)]
     assert rows_of(job.rejects.read().select("path")) == [("bad.csv",), ("empty.csv",)]
+
+
+def test_a_running_stream_takes_in_hidden_and_empty_files_once(spark, tmp_path):
+    job = FolderStream(spark, str(tmp_path / "job"), write_files(tmp_path / "data", {}))
+    running = job.start(job.arrivals(), every="200 milliseconds")
+
+    def wait_for_batches(n_batches: int) -> None:
+        last, deadline = running.lastProgress["batchId"] if running.lastProgress else -1, time.monotonic() + 120
+        while not running.lastProgress or running.lastProgress["batchId"] < last + n_batches:
+            assert not running.awaitTermination(0.1) and time.monotonic() < deadline
+
+    try:
+        wait_for_batches(1)
+        write_files(tmp_path / "drafts", {"_b.csv": csv_file(csv_line(1, 10)), "empty.csv": ""})
+        for draft in (tmp_path / "drafts").iterdir():
+            (tmp_path / "data" / draft.name).hardlink_to(draft)
+        wait_for_batches(4)
+    finally:
+        running.stop()
+    assert rows_of(job.result().select(SOURCE_FILE, TIME)) == [("_b.csv", 10)]
+    assert rows_of(job.rejects.read().select("path", "status")) == [("empty.csv", "bad_header")]
+    assert len(job.rows.batches()) <= 2
