@@ -24,7 +24,10 @@ from cellfade.streaming.intake import DistinctReadingStream, FolderStream
 from cellfade.streaming.monitoring import CapacityAlertStream, HourlyCapacityStream, LatestStateStream
 from cellfade.streaming.rates import RateStream, ReportStream, UploadReportStream
 
+_log = logging.getLogger(__name__)
+
 _PREVIEW_ROWS = 50
+_UNREAD_FOLDER = "_unread_lines"
 
 # Each streaming job, and the table whose columns the files in its inbox have.
 _STREAMS = {
@@ -83,8 +86,12 @@ def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def read(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fetch every result under a result root as one table."""
+    """Fetch every result under a result root as one table, and report the lines that are no result."""
     _hand_over(results.fetch(spark, args.result_root).orderBy("format", "dimension", "key"), args.output)
+    unread = results.unread_lines(spark, args.result_root)
+    if n_unread := unread.count():
+        _log.warning("%d lines under %s are no result", n_unread, args.result_root)
+        _hand_over(unread, args.output and f"{args.output}/{_UNREAD_FOLDER}")
 
 
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,7 +107,6 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the clean rows of each new CSV file in a folder exactly once."""
     job = FolderStream(spark, args.location, args.data_folder)
-    job.sweep()
     job.start(job.arrivals(), args.every).awaitTermination()
 
 

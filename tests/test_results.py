@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from cellfade import cli
 from cellfade.operators.means import DIMENSIONS
 from cellfade.plans import queries
 from cellfade.sources import results
@@ -57,6 +58,28 @@ def test_results_of_other_writers_are_read_at_any_depth(spark, tmp_path):
     )
 
 
+def test_quoted_results_are_read_and_every_other_line_is_reported(spark, tmp_path, caplog):
+    # The cut-off lines and the notes are made up for the test.
+    unread = {
+        "dimension=m_vs/part-1.csv": ['"5.0","6.', "7.0", "7.0,8.0,many", "7.0,8.0,9,10"],
+        "dimension=m_vs/notes.txt": ["2023,rerun by hand", "2023,1.5"],
+        "elsewhere/part-0.csv": ["1.0,2.0"],
+        "text/part-00001": ["Row(m_vs=0.7, avg(velocity)=0.12", "Row(fleet='North', avg(velocity)=1.0)"],
+    }
+    stored = {
+        "dimension=m_vs/part-0.csv": '\N{ZERO WIDTH NO-BREAK SPACE}"m_vs","avg(velocity)"\r\n"3.0","4.0"\r\n\r\n',
+        "text/part-00000": "Row(m_vs='0.5', avg(velocity)=1e-05)\n",
+        **{name: "\n".join(lines) for name, lines in unread.items()},
+    }
+    cli.main(["read", write_files(tmp_path / "root", stored), "--output", str(tmp_path / "out")], spark)
+
+    fetched, reported = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("out", "out/_unread_lines"))
+    assert rows_of(fetched) == [("csv", "m_vs", 3.0, 4.0, None), ("text", "m_vs", 0.5, 1e-5, None)]
+    places = [(row.file_path.rpartition("/root/")[2], row.line) for row in reported.collect()]
+    assert_same_rows(places, [(name, line) for name, lines in unread.items() for line in lines])
+    assert "9 lines" in caplog.text
+
+
 def test_a_missing_root_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="result root"):
         results.fetch(spark, str(tmp_path / "absent"))
