@@ -112,7 +112,7 @@ def _paired_by_range(readings: DataFrame) -> DataFrame:
     """Slice the distinct readings by row count, then restore the copies in portions. A copy follows its equal."""
     portion = GROUP_ROWS.of(readings.sparkSession)
     distinct = split_into_ranges(readings.groupBy(readings.columns).count(), [UNIT, *_READING_ORDER])
-    originals = with_previous(distinct.drop("count"), Size.CROWDED, _PREDECESSOR, _READING_ORDER, RANGE)
+    originals = with_previous(distinct.drop("count"), Size.LONG, _PREDECESSOR, _READING_ORDER, RANGE)
     copies = (
         distinct.where(F.col("count") > 1)
         .withColumn("_start", F.explode(F.sequence(F.lit(2).cast("long"), "count", F.lit(portion))))

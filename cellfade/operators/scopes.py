@@ -7,15 +7,15 @@ from itertools import batched, chain, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellfade.operators.series import Size
+from cellfade.operators.series import Size, measure
 from cellfade.operators.skew import spread_join
 from cellfade.schema import DAY, UNIT
-from cellfade.settings import GROUP_ROWS
 from cellfade.workspace import materialize
 
 # With more distinct days than this, a scope is applied by its join alone.
 _MOST_LISTED_DAYS = 100_000
 _MOST_SKIPPED_GAPS = 20
+_MOST_LISTED_VALUES = 200
 
 
 def on_days(scope: DataFrame) -> Column:
@@ -33,8 +33,19 @@ def on_days(scope: DataFrame) -> Column:
     return F.expr(" OR ".join(f"({DAY} >= {first} AND {DAY} <= {last})" for first, last in ranges))
 
 
+def one_of(keys: DataFrame, column: str) -> Column:
+    """A condition by which a sorted scan skips to the values of ``column`` in ``keys``; true if they are many."""
+    values = [value for (value,) in keys.select(column).distinct().take(_MOST_LISTED_VALUES + 1)]
+    return F.col(column).isin(values) if len(values) <= _MOST_LISTED_VALUES else F.lit(True)
+
+
+def around(scope: DataFrame) -> Column:
+    """A condition that covers the scope's unit-days, and that a scan can apply to whole pages."""
+    return on_days(scope) & one_of(scope, UNIT)
+
+
 def within(scope: DataFrame, days: Column, may_be_crowded: bool = False) -> Callable[[DataFrame], DataFrame]:
-    """A transform that keeps the rows of the scope's unit-days. ``days`` is a condition from ``on_days``."""
+    """A transform that keeps the rows of the scope's unit-days. ``days`` is a condition from ``around``."""
     if may_be_crowded:
         return lambda rows: spread_join(rows.where(days), scope, [UNIT, DAY], "left_semi")
     return lambda rows: rows.where(days).join(scope, [UNIT, DAY], "left_semi")
@@ -43,12 +54,13 @@ def within(scope: DataFrame, days: Column, may_be_crowded: bool = False) -> Call
 def same_days_as(rows: DataFrame, may_be_crowded: bool = False) -> Callable[[DataFrame], DataFrame]:
     """``within`` the unit-days on which there are ``rows``."""
     scope = materialize(rows.select(UNIT, DAY).distinct())
-    return within(scope, on_days(scope), may_be_crowded)
+    return within(scope, around(scope), may_be_crowded)
 
 
 def of_units(scope: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A transform that keeps the rows of the scope's units, on any day."""
-    return lambda rows: rows.join(scope.select(UNIT), UNIT, "left_semi")
+    listed = one_of(scope, UNIT)
+    return lambda rows: rows.where(listed).join(scope.select(UNIT), UNIT, "left_semi")
 
 
 def with_neighbouring_days(touched: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -72,13 +84,10 @@ def with_neighbouring_days(touched: DataFrame, earlier: DataFrame) -> DataFrame:
             }
         )
         .where("affected OR precedes")
-        .select(UNIT, DAY, "affected", "day_rows", F.sum("day_rows").over(Window.partitionBy(UNIT)).alias("unit_rows"))
+        .select(UNIT, DAY, "affected", "day_rows")
     )
 
 
 def series_size(scope: DataFrame) -> Size:
     """The size of the largest series within a scope from ``with_neighbouring_days``."""
-    limit = GROUP_ROWS.of(scope.sparkSession)
-    if scope.where(f"unit_rows > {limit}").isEmpty():
-        return Size.SHORT
-    return Size.LONG if scope.where(f"day_rows > {limit}").isEmpty() else Size.CROWDED
+    return measure(scope)[1]

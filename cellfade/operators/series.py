@@ -3,6 +3,7 @@
 One vehicle can hold a third of all readings, and Spark doesn't split a window partition. So units are counted first.
 The many short series take one shuffle and a plain window. A long series is cut into slices, by default days: a window
 within the slice settles everything but its edges, and a second window over the edge rows alone connects the slices.
+Where even the edge rows are too many, as when a clock counts milliseconds, they are sliced in turn, by row count.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from cellfade.functions.battery import epoch_day
 from cellfade.operators.cleaning import drop_zeros
-from cellfade.operators.skew import oversized
+from cellfade.operators.ranking import RANGE, split_into_ranges
+from cellfade.operators.skew import MOST_LISTED_GROUPS, among
 from cellfade.schema import DAY, TIME, UNIT
+from cellfade.settings import GROUP_ROWS
 
 Values = Mapping[str, Column]
 Link = Callable[[Values, Values], Column]
@@ -25,7 +28,7 @@ class Size(Enum):
 
     SHORT = "a whole series"
     LONG = "a day of it"
-    CROWDED = "a day, once the readings of each second are reduced to a few"
+    CROWDED = "a day once each second's readings are reduced to a few, and a range of the days' edges"
 
     @property
     def piece(self) -> list[str]:
@@ -37,7 +40,7 @@ def per_unit(readings: DataFrame, transform: Callable[[DataFrame, Size], DataFra
     """Apply a transform to the short series and to the others, telling it the size of those that it gets.
 
     Unless they are crowded, its rows come partitioned by ``size.piece``, so grouping by that and more is free of
-    further shuffles. ``readings`` should be a stored table: counting them before cleaning reads only the unit column.
+    further shuffles. ``readings`` should be a stored table: counting them before cleaning reads only unit and time.
     Rows without a unit or a time belong to no series.
     """
     dated = drop_zeros(readings, [UNIT, TIME]).withColumn(DAY, epoch_day())
@@ -45,12 +48,25 @@ def per_unit(readings: DataFrame, transform: Callable[[DataFrame, Size], DataFra
     def apply(rows: DataFrame, size: Size) -> DataFrame:
         return transform(rows if size is Size.CROWDED else rows.repartition(*size.piece), size).drop(DAY)
 
-    is_long = oversized(drop_zeros(readings, [UNIT]), [UNIT])
-    if is_long is None:
-        return apply(dated, Size.SHORT)
-    long = dated.where(is_long)
-    size = Size.LONG if oversized(long, [UNIT, DAY]) is None else Size.CROWDED
-    return apply(dated.where(~is_long), Size.SHORT).unionByName(apply(long, size))
+    is_long, size = measure(dated.groupBy(UNIT, DAY).agg(F.count("*").alias("day_rows")))
+    if size is Size.SHORT:
+        return apply(dated, size)
+    return apply(dated.where(~is_long), Size.SHORT).unionByName(apply(dated.where(is_long), size))
+
+
+def measure(days: DataFrame) -> tuple[Column, Size]:
+    """From each unit-day's ``day_rows``: a condition that covers all series that aren't short, and their greatest size.
+
+    If there are too many of them to list, the condition covers all series.
+    """
+    limit = GROUP_ROWS.of(days.sparkSession)
+    is_crowded = F.greatest(F.max("day_rows"), F.count("*")) > limit
+    units = days.groupBy(F.col(UNIT).alias("key")).agg(F.sum("day_rows").alias("n"), is_crowded.alias("is_crowded"))
+    long = units.where(F.col("n") > limit).orderBy(F.desc("is_crowded")).take(MOST_LISTED_GROUPS + 1)
+    if not long:
+        return F.lit(False), Size.SHORT
+    is_long = among(UNIT, long) if len(long) <= MOST_LISTED_GROUPS else F.lit(True)
+    return is_long, Size.CROWDED if long[0].is_crowded else Size.LONG
 
 
 def one_per_time(readings: DataFrame, piece: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -73,11 +89,16 @@ def with_previous(
         return series.withColumns(lagged(Window.partitionBy(UNIT).orderBy(*order)))
 
     in_slice = Window.partitionBy(slice_by, UNIT).orderBy(*order)
-    across_slices = Window.partitionBy(UNIT).orderBy(slice_by, "_closes")
-    edges = {"_opens": F.lag(slice_by).over(in_slice).isNull(), "_closes": F.lead(slice_by).over(in_slice).isNull()}
-    marked = series.withColumns(lagged(in_slice) | edges)
-    openers = marked.where("_opens OR _closes").withColumns(lagged(across_slices)).where("_opens")
-    return marked.where("NOT _opens").unionByName(openers).drop(*edges)
+    opens, closes = f"_opens_{slice_by}", f"_closes_{slice_by}"
+    flags = {opens: F.lag(slice_by).over(in_slice).isNull(), closes: F.lead(slice_by).over(in_slice).isNull()}
+    marked = series.withColumns(lagged(in_slice) | flags)
+    edges, edge_order = marked.where(f"{opens} OR {closes}"), [slice_by, closes]
+    if size is Size.CROWDED:
+        ranged = split_into_ranges(edges, [UNIT, *edge_order])
+        stitched = with_previous(ranged, Size.LONG, previous, edge_order, RANGE).drop(RANGE)
+    else:
+        stitched = with_previous(edges, Size.SHORT, previous, edge_order)
+    return marked.where(f"NOT {opens}").unionByName(stitched.where(opens)).drop(*flags)
 
 
 def runs(series: DataFrame, size: Size, values: Sequence[str], linked: Link, totals: Values) -> DataFrame:
@@ -116,9 +137,17 @@ def runs(series: DataFrame, size: Size, values: Sequence[str], linked: Link, tot
     def linked_over_midnight(earlier: Values, later: Values) -> Column:
         return (epoch_day(earlier[TIME]) != epoch_day(later[TIME])) & linked(earlier, later)
 
+    def linked_over_ranges(earlier: Values, later: Values) -> Column:
+        range_before = F.lag(RANGE).over(Window.partitionBy(UNIT).orderBy(*fields))
+        return (range_before != F.col(RANGE)) & linked_over_midnight(earlier, later)
+
     single_rows = series.withColumns({**{last: F.col(field) for field, last in lasts.items()}, **totals})
     merged = merge(single_rows, size.piece, linked)
     if size is Size.SHORT:
         return finished(merged)
-    stitched = merge(merged.where("_at_edge"), [UNIT], linked_over_midnight)
-    return finished(merged.where("NOT _at_edge")).unionByName(finished(stitched))
+    inner, edges = finished(merged.where("NOT _at_edge")), merged.where("_at_edge")
+    if size is Size.LONG:
+        return inner.unionByName(finished(merge(edges, [UNIT], linked_over_midnight)))
+    in_ranges = merge(split_into_ranges(edges, [UNIT, *fields]), [UNIT, RANGE], linked_over_midnight)
+    stitched = merge(in_ranges.where("_at_edge"), [UNIT], linked_over_ranges)
+    return inner.unionByName(finished(in_ranges.where("NOT _at_edge"))).unionByName(finished(stitched))

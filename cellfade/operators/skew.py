@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellfade.settings import BROADCAST_ROWS, GROUP_ROWS
 from cellfade.workspace import materialize
 
-_MOST_LISTED_GROUPS = 10_000
+MOST_LISTED_GROUPS = 10_000
 
 
 def has_more_rows(frame: DataFrame, limit: int) -> bool:
@@ -24,8 +24,8 @@ def oversized(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     is_plain = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "bigint"
     key = keys[0] if is_plain else _hashed(keys)
-    listed = _large_groups(rows, key).take(_MOST_LISTED_GROUPS + 1)
-    return _among(key, listed) if len(listed) <= _MOST_LISTED_GROUPS else F.lit(True)
+    listed = _large_groups(rows, key).take(MOST_LISTED_GROUPS + 1)
+    return among(key, listed) if len(listed) <= MOST_LISTED_GROUPS else F.lit(True)
 
 
 def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,8 +64,8 @@ def spread_join(
     limit = BROADCAST_ROWS.of(rows.sparkSession)
     if not has_more_rows(lookup, limit):
         return rows.join(F.broadcast(lookup), on, how)
-    largest = _large_groups(rows, _hashed(keys)).orderBy(F.desc("count")).take(min(limit, _MOST_LISTED_GROUPS))
-    is_hot = _among(_hashed(keys), largest)
+    largest = _large_groups(rows, _hashed(keys)).orderBy(F.desc("count")).take(min(limit, MOST_LISTED_GROUPS))
+    is_hot = among(_hashed(keys), largest)
     if is_hot is None:
         return rows.join(lookup, on, how)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
@@ -81,5 +81,6 @@ def _large_groups(rows: DataFrame, key: str) -> DataFrame:
     return sizes.where(f"key IS NOT NULL AND count > {GROUP_ROWS.of(rows.sparkSession)}")
 
 
-def _among(key: str, groups: list[Row]) -> Column | None:
+def among(key: str, groups: list[Row]) -> Column | None:
+    """Whether the bigint expression ``key`` is that of one of the listed groups; None if there are none."""
     return F.expr(f"{key} IN ({', '.join(str(group.key) for group in groups)})") if groups else None

@@ -16,6 +16,7 @@ from cellfade.schema import SOURCE_FILE, TIME, UNIT
 from cellfade.workspace import materialize
 
 _WORD_BITS = 64
+_CROWDS_PER_SHARE = 64
 
 
 def file_groups(readings: DataFrame, crowd_size: int = _WORD_BITS) -> DataFrame:
@@ -73,17 +74,18 @@ def _files_reached(members: DataFrame, crowd_size: int) -> DataFrame:
     word = F.call_function("div", F.col("file_no"), F.lit(_WORD_BITS))
     bitmaps = members.groupBy("circle", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
 
-    def combined(seats: DataFrame, *owner: str) -> DataFrame:
-        return seats.join(bitmaps, "circle").groupBy(*owner, "word").agg(F.bit_or("bits").alias("bits"))
+    def combined(words: DataFrame, owner: str) -> DataFrame:
+        return words.groupBy(owner, "word").agg(F.bit_or("bits").alias("bits"))
 
     in_large = members.where(F.col("size") > crowd_size).select("file_no", "circle")
     in_small = members.where(F.col("size") <= crowd_size).select("file_no", "circle")
-    own = combined(in_small, "file_no")
+    own = combined(in_small.join(bitmaps, "circle"), "file_no")
     if in_large.isEmpty():
         return own.groupBy("file_no").agg(F.sum(F.bit_count("bits")).alias("n_reached"))
 
     crowds = materialize(in_large.groupBy("file_no").agg(_set_digest("circle").alias("crowd")))
-    shared = materialize(combined(in_large.join(crowds, "file_no").select("crowd", "circle").distinct(), "crowd"))
+    seats = materialize(in_large.join(crowds, "file_no").select("crowd", "circle").distinct())
+    shared = materialize(combined(_words_of_crowds(seats, bitmaps), "crowd"))
     crowd_totals = materialize(shared.groupBy("crowd").agg(F.sum(F.bit_count("bits")).alias("n_reached")))
     through_crowd = spread_join(crowds, crowd_totals, ["crowd"], "inner").select("file_no", "n_reached")
     unshared = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("shared_bits", F.lit(0))))
@@ -93,3 +95,13 @@ def _files_reached(members: DataFrame, crowd_size: int) -> DataFrame:
         .select("file_no", F.bit_count(unshared).alias("n_reached"))
     )
     return through_crowd.unionByName(beyond_crowd).groupBy("file_no").agg(F.sum("n_reached").alias("n_reached"))
+
+
+def _words_of_crowds(seats: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Join each crowd to its circles' bitmaps. A circle's crowds are dealt into shares, and each share gets a copy."""
+    n_shares = F.ceil(F.count("*") / _CROWDS_PER_SHARE).alias("n_shares")
+    circles = materialize(seats.groupBy("circle").agg(n_shares))
+    dealt = attach(seats, circles, ["circle"], "n_shares").withColumn("share", F.pmod(F.xxhash64("crowd"), "n_shares"))
+    copied = spread_join(bitmaps, circles, ["circle"], "inner")
+    copied = copied.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+    return dealt.join(copied, ["circle", "share"])

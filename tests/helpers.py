@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime
@@ -76,6 +77,30 @@ def stopped_before(stored: StoredTable):
         yield
 
 
+@contextmanager
+def logged_events(spark: SparkSession, folder: Path):
+    """A list that holds, once the block has ended, the events that Spark logged during it."""
+    jvm, context, events = spark._jvm, spark._jsc.sc(), []
+    folder.mkdir()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, conf)
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events += map(json.loads, (folder / "events").read_text().splitlines())
+
+
+def task_metrics(events: list[dict]) -> list[dict]:
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
 def reading(unit, time, energy=30_000, charge=50.0, temperature=10.0, m_vs=1.5, **others) -> dict:
     values = {UNIT: unit, TIME: time, ENERGY: energy, CHARGE: charge, TEMPERATURE: temperature, M_VS: m_vs}
     return {"source_file": "a.csv", "loaded_at": datetime(2023, 1, 1), **values, **others}

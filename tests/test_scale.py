@@ -15,10 +15,12 @@ from cellfade.operators.rates import rate_table
 from cellfade.operators.scopes import on_days
 from cellfade.operators.skew import attach, has_more_rows, spread_join
 from cellfade.quality.overlaps import file_groups
+from cellfade.quality.timeline import frozen_gauges
 from cellfade.schema import CHARGE, DAY, ENERGY, M_VS, REQUIRED_NAMES, TEMPERATURE, TIME, UNIT
 from cellfade.settings import GROUP_ROWS
 from cellfade.sources.tables import load_readings
-from tests.helpers import assert_same_rows, configured, history, reading, rows_of, table
+from cellfade.workspace import materialize
+from tests.helpers import assert_same_rows, configured, history, logged_events, reading, rows_of, table, task_metrics
 
 QUERIES = all_queries()
 ORDERED_QUERIES = [
@@ -77,21 +79,52 @@ def test_readings_are_shuffled_once_in_short_and_long_series(awkward_tables, lon
     assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 3
 
 
-@pytest.mark.parametrize("time", ["1 + id * 600", "1 + id % 3", "1"], ids=["long", "stuck clock", "copies"])
-def test_no_task_gets_a_hot_unit_whole(spark, time):
-    n_rows = 60_000
-    energy = "30000" if time == "1" else "30000 + id"
-    readings = spark.range(n_rows).selectExpr(
-        f"if(id < {n_rows // 3}, 1, 2 + id % 500) AS {UNIT}",
-        f"bigint({time}) AS {TIME}",
+CLOCKS = {"long": "1 + id * 600", "stuck": "1 + id % 3", "copies": "1", "milliseconds": "1 + id * 600000"}
+
+
+@pytest.fixture
+def most_rows_in_a_task(spark, tmp_path):
+    """Runs a job under a group limit of 500, for its result and the most shuffled rows of any one task."""
+    settings = {
+        GROUP_ROWS.key: "500",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+
+    def run(job) -> tuple:
+        with configured(spark, settings), logged_events(spark, tmp_path / "log") as events:
+            result = job()
+        read = (task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events))
+        written = (task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics(events))
+        return result, max(*read, *written)
+
+    return run
+
+
+def hot_unit(spark, clock: str, energy: str) -> DataFrame:
+    """60,000 readings, a third of them of unit 1."""
+    return spark.range(0, 60_000, numPartitions=16).selectExpr(
+        f"if(id < 20000, 1, 2 + id % 500) AS {UNIT}",
+        f"bigint({CLOCKS[clock]}) AS {TIME}",
         f"bigint({energy}) AS {ENERGY}",
         *(f"50D AS {name}" for name in (CHARGE, TEMPERATURE, M_VS)),
+        "'0' AS vehicle_speed_kph",
     )
-    with configured(spark, {GROUP_ROWS.key: "500", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        hot = rate_table(readings).where(f"{UNIT} = 1").groupBy(F.spark_partition_id()).count()
-        rows_per_task = [row["count"] for row in hot.collect()]
-    assert sum(rows_per_task) == n_rows // 3
-    assert max(rows_per_task) < sum(rows_per_task) / 3
+
+
+@pytest.mark.parametrize("clock, n_rates", [("long", 19_999), ("stuck", 2), ("copies", 0), ("milliseconds", 19_999)])
+def test_no_task_gets_a_hot_unit_whole(spark, most_rows_in_a_task, clock, n_rates):
+    readings = hot_unit(spark, clock, "30000" if clock == "copies" else "30000 + id")
+    counts = F.count("*"), F.count_if(F.col("velocity") != 0)
+    found, n_rows = most_rows_in_a_task(lambda: rate_table(readings).where(f"{UNIT} = 1").agg(*counts).first())
+    assert found == (20_000, n_rates) and n_rows < 20_000 / 3
+
+
+def test_runs_are_stitched_in_ranges_where_every_reading_is_a_day(spark, most_rows_in_a_task):
+    readings = hot_unit(spark, "milliseconds", "30000 + id div 1250")
+    found, n_rows = most_rows_in_a_task(lambda: frozen_gauges(readings).select(UNIT, "n_readings").collect())
+    assert found == [(1, 1_250)] * 16 and n_rows < 20_000 / 3
 
 
 def test_ranks_and_medians_of_large_and_small_groups(spark, tight_limits):
@@ -147,6 +180,14 @@ def test_many_copies_of_a_file_are_grouped_without_listing_their_pairs(spark):
     assert rows_of(summary) == [("copy 0000.csv", 3_001, *links) for links in ((1, 1), (2_999, 2_999), (3_000, 1))]
 
 
+def test_files_that_share_one_moment_but_differ_in_their_other_circles_are_spread(spark, most_rows_in_a_task):
+    """Each of 2,500 files is in a crowd of its own, and needs all 40 words of the common circle's bitmap."""
+    moments = ((number, time) for number in range(2_500) for time in (1, 100 + number % 50, 200 + number // 50))
+    readings = materialize(history(spark, (reading(1, time, source_file=f"{n:04}.csv") for n, time in moments)))
+    found, n_rows = most_rows_in_a_task(lambda: file_groups(readings, 10).groupBy("n_linked").count().collect())
+    assert found == [(2_499, 2_500)] and n_rows < 2_500 * 40 / 3
+
+
 def test_links_are_counted_alike_through_crowds(awkward_tables, long_but_not_crowded):
     groups = file_groups(awkward_tables.run(load_readings), crowd_size=2)
     assert_same_rows(groups, awkward_tables.defined("overlapping_file_groups"))
