@@ -4,12 +4,14 @@ import logging
 import re
 import uuid
 from collections.abc import Callable
+from enum import IntEnum
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cellfade.operators.scopes import one_of
 from cellfade.operators.skew import has_more_rows, spread_join
 from cellfade.schema import SOURCE_FILE
 from cellfade.settings import BROADCAST_ROWS
@@ -20,12 +22,24 @@ _log = logging.getLogger(__name__)
 
 REMOVED = "removed"
 _BATCH = "_batch"
-_WRITE_FOLDER = re.compile(r"/(?P<kind>batch|snapshot)-(?P<batch>\d+)-\w+\Z")
+_WRITE_FOLDER = re.compile(r"/(?P<kind>batch|bundle|snapshot)-(?P<batch>\d+)-\w+\Z")
+# Parquet keeps the range of each page, and a scan skips the pages that its filter rules out.
+_SORTED_PAGE_ROWS = 500
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+class _Kind(IntEnum):
+    """What a write holds: one batch, the batches since the bundle or snapshot before, or the whole table."""
+
+    BATCH = 0
+    BUNDLE = 1
+    SNAPSHOT = 2
 
 
 class _Write(NamedTuple):
     batch: int
-    is_snapshot: bool
+    kind: _Kind
     added: str | None
     removed: str | None
 
@@ -36,6 +50,8 @@ class StoredTable:
     Every write goes to a new subfolder, and counts once Spark has marked it ``_SUCCESS``. A write that stops midway is
     therefore invisible, and a batch that is written again, as by a restarted stream, is skipped. Nothing is deleted:
     after ``compact`` the older subfolders are no longer read and can be expired. A table has one writer at a time.
+
+    With ``sort_by``, each batch is sorted across its files, so that a read can skip to the rows that it wants.
     """
 
     def __init__(
@@ -62,13 +78,17 @@ class StoredTable:
         done = max(self.batches(), default=-1)
         return [batch for batch in source.batches() if batch > done]
 
-    def read(self, through: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows, or those as of batch ``through``. ``narrow`` filters them ahead of any shuffle."""
+    def read(self, through: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows, or those as of batch ``through``.
+
+        ``narrow`` filters the rows and the removed keys ahead of any shuffle. It may use the key, and after ``merge``
+        also columns that follow from it.
+        """
         writes = self._since_snapshot(through)
         rows = self._scan([write.added for write in writes])
         if narrow:
             rows = narrow(rows)
-        if (removals := self._removals(writes)) is not None:
+        if (removals := self._removals(writes, narrow)) is not None:
             same_key = " AND ".join(f"stored.{name} = removal.{name}" for name in self.key)
             superseded = F.expr(f"{same_key} AND stored.{_BATCH} < removal.{_BATCH}")
             rows = self._join(rows.alias("stored"), removals.alias("removal"), "left_anti", superseded)
@@ -78,20 +98,28 @@ class StoredTable:
         """The rows that one batch added."""
         return self._scan([write.added for write in self._writes_of(batch)]).drop(_BATCH)
 
-    def replaced(self, batch: int) -> DataFrame | None:
-        """The earlier rows of the keys that one batch removed; None if it can't have replaced anything."""
-        removals = [write.removed for write in self._writes_of(batch) if write.removed]
-        if not removals or batch == self.batches()[0]:
+    def removed_keys(self, batch: int) -> DataFrame:
+        """The keys that one batch removed."""
+        return self._scan([write.removed for write in self._writes_of(batch)]).select(*self.key)
+
+    def replaced(self, batch: int, narrow: Narrowing | None = None) -> DataFrame | None:
+        """The earlier rows of the keys that one batch removed; None if it can't have replaced anything.
+
+        ``narrow``, as in ``read``, tells where to look for them.
+        """
+        if batch == self.batches()[0] or not any(write.removed for write in self._writes_of(batch)):
             return None
-        keys = self._scan(removals).select(*self.key)
-        return self.read(batch - 1, lambda rows: self._join(rows, keys, "left_semi"))
+        keys = self.removed_keys(batch)
+        listed = one_of(keys, self.key[0]) if self.sort_by[:1] == self.key[:1] else F.lit(True)
+
+        def of_keys(rows: DataFrame) -> DataFrame:
+            return self._join((narrow(rows) if narrow else rows).where(listed), keys, "left_semi")
+
+        return self.read(batch - 1, of_keys)
 
     def changes(self, batch: int) -> DataFrame:
         """What one batch wrote, with the flag ``removed``."""
-        writes = self._writes_of(batch)
-        added = self._scan([write.added for write in writes]).withColumn(REMOVED, F.lit(False))
-        removed = self._scan([write.removed for write in writes]).withColumn(REMOVED, F.lit(True))
-        return added.unionByName(removed).drop(_BATCH)
+        return self._contents(self._writes_of(batch)).drop(_BATCH)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add rows. Like every write, this takes the next batch number unless given one, and returns it."""
@@ -104,7 +132,7 @@ class StoredTable:
         return self._write(additions.unionByName(removals, allowMissingColumns=True), batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Let each row replace the one of its key. ``rows`` is evaluated once."""
+        """Let each row replace the one of its key. Unless the table is sorted, ``rows`` is evaluated only once."""
         both = rows.withColumn(REMOVED, F.explode(F.lit([False, True])))
         values = [name for name in self.schema.names if name not in self.key]
         return self._write(both.withColumns({name: F.when(~F.col(REMOVED), F.col(name)) for name in values}), batch)
@@ -118,7 +146,22 @@ class StoredTable:
 
     def replace_all(self, rows: DataFrame, batch: int | None = None) -> int:
         """Make ``rows`` the whole table."""
-        return self._write(rows.withColumn(REMOVED, F.lit(False)), batch, is_snapshot=True)
+        return self._write(rows.withColumn(REMOVED, F.lit(False)), batch, _Kind.SNAPSHOT)
+
+    def tidy(self, most_pieces: int) -> None:
+        """Bound the subfolders that a read visits, at little cost.
+
+        Every ``most_pieces`` batches are copied into one bundle, which costs their own size. Only when there are that
+        many bundles is the whole table rewritten.
+        """
+        writes = self._since_snapshot()
+        loose = [write for write in writes if write.kind is _Kind.BATCH]
+        if len(loose) < most_pieces:
+            return
+        if len(writes) - len(loose) < most_pieces:
+            self._write(self._contents(loose), loose[-1].batch, _Kind.BUNDLE)
+        else:
+            self.compact()
 
     def compact(self) -> None:
         """Store the current rows in one piece, so that reads no longer visit the batches so far."""
@@ -128,22 +171,23 @@ class StoredTable:
     def _join(self, rows: DataFrame, keys: DataFrame, how: str, condition: Column | None = None) -> DataFrame:
         return rows.join(keys, list(self.key) if condition is None else condition, how)
 
-    def _write(self, changes: DataFrame, batch: int | None, is_snapshot: bool = False) -> int:
+    def _write(self, changes: DataFrame, batch: int | None, kind: _Kind = _Kind.BATCH) -> int:
         writes = self._writes()
         if batch is None:
             batch = writes[-1].batch + 1 if writes else 0
-        if any((write.batch, write.is_snapshot) == (batch, is_snapshot) for write in writes):
+        if any((write.batch, write.kind) == (batch, kind) for write in writes):
             _log.info("Batch %d of %s is stored already", batch, self.location)
             return batch
-        folder = f"{self.location}/{'snapshot' if is_snapshot else 'batch'}-{batch:08}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.location}/{kind.name.lower()}-{batch:08}-{uuid.uuid4().hex[:12]}"
         columns = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema)
-        (
-            changes.selectExpr(*columns, f"bigint({batch}) AS {_BATCH}", REMOVED)
-            .sortWithinPartitions(REMOVED, *self.sort_by)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(REMOVED)
-            .parquet(folder)
-        )
+        rows = changes.selectExpr(*columns, _BATCH if kind is _Kind.BUNDLE else f"bigint({batch}) AS {_BATCH}", REMOVED)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self.sort_by:
+            # The number of the task that a row comes from lets even equal rows be split.
+            ranged = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*self.sort_by, "_task")
+            rows = ranged.drop("_task").sortWithinPartitions(REMOVED, *self.sort_by)
+            options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
+        rows.write.options(**options).partitionBy(REMOVED).parquet(folder)
         _log.info("Stored %s", folder)
         return batch
 
@@ -155,21 +199,31 @@ class StoredTable:
             if name and f"{folder}/_SUCCESS" in (entries := filesystem.children(self.spark, folder)):
                 parts = (f"{folder}/{REMOVED}={flag}" for flag in ("false", "true"))
                 added, removed = (part if part in entries else None for part in parts)
-                self._finished[folder] = _Write(int(name["batch"]), name["kind"] == "snapshot", added, removed)
+                self._finished[folder] = _Write(int(name["batch"]), _Kind[name["kind"].upper()], added, removed)
         writes = (self._finished[folder] for folder in folders if folder in self._finished)
-        return sorted(writes, key=lambda write: (write.batch, write.is_snapshot))
+        return sorted(writes, key=lambda write: (write.batch, write.kind))
 
     def _since_snapshot(self, through: int | None = None) -> list[_Write]:
         writes = [write for write in self._writes() if through is None or write.batch <= through]
-        return writes[max((at for at, write in enumerate(writes) if write.is_snapshot), default=0) :]
-
-    def _removals(self, writes: list[_Write]) -> DataFrame | None:
-        """The first write has nothing before it to remove."""
-        folders = [write.removed for write in writes[1:] if write.removed]
-        return self._scan(folders).select(*self.key, _BATCH) if folders else None
+        writes = writes[max((at for at, write in enumerate(writes) if write.kind is _Kind.SNAPSHOT), default=0) :]
+        bundled = max((write.batch for write in writes if write.kind is _Kind.BUNDLE), default=-1)
+        return [write for write in writes if write.kind is not _Kind.BATCH or write.batch > bundled]
+
+    def _removals(self, writes: list[_Write], narrow: Narrowing | None = None) -> DataFrame | None:
+        """The first write has nothing before it to remove, unless it is a bundle."""
+        removing = (write for at, write in enumerate(writes) if at or write.kind is _Kind.BUNDLE)
+        folders = [write.removed for write in removing if write.removed]
+        if not folders:
+            return None
+        removals = self._scan(folders)
+        return (narrow(removals) if narrow else removals).select(*self.key, _BATCH)
 
     def _writes_of(self, batch: int) -> list[_Write]:
-        return [write for write in self._writes() if write.batch == batch and not write.is_snapshot]
+        return [write for write in self._writes() if write.batch == batch and write.kind is _Kind.BATCH]
+
+    def _contents(self, writes: list[_Write]) -> DataFrame:
+        added = self._scan([write.added for write in writes]).withColumn(REMOVED, F.lit(False))
+        return added.union(self._scan([write.removed for write in writes]).withColumn(REMOVED, F.lit(True)))
 
     def _scan(self, folders: list[str | None]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
@@ -190,3 +244,7 @@ class RowsByFile(StoredTable):
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str, condition: Column | None = None) -> DataFrame:
         return spread_join(rows, keys, self.key, how, condition)
+
+    def _removals(self, writes: list[_Write], narrow: Narrowing | None = None) -> DataFrame | None:
+        """There is only one per file, so they are read whole, and ``narrow`` may use any column."""
+        return super()._removals(writes)

@@ -42,15 +42,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None, compact_every: int = 500) -> StreamingQuery:
         """Resume from the saved progress. Polls at the interval ``every``, or else stops once it has caught up.
 
-        The job's tables are compacted after each ``compact_every`` batches, which bounds what a read has to visit.
+        Every ``compact_every`` batches of a table are bundled into one, which bounds what a read has to visit.
         """
 
         def process(rows: DataFrame, batch: int) -> None:
             with short_lived_work(self.spark):
                 self.apply(rows, batch)
-            if (batch + 1) % compact_every == 0:
-                for table in self.tables:
-                    table.compact()
+            for table in self.tables:
+                table.tidy(compact_every)
 
         writer = (
             self.prepare(stream)

@@ -69,7 +69,7 @@ class LatestStateStream(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         schema = self.prepare(empty_table(spark)).schema
-        self.table = StoredTable(spark, f"{location}/table", schema, key=(UNIT,), sort_by=(UNIT,))
+        self.table = StoredTable(spark, f"{location}/table", schema, key=(UNIT,))
         self.tables = (self.table,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -11,10 +11,22 @@ from cellfade.plans import compaction, queries
 from cellfade.plans.incremental import RateStore
 from cellfade.plans.landing import Landing
 from cellfade.plans.replay import RunHistory
-from cellfade.schema import M_VS, SOURCE_FILE, TEMPERATURE, TIME, UNIT
+from cellfade.schema import CHARGE, ENERGY, M_VS, SOURCE_FILE, TEMPERATURE, TIME, UNIT
 from cellfade.sources import results
 from cellfade.sources.tables import TABLE_SCHEMAS, load_readings, load_table, periods
-from tests.helpers import DAY, assert_same_rows, csv_file, csv_line, history, reading, rows_of, stopped_before, table
+from tests.helpers import (
+    DAY,
+    assert_same_rows,
+    csv_file,
+    csv_line,
+    history,
+    logged_events,
+    reading,
+    rows_of,
+    stopped_before,
+    table,
+    task_metrics,
+)
 
 RATE_COLUMNS = [UNIT, TIME, TEMPERATURE, M_VS, PREV_TIME, "velocity"]
 
@@ -54,7 +66,7 @@ def test_a_delivery_can_be_stopped_at_any_table_and_repeated(awkward_tables, tmp
     full = rated(readings.join(delivery, SOURCE_FILE, "left_anti").unionByName(delivery))
     RateStore(spark, location).add(readings)
 
-    for stage in ("readings", "days", "rates", "totals"):
+    for stage in ("readings", "file_days", "days", "rates", "totals"):
         store = RateStore(spark, location)
         with stopped_before(getattr(store, stage)):
             store.deliver(delivery)
@@ -81,6 +93,29 @@ def test_a_withdrawn_gauge_fault_leaves_no_trace_and_other_days_alone(spark, tmp
     assert_same_rows(store.report(), health_report(rated(history(spark, steady))), rel_tol=1e-14, abs_tol=0)
 
 
+def test_replacing_a_small_file_reads_a_small_part_of_the_store(spark, tmp_path):
+    n_readings = 200_000
+    readings = spark.range(n_readings).selectExpr(
+        f"format_string('%d-%d.csv', id % 50 div 2, id div 2500) AS {SOURCE_FILE}",
+        f"1 + id % 50 AS {UNIT}",
+        f"1 + id * 150 AS {TIME}",
+        f"30000 + pmod(xxhash64(id), 100) AS {ENERGY}",
+        *(f"double(1 + id % 7) AS {name}" for name in (CHARGE, TEMPERATURE, M_VS)),
+    )
+    is_resent = F.col(SOURCE_FILE) == "7-40.csv"
+    resent = readings.where(is_resent & (F.col(CHARGE) > 2)).withColumn(ENERGY, F.col(ENERGY) + 5)
+    delivery = spark.createDataFrame(resent.toArrow())
+    store = RateStore(spark, str(tmp_path / "store"))
+    store.add(readings.repartition(8))
+
+    with logged_events(spark, tmp_path / "log") as events:
+        store.deliver(delivery)
+    assert 0 < sum(task["Input Metrics"]["Records Read"] for task in task_metrics(events)) < n_readings / 10
+
+    stored, full = store.rates.read().select(RATE_COLUMNS), rated(readings.where(~is_resent).union(delivery))
+    assert stored.exceptAll(full.select(RATE_COLUMNS)).isEmpty() and stored.count() == full.count()
+
+
 def test_replaying_runs_again_replaces_their_rows(awkward_tables, tmp_path):
     spark, expected = awkward_tables.spark, awkward_tables.frame("replay_refresh_runs")
     readings, runs = (load_table(spark, awkward_tables.folder, name) for name in ("readings", "refresh_runs"))

@@ -54,6 +54,18 @@ def test_after_compaction_the_earlier_batches_are_not_read(spark, stored):
     assert rows_of(stored.read()) == [("a", 4), ("b", 5), ("c", 3)]
 
 
+def test_tidying_bundles_recent_batches_and_only_seldom_rewrites_the_table(spark, stored):
+    pieces = []
+    for value in range(4, 10):
+        stored.upsert(table(spark, COLUMNS, [("a", value)]))
+        stored.tidy(2)
+        assert rows_of(stored.read()) == [("a", value), ("b", 2), ("c", 3)]
+        folders = {Path(path).parents[1].name for path in stored.read().inputFiles()}
+        pieces.append(" ".join(sorted(folder.partition("-")[0] for folder in folders)))
+    assert pieces == ["bundle", "batch bundle", "bundle bundle", "batch bundle bundle", "snapshot", "batch snapshot"]
+    assert rows_of(stored.read(through=2))[0] == ("a", 5)
+
+
 def test_intermediate_tables_go_to_the_shared_folder_and_only_they_are_dropped(spark, tmp_path):
     (tmp_path / "someone else's.parquet").touch()
     allow_core_settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
