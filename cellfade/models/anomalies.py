@@ -29,11 +29,13 @@ _FARTHEST = 1e100
 
 
 def anomaly_scores(readings: DataFrame, threshold: float = 8) -> DataFrame:
-    """Every clean reading with its ``score``, whether that exceeds ``threshold``, and the most ``suspect`` signal.
+    """Every clean reading with its ``score``, whether it ``is_anomaly``, and the most ``suspect`` signal.
 
     The score is the Mahalanobis distance under a Gaussian that is fitted to values in their normal ranges. It is high
     for an extreme value, and also for ordinary values that don't go together, such as hot cells in a frost. Signals
     that a reading lacks are left out of its score. The suspect is the signal that the others predict worst.
+
+    A reading is an anomaly if its score exceeds ``threshold``, and always if its charge is no percentage.
     """
     cleaned = clean(readings).withColumn("capacity", capacity())
     typical = medians(cleaned, [UNIT], {"typical": "capacity"}, F.count("*").alias("n_readings"), superset=readings)
@@ -53,10 +55,12 @@ def anomaly_scores(readings: DataFrame, threshold: float = 8) -> DataFrame:
         score, suspect = _distances(np.clip((values - mean) / deviation, -_FARTHEST, _FARTHEST), correlation)
         return pa.StructArray.from_arrays([pa.array(score), pa.array(SIGNALS).take(suspect)], ["score", "suspect"])
 
+    is_impossible = ~F.col(CHARGE).between(0, 100)
     return (
         rows.withColumn("verdict", judge(*_FEATURES))
         .select(SOURCE_FILE, *REQUIRED_NAMES, "verdict.*")
-        .withColumn("is_anomaly", F.col("score") > threshold)
+        .withColumn("suspect", F.when(is_impossible, F.lit(CHARGE)).otherwise(F.col("suspect")))
+        .withColumn("is_anomaly", is_impossible | (F.col("score") > threshold))
     )
 
 

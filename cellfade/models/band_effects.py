@@ -1,109 +1,103 @@
 """The effect of temperature on the loss rate, net of differences between vehicles: rate = unit effect + band effect.
 
-The unit effects, of which there are as many as vehicles, are eliminated by measuring everything from each unit's own
-mean. That leaves one equation per band, ``L @ effects = excess``, where ``excess`` sums the band's rates above their
-units' means and ``L`` is the Laplacian of the bands as linked by shared units. Spark computes products with ``L``.
+A band that only one unit visits is fitted exactly whatever the other effects are, so it is settled last, in closed
+form. Among the shared bands, each unit testifies to differences: how much faster it lost capacity in one than in
+another. One pass sums that testimony into a sparse graph, whose size follows the bands and not the readings, and the
+least-squares fit to its differences is found in one go.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellfade.operators.components import stars
 from cellfade.operators.rates import banded_rates
+from cellfade.operators.skew import attach
 from cellfade.schema import UNIT
 from cellfade.workspace import materialize
 
-_RESULT = "band double, n_rates long, avg_velocity double, effect double"
-_RELATIVE_RESIDUAL = 1e-13
-# The solver holds a few numbers per band in memory, and sends one to every task.
-_MOST_BANDS = 1_000_000
-
+_RELATIVE_RESIDUAL = 1e-14
+# A unit in more bands than this, which takes a faulty thermometer, is a node of the graph instead of linking each pair.
+_MOST_PAIRED_BANDS = 48
 
-def band_effects(readings: DataFrame, most_dense_bands: int = 128) -> DataFrame:
-    """Each band's least-squares effect. Within a linked set of bands, effects weighted by ``n_rates`` add up to zero.
 
-    Up to ``most_dense_bands``, one pass yields all of ``L``, which is solved directly. More bands than that only come
-    from faulty thermometers, and are solved by conjugate gradients at one pass per step.
-    """
+def band_effects(readings: DataFrame) -> DataFrame:
+    """Each band's least-squares effect. In a linked set of bands, effects weighted by ``n_rates`` add up to zero."""
     cells = materialize(
-        banded_rates(readings).groupBy(UNIT, "band").agg(F.count("*").alias("n"), F.sum("velocity").alias("total"))
+        banded_rates(readings).groupBy(UNIT, "band").agg(F.count("*").alias("n"), F.avg("velocity").alias("mean"))
     )
-    unit = Window.partitionBy(UNIT)
-    bands = (
-        cells.withColumn("excess", F.col("total") - F.col("n") / F.sum("n").over(unit) * F.sum("total").over(unit))
-        .groupBy("band")
-        .agg(
+    bands = materialize(
+        cells.groupBy("band").agg(
             F.sum("n").alias("n_rates"),
-            (F.sum("total") / F.sum("n")).alias("avg_velocity"),
-            F.sum("excess").alias("excess"),
-            F.sum(F.abs("total")).alias("magnitude"),
+            F.expr("if(count(*) = 1, max(mean), sum(n * mean) / sum(n)) AS avg_velocity"),
+            F.count("*").alias("n_units"),
+            F.min(UNIT).alias(UNIT),
         )
-        .limit(_MOST_BANDS + 1)
-        .toPandas()
-        .sort_values("band")
     )
-    if len(bands) > _MOST_BANDS:
-        raise ValueError(f"The temperatures fall in more than {_MOST_BANDS:,} bands, so they can't be in degrees")
-    counts, excess, magnitude = (bands[name].to_numpy(float) for name in ("n_rates", "excess", "magnitude"))
-    multiply = partial(_laplacian_product, cells, bands["band"].to_numpy())
-    if not excess.any():
-        effects = np.zeros(len(bands))
-    elif len(bands) <= most_dense_bands:
-        effects = _solve_directly(multiply(np.eye(len(bands))), excess, counts)
-    else:
-        effects = _solve_iteratively(multiply, excess, counts, magnitude)
-    result = bands[["band", "n_rates", "avg_velocity"]].assign(effect=effects)
-    return readings.sparkSession.createDataFrame(pa.Table.from_pandas(result, preserve_index=False), _RESULT)
+    shared = attach(cells, bands.select("band", "n_units").where("n_units > 1"), ["band"], "n_units")
+    solved = readings.sparkSession.createDataFrame(_solve(_differences(shared.where("n_units > 1")).toArrow()))
+
+    # A shared band without edges forms a set of its own, and so does a unit without shared bands.
+    of_shared = bands.where("n_units > 1").withColumn("node", F.expr("string(band)")).join(solved, "node", "left")
+    of_shared = materialize(of_shared.withColumn("set", F.coalesce("set", "node")).fillna({"level": 0}).drop("node"))
+    units = (
+        attach(cells, of_shared.select("band", "n_units", "level", "set"), ["band"], "n_units")
+        .groupBy(UNIT)
+        .agg(
+            F.expr("coalesce(sum(n * (mean - level)) / sum(n) FILTER (WHERE level IS NOT NULL), min(mean)) AS own"),
+            F.coalesce(F.min("set"), F.min("band").cast("string")).alias("set"),
+        )
+    )
+    of_private = bands.where("n_units = 1").join(units, UNIT).withColumn("level", F.expr("avg_velocity - own"))
+    levels = materialize(of_shared.unionByName(of_private.drop("own")))
+    sets = levels.groupBy("set").agg(F.expr("sum(n_rates * level) / sum(n_rates) AS centre"), F.count("*").alias("n"))
+    return attach(levels, sets, ["set"], "n").selectExpr("band", "n_rates", "avg_velocity", "level - centre AS effect")
 
 
-def _laplacian_product(cells: DataFrame, bands: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """``L @ vectors``: per band, the sum over its rates of the band's value less the mean value of the rate's unit."""
+def _differences(cells: DataFrame) -> DataFrame:
+    """The graph's edges: by how much the level of node ``one`` exceeds that of ``other``, and with what ``weight``.
 
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(vectors)
-        for batch in batches:
-            unit = batch["cells"].value_parent_indices().to_numpy()
-            band, n = (field.to_numpy() for field in batch["cells"].flatten().flatten())
-            row = np.searchsorted(bands, band)
-            share = n / np.bincount(unit, n)[unit]
-            for column, vector in enumerate(vectors.T):
-                centred = vector[row] - np.bincount(unit, share * vector[row])[unit]
-                product[:, column] += np.bincount(row, n * centred, len(bands))
-        filled = np.flatnonzero(product)
-        yield pa.record_batch({"at": filled, "value": product.ravel()[filled]})
+    Eliminating a unit's own effect leaves an edge between each two of its bands. Keeping the unit as a node with an
+    edge to each band gives the same fit.
+    """
+    units = cells.groupBy(UNIT).agg(F.collect_list(F.struct("band", "n", "mean")).alias("cells"), F.sum("n").alias("n"))
+    is_paired = f"size(cells) <= {_MOST_PAIRED_BANDS}"
+    return (
+        units.selectExpr(UNIT, "n", f"if({is_paired}, cells, NULL) AS partners", "explode(cells) AS a")
+        .selectExpr(UNIT, "n", "a", "explode_outer(partners) AS b")
+        .where("b IS NULL OR a.band < b.band")
+        .withColumn("weight", F.expr("a.n * coalesce(b.n / n, 1)"))
+        .groupBy(F.expr("a.band AS one"), F.expr("b.band AS other"), F.expr(f"if(b IS NULL, {UNIT}, NULL) AS unit"))
+        .agg(F.sum("weight").alias("total"), F.expr("sum(weight * (a.mean - coalesce(b.mean, 0))) AS weighted"))
+        .selectExpr("string(one)", "coalesce(string(other), 'unit ' || unit)", "total", "weighted / total")
+        .toDF("one", "other", "weight", "difference")
+    )
 
-    units = cells.groupBy(UNIT).agg(F.collect_list(F.struct("band", "n")).alias("cells"))
-    sums = units.mapInArrow(partial_product, "at long, value double").groupBy("at").sum("value").toArrow()
-    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), vectors.size).reshape(vectors.shape)
 
+def _solve(edges: pa.Table) -> pa.Table:
+    """Each ``node``'s ``level``, up to a constant for its linked ``set``, by preconditioned conjugate gradients."""
+    ends = pa.concat_arrays([edges[end].combine_chunks() for end in ("one", "other")]).dictionary_encode()
+    one, other = ends.indices.to_numpy().reshape(2, -1)
+    weight, difference, n_nodes = edges["weight"].to_numpy(), edges["difference"].to_numpy(), len(ends.dictionary)
 
-def _solve_directly(laplacian: np.ndarray, excess: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Hold the largest band of each linked set at zero, solve for the others, and shift each set to a mean of zero."""
-    linked = (laplacian != 0) | np.eye(len(counts), dtype=bool)
-    for _ in range(len(counts).bit_length()):
-        linked = linked @ linked
-    weights = linked * counts
-    free = weights.argmax(axis=1) != np.arange(len(counts))
-    effects = np.zeros(len(counts))
-    effects[free] = np.linalg.solve(laplacian[np.ix_(free, free)], excess[free])
-    return effects - weights @ effects / weights.sum(axis=1)
+    def outflow(along_edges: np.ndarray) -> np.ndarray:
+        return np.bincount(one, weight * along_edges, n_nodes) - np.bincount(other, weight * along_edges, n_nodes)
 
+    linked = stars(pa.array(one), pa.array(other))
+    sets = np.arange(n_nodes)
+    sets[linked["node"].to_numpy()] = linked["other"].to_numpy()
+    # Each set's first node is held at zero, which makes the solution unique.
+    scale = (sets != np.arange(n_nodes)) / np.bincount(ends.indices, np.tile(weight, 2), n_nodes)
 
-def _solve_iteratively(
-    multiply: Callable[[np.ndarray], np.ndarray], excess: np.ndarray, counts: np.ndarray, magnitude: np.ndarray
-) -> np.ndarray:
-    """Conjugate gradients. Preconditioning by the counts keeps every linked set's weighted sum at zero throughout."""
-    converged = _RELATIVE_RESIDUAL**2 * (magnitude @ (magnitude / counts))
-    effects, residual, direction = np.zeros(len(counts)), excess, excess / counts
+    levels, residual = np.zeros(n_nodes), outflow(difference)
+    direction = scale * residual
     error = residual @ direction
+    converged = _RELATIVE_RESIDUAL**2 * error
     while error > converged:
-        image = multiply(direction[:, None])[:, 0]
+        image = outflow(direction[one] - direction[other])
         step = error / (direction @ image)
-        effects, residual = effects + step * direction, residual - step * image
-        error, previous = residual @ (residual / counts), error
-        direction = residual / counts + error / previous * direction
-    return effects
+        levels, residual = levels + step * direction, residual - step * image
+        error, previous = residual @ (scale * residual), error
+        direction = scale * residual + error / previous * direction
+    return pa.table({"node": ends.dictionary, "level": levels, "set": ends.dictionary.take(sets)})

@@ -42,7 +42,7 @@ def capacity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rate_model_by_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The declared signals, ranked by their influence on the loss rate in a random forest."""
+    """The declared signals, ranked by how much a random forest needs them to predict unseen loss rates."""
     return signal_influence.rank_signals(load_readings(spark, tables_dir))
 
 

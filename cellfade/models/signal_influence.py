@@ -1,14 +1,16 @@
 """Which signals the loss rate depends on, according to a random forest that is tested on days it never saw."""
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellfade.analysis.breakdowns import rates_with_signals
 from cellfade.functions.battery import epoch_day
-from cellfade.functions.numbers import is_finite
+from cellfade.functions.numbers import difference, is_finite
+from cellfade.operators.rates import PREV_TIME
 from cellfade.schema import M_VS, TEMPERATURE, TIME, UNIT
 from cellfade.sources.tables import empty_table
 from cellfade.workspace import materialize
@@ -29,73 +31,102 @@ OPTIONAL_SIGNALS = (
 SIGNALS = (TEMPERATURE, M_VS, *OPTIONAL_SIGNALS)
 
 _RESULT = (
-    "signal string, rank int, importance double, rmse_without double, "
+    "signal string, rank int, error_increase double, std_error double, is_influential boolean, "
     "rmse double, baseline_rmse double, n_training long, n_held_out long"
 )
 _FOLDS = 5
 _TAIL = 0.01
 _NO_SIGNAL = -1
+_N_QUANTILES = 101
+# Gauge noise is divided by the length of the interval, so a rate weighs by that length, up to a day.
+_LONGEST_WEIGHED_SECONDS = 86_400
+# A dozen signals are tested at once. At this many standard errors, noise alone seldom makes any of them influential.
+_SIGNIFICANCE = 3
 
 
 def rank_signals(readings: DataFrame, n_trees: int = 20, max_depth: int = 6, seed: int = 0) -> DataFrame:
-    """One row per signal, ranked by its share of the variance that the forest explains (``importance``).
+    """One row per signal, ranked by how much worse the forest predicts unseen rates without it.
 
-    A fifth of the unit-days is held out. On those, ``rmse`` is the forest's error, ``baseline_rmse`` that of the
-    training mean, and ``rmse_without`` the forest's error with the signal replaced by its median. Rates are limited to
-    their 1 and 99 percent points first, or a few gauge faults would decide every split. Missing signals take their
-    median.
+    A fifth of the unit-days is held out. On those, ``rmse`` is the forest's error and ``baseline_rmse`` that of the
+    training mean. ``error_increase`` is the rise of the mean squared error when a signal is replaced by random draws
+    from its own distribution, which is zero on average for a signal that tells nothing. Its ``std_error`` takes each
+    unit-day as one observation. A signal ``is_influential`` if the rise exceeds three standard errors; these come
+    first, and the order of the others means little.
+
+    Rates are limited to their 1 and 99 percent points first, or a few gauge faults would decide every split. Missing
+    signals take their median.
     """
     spark = readings.sparkSession
-    held_out = F.pmod(F.xxhash64(UNIT, epoch_day(TIME), F.lit(seed)), _FOLDS) == 0
     rates = materialize(
         rates_with_signals(readings, list(OPTIONAL_SIGNALS))
         .where(is_finite("velocity") & is_finite(TEMPERATURE) & is_finite(M_VS))
-        .select(*SIGNALS, "velocity", held_out.alias("held_out"))
+        .withColumn("unit_day", F.xxhash64(UNIT, epoch_day(TIME), F.lit(seed)))
+        .withColumn("weight", F.least(difference(TIME, PREV_TIME), F.lit(_LONGEST_WEIGHED_SECONDS)))
+        .select(*SIGNALS, TIME, "velocity", "weight", "unit_day", (F.pmod("unit_day", _FOLDS) == 0).alias("held_out"))
     )
-    n_training, limits, *typical = (
+    fractions = [(step + 0.5) / _N_QUANTILES for step in range(_N_QUANTILES)]
+    n_training, limits, *quantiles = (
         rates.where("NOT held_out")
         .agg(
             F.count("*"),
             F.percentile_approx("velocity", [_TAIL, 1 - _TAIL]),
-            *(F.coalesce(F.percentile_approx(signal, 0.5, 1_000), F.lit(0.0)) for signal in SIGNALS),
+            *(F.percentile_approx(signal, F.lit(np.array(fractions)), 1_000) for signal in SIGNALS),
         )
         .first()
     )
     if not n_training:
         return empty_table(spark, StructType.fromDDL(_RESULT))
+    quantiles = np.array([of_signal or [0.0] * _N_QUANTILES for of_signal in quantiles])
 
-    examples = rates.select(
-        "held_out",
-        F.array(*(F.coalesce(signal, F.lit(median)) for signal, median in zip(SIGNALS, typical))).alias("values"),
-        F.least(F.greatest("velocity", F.lit(limits[0])), F.lit(limits[1])).alias("label"),
-    )
+    filled = (F.coalesce(signal, F.lit(median)) for signal, median in zip(SIGNALS, quantiles[:, _N_QUANTILES // 2]))
+    label = F.least(F.greatest("velocity", F.lit(limits[0])), F.lit(limits[1]))
+    examples = rates.withColumns({"values": F.array(*filled), "label": label})
     training = examples.where("NOT held_out").withColumn("features", array_to_vector("values"))
-    forest = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=20, seed=seed)
-    model = forest.fit(training)
-    training_mean = training.agg(F.avg("label")).first()[0]
-
-    masked = F.transform("values", lambda value, at: F.when(at == F.col("masked"), F.lit(typical)[at]).otherwise(value))
-    trials = (
-        examples.where("held_out")
-        .withColumn("masked", F.explode(F.lit([_NO_SIGNAL, *range(len(SIGNALS))])))
-        .withColumn("features", array_to_vector(masked))
+    forest = RandomForestRegressor(
+        numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=20, weightCol="weight", seed=seed
     )
-    errors = (
-        model.transform(trials)
-        .groupBy("masked")
+    training_mean = training.agg(F.expr("sum(weight * label) / sum(weight)")).first()[0]
+    predicted = forest.fit(training).transform(_trials(examples.where("held_out"), quantiles))
+    scores = {row.scrambled: row for row in _held_out_errors(predicted, training_mean).collect()}
+
+    overall = scores.get(_NO_SIGNAL)
+    summary = (overall.rmse, overall.baseline_rmse, n_training, overall.n) if overall else (None, None, n_training, 0)
+    findings = []
+    for place, signal in enumerate(SIGNALS):
+        increase, std_error = (scores[place].increase, scores[place].std_error) if overall else (None, None)
+        findings.append((signal, increase, std_error, std_error is not None and increase > _SIGNIFICANCE * std_error))
+    findings.sort(key=lambda finding: (not finding[3], -(finding[1] or 0)))
+    rows = [(signal, rank, *evidence, *summary) for rank, (signal, *evidence) in enumerate(findings, start=1)]
+    return spark.createDataFrame(rows, _RESULT)
+
+
+def _trials(held_out: DataFrame, quantiles: np.ndarray) -> DataFrame:
+    """Each example once as it is, and once for each signal with that one ``scrambled`` to a random quantile."""
+    drawn = F.col("scrambled") * _N_QUANTILES + F.pmod(F.xxhash64("unit_day", TIME, "scrambled"), _N_QUANTILES)
+    stand_in = F.get(F.lit(quantiles.ravel()), drawn.cast("int"))
+    values = F.transform("values", lambda value, place: F.when(place == F.col("scrambled"), stand_in).otherwise(value))
+    trials = held_out.withColumn("scrambled", F.explode(F.lit([_NO_SIGNAL, *range(len(SIGNALS))])))
+    return trials.withColumn("features", array_to_vector(values))
+
+
+def _held_out_errors(predicted: DataFrame, training_mean: float) -> DataFrame:
+    """For each trial, its errors, and its ``increase`` over the unscrambled one with a standard error."""
+    unscrambled = F.max(F.when(F.col("scrambled") == _NO_SIGNAL, F.col("error"))).over(Window.partitionBy("unit_day"))
+    return (
+        predicted.groupBy("unit_day", "scrambled")
         .agg(
-            F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)),
-            F.sqrt(F.avg((F.col("label") - training_mean) ** 2)),
-            F.count("*"),
+            F.count("*").alias("n"),
+            F.sum("weight").alias("weight"),
+            F.sum(F.col("weight") * (F.col("label") - F.col("prediction")) ** 2).alias("error"),
+            F.sum(F.col("weight") * (F.col("label") - training_mean) ** 2).alias("baseline"),
+        )
+        .withColumn("rise", F.col("error") - unscrambled)
+        .groupBy("scrambled")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sqrt(sum(error) / sum(weight)) AS rmse"),
+            F.expr("sqrt(sum(baseline) / sum(weight)) AS baseline_rmse"),
+            F.expr("sum(rise) / sum(weight) AS increase"),
+            F.expr("stddev(rise) * sqrt(count(*)) / sum(weight) AS std_error"),
         )
     )
-    untested = (None, None, 0)
-    by_mask = {mask: scores for mask, *scores in errors.collect()}
-    rmse, baseline_rmse, n_held_out = by_mask.get(_NO_SIGNAL, untested)
-    importance = model.featureImportances.toArray().tolist()
-    ranked = sorted(range(len(SIGNALS)), key=lambda at: -importance[at])
-    rows = [
-        (SIGNALS[at], rank, importance[at], by_mask.get(at, untested)[0], rmse, baseline_rmse, n_training, n_held_out)
-        for rank, at in enumerate(ranked, start=1)
-    ]
-    return spark.createDataFrame(rows, _RESULT)

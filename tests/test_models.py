@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cellfade.analysis import capacity
 from cellfade.analysis.queries import smoothed_capacity
 from cellfade.models import anomalies, band_effects, clusters, fade, queries, regression, signal_influence
+from cellfade.operators.rates import banded_rates
 from cellfade.schema import CHARGE, ENERGY, TEMPERATURE, TIME
 from cellfade.sources.tables import load_readings
-from tests.helpers import DAY, assert_same_rows, history, reading, rows_of
+from tests.helpers import DAY, assert_same_rows, history, logged_events, reading, rows_of
 
 
 def daily_series(warehouse):
@@ -75,17 +76,43 @@ def test_band_effects(warehouse):
     assert_same_rows(result, effects_by_brute_force(warehouse.frame("rated")), abs_tol=1e-9)
 
 
-def test_band_effects_by_conjugate_gradients(awkward_tables):
-    result = band_effects.band_effects(awkward_tables.run(load_readings), most_dense_bands=0)
-    assert_same_rows(result, effects_by_brute_force(awkward_tables.frame("rated")), abs_tol=1e-9)
+def visits(spark, bands_of_units):
+    rng = np.random.default_rng(4)
+    return history(
+        spark,
+        (
+            reading(unit, time, int(rng.integers(20_000, 30_000)), temperature=5.0 * band + 1)
+            for unit, bands in enumerate(bands_of_units, start=1)
+            for time, band in enumerate([*bands] * 3, start=1)
+        ),
+    )
+
+
+def assert_band_effects_are_least_squares(readings, result) -> None:
+    assert_same_rows(result, effects_by_brute_force(banded_rates(readings).toPandas()), abs_tol=1e-8)
+
+
+def test_a_long_chain_of_bands_takes_no_more_queries_than_a_short_one(spark, tmp_path):
+    n_queries = []
+    for n_bands in (5, 140):
+        readings = visits(spark, [(band, band + 1) for band in range(n_bands - 1)])
+        with logged_events(spark, tmp_path / str(n_bands)) as events:
+            result = band_effects.band_effects(readings).collect()
+        assert_band_effects_are_least_squares(readings, result)
+        n_queries.append(sum(event["Event"].endswith("SQLExecutionStart") for event in events))
+    assert 0 < n_queries[0] == n_queries[1]
+
+
+def test_units_with_faulty_thermometers_are_fitted_like_any_other(spark):
+    readings = visits(spark, [range(90), range(20, 120), (1, 2, 30), (2, 200), (300, 301), (301, 302), (400, 401)])
+    assert_band_effects_are_least_squares(readings, band_effects.band_effects(readings))
 
 
-@pytest.mark.parametrize("most_dense_bands", [0, 128])
-def test_bands_that_share_no_unit_have_no_effect(spark, most_dense_bands):
+def test_bands_that_share_no_unit_have_no_effect(spark):
     readings = (
         reading(unit, 7 * step, 30_000 - unit * step**2, 49.0, 7.0 * unit) for unit in (1, 2) for step in range(50)
     )
-    effects = band_effects.band_effects(history(spark, readings), most_dense_bands)
+    effects = band_effects.band_effects(history(spark, readings))
     assert [row.effect for row in effects.collect()] == [0, 0]
 
 
@@ -177,25 +204,36 @@ def test_few_distinct_units_each_get_a_cluster(spark, temperatures):
     assert rows_of(found) == list(enumerate(sorted(set(temperatures))))
 
 
-def test_a_planted_non_linear_effect_ranks_first(spark):
+def driving(spark, loss_at_speed):
     rng, readings = np.random.default_rng(2), []
-    for unit in range(1, 41):
+    for unit in range(1, 161):
         energy = 90_000
-        for time in range(1, 61):
+        for time in range(1, 16):
             speed = int(rng.integers(0, 100))
-            energy -= abs(speed - 50) * 4 + int(rng.integers(1, 10))
+            energy -= loss_at_speed(speed) + int(rng.integers(1, 10))
             noise = {"temperature": rng.uniform(1, 30), "m_vs": rng.uniform(1, 9), "altitude": str(rng.integers(500))}
             readings.append(reading(unit, time, energy, vehicle_speed_kph=str(speed), **noise))
-    best, *others = signal_influence.rank_signals(history(spark, readings)).orderBy("rank").collect()
-    assert best.signal == "vehicle_speed_kph" and best.importance > 0.7
-    assert best.rmse < 0.7 * best.baseline_rmse < best.rmse_without
-    assert all(other.rmse_without < 1.1 * best.rmse for other in others)
+    return history(spark, readings)
+
+
+def test_a_planted_non_linear_effect_ranks_first(spark):
+    ranked = signal_influence.rank_signals(driving(spark, lambda speed: abs(speed - 50) * 4))
+    best, *others = ranked.orderBy("rank").collect()
+    assert best.signal == "vehicle_speed_kph" and best.is_influential
+    assert best.rmse < 0.7 * best.baseline_rmse < (best.rmse**2 + best.error_increase) ** 0.5
+    assert not any(other.is_influential for other in others)
+
+
+def test_in_pure_noise_no_signal_is_influential(spark):
+    ranked = signal_influence.rank_signals(driving(spark, lambda speed: 0)).collect()
+    assert not any(row.is_influential for row in ranked) and any(row.std_error > 0 for row in ranked)
 
 
 def test_every_signal_is_ranked_from_all_rates(warehouse):
     result = warehouse.run(queries.rate_model_by_signals).toPandas().sort_values("rank")
     assert sorted(result.signal) == sorted(signal_influence.SIGNALS)
-    assert result.importance.is_monotonic_decreasing and result.importance.sum() == pytest.approx(1)
+    evidence = list(zip(result.is_influential, result.error_increase))
+    assert evidence == sorted(evidence, reverse=True)
     assert (result.n_training + result.n_held_out == len(warehouse.defined("rated"))).all()
 
 
@@ -223,7 +261,7 @@ def test_every_clean_reading_is_scored_and_fault_codes_are_flagged(warehouse):
     assert len(scores) == len(warehouse.defined("cleaned"))
     assert np.isfinite(scores.score).all()
     assert scores.is_anomaly[scores[TEMPERATURE] == -273].all()
-    assert scores.is_anomaly[scores[CHARGE] == -1].all()
+    assert scores.is_anomaly[scores[CHARGE].isin([-1, 102, 127.5])].all()
     assert scores.is_anomaly.mean() < 0.05
 
 
