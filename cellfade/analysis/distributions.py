@@ -1,8 +1,7 @@
 """The distribution of loss rates beyond their mean: quantiles, correlations, outliers, samples and intervals."""
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from cellfade.workspace import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
+_CELLS_PER_PRODUCT = 1_024
 _RESAMPLED = "band double, n_units long, resample long, n double, total double"
 
 
@@ -119,17 +119,16 @@ def _with_unit_median(rates: DataFrame, size: Size, name: str, value: str) -> Da
 def stratified_sample(readings: DataFrame, per_band: int = 200, seed: int = 0) -> DataFrame:
     """``per_band`` rates from each temperature band, drawn uniformly and repeatably, with the ``weight`` of each.
 
-    A band's sample is its rates with the least draws. They lie among the few below a threshold that is expected to let
-    through several times as many, so only those are sorted; the chance that too few pass is below 1e-80.
+    A band's sample is its rates with the least draws. Spark limits each task to its own least before the shuffle, as
+    long as ``per_band`` is within ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     rates = materialize(banded_rates(readings))
     sizes = rates.groupBy("band").agg(F.count("*").alias("n_rates"))
     return (
-        attach(rates, sizes, ["band"], "n_rates")
-        .withColumn("draw", _uniform(UNIT, TIME, F.lit(seed)))
-        .where(F.col("draw") * F.col("n_rates") < 4 * per_band + 200)
+        rates.withColumn("draw", _uniform(UNIT, TIME, F.lit(seed)))
         .withColumn("place", F.row_number().over(Window.partitionBy("band").orderBy("draw", UNIT, TIME)))
         .where(F.col("place") <= per_band)
+        .join(sizes, "band")
         .select(UNIT, TIME, "band", "velocity", F.greatest(F.col("n_rates") / per_band, F.lit(1.0)).alias("weight"))
     )
 
@@ -164,15 +163,20 @@ def bootstrap_intervals(readings: DataFrame, resamples: int = 2_000, seed: int =
 
 def _resampled_sums(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:
     """Weighted sums per band and resample. A unit's weights follow from its seed, whichever task meets it."""
-
-    @lru_cache(maxsize=1)
-    def weights(seed: int) -> np.ndarray:
-        return np.r_[1.0, np.random.default_rng(seed % 2**64).poisson(1, resamples)]
-
     for batch in batches:
-        sums, n_units = defaultdict(lambda: np.zeros((2, resamples + 1))), Counter(batch["band"].to_pylist())
-        for band, n, total, seed in zip(*batch.to_pydict().values()):
-            sums[band] += np.outer((n, total), weights(seed))
-        for band, (n, total) in sums.items():
-            constants = {"band": np.full(len(n), band), "n_units": np.full(len(n), n_units[band])}
-            yield pa.record_batch({**constants, "resample": np.arange(len(n)), "n": n, "total": total})
+        bands, band = np.unique(batch["band"], return_inverse=True)
+        subtotals = np.stack([batch["n"], batch["total"]])
+        sums = np.zeros((2, len(bands), resamples + 1))
+        for first in range(0, batch.num_rows, _CELLS_PER_PRODUCT):
+            cells = slice(first, first + _CELLS_PER_PRODUCT)
+            seeds, unit = np.unique(batch["seed"][cells], return_inverse=True)
+            weights = np.ones((len(seeds), resamples + 1))
+            weights[:, 1:] = [np.random.default_rng(seed).poisson(1, resamples) for seed in seeds.view(np.uint64)]
+            present, row = np.unique(band[cells], return_inverse=True)
+            by_unit = np.zeros((2, len(present), len(seeds)))
+            by_unit[:, row, unit] = subtotals[:, cells]
+            sums[:, present] += by_unit @ weights
+        row, resample = np.indices(sums.shape[1:]).reshape(2, -1)
+        n, total = sums.reshape(2, -1)
+        n_units = np.bincount(band)[row]
+        yield pa.record_batch({"band": bands[row], "n_units": n_units, "resample": resample, "n": n, "total": total})
