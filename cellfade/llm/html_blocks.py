@@ -70,6 +70,7 @@ class _BlockParser(HTMLParser):
         self.elements = [Element("#page")]
         self._current = self.elements[0]
         self._n_open = Counter()
+        self._follows_break = False
         self._parts: list[tuple[str, Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -80,8 +81,8 @@ class _BlockParser(HTMLParser):
                 self.handle_endtag(self._current.box.tag)
             if not self._current.is_hidden:
                 self.end_block()
-        if tag == "br":
-            self.handle_data(" ")
+        if tag == "br" and not self._current.is_hidden:
+            self._break_line()
         if tag in _VOID:
             return
         given = {name: value or "" for name, value in attrs}
@@ -108,6 +109,14 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.is_hidden:
             self._parts.append((data, self._current))
+            self._follows_break &= data.isspace()
+
+    def _break_line(self) -> None:
+        """One line break is white space, and a second in a row starts a new block."""
+        if self._follows_break:
+            self.end_block()
+        self.handle_data(" ")
+        self._follows_break = True
 
     def end_block(self) -> None:
         if text := " ".join("".join(data for data, _ in self._parts).split()):

@@ -28,6 +28,7 @@ _FURNITURE_NAMES = _DISCUSSION_NAMES | frozenset(
     "navigation newsletter notice overlay pager pagination popup promo recommended related search share sharing side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_PAGE_TAGS = ("#page", "html", "body")
 _TEXT_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _CAPACITY_PER_LOG_ODD = 100
 _FARTHEST_KIN = 4
@@ -105,11 +106,7 @@ def _unlinked_text(blocks: list[Block], elements: list[Element], excluded: set[E
 def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
     """The elements that are marked as menus, adverts, comments and the like, and all inside them."""
     amounts = _unlinked_text(blocks, elements, set())
-    around_article = {element for element in elements if element.tag in ("article", "h1", "main")}
-    for element in reversed(elements[1:]):
-        if element in around_article:
-            around_article.add(element.parent)
-
+    around_article = _around([element for element in elements if element.tag in ("article", "h1", "main")])
     furniture, in_article = set(), _within("article", elements)
     in_body_text = in_article | _within("main", elements)
     for element in elements[1:]:
@@ -119,13 +116,24 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
         is_suspect = is_page_header or is_nested or element.tag == "form" or element.names & _FURNITURE_NAMES
         # A form around the whole page, or a class like "has-sidebar" on the article's container, marks nothing.
         holds_page = element in around_article and 2 * amounts[element] > amounts[elements[0]]
-        is_wrapper = element.tag in ("html", "body", "main") or holds_page and not element.names & _DISCUSSION_NAMES
+        is_wrapper = element.tag in (*_PAGE_TAGS, "main") or holds_page and not element.names & _DISCUSSION_NAMES
         if element.parent in furniture or element.tag in _FURNITURE_TAGS or is_suspect and not is_wrapper:
             furniture.add(element)
     return furniture
 
 
+def _around(elements: list[Element]) -> set[Element]:
+    """The elements and all their ancestors."""
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
 def _within(tag: str, elements: list[Element]) -> set[Element]:
+    """Those of a page's elements that have a tag, and all inside them."""
     found = set()
     for element in elements:
         if element.tag == tag or element.parent in found:
@@ -136,18 +144,17 @@ def _within(tag: str, elements: list[Element]) -> set[Element]:
 def _core(blocks: list[Block], elements: list[Element], furniture: set[Element]) -> dict[Element, float]:
     """For each element, from -1 to 1, how surely it is part of the article.
 
-    The article is the ``article`` or else ``main`` element with the most text. A page without either says less: there
-    it is the innermost element that holds most of the text in more than one block.
+    The article is the ``article`` or else ``main`` element with a headline or the most text, or it is guessed.
     """
     amounts = _unlinked_text(blocks, elements, furniture)
     worded = [element for element in elements if amounts[element]]
     articles = [element for element in worded if element.tag == "article"]
     if declared := articles or [element for element in worded if element.tag == "main"]:
-        core, inside, outside = max(declared, key=amounts.get), 1.0, -1.0
+        headed = _around([element for element in worded if element.tag == "h1"])
+        core, inside, outside = max(declared, key=lambda element: (element in headed, amounts[element])), 1.0, -1.0
     else:
-        longest = max((block.holds.total() for block in blocks if block.box not in furniture), default=0)
-        holders = [element for element in worded if amounts[element] > max(0.7 * amounts[elements[0]], longest)]
-        core, inside, outside = holders[-1] if holders else elements[0], 0.5, -0.3
+        core = _likely_article([block for block in blocks if amounts[block.box]], worded, amounts) or elements[0]
+        inside, outside = 0.5, -0.8
 
     certainty = {None: outside}
     for element in elements:
@@ -155,6 +162,20 @@ def _core(blocks: list[Block], elements: list[Element], furniture: set[Element])
     return certainty
 
 
+def _likely_article(blocks: list[Block], elements: list[Element], amounts: Counter) -> Element | None:
+    """The innermost element with the headline and a fair amount of text, or else with most of the page's text."""
+    in_paragraphs = Counter()
+    for block in blocks:
+        in_paragraphs[block.box.parent] += min(block.holds.total(), amounts[block.box])
+    if headlines := [element for element in elements if element.tag == "h1"]:
+        fair, around = amounts[headlines[-1]] + max(in_paragraphs.values()) / 4, _around(headlines[-1:])
+        headed = [element for element in elements if element in around and amounts[element] > fair]
+        if headed and headed[-1].tag not in _PAGE_TAGS:
+            return headed[-1]
+    most = max([0.7 * in_paragraphs.total(), *(block.holds.total() for block in blocks)])
+    return next((element for element in reversed(elements) if amounts[element] > most), None)
+
+
 def _smoothness(blocks: list[Block], weights: BlockWeights) -> Iterator[tuple[int, int, float]]:
     """Edges to the block before, and to the last block under the same parent if others came between."""
     last_under = {}

@@ -31,6 +31,10 @@ LAYOUTS = {
         f'<article><header><h1>Title</h1></header><p>{A}<div class="ad-slot">{NOISE}</div><p>No.<aside>{NOISE}</aside>'
         f"<p>{B}<form><label>{NOISE}</label><input></form><p hidden>{NOISE}</p>{MENU}</article>"
     ),
+    "unmarked comments": f"<div><p>{NOISE}</div><div>{STORY}</div><div>{f'<div><b>Ann</b><p>{NOISE}</div>' * 6}</div>",
+    "longer comment": f"<article>{STORY}</article><article><p>{NOISE * 5}</p></article>",
+    "sections": f"{MENU}<div><h1>Title</h1><div><p>{A}<p>No.</div><div><p>{B}</div></div><div><p>{NOISE}</div>",
+    "line breaks": f"{MENU}<div><h1>Title</h1>{A}<br><br>No.<br> <br>{B}</div><div>Imprint</div>",
     "headline outside": f"{MENU}<div><h1>Title</h1></div><article><p>{A}<p>No.<p>{B}</article>",
 }
 MARKUP = ["<p>", "</p>", "<div ", "<a href=x>", "</a>", "<b>", "</b>", "<![", "<!--", "-->", ">", "<", "&#", "&amp"]
