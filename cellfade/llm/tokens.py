@@ -1,6 +1,7 @@
 """Documents as pieces of token ids that each fit into a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, chain, pairwise
@@ -56,6 +57,8 @@ def _encodes_words_alone(definition: dict) -> bool:
 def _cut_batches(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, by_words: bool, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core. The library's own threads would also each keep a cache for every task that the worker runs.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
