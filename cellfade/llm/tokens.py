@@ -5,7 +5,6 @@ import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, chain, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,44 +29,41 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     id alone. Every row is a document of its own, whether its id is null or repeated; other columns are ignored.
     ``tokenizer_file``, in the format of the ``tokenizers`` library, is read here and sent to the executors.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    cut = partial(
-        _cut_batches,
-        definition=documents.sparkSession.sparkContext.broadcast(definition),
-        by_words=_encodes_words_alone(json.loads(definition)),
-        capacity=capacity,
-        end_id=end_id,
-    )
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A worker unpacks a broadcast once, however many tasks it runs.
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
+    cut = partial(_cut_batches, shared=shared, capacity=capacity, end_id=end_id)
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _encodes_words_alone(definition: dict) -> bool:
-    """Whether this is a byte-level tokenizer whose tokens never reach from a word into the space after it."""
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Each token's length in bytes, if this is a byte-level tokenizer whose tokens never span the ``_word_edges``."""
+    definition = json.loads(tokenizer.to_str())
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    )
+    splits_at_words = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    spans_words = any(set(" \n.,") & set(token["content"]) or token["lstrip"] or token["rstrip"] for token in added)
+    if definition["normalizer"] or spans_words or not splits_at_words:
+        return None
+    lengths = np.array([len(tokenizer.id_to_token(token) or "") for token in range(tokenizer.get_vocab_size())])
+    for token in added:
+        lengths[token["id"]] = len(token["content"].encode())
+    return lengths
 
 
 def _cut_batches(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, by_words: bool, capacity: int, end_id: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    # A task has one core. The library's own threads would also each keep a cache for every task that the worker runs.
+    # A task has one core, and each of the library's own threads would keep a cache besides.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    token_bytes = np.array([len(tokenizer.id_to_token(token) or "") for token in range(tokenizer.get_vocab_size())])
+    tokenizer, token_bytes = shared.value
     end = np.array([end_id], ID_TYPE).tobytes()
 
     for batch in chain.from_iterable(map(_portions, batches)):
         texts = batch["text"]
-        encoded = _encode_by_words(tokenizer, token_bytes, texts) if by_words else _encode(tokenizer, texts)
+        encoded = _encode(tokenizer, texts) if token_bytes is None else _encode_by_words(tokenizer, token_bytes, texts)
         pieces = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
             data, n_ids = ids.tobytes() + end, len(ids) + 1
@@ -115,12 +111,17 @@ def _encode_by_words(tokenizer: Tokenizer, token_bytes: np.ndarray, texts: pa.Ar
 
 
 def _word_edges(data: np.ndarray) -> np.ndarray:
-    """Flag, among the places before, between and after UTF-8 bytes, each space that surely follows no white space."""
+    """Flag places before, between and after UTF-8 bytes that no token spans.
+
+    They lie before a space or line feed that surely follows no white space, and between a letter and a stop or comma.
+    """
+    before, after = data[:-1], data[1:]
     flags = np.zeros(len(data) + 1, bool)
-    flags[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
+    flags[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
     # All white space beyond ASCII has two bytes that start with C2, or three that start with E1, E2 or E3.
     flags[2:-1] &= data[:-2] != 0xC2
     flags[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    flags[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
     return flags
 
 

@@ -20,7 +20,7 @@ from tests.llm.helpers import documents, odd_rows, prose, with_clashes
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
 WORD_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-AWKWARD_PARTS = [" ", "  ", "\n", "\t", "a", "the", "'s", "'", "7", ".", "é", "漢", "あ", "😀", "<|endoftext|>", "\x1c"]
+AWKWARD_PARTS = [*" \n\r\t\x1caA'7.,é漢あ😀", "  ", "the", "'s", "<|endoftext|>"]
 UNICODE_SPACES = [chr(code) for code in (0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x205F, 0x3000)]
 
 
@@ -54,10 +54,10 @@ def n_gapless_sequences(packed, capacity: int) -> int:
 @pytest.fixture(scope="module")
 def byte_level():
     tokenizer = Tokenizer.from_file(BYTE_LEVEL)
-    return tokenizer, np.array([len(tokenizer.id_to_token(token)) for token in range(tokenizer.get_vocab_size())])
+    return tokenizer, tokens._token_bytes(tokenizer)
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=1000, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD_PARTS + UNICODE_SPACES), max_size=25).map("".join), min_size=1))
 def test_encoding_distinct_words_gives_the_ids_of_the_whole_text(byte_level, texts):
     encoded = [ids.tolist() for ids in tokens._encode_by_words(*byte_level, pa.array(texts))]
