@@ -37,6 +37,7 @@ _PADDING = bytes(64)
 # The three initial match offsets, which end the header of a trained dictionary.
 _END_OF_HEADER = struct.pack("<3I", 1, 4, 8)
 _MOST_GAIN = 10
+_MOST_DOUBTFUL_TERMS = 1000
 _N_FOLDS = 4
 
 
@@ -196,10 +197,13 @@ def _typical_terms(toxic_texts: Sequence[bytes], in_ordinary: Counter) -> list[b
     """The terms that are far more common in toxic documents than chance allows among so many, strongest first.
 
     A borderline term may owe its count to chance, so it is credited only with documents that have no certain term.
+    One that merely recurs in those enters by its checksum alone: it earns a smaller gain, which is calibrated apart.
     """
     in_toxic = Counter(chain.from_iterable(map(_vocabulary, toxic_texts)))
     share = (in_toxic.total() + 1) / (in_toxic.total() + in_ordinary.total() + 2)
-    by_chance = math.log(1 + sum(count > 1 for count in in_toxic.values()))
+
+    def by_chance(counts: Counter) -> float:
+        return math.log(1 + sum(count > 1 for count in counts.values()))
 
     def surprising(counts: Counter, least: float) -> list[bytes]:
         surprise = {}
@@ -211,9 +215,12 @@ def _typical_terms(toxic_texts: Sequence[bytes], in_ordinary: Counter) -> list[b
         return sorted((term for term in surprise if surprise[term] > least), key=lambda term: (-surprise[term], term))
 
     # In a small sample a term that seems typical by chance is a common word, and does more harm. So the bar is higher.
-    certain = surprising(in_toxic, by_chance + 20 / math.sqrt(len(toxic_texts) + 1))
+    certain = surprising(in_toxic, by_chance(in_toxic) + 20 / math.sqrt(len(toxic_texts) + 1))
     unexplained = filter(set(certain).isdisjoint, map(_vocabulary, toxic_texts))
-    return certain + surprising(Counter(chain.from_iterable(unexplained)), by_chance - 2)
+    in_unexplained = Counter(chain.from_iterable(unexplained))
+    borderline = surprising(in_unexplained, by_chance(in_unexplained))
+    doubtful = surprising(in_unexplained, 0)[len(borderline) :][:_MOST_DOUBTFUL_TERMS]
+    return certain + borderline + [term[-9:] for term in doubtful]
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
