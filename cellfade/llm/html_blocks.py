@@ -96,9 +96,10 @@ class _BlockParser(HTMLParser):
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._n_open[tag]:
-            return
-        while True:
+        while self._n_open[tag]:
+            # As in browsers, a misplaced end of bold or similar text ends no block.
+            if tag in _INLINE and tag != "a" and self._current.box is self._current:
+                return
             closed, self._current = self._current, self._current.parent
             self._n_open[closed.tag] -= 1
             if closed.box is closed and not closed.is_hidden:

@@ -8,7 +8,7 @@ paragraph stays with its article and a wordy teaser goes with its menu.
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -105,24 +105,32 @@ def _unlinked_text(blocks: list[Block], elements: list[Element], excluded: set[E
 
 def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
     """The elements that are marked as menus, adverts, comments and the like, and all inside them."""
-    amounts = _unlinked_text(blocks, elements, set())
-    around_article = _around([element for element in elements if element.tag in ("article", "h1", "main")])
-    furniture, in_article = set(), _within("article", elements)
-    in_body_text = in_article | _within("main", elements)
-    for element in elements[1:]:
-        is_page_header = (element.tag == "header" or "header" in element.names) and element not in in_body_text
+    around_headline = _around(_tagged(elements, "h1", "main"))
+    discussion = {element for element in elements if element.names & _DISCUSSION_NAMES} - around_headline
+    marked = discussion | _tagged(elements, *_FURNITURE_TAGS)
+
+    amounts = _unlinked_text(blocks, elements, _within(marked, elements))
+    articles = _tagged(elements, "article")
+    in_article, in_main = _within(articles, elements), _within(_tagged(elements, "main"), elements)
+    around_article = around_headline | _around(articles)
+    for element in elements:
+        is_header = element.tag == "header" or "header" in element.names
+        is_page_header = is_header and element not in in_article and element not in in_main
         # By the standard, an article within an article is a comment on it, or otherwise merely related.
-        is_nested = element.tag == "article" and element.parent in in_article
+        is_nested = element in articles and element.parent in in_article
         is_suspect = is_page_header or is_nested or element.tag == "form" or element.names & _FURNITURE_NAMES
         # A form around the whole page, or a class like "has-sidebar" on the article's container, marks nothing.
         holds_page = element in around_article and 2 * amounts[element] > amounts[elements[0]]
-        is_wrapper = element.tag in (*_PAGE_TAGS, "main") or holds_page and not element.names & _DISCUSSION_NAMES
-        if element.parent in furniture or element.tag in _FURNITURE_TAGS or is_suspect and not is_wrapper:
-            furniture.add(element)
-    return furniture
+        if is_suspect and not holds_page and element.tag not in (*_PAGE_TAGS, "main"):
+            marked.add(element)
+    return _within(marked, elements)
+
 
+def _tagged(elements: list[Element], *tags: str) -> set[Element]:
+    return {element for element in elements if element.tag in tags}
 
-def _around(elements: list[Element]) -> set[Element]:
+
+def _around(elements: Iterable[Element]) -> set[Element]:
     """The elements and all their ancestors."""
     found = set()
     for element in elements:
@@ -132,11 +140,11 @@ def _around(elements: list[Element]) -> set[Element]:
     return found
 
 
-def _within(tag: str, elements: list[Element]) -> set[Element]:
-    """Those of a page's elements that have a tag, and all inside them."""
-    found = set()
+def _within(outer: set[Element], elements: list[Element]) -> set[Element]:
+    """Some of a page's elements, and all inside them."""
+    found = set(outer)
     for element in elements:
-        if element.tag == tag or element.parent in found:
+        if element.parent in found:
             found.add(element)
     return found
 
@@ -150,7 +158,7 @@ def _core(blocks: list[Block], elements: list[Element], furniture: set[Element])
     worded = [element for element in elements if amounts[element]]
     articles = [element for element in worded if element.tag == "article"]
     if declared := articles or [element for element in worded if element.tag == "main"]:
-        headed = _around([element for element in worded if element.tag == "h1"])
+        headed = _around(_tagged(worded, "h1"))
         core, inside, outside = max(declared, key=lambda element: (element in headed, amounts[element])), 1.0, -1.0
     else:
         core = _likely_article([block for block in blocks if amounts[block.box]], worded, amounts) or elements[0]

@@ -32,6 +32,8 @@ LAYOUTS = {
         f"<p>{B}<form><label>{NOISE}</label><input></form><p hidden>{NOISE}</p>{MENU}</article>"
     ),
     "unmarked comments": f"<div><p>{NOISE}</div><div>{STORY}</div><div>{f'<div><b>Ann</b><p>{NOISE}</div>' * 6}</div>",
+    "tagged post": f'<div class="tag-social comments-open">{STORY}</div><ol class="comments">{f"<li>{NOISE}" * 9}</ol>',
+    "stray end tag": f"<b>{MENU}<article>{STORY.replace('No.', 'No.</b>')}</article>",
     "longer comment": f"<article>{STORY}</article><article><p>{NOISE * 5}</p></article>",
     "sections": f"{MENU}<div><h1>Title</h1><div><p>{A}<p>No.</div><div><p>{B}</div></div><div><p>{NOISE}</div>",
     "line breaks": f"{MENU}<div><h1>Title</h1>{A}<br><br>No.<br> <br>{B}</div><div>Imprint</div>",
