@@ -17,7 +17,7 @@ from cellfade.plans.landing import History, Landing
 from cellfade.plans.replay import RunHistory
 from cellfade.quality.files import check_lines
 from cellfade.session import build_session
-from cellfade.sources import filesystem, folders, results, uploads
+from cellfade.sources import filesystem, folders, result_fields, results, uploads
 from cellfade.sources.tables import TABLE_SCHEMAS
 from cellfade.streaming.backfill import watch_table
 from cellfade.streaming.intake import DistinctReadingStream, FolderStream
@@ -94,6 +94,11 @@ def read(spark: SparkSession, args: argparse.Namespace) -> None:
         _hand_over(unread, args.output and f"{args.output}/{_UNREAD_FOLDER}")
 
 
+def fields(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch what any analysis left under a result root, whatever its columns, as one row per field."""
+    _hand_over(result_fields.fetch_fields(spark, args.result_root), args.output)
+
+
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split the lines of a folder of CSV files into a clean table and a quarantine table."""
     check_lines(report.screen_folder(spark, args.data_folder, args.output_root), args.output_root)
@@ -168,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(replay, "readings", "runs", "location")
     command(consolidate, "location").add_argument("--kind", choices=_STORES, required=True)
     command(read, "result_root").add_argument("--output", **output)
+    command(fields, "result_root").add_argument("--output", **output)
     command(quarantine, "data_folder", "output_root")
     command(compact, "readings", "output_root")
     command(watch, "data_folder", "location").add_argument("--every", **every)

@@ -40,6 +40,11 @@ def is_blank(line: str) -> Column:
     return (F.ascii(line) <= ord(" ")) & ~F.col(line).rlike(r"[^\x00-\x20]")
 
 
+def quotes_close(line: str) -> Column:
+    """Whether a line ends outside double quotes."""
+    return F.regexp_count(line, F.lit('"')) % 2 == 0
+
+
 def split_cells(line: str, n_cells: str | None = None) -> Column:
     """The cells of a line, without their enclosing quotes. What follows the first ``n_cells`` is left in one piece."""
     return F.expr(_cells(line, f"{n_cells} + 1" if n_cells else "-1"))

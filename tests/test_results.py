@@ -80,6 +80,21 @@ def test_quoted_results_are_read_and_every_other_line_is_reported(spark, tmp_pat
     assert "9 lines" in caplog.text
 
 
+def test_the_fields_of_other_analyses_are_fetched_whatever_their_columns(spark, tmp_path):
+    # The cut-off and overlong lines are made up for the test.
+    stored = {
+        "fleets.csv/part-0": "Row(fleet='a, b=(c)', max(x)=None)\r\n\nRow(n='None')\nRow(n='a)\nRow(n=1,m=2)\nRow()\n ",
+        "_temporary/part-0.csv": '\N{ZERO WIDTH NO-BREAK SPACE}"a,b",c\r\n"1,5",""\r\n1\r\n1,"2\r\n',
+        "_SUCCESS": "",
+    }
+    cli.main(["fields", write_files(tmp_path / "root", stored), "--output", str(tmp_path / "out")], spark)
+    in_text = [(1, 1, "fleet", "a, b=(c)"), (1, 2, "max(x)", None), (3, 1, "n", "None"), (4, 0, None, "Row(n='a)")]
+    in_text += [(5, 0, None, "Row(n=1,m=2)"), (6, 0, None, "Row()"), (7, 0, None, " ")]
+    in_csv = [(2, 1, "a,b", "1,5"), (2, 2, "c", None), (3, 0, None, "1"), (4, 0, None, '1,"2')]
+    expected = [(path, *field) for path, fields in zip(stored, (in_text, in_csv)) for field in fields]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
+
+
 def test_a_missing_root_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="result root"):
         results.fetch(spark, str(tmp_path / "absent"))
