@@ -21,9 +21,13 @@ def with_first_line(archive: DataFrame) -> DataFrame:
     return archive.withColumns({"header": F.substring_index("content", "\n", 1), "n_bytes": n_bytes})
 
 
-def lines_after_first(archive: DataFrame, keep: Sequence[str], numbered: bool) -> DataFrame:
-    """Each ``line`` but the first of the files, with their columns ``keep``, and its ``line_no`` if asked."""
-    lines = _blocks(archive, keep).selectExpr(*keep, "first_line_no", "posexplode_outer(lines) AS (place, line)")
+def lines_after_first(archive: DataFrame, keep: Sequence[str], numbered: bool, are_small: bool = False) -> DataFrame:
+    """Each ``line`` but the first of the files, with their columns ``keep``, and its ``line_no`` if asked.
+
+    Unless the files ``are_small``, a second scan looks for those that should be shared among tasks.
+    """
+    blocks = _blocks(archive, keep, are_small)
+    lines = blocks.selectExpr(*keep, "first_line_no", "posexplode_outer(lines) AS (place, line)")
     lines = lines.withColumn("line_no", F.expr("first_line_no + place")).where("line_no > 1")
     return lines.select(*keep, *["line_no"] * numbered, "line")
 
@@ -33,12 +37,15 @@ def has_plain_path() -> Column:
     return ~F.col("path").rlike(_UNSAFE_STEP)
 
 
-def _blocks(archive: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _blocks(archive: DataFrame, keep: Sequence[str], are_small: bool) -> DataFrame:
     """The files as blocks of lines: ``keep``, ``lines`` and ``first_line_no``. Only large files are shuffled."""
     spark = archive.sparkSession
     block_bytes = BLOCK_BYTES.of(spark)
     files = archive.selectExpr(*keep, "octet_length(content) AS _bytes", r"split(content, '\n') AS lines")
-    small = files.where(f"_bytes <= {block_bytes}").selectExpr(*keep, "lines", "1L AS first_line_no")
+    whole = [*keep, "lines", "1L AS first_line_no"]
+    if are_small:
+        return files.selectExpr(*whole)
+    small = files.where(f"_bytes <= {block_bytes}").selectExpr(*whole)
 
     per_block = f"int(ceil(size(lines) * ({block_bytes} / _bytes)))"
     block = f"struct(slice(lines, start, {per_block}) AS lines, bigint(start) AS first_line_no)"

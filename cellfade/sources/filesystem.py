@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache, reduce
+from functools import cache
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -12,7 +12,6 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
-_COLLECTIONS = "org.apache.commons.collections4"
 _URI = re.compile(r"(?P<scheme>[a-zA-Z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
 
@@ -36,6 +35,12 @@ def require(spark: SparkSession, location: str, role: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether an existing location is a folder."""
+    filesystem, path = _hadoop(spark, location)
+    return filesystem.getFileStatus(path).isDirectory()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The URIs of a small folder's entries; none if it doesn't exist."""
     filesystem, path = _hadoop(spark, folder)
@@ -60,30 +65,41 @@ class Entry(NamedTuple):
     modified_ms: int
 
 
-def entry_lister(spark: SparkSession, location: str) -> Callable[[Sequence[str]], Iterator[Entry]]:
-    """A function from the URIs of folders on the file system of ``location`` to all their entries."""
+def odd_entry_finder(spark: SparkSession, location: str, odd_path: str) -> Callable[[Sequence[str]], Iterator[Entry]]:
+    """A function from the URIs of folders to their subfolders, empty files, and files whose path matches ``odd_path``.
+
+    The folders must be on the file system of ``location``. Their listings are filtered in the JVM and stay there.
+    """
     filesystem, _ = _hadoop(spark, location)
     path_class, join = getattr(spark._jvm, _HADOOP_PATH), getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join
-    iterators = getattr(spark._jvm, f"{_COLLECTIONS}.IteratorUtils")
-    as_iterator, as_list = iterators.getIterator, iterators.toList
-    collect = getattr(spark._jvm, f"{_COLLECTIONS}.CollectionUtils").collect
-    call = getattr(spark._jvm, f"{_COLLECTIONS}.TransformerUtils").invokerTransformer
+    collections, iterators, predicates, transformers = (
+        getattr(spark._jvm, f"org.apache.commons.collections4.{kind}Utils")
+        for kind in ("Collection", "Iterator", "Predicate", "Transformer")
+    )
+
+    def array(class_name: str, *elements):
+        filled = spark.sparkContext._gateway.new_array(getattr(spark._jvm, class_name), len(elements))
+        filled[:] = elements
+        return filled
+
+    def text_of(*getters: str):
+        return transformers.chainedTransformer(list(map(transformers.invokerTransformer, (*getters, "toString"))))
+
+    def matches(text, pattern: str):
+        types = array("java.lang.Class", getattr(spark._jvm, "java.lang.String")._java_lang_class)
+        test = predicates.invokerPredicate("matches", types, array("java.lang.Object", pattern))
+        return predicates.transformedPredicate(text, test)
+
+    columns = text_of("getPath", "toUri"), text_of("isDirectory"), text_of("getLen"), text_of("getModificationTime")
+    path = text_of("getPath", "toUri", "getRawPath")
+    is_odd = predicates.anyPredicate([matches(columns[1], "true"), matches(columns[2], "0"), matches(path, odd_path)])
 
     def entries(folders: Sequence[str]) -> Iterator[Entry]:
-        paths = spark.sparkContext._gateway.new_array(path_class, len(folders))
-        for place, folder in enumerate(folders):
-            paths[place] = path_class(unquote(folder))
-        statuses = as_list(as_iterator(filesystem.listStatus(paths)))
-
-        def column(*getters: str) -> list[str]:
-            """One call into the JVM for a property of all entries, where a call for each would take far longer."""
-            return join("\n", reduce(collect, map(call, getters), statuses)).split("\n")
-
-        columns = column("getPath", "toUri"), column("isDirectory"), column("getLen"), column("getModificationTime")
-        for uri, is_folder, n_bytes, modified_ms in zip(*columns):
-            if uri:
-                size = None if is_folder == "true" else int(n_bytes)
-                yield Entry(_without_empty_authority(uri), size, int(modified_ms))
+        statuses = filesystem.listStatus(array(_HADOOP_PATH, *(path_class(unquote(folder)) for folder in folders)))
+        odd = collections.select(iterators.toList(iterators.getIterator(statuses)), is_odd)
+        texts = (join("\n", collections.collect(odd, column)).splitlines() for column in columns)
+        for uri, is_folder, n_bytes, modified_ms in zip(*texts):
+            yield Entry(_without_empty_authority(uri), None if is_folder == "true" else int(n_bytes), int(modified_ms))
 
     return entries
 

@@ -8,28 +8,29 @@ a side path finds these entries, and has hidden files read through copies under
 
 import hashlib
 import io
-import re
 import shutil
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from itertools import batched, chain
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellfade.settings import BROADCAST_ROWS
-from cellfade.sources import filesystem
+from cellfade.settings import BLOCK_BYTES, BROADCAST_ROWS
+from cellfade.sources import archives, filesystem
 from cellfade.sources.filesystem import Entry
 from cellfade.workspace import work_folder
 
 # In a URI below the listed folder: a name that Spark's sources skip, or a colon, which Hadoop's readers fail on.
 _HIDDEN = r"/[._]|\._COPYING_(/|$)|:"
 _ENTRIES = pa.schema({"uri": "string", "n_bytes": "int64", "modified_ms": "int64"})
+_READ_AS = "_metadata.file_path AS _read_as"
 _LISTING_THREADS = 8
 _FOLDERS_PER_CALL = 64
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -56,20 +57,17 @@ def ordinary_entries(files: DataFrame, location: str) -> DataFrame:
 
 def overlooked_entries(spark: SparkSession, location: str, recursive: bool = False) -> DataFrame | None:
     """The listing of the empty and hidden files, and unless ``recursive`` of the subfolders; None if there are none."""
-    root, entries_of = filesystem.to_uri(spark, location), filesystem.entry_lister(spark, location)
-    is_hidden = re.compile(_HIDDEN).search
-
-    def overlooked(folders: Sequence[str]) -> list[Entry]:
-        return [
-            entry
-            for entry in entries_of(folders)
-            if not entry.n_bytes or is_hidden(entry.uri, min(len(root.rstrip("/")), entry.uri.rindex("/")))
-        ]
+    root = filesystem.to_uri(spark, location)
+    above = urlsplit(root).path.rstrip("/")
+    if not filesystem.is_folder(spark, location):
+        above = above.rpartition("/")[0]
+    find = filesystem.odd_entry_finder(spark, location, f".{{{len(above)},}}({_HIDDEN}).*")
 
     found, level = [], [root]
     with ThreadPoolExecutor(_LISTING_THREADS) as pool:
         while level:
-            entries = list(chain.from_iterable(pool.map(overlooked, batched(level, _FOLDERS_PER_CALL))))
+            in_groups = pool.map(lambda group: list(find(group)), batched(level, _FOLDERS_PER_CALL))
+            entries = list(chain.from_iterable(in_groups))
             level = [entry.uri for entry in entries if recursive and entry.n_bytes is None]
             found += (entry._asdict() for entry in entries if not recursive or entry.n_bytes is not None)
     return _as_listing(spark.createDataFrame(pa.Table.from_pylist(found, _ENTRIES)), root) if found else None
@@ -99,8 +97,8 @@ def first_line(uri: Column) -> Column:
 def lines_after_first(files: DataFrame, keep: Sequence[str], numbered: bool) -> DataFrame:
     """Each ``line`` but the first of the listed files, with their columns ``keep``, and its ``line_no`` if asked.
 
-    The files' columns are broadcast to their lines. If there are more files than the broadcast limit L, that holds only
-    for those with over 1/L of the bytes, and the lines of the evenly small rest are shuffled.
+    Small files are read whole, and large ones in splits. Their columns are broadcast to them. If there are more files
+    than the broadcast limit L, that holds for those with over 1/L of the bytes, and the evenly small rest is shuffled.
     """
     spark = files.sparkSession
     copies = work_folder(spark, "unhidden")
@@ -110,15 +108,22 @@ def lines_after_first(files: DataFrame, keep: Sequence[str], numbered: bool) ->
     if any(file.is_hidden for file in listed):
         _copy(files.where("is_hidden"), filesystem.make_folder(spark, copies))
 
-    limit = BROADCAST_ROWS.of(spark)
+    limit, block_bytes = BROADCAST_ROWS.of(spark), BLOCK_BYTES.of(spark)
     bar = sum(file.n_bytes for file in listed) // limit if len(listed) > limit else -1
-    facts = files.select("_read_as", *keep)
-    large = [uri for uri, n_bytes, _ in listed if n_bytes > bar], F.broadcast(facts.where(files["n_bytes"] > bar))
-    small = [uri for uri, n_bytes, _ in listed if n_bytes <= bar], facts
-    read = _numbered_lines if numbered else _lines
-    parts = [read(spark, uris).join(side, "_read_as") for uris, side in (large, small) if uris]
-    none = facts.limit(0).withColumns({"line": F.lit(""), "line_no": F.lit(0).cast("long")})
-    return reduce(DataFrame.union, parts or [none]).select(*keep, *["line_no"] * numbered, "line")
+    groups = defaultdict(list)
+    for uri, n_bytes, _ in listed:
+        groups[n_bytes > bar, n_bytes > block_bytes].append(uri)
+
+    def read(is_broadcast: bool, is_split: bool, uris: list[str]) -> DataFrame:
+        facts = (F.broadcast(files.where(f"n_bytes > {bar}")) if is_broadcast else files).select("_read_as", *keep)
+        if is_split:
+            lines = (_numbered_lines if numbered else _lines)(spark, uris).join(facts, "_read_as")
+            return lines.select(*keep, *["line_no"] * numbered, "line")
+        whole = _load(spark, spark.read.format("binaryFile"), uris).selectExpr(_READ_AS, "string(content)")
+        return archives.lines_after_first(whole.join(facts, "_read_as"), keep, numbered, are_small=True)
+
+    parts = [read(*kind, uris) for kind, uris in groups.items()] or [read(True, False, [])]
+    return reduce(DataFrame.union, parts)
 
 
 def _list(spark: SparkSession, location: str, recursive: bool) -> DataFrame:
@@ -150,13 +155,13 @@ def _as_listing(entries: DataFrame, root: str) -> DataFrame:
 def _lines(spark: SparkSession, uris: list[str]) -> DataFrame:
     """The CSV source drops each file's first line. With a delimiter that no line can hold, it leaves the rest whole."""
     reader = spark.read.format("csv").schema("line string").options(header=True, lineSep="\n", sep="\n\n", quote="")
-    return _load(spark, reader, uris).selectExpr("_metadata.file_path AS _read_as", "line")
+    return _load(spark, reader, uris).selectExpr(_READ_AS, "line")
 
 
 def _numbered_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
     """Lines are numbered within each split of a file, and offset by the counts of the splits before it."""
     lines = _load(spark, spark.read.format("text").option("lineSep", "\n"), uris).selectExpr(
-        "_metadata.file_path AS _read_as", "_metadata.file_block_start AS _split", "value AS line"
+        _READ_AS, "_metadata.file_block_start AS _split", "value AS line"
     )
     split = ["_read_as", "_split"]
     n_before = F.sum("count").over(Window.partitionBy("_read_as").orderBy("_split")) - F.col("count")

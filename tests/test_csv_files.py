@@ -13,6 +13,7 @@ from cellfade.functions.csv_text import split_cells
 from cellfade.plans import queries
 from cellfade.quality import files
 from cellfade.schema import READING_SCHEMA, REQUIRED_NAMES, SOURCE_FILE, TIME, UNIT
+from cellfade.settings import BLOCK_BYTES
 from cellfade.sources import archives, csv_files, folders
 from cellfade.sources.tables import TABLE_SCHEMAS, load_table
 from cellfade.streaming.queries import stream_csv_folder
@@ -90,22 +91,24 @@ def test_a_missing_folder_is_reported(spark, tmp_path):
         folders.list_folder(spark, str(tmp_path / "absent"))
 
 
-@pytest.mark.parametrize("split_bytes", [23, 1_000])
+@pytest.mark.parametrize("split_bytes", [1, 23, 1_000, 5_000])
 def test_splits_hold_every_line_once_with_its_number(spark, tmp_path, split_bytes):
     lines = [HEADER, *(f"{csv_line(1, time)},{'é' * (time % 5)}" if time % 7 else "" for time in range(40))]
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+    with configured(spark, dict.fromkeys([BLOCK_BYTES.key, "spark.sql.files.maxPartitionBytes"], str(split_bytes))):
         listing = folders.list_folder(spark, write_files(tmp_path, {"large.csv": "\r\n".join(lines)}))
         found, unnumbered = (rows_of(csv_files.data_lines(listing, [], numbered)) for numbered in (True, False))
     assert found == [(line_no, line) for line_no, line in enumerate(lines, start=1) if line_no > 1 and line]
     assert unnumbered == sorted((line,) for _, line in found)
 
 
-def test_a_folder_and_an_archive_give_the_same_lines_whatever_they_hold(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", ["1000", "1000000"])
+def test_a_folder_and_an_archive_give_the_same_lines_whatever_they_hold(spark, tmp_path, block_bytes):
     lines = ["\t", "\x00", " ", "\r\r", "a\rb", '"open', "#x", "\\", '""', " padded ", "a\x00b", HEADER, "x" * 100_000]
     contents = {name: csv_file(*lines) for name in ("a.csv", "10:30.csv", "_b=1.csv", "._c.csv")}
     archive = table(spark, "path string, content string", contents.items())
     listing = folders.list_folder(spark, write_files(tmp_path / "_a folder 100%", contents))
-    assert_same_rows(csv_files.data_lines(listing, ["path"]), csv_files.data_lines(archive, ["path"]))
+    with configured(spark, {BLOCK_BYTES.key: block_bytes}):
+        assert_same_rows(csv_files.data_lines(listing, ["path"]), csv_files.data_lines(archive, ["path"]))
 
 
 def test_a_header_of_any_length_is_read(spark, tmp_path):
@@ -123,9 +126,15 @@ def test_listings_and_data_lines_need_no_python_and_no_shuffle(spark, tmp_path,
     for frame, n_rows in ((rows, 40), (folders.list_folder(spark, folder), 41), (folders.list_tree(spark, folder), 42)):
         assert frame.count() == n_rows
         frame.explain()
-    plans = capsys.readouterr().out
-    assert not re.search("Python|Arrow|Pandas|Exchange (hash|Round)", plans)
-    assert len(re.findall("FileScan (?:csv|text)", plans)) == 1
+        plan = capsys.readouterr().out
+        assert not re.search("Python|Arrow|Pandas|Exchange (hash|Round)", plan)
+        assert len(re.findall("FileScan (?!parquet)", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["a.csv", "_a.csv"])
+def test_a_single_file_is_listed_and_read(spark, tmp_path, name):
+    listing = folders.list_tree(spark, f"{write_files(tmp_path, {name: csv_file('x')})}/{name}")
+    assert rows_of(csv_files.data_lines(listing, ["path"])) == [(name, "x")]
 
 
 def test_paths_that_cannot_be_unpacked_change_no_result_and_escape_nowhere(spark, tmp_path):
