@@ -40,6 +40,7 @@ _NO_SIGNAL = -1
 _N_QUANTILES = 101
 # Gauge noise is divided by the length of the interval, so a rate weighs by that length, up to a day.
 _LONGEST_WEIGHED_SECONDS = 86_400
+_LEAST_LEAF = {"minInstancesPerNode": 20, "minWeightFractionPerNode": 0.02}
 # A dozen signals are tested at once. At this many standard errors, noise alone seldom makes any of them influential.
 _SIGNIFICANCE = 3
 
@@ -82,9 +83,7 @@ def rank_signals(readings: DataFrame, n_trees: int = 20, max_depth: int = 6, see
     label = F.least(F.greatest("velocity", F.lit(limits[0])), F.lit(limits[1]))
     examples = rates.withColumns({"values": F.array(*filled), "label": label})
     training = examples.where("NOT held_out").withColumn("features", array_to_vector("values"))
-    forest = RandomForestRegressor(
-        numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=20, weightCol="weight", seed=seed
-    )
+    forest = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, weightCol="weight", seed=seed, **_LEAST_LEAF)
     training_mean = training.agg(F.expr("sum(weight * label) / sum(weight)")).first()[0]
     predicted = forest.fit(training).transform(_trials(examples.where("held_out"), quantiles))
     scores = {row.scrambled: row for row in _held_out_errors(predicted, training_mean).collect()}
