@@ -24,7 +24,7 @@ REMOVED = "removed"
 _BATCH = "_batch"
 _WRITE_FOLDER = re.compile(r"/(?P<kind>batch|bundle|snapshot)-(?P<batch>\d+)-\w+\Z")
 # Parquet keeps the range of each page, and a scan skips the pages that its filter rules out.
-_SORTED_PAGE_ROWS = 500
+_SORTED_PAGE_ROWS = 200
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
