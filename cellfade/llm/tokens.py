@@ -11,14 +11,18 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from cellfade.llm.corpus import or_empty
 
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 16 * 1024 * 1024
-_WORDS_PER_CALL = 256
+_PIECES = pa.schema({"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
+_TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
+_PIECES_AT_ONCE = 512
+_TEXTS_PER_CALL = 16
+_WORDS_PER_RUN = 256
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -36,7 +40,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
     cut = partial(_cut_batches, shared=shared, capacity=capacity, end_id=end_id)
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
@@ -61,18 +65,19 @@ def _cut_batches(
     tokenizer, token_bytes = shared.value
     end = np.array([end_id], ID_TYPE).tobytes()
 
-    for batch in chain.from_iterable(map(_portions, batches)):
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
         texts = batch["text"]
         encoded = _encode(tokenizer, texts) if token_bytes is None else _encode_by_words(tokenizer, token_bytes, texts)
-        pieces = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
             data, n_ids = ids.tobytes() + end, len(ids) + 1
             edges = [0, *range(n_ids % capacity or capacity, n_ids + 1, capacity)]
             for piece, (start, stop) in enumerate(pairwise(edges)):
-                content = data[start * ID_TYPE.itemsize : stop * ID_TYPE.itemsize]
-                pieces.append((doc_id, piece, start, stop - start, content))
-        types = {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
-        yield pa.record_batch(list(zip(*pieces)), schema=pa.schema(types))
+                yield doc_id, piece, start, stop - start, data[start * ID_TYPE.itemsize : stop * ID_TYPE.itemsize]
+
+    for portion in chain.from_iterable(map(_portions, batches)):
+        for rows in batched(pieces(portion), _PIECES_AT_ONCE):
+            yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
+        pa.default_memory_pool().release_unused()
 
 
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -85,7 +90,7 @@ def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    for group in batched(texts.to_pylist(), 64):
+    for group in batched(texts.to_pylist(), _TEXTS_PER_CALL):
         for encoding in tokenizer.encode_batch_fast(group, add_special_tokens=False):
             yield np.array(encoding.ids, ID_TYPE)
 
@@ -101,7 +106,7 @@ def _encode_by_words(tokenizer: Tokenizer, token_bytes: np.ndarray, texts: pa.Ar
     # The distinct words lie end to end. They are passed on in runs, broken wherever two of them could share a token.
     distinct, distinct_edges = _buffers(words.dictionary)
     breaks = ~_word_edges(distinct)[distinct_edges]
-    breaks[::_WORDS_PER_CALL] = True
+    breaks[::_WORDS_PER_RUN] = True
     ids = np.concatenate([np.empty(0, ID_TYPE), *_encode(tokenizer, _strings(distinct, distinct_edges[breaks]))])
     id_edges = np.searchsorted(np.cumsum(token_bytes[ids]), distinct_edges, side="right")
     ids_of_word = pa.LargeListArray.from_arrays(id_edges, ids)
