@@ -48,7 +48,7 @@ class Training:
     sample_documents: int = 4000
     sample_bytes: int = 12 * 1024 * 1024
     dictionary_bytes: int = 48 * 1024
-    window_words: int = 8
+    window_words: int = 4
 
 
 class Dictionaries(NamedTuple):
@@ -63,7 +63,7 @@ class Dictionaries(NamedTuple):
         toxic, ordinary = _compressor(self.ordinary + self.toxic), _compressor(self.ordinary)
 
         def gains(text: bytes) -> np.ndarray:
-            windows = [b"".join(terms) + _PADDING for terms in batched(_terms(_words(text)), self.window_words)]
+            windows = list(map(b"".join, batched(_terms(_words(text)), self.window_words)))
             return np.clip(_lengths(ordinary, windows) - _lengths(toxic, windows), 0, _MOST_GAIN)
 
         return gains
@@ -186,8 +186,7 @@ def _train(folds: Sequence[_Fold], training: Training) -> Dictionaries:
     toxic = _dictionary(typical, training.dictionary_bytes)
 
     others = sorted(in_ordinary.keys() - set(typical))
-    padded = [term + _PADDING for term in others]
-    gains = (_lengths(_compressor(b""), padded) - _lengths(_compressor(toxic), padded)).tolist()
+    gains = (_lengths(_compressor(b""), others) - _lengths(_compressor(toxic), others)).tolist()
     confusion = {term: gain**2 * in_ordinary[term] for term, gain in zip(others, gains) if gain > 0}
     lookalikes = heapq.nlargest(training.dictionary_bytes // 8, confusion, key=confusion.get)
     return Dictionaries(toxic, _dictionary(lookalikes, training.dictionary_bytes), training.window_words)
@@ -242,7 +241,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _lengths(compressor: zstandard.ZstdCompressor, windows: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
+    return np.array([len(compressor.compress(window + _PADDING)) for window in windows], np.int64)
 
 
 def _evidence(gains: Sequence[np.ndarray], is_toxic: np.ndarray) -> np.ndarray:
