@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.llm.corpus import utf8
+from cellfade.llm.logistic import fit_logistic, logistic
 from cellfade.workspace import materialize
 
 # Folds ASCII letters to lower case and turns all other ASCII but digits into spaces.
@@ -84,7 +85,7 @@ class ToxicityModel(NamedTuple):
             gains = self.dictionaries.gain_meter()
             for texts in batches:
                 features = np.array([_features(self.evidence[gains(text.as_py())]) for text in texts])
-                yield pa.array(_logistic(features.reshape(-1, len(self.coefficients)) @ self.coefficients))
+                yield pa.array(logistic(features.reshape(-1, len(self.coefficients)) @ self.coefficients))
 
         return toxicity(utf8(text))
 
@@ -262,17 +263,7 @@ def _features(evidence: np.ndarray) -> tuple[float, float, float]:
 
 
 def _calibrate(features: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Ridge logistic regression by Newton's method, with the classes weighted back to their shares in the corpus."""
+    """The logistic curve, with the classes weighted back to their shares in the corpus."""
     class_sizes = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
     weights = np.where(is_toxic, toxic_share, 1 - toxic_share) * len(is_toxic) / class_sizes
-    ridge = 0.1 * np.eye(features.shape[1])
-    coefficients = np.zeros(features.shape[1])
-    for _ in range(30):
-        fitted = _logistic(features @ coefficients)
-        curvature = (features.T * weights * fitted * (1 - fitted)) @ features + ridge
-        coefficients += np.linalg.solve(curvature, features.T @ (weights * (is_toxic - fitted)) - ridge @ coefficients)
-    return coefficients
-
-
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+    return fit_logistic(features, is_toxic, weights, prior=np.zeros(features.shape[1]))

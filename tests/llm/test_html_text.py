@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cellfade.llm import queries
-from cellfade.llm.html_text import BlockWeights, extract_main_text, main_text
+from cellfade.llm.html_text import BlockWeights, extract_main_text, fit_block_weights, main_text
 from cellfade.llm.mincut import source_side
 from tests.helpers import assert_same_rows, table
 from tests.llm.helpers import prose, with_clashes
@@ -81,6 +81,18 @@ def test_broken_markup_never_fails(page):
     assert isinstance(main_text(page), str)
 
 
+def test_the_classifier_learns_a_site_whose_content_is_lists_of_links(spark):
+    def page(seed: int) -> tuple[str, str]:
+        titles = [prose(3, 10 * seed + number) for number in range(4)]
+        links = "".join(f'<li><a href="/x">{title}</a>' for title in titles)
+        return f"<nav>{MENU}</nav><article><p>{A}</p><ul>{links}</ul></article>{MENU}", "\n\n".join([A, *titles])
+
+    known = table(spark, "html string, text string", [*map(page, range(20)), (None, ""), (MENU, None)])
+    unseen, text = page(99)
+    assert main_text(unseen) == A and main_text(unseen, fit_block_weights(known)) == text
+    assert fit_block_weights(known.limit(0)) == BlockWeights()
+
+
 def test_odd_pages(spark):
     long, deep = f"<article>{f'<p>{A}' * 5000}", f"{'<div><b>' * 5000}<p>{A}"
     rows = [(1, None), (2, ""), (None, f"<nav>{MENU}</nav>"), (3, long), (4, deep), (5, A), (5, A)]
