@@ -83,8 +83,10 @@ def linked_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash())
     A probe's matches never become rows of their own: each task reduces them to one link per fingerprint.
     """
     matches = F.expr(f"filter(members, member -> bit_count(member ^ fingerprint) <= {settings.max_distance})")
+    # Spark would size the probes like the table that they are spun from, and might broadcast them.
     fetched = (
         _probes(fingerprints, settings)
+        .hint("merge")
         .join(_tables(fingerprints, settings), "bucket")
         .select("fingerprint", F.array_remove(matches, F.col("fingerprint")).alias("matches"))
         .where(F.size("matches") > 0)
