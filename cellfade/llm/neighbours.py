@@ -88,7 +88,8 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, search: Search =
         block_rows=index.block_rows,
     )
     visits = queries.mapInArrow(route, "leaf int, block long, query_ids array<long>, query_values array<double>")
-    meetings = visits.join(_blocks(index), ["leaf", "block"])
+    # Spark would size the visits like the queries that they are spun from, and might broadcast them.
+    meetings = visits.hint("merge").join(_blocks(index), ["leaf", "block"])
     n_blocks = sum(-(-size // index.block_rows) for size in index.leaf_sizes.values())
     best = _merged(meetings.mapInArrow(partial(_search_blocks, k=search.k), _FINDS), search.k, n_blocks)
     ranked = best.select("query_id", F.posexplode("found"))
