@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from cellfade.settings import BLOCK_BYTES, BROADCAST_ROWS
 from cellfade.sources import archives, filesystem
-from cellfade.sources.filesystem import Entry
 from cellfade.workspace import work_folder
 
 # In a URI below the listed folder: a name that Spark's sources skip, or a colon, which Hadoop's readers fail on.
