@@ -153,7 +153,7 @@ def _as_listing(entries: DataFrame, root: str) -> DataFrame:
 
 def _lines(spark: SparkSession, uris: list[str]) -> DataFrame:
     """The CSV source drops each file's first line. With a delimiter that no line can hold, it leaves the rest whole."""
-    reader = spark.read.format("csv").schema("line string").options(header=True, lineSep="\n", sep="\n\n", quote="")
+    reader = spark.read.format("csv").schema("line string").options(header=True, lineSep="\n", sep="\n", quote="")
     return _load(spark, reader, uris).selectExpr(_READ_AS, "line")
 
 
