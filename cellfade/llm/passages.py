@@ -60,8 +60,8 @@ def remove_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking
     Passages are compared word by word, whatever white space lies between. A null text stays null. Rows without an id
     come last. Rows that agree in id and text are one document, and are all trimmed alike.
 
-    Nothing is cut that is not part of a long enough repeat. As a passage is compared only with the first place of its
-    chunks, a few words may stay at its edge that agree with some later place.
+    Nothing is cut that is not part of a long enough repeat. A passage is compared only with the first place of its
+    chunks, so words can stay that are part of a long repeat only with a later place, as among many near copies.
     """
     row = (
         F.col("row")
