@@ -1,13 +1,16 @@
 """Removing repeated passages, found by content-defined chunking with a gear rolling hash.
 
 A text is cut at the word ends where the rolling hash is lower than at all word ends nearby. The cuts depend only on the
-words around them, so a passage falls into the same chunks wherever it stands and whatever is inserted before it. Chunks
-are deduplicated by digest. A passage seldom starts or ends on a cut, so each stretch of repeated chunks is then grown,
-word by word, along the text where it first occurred.
+words around them, so a passage falls into the same chunks wherever it stands and whatever is inserted before it.
+
+A word is removed if it lies in a window of ``min_words`` words that occurs earlier. Each window picks one of its chunks
+as its anchor, and equal windows pick the same. Adjoining windows with one anchor form a stretch. A stretch whose anchor
+occurs once holds no repeat, and one whose words occur earlier is removed whole. Only stretches that share an anchor but
+differ, as at the ends of a passage, are compared window by window.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -18,14 +21,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellfade.llm.corpus import KEY, WORD, keyed, utf8, words
+from cellfade.llm.corpus import KEY, WORD, keyed, utf8
 from cellfade.operators.skew import spread_join
 from cellfade.workspace import materialize
 
 # A fixed random number for each byte. With 16 bits, a byte has left the hash 16 bytes later.
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
+# The most words, each with its space, that those 16 bytes can belong to.
+_HASHED_WORDS = 8
 _DOCUMENTS_AT_ONCE = 2048
-_ORIGIN = ["origin_id", "origin_variant"]
+_STRETCH = {"start": "int", "stop": "int", "anchor": "long", "digest": "long"}
+_CONTENT = ["anchor", "digest"]
 _TRIMMED = "text string, n_removed_words long, removed array<struct<start: long, stop: long, first_seen_in: long>>"
 
 
@@ -41,16 +47,6 @@ class Chunking:
     radius: int = 3
     max_chunk_words: int = 24
 
-    @property
-    def seed_words(self) -> int:
-        """The adjoining words in repeated chunks that make a place worth comparing with its first occurrence."""
-        return self.min_words // 4
-
-    @property
-    def reach(self) -> int:
-        """How far a match is grown: over a broken chunk, the radius and the hash's 16 bytes, and to ``min_words``."""
-        return max(self.max_chunk_words + self.radius + 8, self.min_words)
-
 
 def remove_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Cut from each ``text`` the passages that occur earlier: under a smaller ``doc_id``, or before in the same text.
@@ -60,8 +56,8 @@ def remove_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking
     Passages are compared word by word, whatever white space lies between. A null text stays null. Rows without an id
     come last. Rows that agree in id and text are one document, and are all trimmed alike.
 
-    Nothing is cut that is not part of a long enough repeat. A passage is compared only with the first place of its
-    chunks, so words can stay that are part of a long repeat only with a later place, as among many near copies.
+    A word is cut exactly if it lies in ``min_words`` consecutive words that also start at any earlier place. The two
+    places may overlap, so a long run of one phrase shrinks to that phrase.
     """
     row = (
         F.col("row")
@@ -88,10 +84,25 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 def chunk(text: bytes, chunking: Chunking = Chunking()) -> tuple[np.ndarray, np.ndarray]:
     """The word numbers at the edges of a text's chunks, and the chunks' 64-bit digests."""
+    spaced, offsets = _spaced(text)
+    edges, _ = _edges(spaced, offsets, chunking)
+    return edges, _digests(spaced, offsets[edges[:-1]], offsets[edges[1:]])
+
+
+def _spaced(text: bytes) -> tuple[bytes, np.ndarray]:
+    """A text with one space after each word, and the offsets of its words and of its end."""
     spaced = b" ".join([*text.split(), b""])
-    data = np.frombuffer(spaced, np.uint8)
-    word_ends = np.flatnonzero(data == ord(" "))
-    hashes = gear_hashes(data)[word_ends]
+    return spaced, np.append(0, np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" ")) + 1)
+
+
+def _digests(spaced: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    digests = [xxhash.xxh3_64_digest(spaced[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist())]
+    return np.frombuffer(b"".join(digests), "<i8")
+
+
+def _edges(spaced: bytes, offsets: np.ndarray, chunking: Chunking) -> tuple[np.ndarray, np.ndarray]:
+    """The word numbers at the edges of the chunks, and for each chunk whether the hash chose its start."""
+    hashes = gear_hashes(np.frombuffer(spaced, np.uint8))[offsets[1:] - 1]
 
     is_cut = np.zeros(len(hashes), bool)
     is_cut[chunking.radius : -chunking.radius] = True
@@ -101,141 +112,127 @@ def chunk(text: bytes, chunking: Chunking = Chunking()) -> tuple[np.ndarray, np.
     cuts = [0, *(np.flatnonzero(is_cut) + 1).tolist(), len(hashes)]
     starts = (start for first, stop in pairwise(cuts) for start in range(first, stop, chunking.max_chunk_words))
     edges = np.array([*starts, len(hashes)], np.int32)
+    return edges, np.append(False, is_cut)[edges[:-1]]
 
-    offsets = np.append(0, word_ends + 1)[edges].tolist()
-    digests = b"".join([xxhash.xxh3_64_digest(spaced[start:stop]) for start, stop in pairwise(offsets)])
-    return edges, np.frombuffer(digests, "<i8")
+
+def _stretches(text: bytes, chunking: Chunking) -> tuple[np.ndarray, ...]:
+    """The ``_STRETCH`` columns of a text. Each of its windows belongs to one stretch.
+
+    A chunk's context is the words that decide its cuts, its own included. A window's anchor is the context of the first
+    chunk with the least digest, among the contexts that lie within it. A window that holds none is its own anchor.
+    """
+    spaced, offsets = _spaced(text)
+    edges, is_chosen = _edges(spaced, offsets, chunking)
+    firsts, ends = edges[:-1][is_chosen], edges[1:][is_chosen]
+    best_last = np.argsort(_digests(spaced, offsets[firsts], offsets[ends]), kind="stable")[::-1]
+    firsts, ends = firsts[best_last] - chunking.radius - _HASHED_WORDS, ends[best_last] + chunking.radius
+
+    windows = np.arange(len(offsets) - chunking.min_words, dtype=np.int32)
+    picks = windows + len(firsts)
+    holders = zip(np.maximum(ends - chunking.min_words, 0).tolist(), firsts.tolist())
+    for number, (earliest, latest) in enumerate(holders):
+        if earliest <= latest:
+            picks[earliest : latest + 1] = number
+    firsts, ends = np.append(firsts, windows), np.append(ends, windows + chunking.min_words)
+
+    is_edge = np.ones(len(windows) + 1, bool)
+    is_edge[1:-1] = picks[1:] != picks[:-1]
+    starts, stops = windows[is_edge[:-1]], windows[is_edge[1:]] + chunking.min_words
+    anchors = _digests(spaced, offsets[firsts[picks[starts]]], offsets[ends[picks[starts]]])
+    return starts, stops, anchors, _digests(spaced, offsets[starts], offsets[stops])
+
+
+def _windows(text: bytes, stretches: list[dict], min_words: int) -> tuple[np.ndarray, ...]:
+    """The ``_STRETCH`` columns for each single window of some of a text's stretches."""
+    spaced, offsets = _spaced(text)
+    ranges = [np.arange(stretch["start"], stretch["stop"] - min_words + 1, dtype=np.int32) for stretch in stretches]
+    anchors = np.repeat(np.array([stretch["anchor"] for stretch in stretches], np.int64), list(map(len, ranges)))
+    starts = np.concatenate(ranges)
+    return starts, starts + min_words, anchors, _digests(spaced, offsets[starts], offsets[starts + min_words])
 
 
 def _trimmed_rows(documents: DataFrame, chunking: Chunking) -> DataFrame:
     """Each ``row`` with its new text, and what was ``trimmed`` from it, if anything."""
     rows = keyed(documents)
-    matches = _matches(_later_occurrences(rows, chunking), chunking)
-    per_document = _with_margins(matches, rows, chunking).groupBy(*KEY).agg(F.collect_list("match").alias("matches"))
+    match = F.struct("start", "stop", "origin_id")
+    per_document = _matches(rows, chunking).groupBy(*KEY).agg(F.collect_list(match).alias("matches"))
     affected_text = F.when(F.isnotnull("matches"), F.make_valid_utf8("row.text"))
-    trimmed = rows.join(per_document, KEY, "left").select("row", _trimmed(affected_text, chunking).alias("trimmed"))
+    trimmed = rows.join(per_document, KEY, "left").select("row", _trimmed(affected_text).alias("trimmed"))
     return trimmed.withColumn("row", F.col("row").withField("text", F.coalesce("trimmed.text", "row.text")))
 
 
-def _chunk_batches(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
-    """One row per chunk, with its place in words."""
+def _matches(rows: DataFrame, chunking: Chunking) -> DataFrame:
+    """Ranges of words that occur earlier. Together they hold every window that does."""
+    texts = rows.select(*KEY, utf8("row.text").alias("text"))
+    stretches = _stretch_table(texts, partial(_stretches, chunking=chunking))
+    firsts, later_stretches = _first_and_later(_sharing_an_anchor(stretches))
+
+    # A window's first place lies in the first copy of a stretch, so the later copies need not be looked into.
+    stretch = F.struct("start", "stop", "anchor")
+    asked = materialize(_sharing_an_anchor(firsts).groupBy(*KEY).agg(F.collect_list(stretch).alias("stretches")))
+    compared = spread_join(texts, asked.select(*KEY), KEY, "left_semi").dropDuplicates(KEY).join(asked, KEY)
+    _, later_windows = _first_and_later(_stretch_table(compared, partial(_windows, min_words=chunking.min_words)))
+    return later_stretches.distinct().union(later_windows)
+
+
+def _stretch_table(texts: DataFrame, find: Callable) -> DataFrame:
+    """Store each document's ``KEY`` with the ``_STRETCH`` columns that ``find`` makes of its other columns."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in (dict.fromkeys(KEY, "long") | _STRETCH).items())
+    return materialize(texts.mapInArrow(partial(_stretch_batches, find=find), schema))
+
+
+def _stretch_batches(batches: Iterator[pa.RecordBatch], find: Callable) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, batch.num_rows, _DOCUMENTS_AT_ONCE):
             part = batch.slice(first, _DOCUMENTS_AT_ONCE)
-            edges, digests = zip(*(chunk(text.as_py(), chunking) for text in part["text"]))
-            owners = np.repeat(np.arange(part.num_rows), [len(of_text) for of_text in digests])
-            yield pa.record_batch(
-                {
-                    **{name: part[name].take(owners) for name in KEY},
-                    "start": np.concatenate([of_text[:-1] for of_text in edges]),
-                    "stop": np.concatenate([of_text[1:] for of_text in edges]),
-                    "digest": np.concatenate(digests),
-                }
-            )
-
-
-def _later_occurrences(rows: DataFrame, chunking: Chunking) -> DataFrame:
-    """The chunks whose digest occurs earlier, with the ``_ORIGIN`` that has it first and the ``shift`` to its place."""
-    chunks = rows.select(*KEY, utf8("row.text").alias("text")).mapInArrow(
-        partial(_chunk_batches, chunking=chunking), "id long, variant long, start int, stop int, digest long"
-    )
-    # Chunking twice is cheaper than storing the chunks, most of which occur once and end here.
-    recurring = materialize(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-    shared = materialize(chunks.join(recurring, "digest", "left_semi"))
-    place = F.struct(*KEY, "start")
-    firsts = materialize(shared.groupBy("digest").agg(F.min(place).alias("first")))
-    later = shared.join(firsts, "digest").where(place != F.col("first"))
-    origin = (F.col("first")[key].alias(name) for key, name in zip(KEY, _ORIGIN))
-    return materialize(later.select(*KEY, "start", "stop", *origin, F.expr("first.start - start AS shift")))
-
-
-def _matches(later: DataFrame, chunking: Chunking) -> DataFrame:
-    """Merge chunks that adjoin both here and in their origin, where enough repeated chunks of any origin adjoin."""
-    size = F.col("stop") - F.col("start")
-    diagonal = [*KEY, *_ORIGIN, "shift"]
-
-    def stretch(among: list[str]) -> Column:
-        """The words skipped so far, which stays the same along adjoining chunks."""
-        return F.col("stop") - F.sum(size).over(Window.partitionBy(*among).orderBy("start"))
-
-    return materialize(
-        later.distinct()
-        .withColumn("run", stretch(KEY))
-        .withColumn("run_words", F.sum(size).over(Window.partitionBy(*KEY, "run")))
-        .where(F.col("run_words") >= chunking.seed_words)
-        .withColumn("match", stretch(diagonal))
-        .groupBy(*diagonal, "match")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-        .drop("match")
-    )
+            found = [find(*(value.as_py() for value in row)) for row in zip(*part.drop_columns(KEY).columns)]
+            owners = np.repeat(np.arange(part.num_rows), [len(of_text[0]) for of_text in found])
+            columns = dict(zip(_STRETCH, map(np.concatenate, zip(*found))))
+            yield pa.record_batch({name: part[name].take(owners) for name in KEY} | columns)
 
 
-def _with_margins(matches: DataFrame, rows: DataFrame, chunking: Chunking) -> DataFrame:
-    """Each ``match`` once per side, with the ``margin`` of words that lie beyond that side in its origin."""
-    is_before = F.col("is_before")
-    sides = matches.withColumn("is_before", F.explode(F.lit([True, False])))
-    sides = sides.withColumn("edge", F.when(is_before, F.col("start")).otherwise(F.col("stop")) + F.col("shift"))
-    # An origin is asked for each of its chunk edges at most twice, however many documents repeat it.
-    asked = materialize(sides.groupBy(*_ORIGIN).agg(F.collect_set(F.struct("edge", "is_before"))).toDF(*KEY, "edges"))
+def _sharing_an_anchor(stretches: DataFrame) -> DataFrame:
+    recurring = materialize(stretches.groupBy("anchor").count().where("count > 1").select("anchor"))
+    return materialize(stretches.join(recurring, "anchor", "left_semi"))
 
-    def with_margin(side: Column) -> Column:
-        first = F.when(side["is_before"], F.greatest(side["edge"] - chunking.reach, F.lit(0))).otherwise(side["edge"])
-        length = F.when(side["is_before"], side["edge"] - first).otherwise(chunking.reach)
-        return side.withField("margin", F.array_join(F.slice("words", first + 1, length), " "))
 
-    origins = spread_join(rows.select(*KEY, "row.text"), asked.select(*KEY), KEY, "left_semi").dropDuplicates(KEY)
-    # A generator holds the words, or the optimizer would move their extraction into the lambda and repeat it per edge.
-    worded = origins.join(asked, KEY).withColumn("words", F.explode(F.array(words(F.make_valid_utf8("text")))))
-    margins = worded.select(*KEY, F.inline(F.transform("edges", with_margin)))
-    match = F.struct("start", "stop", "origin_id", "is_before", "margin").alias("match")
-    margins = margins.withColumnsRenamed(dict(zip(KEY, _ORIGIN)))
-    return sides.join(margins, [*_ORIGIN, "edge", "is_before"]).select(*KEY, match)
+def _first_and_later(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first stretch of each content, and the places of the others with the ``origin_id`` of that first one."""
+    place = F.struct(*KEY, "start", "stop")
+    firsts = materialize(stretches.groupBy(*_CONTENT).agg(F.min(place).alias("first")))
+    later = stretches.join(firsts, _CONTENT).where(place != F.col("first"))
+    later = materialize(later.select(*KEY, "start", "stop", F.col("first.id").alias("origin_id")))
+    return firsts.select("first.*", "anchor"), later
 
 
-def _trimmed(text: Column, chunking: Chunking) -> Column:
+def _trimmed(text: Column) -> Column:
     """The ``_TRIMMED`` fields of a text with ``matches``; null if nothing is to be cut."""
     span = pa.struct(dict.fromkeys(["start", "stop", "first_seen_in"], pa.int64()))
     fields = pa.struct({"text": pa.string(), "n_removed_words": pa.int64(), "removed": pa.list_(span)})
 
     @F.arrow_udf(_TRIMMED)
     def trim(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        pairs = ((text.as_py(), sides.as_py()) for text, sides in zip(texts, matches))
-        return pa.array([_trim(text, sides, chunking.min_words) if text else None for text, sides in pairs], fields)
+        pairs = ((text.as_py(), of_text.as_py()) for text, of_text in zip(texts, matches))
+        return pa.array([_trim(text, of_text) if text else None for text, of_text in pairs], fields)
 
     return trim(text, "matches")
 
 
-def _trim(text: str, sides: list[dict], min_words: int) -> tuple | None:
-    found = list(re.finditer(WORD, text))
-    spans = _passages([word[0] for word in found], sides, min_words)
-    if not spans:
-        return None
-    starts = [*(word.start() for word in found), len(text)]
+def _trim(text: str, matches: list[dict]) -> tuple:
+    spans = _passages(matches)
+    starts = [*(word.start() for word in re.finditer(WORD, text)), len(text)]
     removed = [(starts[start], starts[stop], origin) for start, stop, origin in spans]
     edges = [0, *(edge for start, stop, _ in removed for edge in (start, stop)), len(text)]
     remaining = "".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
     return remaining, sum(stop - start for start, stop, _ in spans), removed
 
 
-def _passages(text_words: list[str], sides: list[dict], min_words: int) -> list[list[int]]:
-    """Grow matches as far as their margins agree with the text, and unite those that become long enough."""
-    grown = {}
-    for side in sides:
-        start, stop, margin = side["start"], side["stop"], side["margin"].split(" ")
-        span = grown.setdefault(start, [start, stop, side["origin_id"]])
-        if side["is_before"]:
-            span[0] -= _n_agreeing(text_words[max(start - len(margin), 0) : start][::-1], margin[::-1])
-        else:
-            span[1] += _n_agreeing(text_words[stop : stop + len(margin)], margin)
-
+def _passages(matches: list[dict]) -> list[list[int]]:
+    """Unite the matches that overlap or adjoin, under the origin of the first."""
     united = []
-    for span in sorted(span for span in grown.values() if span[1] - span[0] >= min_words):
+    for span in sorted([match["start"], match["stop"], match["origin_id"]] for match in matches):
         if united and span[0] <= united[-1][1]:
             united[-1][1] = max(united[-1][1], span[1])
         else:
             united.append(span)
     return united
-
-
-def _n_agreeing(own: list[str], other: list[str]) -> int:
-    return next((number for number, pair in enumerate(zip(own, other)) if pair[0] != pair[1]), len(own))

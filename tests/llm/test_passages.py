@@ -1,5 +1,7 @@
 """Passage removal against comparing every window of fifty words."""
 
+import random
+
 import numpy as np
 
 from cellfade.llm import passages, queries
@@ -61,6 +63,26 @@ def test_passages_are_cut_to_the_word_from_all_but_their_first_place(spark, tigh
     assert removed_words(remove_repeated_passages(documents(spark, rows)).collect(), rows) == repeated_words(rows)
 
 
+def test_a_passage_is_cut_although_its_fragments_come_first(spark):
+    words = words_of(prose(70, 1))
+    rows = [(1, " ".join(words[:48])), (2, " ".join(words[22:])), *((n, " ".join(words)) for n in (3, 4, 5))]
+    trimmed = remove_repeated_passages(documents(spark, rows)).collect()
+    cut = {row.doc_id: (row.n_removed_words, row.removed[0].first_seen_in) for row in trimmed if row.removed}
+    assert cut == {4: (70, 3), 5: (70, 3)}
+
+
+def test_common_lines_near_copies_and_runs_lose_every_repeated_window(spark, tight_limits):
+    pick, lines = random.Random(1), [prose(12, n) for n in range(4)]
+    texts = [*lines, *("\n".join(pick.choices(lines, k=12)) for _ in range(40))]
+    for words in (words_of(prose(300, 10)), pick.choices("abc", k=300)):
+        for _ in range(40):
+            words.insert(pick.randrange(len(words)), pick.choice("xyz"))
+            texts.append(" ".join(words[pick.randrange(20) :]))
+    texts += [f"{prose(period, 20 + period)} " * (size // period) for period in range(1, 30) for size in (45, 200)]
+    rows = list(enumerate(texts))
+    assert removed_words(remove_repeated_passages(documents(spark, rows)).collect(), rows) == repeated_words(rows)
+
+
 def test_odd_rows_without_repeats_stay_as_they_are(spark):
     odd = documents(spark, odd_rows())
     assert_same_rows(without_repeated_passages(odd), odd)
@@ -77,8 +99,4 @@ def test_emptied_documents_go_and_an_endless_repetition_shrinks(spark):
 def test_the_sample_documents(spark, sample_tables):
     stored = spark.read.parquet(f"{sample_tables.folder}/documents.parquet").select("doc_id", "text").collect()
     removed = removed_words(sample_tables.run(queries.deduplicated_passages).collect(), stored)
-    repeated = repeated_words(stored)
-    assert removed <= repeated
-    # Only a run of a few words over and over can be missed: its chunks may first occur in a run that is too short.
-    words = {doc_id: words_of(text) for doc_id, text in stored}
-    assert all(words[doc_id][place] in words[doc_id][:place][-8:] for doc_id, place in repeated - removed)
+    assert removed == repeated_words(stored)
