@@ -76,10 +76,14 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize and pack documents, with each piece's ``ids`` and their checksum, ready for ``packing.sequences``."""
+    return packing.pack(_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack documents, with a checksum for each piece's ids. The folder defaults to TOKENIZER_DIR."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_ID)
+    pieces = _pieces(documents, tokenizer_dir)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -88,5 +92,10 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
     return toxicity.fit_toxicity(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels").where(~_is_held_out()))
 
 
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_ID)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

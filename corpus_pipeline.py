@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and place its pieces in training sequences."""
-    return queries.packing_layout(docs)
+    """Tokenize every row, repeats included, and place its pieces, with their token ids, in training sequences."""
+    return queries.packed_pieces(docs)
 
 
 STAGES = [

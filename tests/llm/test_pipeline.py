@@ -1,9 +1,15 @@
 """The stages in sequence, on a corpus with planted cases."""
 
+import os
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cellfade.llm import packing, queries
+from cellfade.llm.tokens import ID_TYPE
 from cellfade.workspace import materialize
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import documents, odd_rows, prose
@@ -49,5 +55,15 @@ def test_documents_keep_their_columns_and_every_mixed_row_is_packed(outputs):
     assert_same_rows(outputs["packing"].where("piece = 0").select("doc_id"), outputs["mixing"].select("doc_id"))
 
 
+def test_the_sequences_hold_every_token_of_the_mixed_texts(outputs):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    texts = [row.text or "" for row in outputs["mixing"].collect()]
+    expected = [[*text.ids, queries.END_ID] for text in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    packed = [np.frombuffer(row.ids, ID_TYPE) for row in packing.sequences(outputs["packing"]).collect()]
+    assert np.array_equal(np.sort(np.concatenate(packed)), np.sort(np.concatenate(expected)))
+    assert max(map(len, packed)) <= queries.SEQUENCE_TOKENS
+    assert outputs["packing"].where("NOT ids_crc32 <=> crc32(ids)").isEmpty()
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(*labelled(spark, []), tmp_path)).isEmpty()
