@@ -2,19 +2,23 @@
 
 A band that only one unit visits is fitted exactly whatever the other effects are, so it is settled last, in closed
 form. Among the shared bands, each unit testifies to differences: how much faster it lost capacity in one than in
-another. One pass sums that testimony into a sparse graph, whose size follows the bands and not the readings, and the
-least-squares fit to its differences is found in one go.
+another. One pass sums that testimony into a sparse graph, and the least-squares fit to its differences is found by
+conjugate gradients. A small graph is fetched for that. A large one stays a table, and only vectors over the shared
+bands are held in memory.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellfade.operators.components import stars
+from cellfade.operators.components import connected_components, stars
 from cellfade.operators.rates import banded_rates
-from cellfade.operators.skew import attach
+from cellfade.operators.skew import attach, has_more_rows, spread_join
 from cellfade.schema import UNIT
+from cellfade.settings import GROUP_ROWS
 from cellfade.workspace import materialize
 
 _RELATIVE_RESIDUAL = 1e-14
@@ -36,7 +40,9 @@ def band_effects(readings: DataFrame) -> DataFrame:
         )
     )
     shared = attach(cells, bands.select("band", "n_units").where("n_units > 1"), ["band"], "n_units")
-    solved = readings.sparkSession.createDataFrame(_solve(_differences(shared.where("n_units > 1")).toArrow()))
+    spark, edges = readings.sparkSession, materialize(_differences(shared.where("n_units > 1")))
+    is_large = has_more_rows(edges, GROUP_ROWS.of(spark))
+    solved = spark.createDataFrame(_solve_in_tasks(edges) if is_large else _solve(edges.toArrow()))
 
     # A shared band without edges forms a set of its own, and so does a unit without shared bands.
     of_shared = bands.where("n_units > 1").withColumn("node", F.expr("string(band)")).join(solved, "node", "left")
@@ -89,15 +95,52 @@ def _solve(edges: pa.Table) -> pa.Table:
     sets[linked["node"].to_numpy()] = linked["other"].to_numpy()
     # Each set's first node is held at zero, which makes the solution unique.
     scale = (sets != np.arange(n_nodes)) / np.bincount(ends.indices, np.tile(weight, 2), n_nodes)
+    levels = _conjugate_gradients(lambda trial: outflow(trial[one] - trial[other]), outflow(difference), scale)
+    return pa.table({"node": ends.dictionary, "level": levels, "set": ends.dictionary.take(sets)})
+
+
+def _solve_in_tasks(edges: DataFrame) -> pa.Table:
+    """What ``_solve`` finds for the bands, without fetching an edge or a unit.
+
+    Each band is tied to hubs, which settle at the weighted mean of their bands. A unit that is a node is a hub, and so
+    is the middle of an edge between two bands, whose halves have twice its weight.
+    """
+    spark, is_unit = edges.sparkSession, F.col("other").startswith("unit ")
+    of_units = edges.where(is_unit).select("other", "weight", "one", "difference")
+    halves = "stack(2, one, difference, other, 0D)"
+    of_pairs = edges.where(~is_unit).selectExpr("one || ' ' || other", "2 * weight", halves)
+    ties = materialize(of_units.union(of_pairs).toDF("hub", "weight", "node", "difference"))
 
-    levels, residual = np.zeros(n_nodes), outflow(difference)
+    degrees = ties.groupBy("node").agg(F.sum("weight").alias("degree"))
+    linked = degrees.join(connected_components(edges.select("one", "other")), "node", "left")
+    # Each set's least node is held at zero. It is a band, since bands sort before units.
+    bands = linked.selectExpr("node", "coalesce(least, node) AS set", "if(least IS NULL, 0, 1 / degree) AS scale")
+    bands = bands.toArrow().sort_by("node")
+
+    def outflow(valued: DataFrame, value: str) -> np.ndarray:
+        weight, at_hub = F.col("weight"), Window.partitionBy("hub")
+        centre = F.sum(weight * F.col(value)).over(at_hub) / F.sum(weight).over(at_hub)
+        flows = valued.select("node", (weight * (F.col(value) - centre)).alias("flow"))
+        return flows.groupBy("node").agg(F.sum("flow").alias("flow")).toArrow().sort_by("node")["flow"].to_numpy()
+
+    def image_of(trial: np.ndarray) -> np.ndarray:
+        vector = spark.createDataFrame(pa.table({"node": bands["node"], "level": trial}))
+        return outflow(spread_join(ties, vector, ["node"], "inner"), "level")
+
+    levels = _conjugate_gradients(image_of, outflow(ties, "difference"), bands["scale"].to_numpy())
+    return pa.table({"node": bands["node"], "level": levels, "set": bands["set"]})
+
+
+def _conjugate_gradients(image_of: Callable, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The levels whose image is ``target``. ``scale`` is the preconditioner, and is zero for levels held at zero."""
+    levels, residual = np.zeros(len(target)), target
     direction = scale * residual
     error = residual @ direction
     converged = _RELATIVE_RESIDUAL**2 * error
     while error > converged:
-        image = outflow(direction[one] - direction[other])
+        image = image_of(direction)
         step = error / (direction @ image)
         levels, residual = levels + step * direction, residual - step * image
         error, previous = residual @ (scale * residual), error
         direction = scale * residual + error / previous * direction
-    return pa.table({"node": ends.dictionary, "level": levels, "set": ends.dictionary.take(sets)})
+    return levels

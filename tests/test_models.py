@@ -1,5 +1,7 @@
 """The fitted models, against brute-force fits, planted effects and held-out days."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -108,6 +110,21 @@ def test_units_with_faulty_thermometers_are_fitted_like_any_other(spark):
     assert_band_effects_are_least_squares(readings, band_effects.band_effects(readings))
 
 
+def test_a_large_graph_is_fitted_without_fetching_more_than_a_row_per_band(spark, tight_limits):
+    faulty = [range(first, first + 55) for first in range(-3, 9)]
+    readings = visits(spark, [*faulty, (1, 2, 30), (2, 200), (300, 301), (300, 301, 302), (400, 401)])
+    to_arrow, fetched = type(readings).toArrow, []
+
+    def recorded(frame):
+        fetched.append(to_arrow(frame))
+        return fetched[-1]
+
+    with patch.object(type(readings), "toArrow", recorded):
+        result = band_effects.band_effects(readings).collect()
+    assert_band_effects_are_least_squares(readings, result)
+    assert max(map(len, fetched)) <= len(result)
+
+
 def test_bands_that_share_no_unit_have_no_effect(spark):
     readings = (
         reading(unit, 7 * step, 30_000 - unit * step**2, 49.0, 7.0 * unit) for unit in (1, 2) for step in range(50)
