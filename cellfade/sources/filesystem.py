@@ -2,17 +2,18 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 _URI = re.compile(r"(?P<scheme>[a-zA-Z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
+_ENCODED_CHARACTERS = re.compile(r'[\s\x00-\x1f\x7f-\x9f"#%<>?\[\\\]^`{|}]')
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
 
 
@@ -65,43 +66,21 @@ class Entry(NamedTuple):
     modified_ms: int
 
 
-def odd_entry_finder(spark: SparkSession, location: str, odd_path: str) -> Callable[[Sequence[str]], Iterator[Entry]]:
-    """A function from the URIs of folders to their subfolders, empty files, and files whose path matches ``odd_path``.
+def entries(resolve: Callable[[str], tuple[FileSystem, str]], uri: str) -> Iterator[Entry]:
+    """For use inside a task: the entries of the folder at a percent-encoded URI, or the one file that is there."""
 
-    The folders must be on the file system of ``location``. Their listings are filtered in the JVM and stay there.
-    """
-    filesystem, _ = _hadoop(spark, location)
-    path_class, join = getattr(spark._jvm, _HADOOP_PATH), getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join
-    collections, iterators, predicates, transformers = (
-        getattr(spark._jvm, f"org.apache.commons.collections4.{kind}Utils")
-        for kind in ("Collection", "Iterator", "Predicate", "Transformer")
-    )
+    def entry(own_uri: str, info: FileInfo) -> Entry:
+        return Entry(own_uri, info.size if info.is_file else None, (info.mtime_ns or 0) // 1_000_000)
 
-    def array(class_name: str, *elements):
-        filled = spark.sparkContext._gateway.new_array(getattr(spark._jvm, class_name), len(elements))
-        filled[:] = elements
-        return filled
-
-    def text_of(*getters: str):
-        return transformers.chainedTransformer(list(map(transformers.invokerTransformer, (*getters, "toString"))))
-
-    def matches(text, pattern: str):
-        types = array("java.lang.Class", getattr(spark._jvm, "java.lang.String")._java_lang_class)
-        test = predicates.invokerPredicate("matches", types, array("java.lang.Object", pattern))
-        return predicates.transformedPredicate(text, test)
-
-    columns = text_of("getPath", "toUri"), text_of("isDirectory"), text_of("getLen"), text_of("getModificationTime")
-    path = text_of("getPath", "toUri", "getRawPath")
-    is_odd = predicates.anyPredicate([matches(columns[1], "true"), matches(columns[2], "0"), matches(path, odd_path)])
-
-    def entries(folders: Sequence[str]) -> Iterator[Entry]:
-        statuses = filesystem.listStatus(array(_HADOOP_PATH, *(path_class(unquote(folder)) for folder in folders)))
-        odd = collections.select(iterators.toList(iterators.getIterator(statuses)), is_odd)
-        texts = (join("\n", collections.collect(odd, column)).splitlines() for column in columns)
-        for uri, is_folder, n_bytes, modified_ms in zip(*texts):
-            yield Entry(_without_empty_authority(uri), None if is_folder == "true" else int(n_bytes), int(modified_ms))
-
-    return entries
+    store, path = resolve(unquote(uri))
+    if (itself := store.get_file_info(path)).is_file:
+        yield entry(uri, itself)
+        return
+    for info in store.get_file_info(FileSelector(path)):
+        # Hadoop keeps checksums beside local files, and doesn't count them as entries.
+        if not (uri.startswith("file:") and info.base_name.startswith(".") and info.base_name.endswith(".crc")):
+            name = _ENCODED_CHARACTERS.sub(lambda found: quote(found[0]), info.base_name)
+            yield entry(f"{uri.rstrip('/')}/{name}", info)
 
 
 def escape_glob(location: str) -> str:

@@ -13,25 +13,24 @@ import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from itertools import batched, chain
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellfade.settings import BLOCK_BYTES, BROADCAST_ROWS
 from cellfade.sources import archives, filesystem
-from cellfade.workspace import work_folder
+from cellfade.workspace import materialize, work_folder
 
 # In a URI below the listed folder: a name that Spark's sources skip, or a colon, which Hadoop's readers fail on.
 _HIDDEN = r"/[._]|\._COPYING_(/|$)|:"
 _ENTRIES = pa.schema({"uri": "string", "n_bytes": "int64", "modified_ms": "int64"})
 _READ_AS = "_metadata.file_path AS _read_as"
-_LISTING_THREADS = 8
-_FOLDERS_PER_CALL = 64
+_ENTRIES_AT_ONCE = 4096
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _settings_lock = threading.Lock()
 
@@ -57,19 +56,13 @@ def ordinary_entries(files: DataFrame, location: str) -> DataFrame:
 def overlooked_entries(spark: SparkSession, location: str, recursive: bool = False) -> DataFrame | None:
     """The listing of the empty and hidden files, and unless ``recursive`` of the subfolders; None if there are none."""
     root = filesystem.to_uri(spark, location)
-    above = urlsplit(root).path.rstrip("/")
-    if not filesystem.is_folder(spark, location):
-        above = above.rpartition("/")[0]
-    find = filesystem.odd_entry_finder(spark, location, f".{{{len(above)},}}({_HIDDEN}).*")
-
-    found, level = [], [root]
-    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
-        while level:
-            in_groups = pool.map(lambda group: list(find(group)), batched(level, _FOLDERS_PER_CALL))
-            entries = list(chain.from_iterable(in_groups))
-            level = [entry.uri for entry in entries if recursive and entry.n_bytes is None]
-            found += (entry._asdict() for entry in entries if not recursive or entry.n_bytes is not None)
-    return _as_listing(spark.createDataFrame(pa.Table.from_pylist(found, _ENTRIES)), root) if found else None
+    levels = [_odd_entries(spark.range(1, numPartitions=1).select(F.lit(root).alias("uri")), root)]
+    while recursive and not (subfolders := levels[-1].where("n_bytes IS NULL").select("uri")).isEmpty():
+        levels.append(_odd_entries(subfolders.repartition(spark.sparkContext.defaultParallelism), root))
+    found = reduce(DataFrame.union, levels)
+    if recursive:
+        found = found.where("n_bytes IS NOT NULL")
+    return None if found.isEmpty() else found
 
 
 def first_line(uri: Column) -> Column:
@@ -138,6 +131,19 @@ def _list(spark: SparkSession, location: str, recursive: bool) -> DataFrame:
     return entries.coalesce(spark.sparkContext.defaultParallelism)
 
 
+def _odd_entries(folders: DataFrame, root: str) -> DataFrame:
+    """List folders in tasks, and store the listing of their subfolders and of their empty and hidden files."""
+    entries = _as_listing(folders.mapInArrow(_entry_batches, from_arrow_schema(_ENTRIES)), root)
+    return materialize(entries.where("is_hidden OR n_bytes IS NULL OR n_bytes = 0"))
+
+
+def _entry_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    resolve = filesystem.task_resolver()
+    uris = (uri for batch in batches for uri in batch["uri"].to_pylist())
+    for rows in batched(chain.from_iterable(filesystem.entries(resolve, uri) for uri in uris), _ENTRIES_AT_ONCE):
+        yield pa.record_batch(list(zip(*rows)), schema=_ENTRIES)
+
+
 def _as_listing(entries: DataFrame, root: str) -> DataFrame:
     """``path`` is the decoded ``uri`` below the URI ``root``, or the base name if it is the root itself."""
     below_root = F.substr("uri", F.lit(len(root.rstrip("/")) + 1))

@@ -131,6 +131,15 @@ def test_listings_and_data_lines_need_no_python_and_no_shuffle(spark, tmp_path,
         assert len(re.findall("FileScan (?!parquet)", plan)) == 1
 
 
+def test_empty_and_hidden_files_of_a_tree_are_listed_into_stored_tables(spark, tmp_path):
+    odd = {f"{folder}{name}": "" for folder in ("", "a 1%/", "a 1%/é+[2]/") for name in ("empty.csv", "%41#?.csv")}
+    odd |= {"_b/deep/plain.csv": "x", "a 1%/.hidden.csv": "xy"}
+    folder = write_files(tmp_path, {**odd, "a 1%/plain.csv": "x", ".gone.csv.crc": "x"})
+    found = folders.overlooked_entries(spark, folder, recursive=True)
+    assert_same_rows(found.select("path", "n_bytes"), [(path, len(content)) for path, content in odd.items()])
+    assert found.inputFiles()
+
+
 @pytest.mark.parametrize("name", ["a.csv", "_a.csv"])
 def test_a_single_file_is_listed_and_read(spark, tmp_path, name):
     listing = folders.list_tree(spark, f"{write_files(tmp_path, {name: csv_file('x')})}/{name}")
