@@ -15,7 +15,6 @@ from cellfade.sources.tables import empty_table
 from cellfade.streaming.job import ANY_FILE_AGE, StreamJob
 from cellfade.workspace import materialize
 
-_FILE_SOURCE = "path string, modificationTime timestamp, length long, content binary"
 _FILES = "path string, uri string, n_bytes long, is_hidden boolean"
 _REJECTS = "path string, status string, missing string, n_bytes long"
 
@@ -41,15 +40,10 @@ class FolderStream(StreamJob):
 
         Looking into subfolders keeps Spark from taking their names for partitions. What it finds there is ignored.
         """
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_FILE_SOURCE)
-            .options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-            .load(filesystem.escape_glob(self.data_folder))
-        )
+        options = {"pathGlobFilter": "*.csv", "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+        files = folders.watch_folder(self.spark, self.data_folder, **options)
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return folders.ordinary_entries(files, self.data_folder).unionByName(ticks.select(), allowMissingColumns=True)
+        return files.unionByName(ticks.select(), allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         arrived, newly_overlooked = self._data_files(rows), self._newly_overlooked()

@@ -13,7 +13,7 @@ from cellfade.functions.csv_text import split_cells
 from cellfade.plans import queries
 from cellfade.quality import files
 from cellfade.schema import READING_SCHEMA, REQUIRED_NAMES, SOURCE_FILE, TIME, UNIT
-from cellfade.settings import BLOCK_BYTES
+from cellfade.settings import BLOCK_BYTES, NAMED_FILES
 from cellfade.sources import archives, csv_files, folders
 from cellfade.sources.tables import TABLE_SCHEMAS, load_table
 from cellfade.streaming.queries import stream_csv_folder
@@ -111,6 +111,34 @@ def test_a_folder_and_an_archive_give_the_same_lines_whatever_they_hold(spark, t
         assert_same_rows(csv_files.data_lines(listing, ["path"]), csv_files.data_lines(archive, ["path"]))
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_small_files_too_many_to_name_give_the_same_lines(spark, tmp_path, numbered):
+    small = {name: csv_file("a,é\r", "", '"open') for name in ("a.csv", "10:30.csv", "_b=1.csv", "c 1%41+[2]#.csv")}
+    small |= {"empty.csv": "", "binary.csv": b"a\n" + bytes(range(256)), "not packed.gz": "a\nb"}
+    folder = write_files(tmp_path / "a folder 100%", {**small, "large.csv": csv_file(*map(str, range(500)))})
+    verdicts = verdicts_of(spark, folder)
+    with configured(spark, {BLOCK_BYTES.key: "1000"}):
+        named = csv_files.data_lines(verdicts, ["path", "uri", "names"], numbered)
+        with configured(spark, {NAMED_FILES.key: str(len(small) - 1)}):
+            fetched = csv_files.data_lines(verdicts, ["path", "uri", "names"], numbered)
+    assert_same_rows(*(lines.withColumn("line", lines.line.cast("binary")) for lines in (fetched, named)))
+    assert [uri.rpartition("/")[2] for uri in fetched.inputFiles() if not uri.endswith(".parquet")] == ["large.csv"]
+
+
+def test_fetched_files_keep_their_own_columns_where_a_task_hands_them_on_in_parts(spark, tmp_path):
+    contents = {f"{number}.csv": f"{'n' * 2**20}\n{number}\n" for number in range(60)}
+    listing = folders.list_folder(spark, write_files(tmp_path, contents))
+    with configured(spark, {NAMED_FILES.key: "0"}):
+        lines = csv_files.data_lines(listing, ["path"])
+    assert_same_rows(lines, [(f"{number}.csv", str(number)) for number in range(60)])
+
+
+@pytest.mark.parametrize("query", [stream_csv_folder, queries.scan_csv_mixed_headers, queries.ingest_tree])
+def test_folders_of_more_files_than_are_named_give_the_defined_result(awkward_tables, query):
+    with configured(awkward_tables.spark, {NAMED_FILES.key: "1"}):
+        assert_same_rows(awkward_tables.run(query), awkward_tables.defined(query.__name__))
+
+
 def test_a_header_of_any_length_is_read(spark, tmp_path):
     content = f"{'n' * 17 * 2**20},{HEADER}\nnote,{csv_line(1, 100)}\n"
     archive = csv_files.with_verdict(table(spark, "path string, content string", [("a.csv", content)]))

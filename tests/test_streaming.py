@@ -17,12 +17,15 @@ from cellfade.streaming.rates import RateStream, ReportStream, UploadReportStrea
 from tests.helpers import (
     DAY,
     assert_same_rows,
+    configured,
     csv_file,
     csv_line,
     history,
+    logged_events,
     reading,
     rows_of,
     stopped_before,
+    task_metrics,
     write_files,
 )
 
@@ -102,6 +105,44 @@ def test_a_watched_folder_lands_each_file_once_and_records_rejects(spark, tmp_pa
     assert rows_of(job.rejects.read().select("path")) == [("bad.csv",), ("empty.csv",)]
 
 
+def test_further_files_add_no_tasks_and_few_result_bytes_to_a_restarted_stream(spark, tmp_path):
+    def result_sizes(n_files: int) -> list[int]:
+        root, times = tmp_path / str(n_files), range(1, n_files + 1)
+        folder = write_files(root / "data", {f"{when}.csv": csv_file(csv_line(1, when)) for when in times})
+        job = FolderStream(spark, str(root / "job"), folder)
+        with logged_events(spark, root / "log") as events:
+            for _ in range(2):
+                job.catch_up(job.arrivals())
+        assert rows_of(job.result().select(TIME, SOURCE_FILE)) == [(when, f"{when}.csv") for when in times]
+        return [task["Result Size"] for task in task_metrics(events)]
+
+    few, many = result_sizes(40), result_sizes(240)
+    assert len(many) - len(few) < 10
+    assert (sum(many) - sum(few)) / 200 < 2_500
+
+
+def test_a_watched_folder_runs_in_the_callers_session_and_leaves_its_settings(spark, tmp_path):
+    job = FolderStream(spark, str(tmp_path / "job"), write_files(tmp_path / "data", {}))
+    settings = spark.conf.getAll
+    running = job.start(job.arrivals(), every="1 hour")
+    try:
+        assert running.id in [query.id for query in spark.streams.active]
+        assert spark.conf.getAll == settings
+        assert not spark.catalog.listTables("global_temp")
+    finally:
+        running.stop()
+
+
+def test_a_folder_is_watched_from_a_session_that_holds_an_application_setting(spark, tmp_path):
+    session = spark.newSession()
+    with configured(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        session.conf.set("spark.executor.memory", "2g")
+    folder = write_files(tmp_path / "data", {"a.csv": csv_file(csv_line(1, 10))})
+    job = FolderStream(session, str(tmp_path / "job"), folder)
+    job.catch_up(job.arrivals())
+    assert rows_of(job.result().select(SOURCE_FILE, TIME)) == [("a.csv", 10)]
+
+
 def test_a_running_stream_takes_in_hidden_and_empty_files_once(spark, tmp_path):
     job = FolderStream(spark, str(tmp_path / "job"), write_files(tmp_path / "data", {}))
     running = job.start(job.arrivals(), every="200 milliseconds")
